@@ -39,13 +39,13 @@ def max_drawdown(prices: Series) -> DataFrame:
         price AS trough_price,
         coalesce(peak.observed_at, observed_at) AS peak_at,
         coalesce(peak.price, price) AS peak_price)) AS trough"""
-    episodes = (
-        peaks.rows()
-        .groupBy("coin_id", F.col("episode.observed_at").alias("episode_start"))
-        .agg(F.expr(trough), F.expr("min(IF(price >= peak.price, observed_at, NULL)) recovered_at"))
-    )
-    worst = episodes.groupBy("coin_id").agg(F.expr("min(struct(trough, recovered_at)) AS worst"))
-    return worst.selectExpr(
+    recovery = "min(IF(price >= peak.price, observed_at, NULL)) AS recovered_at"
+
+    def worst_episode(rows: DataFrame) -> DataFrame:
+        episodes = rows.groupBy("coin_id", "episode.observed_at").agg(F.expr(trough), F.expr(recovery))
+        return episodes.groupBy("coin_id").agg(F.expr("min(struct(trough, recovered_at)) AS worst"))
+
+    return peaks.summarize(worst_episode).selectExpr(
         "coin_id",
         "worst.trough.peak_at",
         "worst.trough.peak_price",

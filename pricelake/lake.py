@@ -74,7 +74,7 @@ class Lake:
 
     def tracked(self) -> DataFrame:
         """The assets to collect. Ingesting without a list would discard every quote, so it fails."""
-        if not self.tracked_assets.current().number:
+        if not self.tracked_assets.exists():
             raise ValueError(f"The lake at {self.root} has no list of tracked assets yet")
         return self.tracked_assets.read()
 

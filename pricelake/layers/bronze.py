@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import EPOCH, SECOND, as_utc, from_epoch, moment
@@ -17,22 +17,19 @@ HAS_TIME = "observed_at > TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 HAS_PRICE = "price > 0"
 
 
-def live_quotes(live: DataFrame, *extra: str) -> DataFrame:
+def live_quotes(live: DataFrame, *extra: Column | str) -> DataFrame:
     """Live rows in silver's columns, followed by any ``extra`` ones."""
     observed_at = from_epoch("timestamp_s").alias("observed_at")
     source = F.lit(LIVE).alias("data_source")
     return live.select("coin_id", "price", "market_cap", observed_at, source, *extra)
 
 
-def history_quotes(history: DataFrame) -> DataFrame:
-    """History rows in silver's columns."""
-    return history.selectExpr(
-        "coin_id",
-        "price_usd AS price",
-        "market_cap",
-        "CAST(timestamp_utc AS TIMESTAMP_NTZ) AS observed_at",
-        f"'{HISTORICAL}' AS data_source",
-    )
+def history_quotes(history: DataFrame, *extra: Column | str) -> DataFrame:
+    """History rows in silver's columns, followed by any ``extra`` ones."""
+    price = F.expr("price_usd AS price")
+    observed_at = F.expr("CAST(timestamp_utc AS TIMESTAMP_NTZ) AS observed_at")
+    source = F.expr(f"'{HISTORICAL}' AS data_source")
+    return history.select("coin_id", price, "market_cap", observed_at, source, *extra)
 
 
 def sound(quotes: DataFrame) -> DataFrame:
@@ -83,6 +80,12 @@ class Bronze:
             history = history.where(F.col("timestamp_utc") < moment(end))
         return live_quotes(live).unionByName(history_quotes(history))
 
+    def quotes_marked(self, recent_from: datetime) -> DataFrame:
+        """All rows with ``is_recent``. A filter on that column reaches the Parquet scans too."""
+        live = F.expr(f"timestamp_s >= {_first_second_from(recent_from)} AS is_recent")
+        history = (F.col("timestamp_utc") >= moment(recent_from)).alias("is_recent")
+        return live_quotes(self.live, live).unionByName(history_quotes(self.history, history))
+
     def only_sound(self) -> "Bronze":
         """Only the rows that have a real price and a real time."""
         return Bronze(

@@ -10,7 +10,7 @@ from pricelake import schemas
 from pricelake.functions.times import DAY, HOUR, as_utc, interval, moment
 from pricelake.layers import silver
 from pricelake.layers.bronze import Bronze
-from pricelake.operators.series import Series
+from pricelake.operators.series import Series, WarmUp
 from pricelake.operators.winners import keep_greatest
 
 # The mean of equal prices can miss them by a last digit; that is not a deviation.
@@ -66,13 +66,10 @@ def working_set(bronze: Bronze, clock: datetime, rules: GoldRules = STANDARD) ->
 
     The older history is scanned for those few rows, however old they are, but never merged.
     """
-    start = rules.served_from(clock)
-    return Series.of(
-        bronze.quotes(start=start),
-        silver.PREFERENCE,
-        earlier=bronze.quotes(end=start),
-        lookback=rules.preceding_rows,
-    )
+    quotes = bronze.quotes_marked(recent_from=rules.served_from(clock))
+    warm_up = WarmUp(F.col("is_recent"), rules.preceding_rows)
+    series = Series.of(quotes, silver.PREFERENCE, warm_up=warm_up)
+    return series.map(lambda rows: rows.drop("is_recent"))
 
 
 def served_trends(series: Series, clock: datetime, rules: GoldRules = STANDARD) -> Series:
@@ -111,9 +108,7 @@ def latest_quotes(bronze: Bronze, clock: datetime, rules: GoldRules = STANDARD)
 
 def latest_trends(bronze: Bronze, clock: datetime, rules: GoldRules = STANDARD) -> DataFrame:
     """Each asset's newest row of :func:`price_trends`, from just the rows of its own average."""
-    quotes = bronze.quotes()
-    tails = Series.of(
-        quotes.where("false"), silver.PREFERENCE, earlier=quotes, lookback=rules.preceding_rows + 1
-    )
+    only_tails = WarmUp(F.lit(False), rules.preceding_rows + 1)
+    tails = Series.of(bronze.quotes(), silver.PREFERENCE, warm_up=only_tails)
     trends = as_table(served_trends(tails, clock, rules), rules)
     return keep_greatest(trends, ["coin_id"], ["observed_at"])

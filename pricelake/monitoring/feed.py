@@ -64,14 +64,17 @@ def frozen_runs(live: DataFrame, at_least: timedelta = 6 * HOUR) -> DataFrame:
         repeats = F.lag("timestamp_s").over(in_order).eqNullSafe(F.col("timestamp_s"))
         return rows.withColumn("started_at", F.when(~repeats, F.col("fetched_at")))
 
+    def one_per_run(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("coin_id", "first_fetched_at", "timestamp_s").agg(
+            F.expr("max(fetched_at) AS last_fetched_at"), F.expr("count(*) AS deliveries")
+        )
+
     calls = live.select("coin_id", "fetched_at", "timestamp_s")
     runs = (
         Series.of(calls, ["timestamp_s"], time="fetched_at")
         .trailing(1, with_starts)
         .running(first_fetched_at=Running(F.max, F.col("started_at")))
-        .rows()
-        .groupBy("coin_id", "first_fetched_at", "timestamp_s")
-        .agg(F.expr("max(fetched_at) AS last_fetched_at"), F.expr("count(*) AS deliveries"))
+        .summarize(one_per_run)
         .where(F.col("last_fetched_at") >= F.col("first_fetched_at") + interval(at_least))
     )
     newest = live.groupBy("coin_id").agg(F.expr("max(fetched_at) AS newest_call"))

@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import interval
-from pricelake.operators.slicing import Slicing, plan_slicing
+from pricelake.operators.slicing import ASSET, SLICE, Slicing, heavy_assets, plan_slicing
 from pricelake.operators.winners import keep_greatest
 
-ASSET = "coin_id"
-SLICE = "_slice"
 _IS_CONTEXT = "_is_context"
 
 
@@ -44,6 +42,28 @@ class Running:
         return self.aggregate(name).over(window)
 
 
+@dataclass(frozen=True)
+class WarmUp:
+    """Only the end of each series is ``wanted``, but its windows reach ``instants`` further back.
+
+    Of all older rows just those few are kept, and nearly all others never leave their task.
+    """
+
+    wanted: Column
+    instants: int
+
+    def prune(self, rows: DataFrame, time: str, prefer: Sequence[str], is_heavy: bool) -> DataFrame:
+        older = rows.where(~self.wanted)
+        if is_heavy:
+            # One instant may have any number of copies, so they are collapsed where they were read.
+            salted = older.withColumn("_salt", F.spark_partition_id())
+            latest = latest_instants(salted, time, self.instants, "_salt")
+            kept = keep_greatest(latest, [ASSET, "_salt", time], prefer).drop("_salt")
+        else:
+            kept = latest_instants(older, time, self.instants)
+        return rows.where(self.wanted).unionByName(kept)
+
+
 @dataclass(frozen=True)
 class Series:
     """Time-ordered rows per asset: ``ordinary`` ones, and ``heavy`` ones cut by ``slicing``."""
@@ -60,38 +80,49 @@ class Series:
         prefer: Sequence[str],
         time: str = "observed_at",
         apart: Sequence[str] = (),
-        earlier: DataFrame | None = None,
-        lookback: int = 0,
+        warm_up: WarmUp | None = None,
     ) -> "Series":
-        """One row per asset, ``time`` and the columns in ``apart``: the greatest by ``prefer``.
-
-        ``earlier`` holds rows that precede all ``rows`` of their asset and only serve to fill
-        the first windows. Each asset's ``lookback`` latest instants are kept from it, and nearly
-        everything else is left behind before the shuffle.
-        """
-        key = [ASSET, time, *apart]
-        slicing = plan_slicing(rows if earlier is None else rows.unionByName(earlier), time)
-
-        def rows_of(assets: Column, *spread: Column) -> DataFrame:
-            if earlier is None:
-                return rows.where(assets)
-            warm_up = latest_instants(earlier.where(assets), time, lookback, *spread)
-            return rows.where(assets).unionByName(warm_up)
-
-        ordinary = rows_of(slicing.is_ordinary() if slicing else F.lit(True)).repartition(ASSET)
-        series = cls(time, keep_greatest(ordinary, key, prefer))
-        if slicing is None:
-            return series
-        # A heavy asset may have any number of copies of one instant, so they stay spread out.
-        heavy = rows_of(slicing.is_heavy(), F.spark_partition_id())
-        return replace(series, heavy=keep_greatest(heavy, key, prefer), slicing=slicing)
+        """One row per asset, ``time`` and the columns in ``apart``: the greatest by ``prefer``."""
+        instant = [time, *apart]
+
+        def needed(some: DataFrame, is_heavy: bool) -> DataFrame:
+            return warm_up.prune(some, time, prefer, is_heavy) if warm_up else some
+
+        def whole(some: DataFrame) -> DataFrame:
+            return keep_greatest(needed(some, False).repartition(ASSET), [ASSET, *instant], prefer)
+
+        sizes = heavy_assets(rows)
+        if not sizes:
+            return cls(time, whole(rows))
+
+        is_heavy = F.col(ASSET).isin(*sizes)
+        slicing = plan_slicing(rows.where(is_heavy), time, sizes)
+        heavy = needed(rows.where(is_heavy), True)
+        if slicing.crowded:
+            is_crowded = slicing.is_crowded(time)
+            collapsed = keep_greatest(heavy.where(is_crowded), [ASSET, *instant], prefer)
+            heavy = heavy.where(~is_crowded).unionByName(collapsed)
+        sliced = slicing.spread(slicing.label(heavy, time))
+        return cls(
+            time,
+            ordinary=whole(rows.where(~is_heavy | F.isnull(ASSET))),
+            heavy=keep_greatest(sliced, [ASSET, SLICE, *instant], prefer),
+            slicing=slicing,
+        )
 
     def rows(self) -> DataFrame:
         """All assets as one DataFrame."""
-        return self.ordinary if self.heavy is None else self.ordinary.unionByName(self.heavy)
+        return self.summarize(lambda rows: rows)
+
+    def summarize(self, per_asset: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an aggregation that groups by asset; ordinary assets need no shuffle for it."""
+        ordinary = per_asset(self.ordinary)
+        if self.heavy is None:
+            return ordinary
+        return ordinary.unionByName(per_asset(self.heavy.drop(SLICE)))
 
     def map(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
-        """Apply a filter or projection that keeps each asset's rows in their order."""
+        """Filter rows, or add and drop columns by name. Times must stay as they are."""
         heavy = None if self.heavy is None else change(self.heavy)
         return replace(self, ordinary=change(self.ordinary), heavy=heavy)
 
@@ -104,7 +135,10 @@ class Series:
         shifted = F.when(F.col("is_echo"), time + interval(delay)).otherwise(time)
         both = F.expr("explode(array(false, true))")
         echoed = self.map(lambda rows: rows.withColumn("is_echo", both).withColumn(self.time, shifted))
-        return replace(echoed, slicing=self.slicing and self.slicing.repeated_after(delay))
+        if self.heavy is None:
+            return echoed
+        slicing = self.slicing.repeated_after(delay)
+        return replace(echoed, heavy=slicing.label(echoed.heavy, self.time), slicing=slicing)
 
     def trailing(
         self, count: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
@@ -115,9 +149,11 @@ class Series:
         """
 
         def preceding_rows(sliced: DataFrame) -> DataFrame:
-            others = [name for name in self.heavy.columns if name not in (ASSET, self.time)]
+            others = [name for name in sliced.columns if name not in (ASSET, SLICE, self.time)]
+            in_order = Window.partitionBy(ASSET, SLICE).orderBy(self.time)
             tails = (
-                latest_instants(sliced, self.time, count, F.col(SLICE))
+                sliced.withColumn("_goes_on", F.lead(F.lit(True), count).over(in_order))
+                .where("_goes_on IS NULL")
                 .groupBy(ASSET, SLICE)
                 .agg(F.sort_array(F.collect_list(F.struct(self.time, *others))).alias("tail"))
             )
@@ -173,15 +209,13 @@ class Series:
         ordinary = compute(self.ordinary, [ASSET])
         if self.heavy is None:
             return replace(self, ordinary=ordinary)
-        sliced = self.heavy.withColumn(SLICE, self.slicing.slice_number(self.time))
-        padded = sliced.withColumn(_IS_CONTEXT, F.lit(False)).unionByName(
-            context(sliced).withColumn(_IS_CONTEXT, F.lit(True)), allowMissingColumns=True
-        )
-        heavy = compute(padded, [ASSET, SLICE]).where(f"NOT {_IS_CONTEXT}")
-        return replace(self, ordinary=ordinary, heavy=heavy.drop(SLICE, _IS_CONTEXT))
+        extra = self.slicing.spread(context(self.heavy)).withColumn(_IS_CONTEXT, F.lit(True))
+        padded = self.slicing.spread(self.heavy.unionByName(extra, allowMissingColumns=True))
+        heavy = compute(padded, [ASSET, SLICE]).where(F.isnull(_IS_CONTEXT)).drop(_IS_CONTEXT)
+        return replace(self, ordinary=ordinary, heavy=heavy)
 
 
-def latest_instants(rows: DataFrame, time: str, count: int, *within: Column) -> DataFrame:
+def latest_instants(rows: DataFrame, time: str, count: int, *within: str) -> DataFrame:
     """The rows at each asset's ``count`` latest times, separately for each value of ``within``.
 
     Spark applies this limit in every task before it shuffles.

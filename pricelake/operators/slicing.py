@@ -1,17 +1,18 @@
 """Find the assets whose series is too long for one task, and the times at which to cut them.
 
-The cuts are planned from a sample, as Spark plans a range shuffle. They only decide which task
-handles a row: every row is processed, and any choice of cuts gives the same result.
+Both are planned from a sample, as Spark plans a range shuffle. The plan only decides which task
+handles a row: every row is processed, and any plan gives the same result.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.times import MICROSECOND, epoch_micros
+from pricelake.functions.times import EPOCH, MICROSECOND, epoch_micros
 
 HEAVY_ROWS_SETTING = "spark.pricelake.heavyAssetRows"
 DEFAULT_HEAVY_ROWS = 100_000
@@ -20,37 +21,42 @@ DEFAULT_HEAVY_ROWS = 100_000
 MAX_HEAVY_ASSETS = 4096
 MAX_SLICES = 16_384
 
+ASSET = "coin_id"
+SLICE = "_slice"
+
 _SAMPLED_ROWS_OF_A_HEAVY_ASSET = 100
 _SAMPLED_ROWS_PER_SLICE = 20
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """The heavy assets, and the epoch microseconds that cut their rows into even slices."""
+    """Epoch microseconds that cut rows into even slices, and the number of tasks for those.
 
-    assets: tuple[str, ...]
-    cuts: tuple[int, ...]
+    ``crowded`` are the instants with so many copies that they alone would overfill a slice.
+    """
 
-    def is_heavy(self) -> Column:
-        return F.col("coin_id").isin(*self.assets)
+    cuts: tuple[int, ...]
+    crowded: tuple[int, ...]
+    tasks: int
 
-    def is_ordinary(self) -> Column:
-        return ~self.is_heavy() | F.isnull("coin_id")
+    def label(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add each row's slice: how many cuts lie at or before its time, by binary search."""
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
+        search = f"""aggregate(array({steps}), 0, (passed, step) -> IF(
+            try_element_at({_time_array(self.cuts)}, passed + step) <= {time}, passed + step, passed))"""
+        return rows.withColumn(SLICE, F.expr(search))
 
-    def slice_number(self, time: str) -> Column:
-        """How many cuts lie at or before ``time``, found by binary search."""
-        if not self.cuts:
-            return F.lit(0)
-        cuts = F.split(F.lit(",".join(map(str, self.cuts))), ",").cast("array<bigint>")
-        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-        micros = epoch_micros(time)
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Bring each slice together; free if the rows already lie that way.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + step) <= micros, passed + step).otherwise(
-                passed
-            )
+        The task count is fixed because one asset's rows compress so well that adaptive execution
+        would merge its slices again.
+        """
+        return rows.repartition(self.tasks, ASSET, SLICE)
 
-        return F.aggregate(steps, F.lit(0), advance)
+    def is_crowded(self, time: str) -> Column:
+        return F.expr(f"array_contains({_time_array(self.crowded)}, {time}) IS TRUE")
 
     def repeated_after(self, delay: timedelta) -> "Slicing":
         """Cuts that stay even when every row appears a second time ``delay`` later."""
@@ -58,26 +64,38 @@ class Slicing:
         return replace(self, cuts=tuple(sorted(later.union(self.cuts))))
 
 
-def plan_slicing(rows: DataFrame, time: str) -> Slicing | None:
-    """How to slice the heavy assets in ``rows``, or None if there are none."""
-    heavy_rows = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HEAVY_ASSET / heavy_rows)
+def heavy_assets(rows: DataFrame) -> dict[str, int]:
+    """The assets with more rows than ``spark.pricelake.heavyAssetRows``, and their sampled rows."""
     heaviest = (
-        rows.select("coin_id")
-        .sample(fraction, seed=0)
-        .groupBy("coin_id")
+        _sample(rows.select(ASSET))
+        .groupBy(ASSET)
         .count()
-        .where(f"count >= {heavy_rows * fraction} AND coin_id IS NOT NULL")
+        .where(f"count >= {_SAMPLED_ROWS_OF_A_HEAVY_ASSET} AND {ASSET} IS NOT NULL")
         .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_ASSETS)
     )
-    if not heaviest:
-        return None
-
-    slicing = Slicing(tuple(row["coin_id"] for row in heaviest), cuts=())
-    slices = min(MAX_SLICES, 1 + math.ceil(heaviest[0]["count"] / _SAMPLED_ROWS_PER_SLICE))
-    times = rows.where(slicing.is_heavy()).select(epoch_micros(time).alias("micros"))
-    cuts = times.sample(fraction, seed=0).approxQuantile(
-        "micros", [step / slices for step in range(1, slices)], 0.1 / slices
+    return dict(heaviest.take(MAX_HEAVY_ASSETS))
+
+
+def plan_slicing(rows: DataFrame, time: str, heavy: dict[str, int]) -> Slicing:
+    """How to slice ``rows``, which are those of the assets that :func:`heavy_assets` found."""
+    slices = min(MAX_SLICES, max(heavy.values()) // _SAMPLED_ROWS_PER_SLICE)
+    pieces = min(MAX_SLICES, sum(heavy.values()) // _SAMPLED_ROWS_PER_SLICE)
+    times = _sample(rows.select(time)).select(epoch_micros(time).alias("micros"))
+    fractions = [step / slices for step in range(slices + 1)]
+    hits = Counter(map(int, times.approxQuantile("micros", fractions, 0.1 / slices) or [0]))
+    return Slicing(
+        cuts=tuple(sorted(hits)),
+        crowded=tuple(cut for cut, count in hits.items() if count > 1),
+        tasks=math.ceil(pieces / _SLICES_PER_TASK),
     )
-    return replace(slicing, cuts=tuple(sorted({int(cut) for cut in cuts})))
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    heavy_rows = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    return rows.sample(min(1.0, _SAMPLED_ROWS_OF_A_HEAVY_ASSET / heavy_rows), seed=0)
+
+
+def _time_array(instants: tuple[int, ...]) -> str:
+    first, last = ((limit - EPOCH) // MICROSECOND for limit in (datetime.min, datetime.max))
+    times = (str(EPOCH + min(max(micros, first), last) * MICROSECOND) for micros in instants)
+    return f"CAST(split('{','.join(times)}', ',') AS ARRAY<TIMESTAMP_NTZ>)"

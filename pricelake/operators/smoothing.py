@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.series import ASSET, SLICE, Series
+from pricelake.operators.series import Series
+from pricelake.operators.slicing import ASSET, SLICE
 
 
 def exponential_average(series: Series, value: str, weight: float, name: str) -> Series:

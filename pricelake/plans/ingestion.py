@@ -11,7 +11,7 @@ from pricelake.lake import Lake
 from pricelake.layers.bronze import of_assets
 from pricelake.sources import scratch
 from pricelake.sources.append_table import AppendTable
-from pricelake.sources.history_files import IMPORTED, read_history_files
+from pricelake.sources.history_files import read_history_files
 from pricelake.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -59,18 +59,16 @@ def import_live(lake: Lake, live: DataFrame) -> None:
     lake.live.append(live.withColumns(hour_folders("fetched_at")))
 
 
-def import_history_files(lake: Lake, folder: str) -> VersionedTable:
-    """Load a folder of pandas-written history files into one typed table, and return it."""
-    table = lake.table_by_asset("bronze/imported_history", IMPORTED, ranges.KEY)
-    table.replace(read_history_files(lake.spark, folder))
-    return table
-
-
 def import_history(lake: Lake, history: DataFrame) -> None:
     """Take over history rows, replacing the assets they cover."""
     replace_assets(lake.history, history.select("coin_id").distinct(), history)
 
 
+def import_history_files(lake: Lake, folder: str) -> None:
+    """Take over a folder of pandas-written history files, whose column types differ."""
+    import_history(lake, read_history_files(lake.spark, folder))
+
+
 def replace_assets(table: VersionedTable, assets: DataFrame, rows: DataFrame) -> None:
     """Swap all stored rows of ``assets`` for ``rows``, in one step."""
     if not table.current().folders:

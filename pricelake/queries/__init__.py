@@ -1,9 +1,10 @@
 """Every job and report of the library, ready to run on a folder of tables.
 
 A query takes a session and the folder that holds ``tracked_assets``, ``snapshot_payloads``,
-``range_payloads``, ``bronze_live`` and ``bronze_history`` as Parquet. One that stores something
-works in a scratch lake and leaves the folder alone. Where plain SQL can state the result, the
-constant ``<NAME>_SQL`` beside the query does so in DuckDB's dialect, and the tests compare the two.
+``range_payloads``, ``bronze_live`` and ``bronze_history`` as Parquet, or the folder of a lake. One
+that stores something works in a scratch lake and leaves that folder alone. Where plain SQL can
+state the result, the constant ``<NAME>_SQL`` beside the query does so in DuckDB's dialect, and the
+tests compare the two.
 """
 
 import inspect

@@ -9,19 +9,19 @@ from pricelake.functions.times import DAY
 from pricelake.layers import gold, silver
 from pricelake.operators.series import Series
 from pricelake.queries import shared_sql as sql
-from pricelake.queries.inputs import CLOCK, LEADER, Tables
+from pricelake.queries.inputs import CLOCK, LEADER, open_tables
 
 
 def _series(spark: SparkSession, folder: str, with_caps: bool = False) -> Series:
-    return silver.sound_series(Tables(spark, folder).bronze(), with_caps)
+    return silver.sound_series(open_tables(spark, folder).bronze(), with_caps)
 
 
 def _daily_caps(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.market_caps(_series(spark, folder, with_caps=True).rows())
+    return _series(spark, folder, with_caps=True).summarize(daily.market_caps)
 
 
 def _profiles(spark: SparkSession, folder: str, clock: datetime) -> DataFrame:
-    return similarity.return_profiles(Tables(spark, folder).bronze(), (clock - DAY).date())
+    return similarity.return_profiles(open_tables(spark, folder).bronze(), (clock - DAY).date())
 
 
 def fill_missing_market_caps(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ ASOF LEFT JOIN (FROM quotes WHERE market_cap > 0) basis
 
 def hourly_price_grid(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Resample the last week to whole hours, carrying each asset's last quote forward."""
-    return filling.price_grid(Tables(spark, folder).bronze(), clock - 7 * DAY, clock)
+    return filling.price_grid(open_tables(spark, folder).bronze(), clock - 7 * DAY, clock)
 
 
 HOURLY_PRICE_GRID_SQL = f"""
@@ -92,7 +92,7 @@ def exponential_moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_crossovers(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Find the moments in the served week at which a price crosses its moving average."""
-    served = gold.served_trends(gold.working_set(Tables(spark, folder).bronze(), clock), clock)
+    served = gold.served_trends(gold.working_set(open_tables(spark, folder).bronze(), clock), clock)
     return gold.STANDARD.in_local_time(trends.crossovers(served), "previous_at")
 
 
@@ -107,8 +107,8 @@ QUALIFY sign(pct_change_24h) != lag(sign(pct_change_24h)) OVER in_order
 
 def trend_line_forecast(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Fit a trend to each asset's last seven days and project its price one day ahead."""
-    week = silver.sound_series(Tables(spark, folder).bronze(), start=clock - 7 * DAY, end=clock)
-    return trends.trend_lines(week.rows(), clock)
+    week = silver.sound_series(open_tables(spark, folder).bronze(), start=clock - 7 * DAY, end=clock)
+    return week.summarize(lambda quotes: trends.trend_lines(quotes, clock))
 
 
 TREND_LINE_FORECAST_SQL = f"""
@@ -126,7 +126,7 @@ FROM points WHERE x >= -7 AND x < 0 GROUP BY coin_id HAVING count(*) >= 24
 
 def daily_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Roll the merged series up to daily open, high, low and close prices."""
-    return candles.daily_candles(_series(spark, folder, with_caps=True).rows())
+    return _series(spark, folder, with_caps=True).summarize(candles.daily_candles)
 
 
 DAILY_CANDLES_SQL = f"""
@@ -140,7 +140,7 @@ FROM ({sql.SOUND_SERIES}) GROUP BY ALL
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Give each asset's daily return and its annualised volatility over thirty days."""
-    return risk.rolling_volatility(daily.returns(Tables(spark, folder).quotes()))
+    return risk.rolling_volatility(daily.returns(open_tables(spark, folder).quotes()))
 
 
 ROLLING_VOLATILITY_SQL = f"""
@@ -179,7 +179,7 @@ GROUP BY coin_id, peak_price, trough_at, trough_price
 
 def leader_beta(spark: SparkSession, folder: str, asset: str = LEADER) -> DataFrame:
     """Measure how strongly each asset's daily returns follow the market leader's."""
-    return risk.beta(daily.returns(Tables(spark, folder).quotes()), asset)
+    return risk.beta(daily.returns(open_tables(spark, folder).quotes()), asset)
 
 
 LEADER_BETA_SQL = f"""
@@ -224,7 +224,7 @@ FROM top GROUP BY coin_id, stint
 
 def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
     """Chain a daily market index weighted by market cap, with the risers and fallers."""
-    return market.cap_weighted_index(daily.closes(Tables(spark, folder).quotes()))
+    return market.cap_weighted_index(daily.closes(open_tables(spark, folder).quotes()))
 
 
 CAP_WEIGHTED_INDEX_SQL = f"""
@@ -245,7 +245,7 @@ FROM days
 
 def daily_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Set each asset's daily volume against its market cap and against the whole market."""
-    return market.turnover(Tables(spark, folder).live())
+    return market.turnover(open_tables(spark, folder).live())
 
 
 DAILY_TURNOVER_SQL = """

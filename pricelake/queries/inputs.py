@@ -9,8 +9,10 @@ from pricelake import schemas
 from pricelake.lake import Lake
 from pricelake.layers.bronze import Bronze
 from pricelake.sources import scratch
+from pricelake.sources.append_table import AppendTable
 from pricelake.sources.landing import Landing
 from pricelake.sources.parquet import read_parquet, stream_parquet
+from pricelake.sources.versioned_table import VersionedTable
 
 # The time up to which bronze is filled, and the time by which all responses have landed.
 CLOCK = datetime(2024, 1, 31)
@@ -36,7 +38,7 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+        return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.path(name), SCHEMAS[name])
@@ -76,6 +78,34 @@ class Tables:
         return lake.landed_ranges
 
 
+class LakeTables(Tables):
+    """The same five tables, as the lake in ``folder`` holds them."""
+
+    def _table(self, name: str) -> Landing | AppendTable | VersionedTable:
+        lake = Lake(self.spark, self.folder)
+        return {
+            "tracked_assets": lake.tracked_assets,
+            "snapshot_payloads": lake.landed_snapshots,
+            "range_payloads": lake.landed_ranges,
+            "bronze_live": lake.live,
+            "bronze_history": lake.history,
+        }[name]
+
+    def path(self, name: str) -> str:
+        table = self._table(name)
+        return table.location() if isinstance(table, VersionedTable) else table.path
+
+    def read(self, name: str) -> DataFrame:
+        return self._table(name).read().select(SCHEMAS[name].names)
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in ``folder``, which is either a lake or a folder of Parquet tables."""
+    folder = str(folder).rstrip("/")
+    is_lake = Lake(spark, folder).tracked_assets.exists()
+    return LakeTables(spark, folder) if is_lake else Tables(spark, folder)
+
+
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake that lasts as long as the application."""
     return Lake(spark, scratch.new_folder(spark, "lake"))

@@ -9,31 +9,31 @@ from pricelake.functions.times import DAY
 from pricelake.layers.bronze import live_prices
 from pricelake.learning import anomalies, behaviour, direction, regimes, volatility
 from pricelake.operators.series import Series
-from pricelake.queries.inputs import CLOCK, Tables
+from pricelake.queries.inputs import CLOCK, open_tables
 
 
 def next_move_direction(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Learn how likely an asset's next live quote is to be higher; test on the last two days."""
-    prices = Series.of(live_prices(Tables(spark, folder).live()), ["price"])
+    prices = Series.of(live_prices(open_tables(spark, folder).live()), ["price"])
     return direction.predict_direction(prices, split=clock - 2 * DAY)
 
 
 def volatility_forecast(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Predict each asset's daily move over the last two weeks from before them, and compare."""
     first_day = (clock - volatility.NEXT_DAYS * DAY).date()
-    return volatility.forecast_moves(daily.returns(Tables(spark, folder).quotes()), first_day)
+    return volatility.forecast_moves(daily.returns(open_tables(spark, folder).quotes()), first_day)
 
 
 def asset_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster assets by how their prices behave, separating pegged, calm and wild ones."""
-    return behaviour.cluster_assets(daily.returns(Tables(spark, folder).quotes()))
+    return behaviour.cluster_assets(daily.returns(open_tables(spark, folder).quotes()))
 
 
 def quote_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every distinct live quote by how unusual its price, cap, volume and timing are."""
-    return anomalies.score_quotes(Tables(spark, folder).bronze())
+    return anomalies.score_quotes(open_tables(spark, folder).bronze())
 
 
 def market_regimes(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the market's calm and turbulent phases and label each day."""
-    return regimes.label_days(daily.returns(Tables(spark, folder).quotes()))
+    return regimes.label_days(daily.returns(open_tables(spark, folder).quotes()))

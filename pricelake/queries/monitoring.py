@@ -9,12 +9,12 @@ from pricelake.layers import gold, silver
 from pricelake.monitoring import coverage, feed, prices, provider
 from pricelake.plans import ingestion
 from pricelake.queries import shared_sql as sql
-from pricelake.queries.inputs import CLOCK, Tables, scratch_lake
+from pricelake.queries.inputs import CLOCK, open_tables, scratch_lake
 
 
 def snapshot_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Record how each snapshot response fared, and quarantine the rejected ones."""
-    tables, lake = Tables(spark, folder), scratch_lake(spark)
+    tables, lake = open_tables(spark, folder), scratch_lake(spark)
     judged, _ = ingestion.screen(snapshots.judge(tables.snapshots()), lake.rejected_snapshots)
     return provider.run_log(judged, tables.tracked())
 
@@ -31,7 +31,7 @@ GROUP BY payload_id, fetched_at, status, outcome
 
 def snapshot_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Discover which fields and JSON types the provider sends each day."""
-    return provider.field_drift(Tables(spark, folder).snapshots())
+    return provider.field_drift(open_tables(spark, folder).snapshots())
 
 
 SNAPSHOT_FIELD_DRIFT_SQL = f"""
@@ -47,7 +47,7 @@ FROM fields GROUP BY ALL
 
 def backfill_granularity(spark: SparkSession, folder: str) -> DataFrame:
     """Check whether each backfill response came with hourly or with daily points."""
-    return provider.granularity(Tables(spark, folder).ranges())
+    return provider.granularity(open_tables(spark, folder).ranges())
 
 
 BACKFILL_GRANULARITY_SQL = f"""
@@ -68,7 +68,7 @@ GROUP BY payload_id, coin_id, chunk_idx
 
 def ingestion_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Show for every ingestion hour how many tracked assets arrived, empty hours included."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return feed.completeness(tables.live(), tables.tracked())
 
 
@@ -93,12 +93,12 @@ GROUP BY hour_start
 
 def ingestion_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate for each ingestion hour how old quotes already are when they are fetched."""
-    return feed.lag_quantiles(Tables(spark, folder).live())
+    return feed.lag_quantiles(open_tables(spark, folder).live())
 
 
 def frozen_quote_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Find the stretches of six hours or more in which an asset's quote did not move on."""
-    return feed.frozen_runs(Tables(spark, folder).live())
+    return feed.frozen_runs(open_tables(spark, folder).live())
 
 
 FROZEN_QUOTE_RUNS_SQL = """
@@ -119,7 +119,7 @@ HAVING max(fetched_at) >= min(fetched_at) + INTERVAL 6 HOUR
 
 def asset_coverage(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Compare the tracked list with what the lake holds, and find stale and unquoted assets."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return coverage.asset_coverage(tables.quotes(), tables.tracked(), clock)
 
 
@@ -143,7 +143,7 @@ LEFT JOIN counts USING (coin_id) LEFT JOIN spans USING (coin_id)
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find holes of over 25 hours in each asset's series, as ranges to fetch again."""
-    return coverage.series_gaps(Tables(spark, folder).quotes())
+    return coverage.series_gaps(open_tables(spark, folder).quotes())
 
 
 SERIES_GAPS_SQL = f"""
@@ -156,12 +156,12 @@ QUALIFY gap_end > gap_start + INTERVAL 25 HOUR
 
 def active_asset_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many assets were quoted each day and in the trailing week and month."""
-    return coverage.active_assets(Tables(spark, folder).quotes())
+    return coverage.active_assets(open_tables(spark, folder).quotes())
 
 
 def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Account per asset for every bronze row that silver drops."""
-    return prices.dedup_audit(Tables(spark, folder).quotes())
+    return prices.dedup_audit(open_tables(spark, folder).quotes())
 
 
 DEDUP_AUDIT_SQL = f"""
@@ -181,7 +181,7 @@ FROM compared GROUP BY coin_id
 
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each historical price with the nearest live quote where the sources overlap."""
-    return prices.reconciliation(Tables(spark, folder).quotes())
+    return prices.reconciliation(open_tables(spark, folder).quotes())
 
 
 SOURCE_RECONCILIATION_SQL = f"""
@@ -205,7 +205,7 @@ QUALIFY row_number() OVER (
 
 def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Flag prices so far from the asset's recent median that they are likely provider errors."""
-    return prices.spikes(silver.sound_series(Tables(spark, folder).bronze()))
+    return prices.spikes(silver.sound_series(open_tables(spark, folder).bronze()))
 
 
 PRICE_SPIKES_SQL = f"""
@@ -220,4 +220,4 @@ QUALIFY count(*) OVER earlier >= 5 AND (price > 4 * median_price OR price < medi
 
 def deviation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate for each day how widely prices stray from their averages, to set alert bands."""
-    return prices.deviation_quantiles(gold.full_history(Tables(spark, folder).bronze()))
+    return prices.deviation_quantiles(gold.full_history(open_tables(spark, folder).bronze()))

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.layers import gold, serving
 from pricelake.queries import layers
 from pricelake.queries import shared_sql as sql
-from pricelake.queries.inputs import CLOCK, LEADER, Tables
+from pricelake.queries.inputs import CLOCK, LEADER, open_tables
 
 _SYNC_LABEL_SQL = "strftime(max(observed_at), '%Y-%m-%d %I:%M %p WAT')"
 _CAP_RANK_SQL = "row_number() OVER (ORDER BY market_cap DESC NULLS LAST, coin_id)"
 
 
 def _gold(spark: SparkSession, folder: str, clock: datetime) -> DataFrame:
-    return gold.price_trends(Tables(spark, folder).bronze(), clock)
+    return gold.price_trends(open_tables(spark, folder).bronze(), clock)
 
 
 def _served(spark: SparkSession, folder: str, clock: datetime) -> DataFrame:
-    return gold.served_quotes(Tables(spark, folder).bronze(), clock)
+    return gold.served_quotes(open_tables(spark, folder).bronze(), clock)
 
 
 def dashboard_page(
@@ -81,7 +81,7 @@ def selected_asset_history(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Give the selected asset's served week in time order, with its current quote marked."""
-    bronze = Tables(spark, folder).bronze()
+    bronze = open_tables(spark, folder).bronze()
     selected = serving.default_asset(gold.served_quotes(bronze, clock), asset).first()["coin_id"]
     return serving.asset_history(gold.price_trends(bronze.of_asset(selected), clock), selected)
 
@@ -95,7 +95,7 @@ FROM ({sql.GOLD}) WHERE coin_id = ({sql.SELECTED})
 
 def asset_kpis(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Give every asset's current price, deviation and market cap with their labels."""
-    return serving.metric_cards(gold.latest_trends(Tables(spark, folder).bronze(), clock))
+    return serving.metric_cards(gold.latest_trends(open_tables(spark, folder).bronze(), clock))
 
 
 ASSET_KPIS_SQL = f"""
@@ -138,7 +138,7 @@ QUALIFY 1 IN (row_number() OVER (period ORDER BY observed_at),
 
 def dominance_split(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Split the total market cap into each asset and all the others combined."""
-    return serving.dominance(gold.latest_quotes(Tables(spark, folder).bronze(), clock))
+    return serving.dominance(gold.latest_quotes(open_tables(spark, folder).bronze(), clock))
 
 
 DOMINANCE_SPLIT_SQL = f"""
@@ -158,7 +158,7 @@ def market_composition(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Rank all assets by their latest market cap, with the selected one highlighted."""
-    return serving.composition(gold.latest_quotes(Tables(spark, folder).bronze(), clock), asset)
+    return serving.composition(gold.latest_quotes(open_tables(spark, folder).bronze(), clock), asset)
 
 
 MARKET_COMPOSITION_SQL = f"""
@@ -172,7 +172,7 @@ FROM ({sql.LATEST})
 
 def top_movers(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """List the ten assets furthest above their moving average and the ten furthest below."""
-    return serving.top_movers(gold.latest_trends(Tables(spark, folder).bronze(), clock))
+    return serving.top_movers(gold.latest_trends(open_tables(spark, folder).bronze(), clock))
 
 
 TOP_MOVERS_SQL = f"""

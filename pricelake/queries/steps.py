@@ -11,13 +11,13 @@ from pricelake.layers import gold, serving
 from pricelake.layers.bronze import history_quotes, live_quotes, of_assets
 from pricelake.plans import ingestion
 from pricelake.queries import shared_sql as sql
-from pricelake.queries.inputs import CLOCK, LEADER, NEXT_CLOCK, Tables, scratch_lake
+from pricelake.queries.inputs import CLOCK, LEADER, NEXT_CLOCK, open_tables, scratch_lake
 from pricelake.queries.serving import DOMINANCE_SPLIT_SQL
 
 
 def scan_snapshot_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Read snapshot responses back from the landing zone, as ingestion sees them."""
-    return Tables(spark, folder).land_snapshots(scratch_lake(spark)).read()
+    return open_tables(spark, folder).land_snapshots(scratch_lake(spark)).read()
 
 
 SCAN_SNAPSHOT_PAYLOADS_SQL = "SELECT payload_id, fetched_at, status, body FROM snapshot_payloads"
@@ -25,7 +25,7 @@ SCAN_SNAPSHOT_PAYLOADS_SQL = "SELECT payload_id, fetched_at, status, body FROM s
 
 def scan_range_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Read backfill responses back from the landing zone, as the backfill sees them."""
-    return Tables(spark, folder).land_ranges(scratch_lake(spark)).read()
+    return open_tables(spark, folder).land_ranges(scratch_lake(spark)).read()
 
 
 SCAN_RANGE_PAYLOADS_SQL = "SELECT payload_id, coin_id, chunk_idx, status, body FROM range_payloads"
@@ -33,7 +33,7 @@ SCAN_RANGE_PAYLOADS_SQL = "SELECT payload_id, coin_id, chunk_idx, status, body F
 
 def flatten_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Give the typed quotes of all accepted snapshots, those of untracked assets too."""
-    return snapshots.flatten(snapshots.judge(Tables(spark, folder).snapshots()))
+    return snapshots.flatten(snapshots.judge(open_tables(spark, folder).snapshots()))
 
 
 FLATTEN_SNAPSHOT_SQL = sql.SNAPSHOT_QUOTES
@@ -41,7 +41,7 @@ FLATTEN_SNAPSHOT_SQL = sql.SNAPSHOT_QUOTES
 
 def filter_failed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each backfill response whether the backfill can use it."""
-    return ranges.judge(Tables(spark, folder).ranges()).selectExpr(
+    return ranges.judge(open_tables(spark, folder).ranges()).selectExpr(
         "payload_id", "coin_id", "chunk_idx", "status", f"{responses.ACCEPTED} AS is_usable"
     )
 
@@ -54,7 +54,7 @@ SELECT * EXCLUDE (doc), payload_id IN (SELECT payload_id FROM usable) AS is_usab
 
 def align_market_caps(spark: SparkSession, folder: str) -> DataFrame:
     """Give every price point of the usable backfill responses with its matching market cap."""
-    return ranges.points(ranges.judge(Tables(spark, folder).ranges()))
+    return ranges.points(ranges.judge(open_tables(spark, folder).ranges()))
 
 
 ALIGN_MARKET_CAPS_SQL = sql.RANGE_POINTS
@@ -73,7 +73,7 @@ WHERE timestamp_utc BETWEEN TIMESTAMP '2024-01-29' AND TIMESTAMP '2024-02-02'
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """Give the point that wins for each asset and time, with the response it came from."""
-    return ranges.history_rows(ranges.judge(Tables(spark, folder).ranges()))
+    return ranges.history_rows(ranges.judge(open_tables(spark, folder).ranges()))
 
 
 DEDUP_KEEP_FIRST_SQL = sql.FIRST_POINTS
@@ -82,7 +82,7 @@ DEDUP_KEEP_FIRST_SQL = sql.FIRST_POINTS
 def write_hourly_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Import live rows into a lake, and read them back with their hour folders."""
     lake = scratch_lake(spark)
-    ingestion.import_live(lake, Tables(spark, folder).live())
+    ingestion.import_live(lake, open_tables(spark, folder).live())
     return lake.live.read().drop("payload_id")
 
 
@@ -92,7 +92,7 @@ WRITE_HOURLY_PARTITIONS_SQL = f"SELECT *, {sql.HOUR_FOLDERS} FROM bronze_live"
 def write_history_by_asset(spark: SparkSession, folder: str) -> DataFrame:
     """Import history rows into a lake, arranged by asset and time, and read them back."""
     lake = scratch_lake(spark)
-    ingestion.import_history(lake, Tables(spark, folder).history())
+    ingestion.import_history(lake, open_tables(spark, folder).history())
     return lake.history.read().select(schemas.HISTORY.names)
 
 
@@ -101,7 +101,7 @@ WRITE_HISTORY_BY_ASSET_SQL = "SELECT * FROM bronze_history"
 
 def filter_asset_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Give the live rows of the tracked assets."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return of_assets(tables.live(), tables.tracked())
 
 
@@ -110,7 +110,7 @@ FILTER_ASSET_UNIVERSE_SQL = f"SELECT * FROM bronze_live WHERE {sql.TRACKED}"
 
 def normalize_live(spark: SparkSession, folder: str) -> DataFrame:
     """Give the live rows in silver's columns."""
-    return live_quotes(Tables(spark, folder).live())
+    return live_quotes(open_tables(spark, folder).live())
 
 
 NORMALIZE_LIVE_SQL = f"SELECT * FROM ({sql.QUOTES}) WHERE data_source = 'live'"
@@ -118,7 +118,7 @@ NORMALIZE_LIVE_SQL = f"SELECT * FROM ({sql.QUOTES}) WHERE data_source = 'live'"
 
 def normalize_history(spark: SparkSession, folder: str) -> DataFrame:
     """Give the history rows in silver's columns."""
-    return history_quotes(Tables(spark, folder).history())
+    return history_quotes(open_tables(spark, folder).history())
 
 
 NORMALIZE_HISTORY_SQL = f"SELECT * FROM ({sql.QUOTES}) WHERE data_source = 'historical'"
@@ -126,7 +126,7 @@ NORMALIZE_HISTORY_SQL = f"SELECT * FROM ({sql.QUOTES}) WHERE data_source = 'hist
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Give all the rows that compete for a place in silver."""
-    return Tables(spark, folder).quotes()
+    return open_tables(spark, folder).quotes()
 
 
 UNION_SOURCES_SQL = sql.QUOTES
@@ -134,7 +134,7 @@ UNION_SOURCES_SQL = sql.QUOTES
 
 def filter_recent(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Give the silver rows of the served week in local time."""
-    return gold.served_quotes(Tables(spark, folder).bronze(), clock)
+    return gold.served_quotes(open_tables(spark, folder).bronze(), clock)
 
 
 FILTER_RECENT_SQL = f"SELECT coin_id, price, market_cap, observed_at FROM ({sql.GOLD})"
@@ -142,7 +142,7 @@ FILTER_RECENT_SQL = f"SELECT coin_id, price, market_cap, observed_at FROM ({sql.
 
 def latest_per_asset(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Give each asset's newest gold row."""
-    return gold.latest_trends(Tables(spark, folder).bronze(), clock)
+    return gold.latest_trends(open_tables(spark, folder).bronze(), clock)
 
 
 LATEST_PER_ASSET_SQL = sql.LATEST
@@ -173,7 +173,7 @@ def selected_vs_others(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Give the two slices of the dominance chart for the selected asset."""
-    latest = gold.latest_quotes(Tables(spark, folder).bronze(), clock)
+    latest = gold.latest_quotes(open_tables(spark, folder).bronze(), clock)
     return serving.DashboardPage.open(latest, asset).dominance()
 
 

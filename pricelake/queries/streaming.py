@@ -8,13 +8,13 @@ from pricelake import schemas
 from pricelake.layers.bronze import Bronze
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.ingestion import INGESTED_COLUMNS
-from pricelake.queries.inputs import CLOCK, Tables, scratch_lake
+from pricelake.queries.inputs import CLOCK, open_tables, scratch_lake
 from pricelake.streaming import alerts, gold, ingestion, market, sessions
 
 
 def stream_ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Append snapshot responses to the live table as they land, each exactly once."""
-    tables, lake = Tables(spark, folder), scratch_lake(spark)
+    tables, lake = open_tables(spark, folder), scratch_lake(spark)
     landed = tables.land_snapshots(lake).stream()
     ingestion.ingest_snapshots(lake, landed, tables.tracked).awaitTermination()
     return lake.live.read().select(*INGESTED_COLUMNS)
@@ -25,7 +25,7 @@ STREAM_INGEST_SNAPSHOTS_SQL = sql.INGESTED
 
 def stream_backfill_history(spark: SparkSession, folder: str) -> DataFrame:
     """Build history while backfill responses are still landing."""
-    tables, lake = Tables(spark, folder), scratch_lake(spark)
+    tables, lake = open_tables(spark, folder), scratch_lake(spark)
     ingestion.backfill(lake, tables.land_ranges(lake).stream(), tables.tracked).awaitTermination()
     return lake.history.read().select(schemas.HISTORY.names)
 
@@ -35,9 +35,9 @@ STREAM_BACKFILL_HISTORY_SQL = sql.BACKFILLED
 
 def stream_late_and_replayed(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain silver from both bronze streams; repeats collapse and no row is too late."""
-    tables, lake = Tables(spark, folder), scratch_lake(spark)
+    tables, lake = open_tables(spark, folder), scratch_lake(spark)
     streams = Bronze(tables.stream("bronze_live"), tables.stream("bronze_history"))
-    ingestion.maintain_silver(lake, streams).awaitTermination()
+    ingestion.maintain_silver(lake, streams.quotes()).awaitTermination()
     return lake.silver.read()
 
 
@@ -46,7 +46,7 @@ STREAM_LATE_AND_REPLAYED_SQL = sql.SILVER
 
 def stream_refresh_gold(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Keep gold current and checked as live quotes arrive."""
-    tables, lake = Tables(spark, folder), scratch_lake(spark)
+    tables, lake = open_tables(spark, folder), scratch_lake(spark)
     live = tables.stream("bronze_live")
     gold.maintain_gold(lake, live, tables.bronze, lambda: clock, gate=False).awaitTermination()
     return lake.gold.read()
@@ -57,7 +57,7 @@ STREAM_REFRESH_GOLD_SQL = sql.GOLD
 
 def stream_market_composition(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each asset's latest live quote, market share and rank current."""
-    live, lake = Tables(spark, folder).stream("bronze_live"), scratch_lake(spark)
+    live, lake = open_tables(spark, folder).stream("bronze_live"), scratch_lake(spark)
     market.maintain_latest_quotes(lake, live).awaitTermination()
     return market.current_composition(lake)
 
@@ -78,7 +78,7 @@ FROM latest
 
 def stream_price_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain four-hour candles per asset, correcting them for late and revised quotes."""
-    live, lake = Tables(spark, folder).stream("bronze_live"), scratch_lake(spark)
+    live, lake = open_tables(spark, folder).stream("bronze_live"), scratch_lake(spark)
     market.maintain_candles(lake, live).awaitTermination()
     return market.candles(lake).read()
 
@@ -93,7 +93,7 @@ FROM ({sql.LIVE_PRICES}) GROUP BY ALL
 
 def stream_deviation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the alerts on live prices that move over five percent from their moving average."""
-    live, lake = Tables(spark, folder).stream("bronze_live"), scratch_lake(spark)
+    live, lake = open_tables(spark, folder).stream("bronze_live"), scratch_lake(spark)
     alerts.maintain_alerts(lake, live).awaitTermination()
     return alerts.alerts(lake).read()
 
@@ -116,7 +116,7 @@ QUALIFY side IS NOT NULL
 
 def stream_feed_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Track each asset's unbroken stretches of deliveries, so that outages show as they happen."""
-    live, lake = Tables(spark, folder).stream("bronze_live"), scratch_lake(spark)
+    live, lake = open_tables(spark, folder).stream("bronze_live"), scratch_lake(spark)
     sessions.maintain_sessions(lake, live).awaitTermination()
     return sessions.sessions(lake).read()
 

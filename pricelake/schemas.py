@@ -44,9 +44,9 @@ LIVE = schema(
 HISTORY = schema(coin_id=TEXT, timestamp_utc=TIME, price_usd=DOUBLE, market_cap=DOUBLE)
 HOUR_FOLDERS = schema(year=TEXT, month=TEXT, day=TEXT, hour=TEXT)
 
-# Stored bronze rows remember the response they came from; imported rows have nulls there.
+# Stored bronze rows remember their origin: a response, or the kind of file they were imported from.
 STORED_LIVE = schema(LIVE, schema(payload_id=LONG), HOUR_FOLDERS)
-STORED_HISTORY = schema(HISTORY, chunk_idx=INT, payload_id=LONG)
+STORED_HISTORY = schema(HISTORY, chunk_idx=INT, payload_id=LONG, file_cap_type=TEXT)
 
 PRICES = schema(coin_id=TEXT, observed_at=TIME, price=DOUBLE)
 SILVER = schema(coin_id=TEXT, price=DOUBLE, market_cap=DOUBLE, observed_at=TIME, data_source=TEXT)

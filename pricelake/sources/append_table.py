@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.sources import files
-from pricelake.sources.parquet import conform, no_rows, read_parquet
+from pricelake.sources.parquet import conform, no_rows, read_parquet, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,12 @@ class AppendTable:
             return no_rows(self.spark, self.schema)
         return read_parquet(self.spark, self.path, self.schema)
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stored rows, and those appended later, as a stream."""
+        folder = files.make_folder(self.spark, self.path)
+        in_files = StructType([field for field in self.schema if field.name not in self.partition_by])
+        return stream_parquet(self.spark, folder, in_files, files_per_batch)
+
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` as new files, few per folder and none oversized."""
         arranged = conform(rows, self.schema).hint("rebalance", *self.partition_by)

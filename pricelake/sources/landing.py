@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricelake.sources import files
+from pricelake.sources.parquet import no_rows
 
 # A damaged line is the collector's fault, not the provider's, and must not pass unnoticed.
 _READ_OPTIONS = {"mode": "FAILFAST"}
@@ -30,8 +31,9 @@ class Landing:
 
     def read(self) -> DataFrame:
         """All responses that have landed so far."""
-        reader = self.spark.read.schema(self.schema).options(**_READ_OPTIONS)
-        return reader.json(self.path)
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).options(**_READ_OPTIONS).json(self.path)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Responses as they land."""

@@ -13,7 +13,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The file or folder at ``path`` as a stream that also delivers the files added later."""
-    reader = spark.readStream.schema(schema)
+    # Folder names are ignored, so the columns are the same whether or not any folder exists yet.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet"):

@@ -19,6 +19,8 @@ from pricelake.sources import files
 from pricelake.sources.parquet import conform, no_rows
 from pricelake.sources.scratch import materialize, unique_name
 
+VERSIONS = "_versions"
+
 _PART = "part"
 
 
@@ -56,9 +58,13 @@ class VersionedTable:
     key: tuple[str, ...] = ()
     partitioning: str | None = None
 
+    def exists(self) -> bool:
+        """Whether a version has been written, if only an empty one."""
+        return self.current().number > 0
+
     def current(self) -> Version:
         """The newest complete version; number 0 if nothing was written yet."""
-        pointer = files.last_matching(self.spark, f"{self.path}/_versions/*.json")
+        pointer = files.last_matching(self.spark, f"{self.path}/{VERSIONS}/*.json")
         if pointer is None:
             return Version(partitioning=self.partitioning)
         return Version(**json.loads(files.read_text(self.spark, pointer)))
@@ -74,6 +80,10 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def location(self) -> str:
+        """A glob of the current version's folders, for readers that take a path."""
+        return f"{self.path}/{{{','.join(self.current().folders.values())}}}"
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
         parts = rows.selectExpr(self.current().partitioning or "0").distinct().collect()
@@ -148,4 +158,4 @@ class VersionedTable:
         parts = [path.rpartition("=")[2] for path in written]
         folders = base.folders | {part: f"{folder}/{_PART}={part}" for part in parts}
         pointer = json.dumps(asdict(Version(number, base.partitioning, folders, base.notes)))
-        files.create_text(self.spark, f"{self.path}/_versions/{number:010d}.json", pointer)
+        files.create_text(self.spark, f"{self.path}/{VERSIONS}/{number:010d}.json", pointer)

@@ -14,7 +14,7 @@ from pricelake import schemas
 from pricelake.lake import Lake
 from pricelake.layers import silver
 from pricelake.layers.bronze import live_prices, of_assets
-from pricelake.operators.series import Series, latest_instants
+from pricelake.operators.series import Series, WarmUp, latest_instants
 from pricelake.sources.scratch import materialize
 from pricelake.sources.versioned_table import VersionedTable
 from pricelake.streaming import runner
@@ -75,19 +75,15 @@ def maintain_alerts(
         if not too_late.isEmpty():
             known = known.unionByName(of_assets(all_prices.read(), too_late))
         known = materialize(known.join(starts, "coin_id"))
-        series = Series.of(
-            known.where("observed_at >= since"),
-            ["price"],
-            earlier=known.where("observed_at < since"),
-            lookback=needed,
-        )
-        raised = raise_alerts(series, preceding, band_pct).where("observed_at >= since")
+        is_open = F.expr("observed_at >= since")
+        series = Series.of(known, ["price"], warm_up=WarmUp(is_open, needed))
+        raised = raise_alerts(series, preceding, band_pct).where(is_open)
         standing = table.read().join(starts, "coin_id", "left")
         return standing.where("since IS NULL OR observed_at < since").unionByName(raised)
 
     def apply(batch: DataFrame, _: int) -> None:
         arrived = live_prices(batch)
-        if newest_prices.current().number:
+        if newest_prices.exists():
             table.replace(restated(arrived))
         else:
             table.replace(raise_alerts(Series.of(arrived, ["price"]), preceding, band_pct))

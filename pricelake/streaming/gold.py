@@ -18,7 +18,7 @@ from pricelake.functions.times import as_utc, moment
 from pricelake.lake import Lake
 from pricelake.layers import gold, silver
 from pricelake.layers.bronze import Bronze, live_quotes
-from pricelake.operators.series import Series
+from pricelake.operators.series import Series, WarmUp
 from pricelake.plans.refresh import replace_checked
 from pricelake.streaming import runner
 
@@ -46,12 +46,8 @@ def maintain_gold(
         if notes.get("history") == history and datetime.fromisoformat(notes["clock"]) <= now:
             quotes = inputs.read().unionByName(live_quotes(batch))
             is_served = F.col("observed_at") >= moment(rules.served_from(now))
-            needed = Series.of(
-                quotes.where(is_served),
-                silver.PREFERENCE,
-                earlier=quotes.where(~is_served),
-                lookback=rules.preceding_rows,
-            )
+            warm_up = WarmUp(is_served, rules.preceding_rows)
+            needed = Series.of(quotes, silver.PREFERENCE, warm_up=warm_up)
         else:
             needed = gold.working_set(bronze, now, rules)
         inputs.replace(needed.rows(), history=history, clock=now.isoformat())

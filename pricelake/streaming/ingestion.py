@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.ingest import ranges
 from pricelake.lake import Lake
 from pricelake.layers import silver
-from pricelake.layers.bronze import Bronze, of_assets
+from pricelake.layers.bronze import of_assets
 from pricelake.plans import ingestion
 from pricelake.streaming import runner
 
@@ -43,10 +43,10 @@ def backfill(
     return runner.start(landed, apply, lake.checkpoint("ranges"), every)
 
 
-def maintain_silver(lake: Lake, streams: Bronze, every: str | None = None) -> StreamingQuery:
-    """Merge both bronze streams into stored silver; a better row wins whenever it arrives."""
+def maintain_silver(lake: Lake, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Merge a stream of bronze quotes into stored silver; a better row wins whenever it arrives."""
 
     def apply(batch: DataFrame, _: int) -> None:
         lake.silver.upsert(silver.merge(batch), silver.PREFERENCE)
 
-    return runner.start(streams.quotes(), apply, lake.checkpoint("silver"), every)
+    return runner.start(quotes, apply, lake.checkpoint("silver"), every)
