@@ -50,13 +50,14 @@ def top_stints(caps: DataFrame, places: int = 10) -> DataFrame:
 
 def cap_weighted_index(closes: DataFrame, base_level: float = 100.0) -> DataFrame:
     """A chained index in which each asset weighs as much as its cap of the day before."""
+    weight = F.col("before.market_cap")
     days = (
         daily.with_day_before(closes)
         .where("before.market_cap > 0")
         .groupBy("quote_date")
         .agg(
             F.expr("count(*) AS members"),
-            F.expr("sum(before.market_cap * (price / before.price)) / sum(before.market_cap) growth"),
+            (F.sum(weight * F.expr("price / before.price")) / F.sum(weight)).alias("growth"),
             F.expr("count_if(price > before.price) AS risers"),
             F.expr("count_if(price < before.price) AS fallers"),
         )
@@ -77,7 +78,8 @@ def turnover(live: DataFrame) -> DataFrame:
         f"{HAS_TIME} AND market_cap > 0 AND total_volume > 0"
     )
     latest_first = ["observed_at", "total_volume", "market_cap"]
-    last = keep_greatest(daily.with_date(traded).select(*daily.KEY, *latest_first), daily.KEY, latest_first)
+    dated = daily.with_date(traded).select(*daily.KEY, *latest_first)
+    last = keep_greatest(dated, daily.KEY, latest_first)
     days = last.groupBy("quote_date").agg(F.expr("sum(total_volume) AS day_volume"))
     return last.join(F.broadcast(days), "quote_date").selectExpr(
         *daily.KEY,

@@ -42,7 +42,8 @@ def max_drawdown(prices: Series) -> DataFrame:
     recovery = "min(IF(price >= peak.price, observed_at, NULL)) AS recovered_at"
 
     def worst_episode(rows: DataFrame) -> DataFrame:
-        episodes = rows.groupBy("coin_id", "episode.observed_at").agg(F.expr(trough), F.expr(recovery))
+        by_episode = rows.groupBy("coin_id", "episode.observed_at")
+        episodes = by_episode.agg(F.expr(trough), F.expr(recovery))
         return episodes.groupBy("coin_id").agg(F.expr("min(struct(trough, recovered_at)) AS worst"))
 
     return peaks.summarize(worst_episode).selectExpr(

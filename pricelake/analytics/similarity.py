@@ -24,14 +24,16 @@ def return_profiles(
     end = datetime.combine(last_day, time()) + DAY
     recent = daily.returns(bronze.quotes(end - (days + 1) * DAY, end))
     by_age = f"struct(datediff(DATE'{last_day}', quote_date), log_return)"
+    filled = f"transform(sequence(0, {days - 1}), age -> coalesce(known[age], 0D))"
+    length = "sqrt(aggregate(raw, 0D, (sum, x) -> sum + pow(x - mean, 2)))"
     profiles = (
         recent.groupBy(F.col("coin_id").alias("id"))
         .agg(F.expr(f"map_from_entries(collect_list({by_age})) AS known"))
         .where(f"size(known) >= {min_returns}")
-        .withColumn("raw", F.expr(f"transform(sequence(0, {days - 1}), age -> nvl(known[age], 0D))"))
+        .withColumn("raw", F.expr(filled))
         .where("array_min(raw) < array_max(raw)")
         .withColumn("mean", F.expr(f"aggregate(raw, 0D, (sum, x) -> sum + x) / {days}"))
-        .withColumn("length", F.expr("sqrt(aggregate(raw, 0D, (sum, x) -> sum + pow(x - mean, 2)))"))
+        .withColumn("length", F.expr(length))
     )
     return materialize(profiles.selectExpr("id", "transform(raw, x -> (x - mean) / length) vector"))
 

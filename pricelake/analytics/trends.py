@@ -61,7 +61,7 @@ def change_since(prices: Series, ago: timedelta = DAY, at_most: timedelta = 2 *
 
 
 def smoothed(prices: Series, span: int = 25) -> DataFrame:
-    """Each quote with ``ema``, the exponential average that matches a plain one of ``span`` rows."""
+    """Each quote with ``ema``, the exponential counterpart of an average over ``span`` rows."""
     return exponential_average(prices, "price", 2 / (span + 1), "ema").rows().select(*_QUOTE, "ema")
 
 

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -78,7 +79,8 @@ def _plan_backfill(options: Options) -> None:
     """List the backfill calls that have no usable response yet."""
     lake = _lake(options)
     plan = requests.planned(lake.tracked(), _clock(options))
-    _deliver(requests.still_open(plan, _landing(lake.landed_ranges, options).read()), options.output)
+    landed = _landing(lake.landed_ranges, options).read()
+    _deliver(requests.still_open(plan, landed), options.output)
 
 
 def _ingest(options: Options) -> None:
@@ -142,7 +144,8 @@ def _stream(options: Options) -> None:
             maintenance.upsert_silver(lake, history_quotes(lake.history.read()))
             query = streaming_ingestion.maintain_silver(lake, live_quotes(live), every)
         case "gold":
-            query = gold.maintain_gold(lake, live, lake.bronze, lambda: _clock(options), gate, every)
+            clock = partial(_clock, options)
+            query = gold.maintain_gold(lake, live, lake.bronze, clock, gate, every)
         case "latest":
             query = market.maintain_latest_quotes(lake, live, every)
         case "candles":

@@ -73,7 +73,7 @@ class Lake:
         return self.table("gold", schemas.GOLD)
 
     def tracked(self) -> DataFrame:
-        """The assets to collect. Ingesting without a list would discard every quote, so it fails."""
+        """The assets to collect. Fails without a list, which would discard every quote."""
         if not self.tracked_assets.exists():
             raise ValueError(f"The lake at {self.root} has no list of tracked assets yet")
         return self.tracked_assets.read()

@@ -27,7 +27,11 @@ def report(silver_rows: DataFrame, gold_rows: DataFrame) -> DataFrame:
 
     def checked(layer: str, rows: DataFrame) -> DataFrame:
         return null_counts(rows, REQUIRED[layer]).selectExpr(
-            f"'{layer}' AS layer", "column_name", "checked_rows", "failures", "failures = 0 AS passed"
+            f"'{layer}' AS layer",
+            "column_name",
+            "checked_rows",
+            "failures",
+            "failures = 0 AS passed",
         )
 
     return checked("silver", silver_rows).unionByName(checked("gold", gold_rows))

@@ -30,7 +30,7 @@ SIGNALS = {
     "no_cap_or_volume": "double((market_cap > 0 AND total_volume > 0) IS NOT TRUE)",
 }
 
-_QUOTE = ("coin_id", "observed_at", "price", "market_cap", "total_volume", "first_fetched_at", "copies")
+_QUOTE = (*silver.KEY, "price", "market_cap", "total_volume", "first_fetched_at", "copies")
 _BASELINE_QUOTES = 5
 _NORMAL_DECILE_RANGE = 2.563
 _RIDGE = 0.05
@@ -56,7 +56,7 @@ def score_quotes(bronze: Bronze, review_share: float = 0.005) -> DataFrame:
 
 
 def _signals(bronze: Bronze) -> DataFrame:
-    """Baselines are medians of the quotes just before, so one error does not taint its successor."""
+    """Baselines are medians of the quotes just before, so an error does not taint the next."""
 
     def with_baselines(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
         before = in_order.rowsBetween(-_BASELINE_QUOTES, -1)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.functions.quantiles import quantiles
-from pricelake.functions.times import HOUR, SECOND, from_epoch, interval, period_number, period_start
+from pricelake.functions.times import (
+    HOUR,
+    SECOND,
+    from_epoch,
+    interval,
+    period_number,
+    period_start,
+)
 from pricelake.operators.series import Running, Series
 
 

@@ -93,5 +93,8 @@ def deviation_quantiles(trends: DataFrame) -> DataFrame:
     return (
         trends.where("pct_change_24h IS NOT NULL")
         .groupBy(F.expr("date(observed_at) AS local_date"))
-        .agg(F.expr("count(*) AS row_count"), *quantiles("pct_change_24h", p01=0.01, p50=0.5, p99=0.99))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            *quantiles("pct_change_24h", p01=0.01, p50=0.5, p99=0.99),
+        )
     )

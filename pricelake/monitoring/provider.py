@@ -13,7 +13,7 @@ HOURLY_BELOW_S = 43_200
 
 
 def run_log(judged: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Each judged snapshot with its outcome and, if accepted, how many of its assets are tracked."""
+    """Each judged snapshot's outcome and, if accepted, how many of its assets are tracked."""
     response = ("payload_id", "fetched_at", "status", "outcome")
     assets = F.explode_outer(F.expr(f"IF({responses.ACCEPTED}, quotes.coin_id, NULL)"))
 

@@ -100,6 +100,7 @@ def compare_in_tiles(
         residing = tile.filter(pc.invert(tile["is_visitor"])).sort_by("id")
         if not len(visiting) or not len(residing):
             return pa.table({})
-        return summarize(visiting["id"], residing["id"], as_matrix(visiting) @ as_matrix(residing).T)
+        dots = as_matrix(visiting) @ as_matrix(residing).T
+        return summarize(visiting["id"], residing["id"], dots)
 
     return tiled.groupBy("cell", "tile").applyInArrow(compare, layout)

@@ -76,7 +76,7 @@ def _by_nearest_centre(vectors: DataFrame, total: int, threshold: float) -> Data
 
 
 def _by_hashing(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
-    """Each vector is at home in one bucket of every table of random hyperplanes (Charikar, 2002)."""
+    """Each vector is at home in one bucket per table of random hyperplanes (Charikar, 2002)."""
     bits = max(1, math.ceil(math.log2(total / _VECTORS_PER_BUCKET)))
     collision = (1 - math.acos(threshold - _SLACK) / math.pi) ** bits
     tables = math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-collision))

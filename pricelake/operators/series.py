@@ -134,7 +134,8 @@ class Series:
         time = F.col(self.time)
         shifted = F.when(F.col("is_echo"), time + interval(delay)).otherwise(time)
         both = F.expr("explode(array(false, true))")
-        echoed = self.map(lambda rows: rows.withColumn("is_echo", both).withColumn(self.time, shifted))
+        doubled = self.map(lambda rows: rows.withColumn("is_echo", both))
+        echoed = doubled.map(lambda rows: rows.withColumn(self.time, shifted))
         if self.heavy is None:
             return echoed
         slicing = self.slicing.repeated_after(delay)

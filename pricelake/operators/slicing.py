@@ -44,7 +44,8 @@ class Slicing:
         """Add each row's slice: how many cuts lie at or before its time, by binary search."""
         steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
         search = f"""aggregate(array({steps}), 0, (passed, step) -> IF(
-            try_element_at({_time_array(self.cuts)}, passed + step) <= {time}, passed + step, passed))"""
+            try_element_at({_time_array(self.cuts)}, passed + step) <= {time},
+            passed + step, passed))"""
         return rows.withColumn(SLICE, F.expr(search))
 
     def spread(self, rows: DataFrame) -> DataFrame:

@@ -103,8 +103,10 @@ def refresh_from_sound_rows(lake: Lake, clock: datetime, bronze: Bronze | None =
 def restate_assets(lake: Lake, clock: datetime, assets: DataFrame, bronze: Bronze) -> DataFrame:
     """Recompute gold for ``assets`` alone, and return their rows before and after."""
     before = of_assets(lake.gold.read(), assets)
-    theirs = Bronze(of_assets(bronze.live, assets), of_assets(bronze.history, assets))
-    replace_assets(lake.gold, assets, gold.price_trends(theirs, clock, lake.rules))
+    with scratch.scope():
+        tables = (bronze.live.drop("total_volume", "fetched_at"), bronze.history)
+        theirs = Bronze(*(scratch.materialize(of_assets(rows, assets)) for rows in tables))
+        replace_assets(lake.gold, assets, gold.price_trends(theirs, clock, lake.rules))
     after = of_assets(lake.gold.read(), assets)
 
     def version(rows: DataFrame, name: str) -> DataFrame:
@@ -115,12 +117,13 @@ def restate_assets(lake: Lake, clock: datetime, assets: DataFrame, bronze: Bronz
             f"moving_avg_24h AS {name}_moving_avg",
         )
 
-    presence = "CASE WHEN in_old AND in_new THEN 'both' WHEN in_old THEN 'old_only' ELSE 'new_only' END"
+    presence = "CASE WHEN in_old THEN IF(in_new, 'both', 'old_only') ELSE 'new_only' END"
+    compared = ("old_price", "old_moving_avg", "new_price", "new_moving_avg")
     return (
         version(before, "old")
         .join(version(after, "new"), list(silver.KEY), "full")
         .withColumn("presence", F.expr(presence))
-        .select(*silver.KEY, "presence", "old_price", "old_moving_avg", "new_price", "new_moving_avg")
+        .select(*silver.KEY, "presence", *compared)
     )
 
 
@@ -143,7 +146,8 @@ def _record(lake: Lake, report: Report) -> None:
     last = files.last_matching(lake.spark, f"{folder}/[0-9]*.json")
     run_no = int(last.rpartition("/")[2].removesuffix(".json")) + 1 if last else 1
     run = {"run_no": run_no, "gold_rows": report.gold_rows}
-    lines = [json.dumps(run | asdict(check) | {"outcome": check.outcome}) for check in report.checks]
+    entries = (run | asdict(check) | {"outcome": check.outcome} for check in report.checks)
+    lines = map(json.dumps, entries)
     files.create_text(lake.spark, f"{folder}/{run_no:010d}.json", "\n".join(lines))
     for check in report.checks:
         if check.failures:

@@ -77,7 +77,7 @@ def price_change_true_24h(spark: SparkSession, folder: str) -> DataFrame:
 PRICE_CHANGE_TRUE_24H_SQL = f"""
 WITH quotes AS ({sql.SOUND_SERIES})
 SELECT own.coin_id, own.observed_at, own.price,
-       IF(base.observed_at >= own.observed_at - INTERVAL 48 HOUR, base.observed_at, NULL) AS base_at,
+       IF(base.observed_at >= own.observed_at - INTERVAL 2 DAY, base.observed_at, NULL) AS base_at,
        IF(base_at IS NULL, NULL, base.price) AS base_price,
        100 * (own.price - base_price) / base_price AS change_pct
 FROM quotes own ASOF LEFT JOIN quotes base
@@ -107,7 +107,8 @@ QUALIFY sign(pct_change_24h) != lag(sign(pct_change_24h)) OVER in_order
 
 def trend_line_forecast(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Fit a trend to each asset's last seven days and project its price one day ahead."""
-    week = silver.sound_series(open_tables(spark, folder).bronze(), start=clock - 7 * DAY, end=clock)
+    bronze = open_tables(spark, folder).bronze()
+    week = silver.sound_series(bronze, start=clock - 7 * DAY, end=clock)
     return week.summarize(lambda quotes: trends.trend_lines(quotes, clock))
 
 
@@ -131,7 +132,8 @@ def daily_candles(spark: SparkSession, folder: str) -> DataFrame:
 
 DAILY_CANDLES_SQL = f"""
 SELECT coin_id, observed_at::DATE AS quote_date, arg_min(price, observed_at) AS open_price,
-       max(price) AS high_price, min(price) AS low_price, arg_max(price, observed_at) AS close_price,
+       max(price) AS high_price, min(price) AS low_price,
+       arg_max(price, observed_at) AS close_price,
        avg(price) AS avg_price, count(*) AS quotes,
        arg_max_null(market_cap, observed_at) AS close_market_cap
 FROM ({sql.SOUND_SERIES}) GROUP BY ALL
@@ -213,7 +215,8 @@ def top_ten_stints(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_TEN_STINTS_SQL = f"""
 WITH top AS (
-    SELECT *, quote_date - row_number() OVER (PARTITION BY coin_id ORDER BY quote_date)::INT AS stint
+    SELECT *,
+           quote_date - row_number() OVER (PARTITION BY coin_id ORDER BY quote_date)::INT AS stint
     FROM ({DOMINANCE_HISTORY_SQL}) WHERE cap_rank <= 10
 )
 SELECT coin_id, min(quote_date) AS first_date, max(quote_date) AS last_date,

@@ -57,7 +57,8 @@ WITH {sql.JUDGED_RANGES}, steps AS (
           FROM pairs WHERE name = 'prices')
 )
 SELECT payload_id, coin_id, chunk_idx, count(millis) AS points,
-       make_timestamp(min(millis) * 1000) AS first_at, make_timestamp(max(millis) * 1000) AS last_at,
+       make_timestamp(min(millis) * 1000) AS first_at,
+       make_timestamp(max(millis) * 1000) AS last_at,
        median(step) / 1000 AS median_step_s,
        CASE WHEN median_step_s IS NULL THEN 'unknown' WHEN median_step_s < 1800 THEN 'finer'
             WHEN median_step_s < 43200 THEN 'hourly' ELSE 'daily' END AS granularity

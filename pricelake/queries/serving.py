@@ -25,7 +25,8 @@ def dashboard_page(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Give the headline figures of the opening page from one stored version of gold."""
-    return serving.DashboardPage.open(layers.gold_price_trends(spark, folder, clock), asset).summary()
+    stored = layers.gold_price_trends(spark, folder, clock)
+    return serving.DashboardPage.open(stored, asset).summary()
 
 
 DASHBOARD_PAGE_SQL = f"""
@@ -145,7 +146,8 @@ DOMINANCE_SPLIT_SQL = f"""
 WITH sides AS (
     SELECT coin_id, coalesce(market_cap, 0) AS own,
            coalesce(sum(market_cap) OVER (
-               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW), 0) rest
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+           ), 0) AS rest
     FROM ({sql.LATEST})
 )
 SELECT coin_id, is_selected, IF(is_selected, {sql.DISPLAY_NAME}, 'Others Combined') AS category,
@@ -158,7 +160,8 @@ def market_composition(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Rank all assets by their latest market cap, with the selected one highlighted."""
-    return serving.composition(gold.latest_quotes(open_tables(spark, folder).bronze(), clock), asset)
+    latest = gold.latest_quotes(open_tables(spark, folder).bronze(), clock)
+    return serving.composition(latest, asset)
 
 
 MARKET_COMPOSITION_SQL = f"""

@@ -154,7 +154,8 @@ pulls AS (
           SELECT payload_id FROM pairs
           WHERE (json_array_length(pair) = 2
                  AND json_type(pair, '$[0]') IN ('BIGINT', 'UBIGINT')
-                 AND json_type(pair, '$[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')) IS NOT TRUE)
+                 AND json_type(pair, '$[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+          ) IS NOT TRUE)
 )
 """
 

@@ -26,11 +26,11 @@ class AppendTable:
             return no_rows(self.spark, self.schema)
         return read_parquet(self.spark, self.path, self.schema)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The stored rows, and those appended later, as a stream."""
+    def stream(self) -> DataFrame:
+        """The stored rows and those appended later, without the folder columns."""
+        in_files = [field for field in self.schema if field.name not in self.partition_by]
         folder = files.make_folder(self.spark, self.path)
-        in_files = StructType([field for field in self.schema if field.name not in self.partition_by])
-        return stream_parquet(self.spark, folder, in_files, files_per_batch)
+        return stream_parquet(self.spark, folder, StructType(in_files))
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` as new files, few per folder and none oversized."""

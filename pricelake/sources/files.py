@@ -4,6 +4,7 @@ They go through Hadoop, so they work wherever the session can read: local disk,
 object store.
 """
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,11 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def literally(path: str) -> str:
+    """``path`` escaped so that Spark and Hadoop do not read any of it as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     system, location = locate(spark, pattern)

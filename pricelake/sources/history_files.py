@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.functions.times import MICROSECOND, from_epoch
+from pricelake.sources import files
 from pricelake.sources.parquet import no_rows
 
 IMPORTED = schemas.schema(schemas.HISTORY, file_cap_type=schemas.TEXT)
@@ -32,7 +33,7 @@ _IN_MICROS = {
 
 
 def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of the ``*.parquet`` files in ``folder``, each with the type its file gave the cap."""
+    """All rows of the ``*.parquet`` files in ``folder``, each with its file's type of cap."""
     scans = [_scan(spark, layout) for layout in _layouts(spark, folder)]
     return reduce(DataFrame.unionByName, scans, no_rows(spark, IMPORTED))
 
@@ -71,7 +72,7 @@ def _scan(spark: SparkSession, layout: Row) -> DataFrame:
     )
     return (
         spark.read.schema(stored)
-        .parquet(*layout.paths)
+        .parquet(*map(files.literally, layout.paths))
         .select(
             "coin_id",
             from_epoch(F.expr(_IN_MICROS[layout.time_unit]), MICROSECOND).alias("timestamp_utc"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricelake.sources import files
-from pricelake.sources.parquet import no_rows
+from pricelake.sources.parquet import no_rows, stream_reader
 
 # A damaged line is the collector's fault, not the provider's, and must not pass unnoticed.
 _READ_OPTIONS = {"mode": "FAILFAST"}
@@ -35,9 +35,7 @@ class Landing:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).options(**_READ_OPTIONS).json(self.path)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """Responses as they land."""
-        reader = self.spark.readStream.schema(self.schema).options(**_READ_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = stream_reader(self.spark, self.schema).options(**_READ_OPTIONS)
         return reader.json(files.make_folder(self.spark, self.path))

@@ -1,22 +1,28 @@
 """Parquet scans under declared schemas: as a batch, as a stream and as an always current view."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_SETTING = "spark.pricelake.streamBatchBytes"
+DEFAULT_BATCH_BYTES = str(256 * 2**30)
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows that the file or folder at ``path`` holds now."""
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that works off a large backlog in pieces, so that a stop loses only one of them."""
+    limit = spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The file or folder at ``path`` as a stream that also delivers the files added later."""
     # Folder names are ignored, so the columns are the same whether or not any folder exists yet.
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, schema).option("recursiveFileLookup", "true")
     if path.endswith(".parquet"):
         # The file source refuses the path of a single file but accepts a pattern that matches it.
         path = f"{path[:-1]}[t]"

@@ -50,7 +50,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a long run does not pile them up."""
+    """Remove the scratch folders made inside the block, so that they do not pile up."""
     made = []
     token = _made_in_scope.set(made)
     try:

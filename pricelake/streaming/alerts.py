@@ -81,8 +81,7 @@ def maintain_alerts(
         standing = table.read().join(starts, "coin_id", "left")
         return standing.where("since IS NULL OR observed_at < since").unionByName(raised)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        arrived = live_prices(batch)
+    def apply(arrived: DataFrame, _: int) -> None:
         if newest_prices.exists():
             table.replace(restated(arrived))
         else:
@@ -91,4 +90,4 @@ def maintain_alerts(
         merged = silver.highest_prices(newest_prices.read().unionByName(arrived))
         newest_prices.replace(latest_instants(merged, "observed_at", kept))
 
-    return runner.start(live, apply, lake.checkpoint("alerts"), every)
+    return runner.start(live_prices(live), apply, lake.checkpoint("alerts"), every)

@@ -2,7 +2,7 @@
 
 Gold depends only on the served week and a few rows per asset before it. Those rows are stored, and
 each batch is merged into them. They are taken from bronze again only when they may be incomplete:
-at the start, after the history table has changed, or if the clock has moved back.
+after the history table has changed, or if the clock has moved back.
 """
 
 import hashlib
@@ -39,15 +39,18 @@ def maintain_gold(
     rules = lake.rules
     inputs = lake.table("state/gold_inputs", schemas.SILVER)
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def merged_with(batch: DataFrame, now: datetime) -> Series:
+        quotes = inputs.read().unionByName(live_quotes(batch))
+        is_served = F.col("observed_at") >= moment(rules.served_from(now))
+        return Series.of(quotes, silver.PREFERENCE, warm_up=WarmUp(is_served, rules.preceding_rows))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
         bronze, now = read_bronze(), as_utc(clock())
-        history = _fingerprint(bronze.history)
-        notes = inputs.current().notes
-        if notes.get("history") == history and datetime.fromisoformat(notes["clock"]) <= now:
-            quotes = inputs.read().unionByName(live_quotes(batch))
-            is_served = F.col("observed_at") >= moment(rules.served_from(now))
-            warm_up = WarmUp(is_served, rules.preceding_rows)
-            needed = Series.of(quotes, silver.PREFERENCE, warm_up=warm_up)
+        history, notes = _fingerprint(bronze.history), inputs.current().notes
+        if batch_id == 0:
+            needed = gold.working_set(Bronze(batch, bronze.history), now, rules)
+        elif notes.get("history") == history and datetime.fromisoformat(notes["clock"]) <= now:
+            needed = merged_with(batch, now)
         else:
             needed = gold.working_set(bronze, now, rules)
         inputs.replace(needed.rows(), history=history, clock=now.isoformat())
@@ -58,7 +61,8 @@ def maintain_gold(
 
         replace_checked(lake, bronze, build_gold, gate)
 
-    return runner.start(live_stream, apply, lake.checkpoint("gold"), every)
+    arriving = live_stream.drop("total_volume", "fetched_at")
+    return runner.start(arriving, apply, lake.checkpoint("gold"), every)
 
 
 def _fingerprint(table: DataFrame) -> str:

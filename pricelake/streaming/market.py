@@ -40,22 +40,25 @@ def maintain_latest_quotes(lake: Lake, live: DataFrame, every: str | None = None
     table = latest_quotes(lake)
 
     def apply(batch: DataFrame, _: int) -> None:
-        known = table.read().unionByName(live_quotes(batch).drop("data_source"))
+        known = table.read().unionByName(batch)
         table.replace(keep_greatest(known, ["coin_id"], ["observed_at", "price", "market_cap"]))
 
-    return runner.start(live, apply, lake.checkpoint("latest_quotes"), every)
+    quotes = live_quotes(live).drop("data_source")
+    return runner.start(quotes, apply, lake.checkpoint("latest_quotes"), every)
 
 
 def current_composition(lake: Lake) -> DataFrame:
     """The latest quotes, each with its share of the total market cap and its rank."""
     latest = latest_quotes(lake).read()
     share = F.try_divide(F.expr("100 * market_cap"), latest.selectExpr("sum(market_cap)").scalar())
-    return serving.ranked_by_cap(latest).select(*latest.columns, share.alias("share_pct"), "cap_rank")
+    ranked = serving.ranked_by_cap(latest)
+    return ranked.select(*latest.columns, share.alias("share_pct"), "cap_rank")
 
 
 def candles(lake: Lake, period: timedelta = CANDLE_PERIOD) -> VersionedTable:
     """One candle per asset and period."""
-    return lake.table_by_time(f"market/{_candle_name(period)}", CANDLES, ("coin_id", "period_start"))
+    name = f"market/{_candle_name(period)}"
+    return lake.table_by_time(name, CANDLES, ("coin_id", "period_start"))
 
 
 def maintain_candles(
@@ -75,8 +78,7 @@ def maintain_candles(
     def drawn(quotes: DataFrame) -> DataFrame:
         return quotes.groupBy(*key).agg(*candle_prices(), F.expr("count(*) AS quotes"))
 
-    def apply(batch: DataFrame, _: int) -> None:
-        arrived = live_prices(batch)
+    def apply(arrived: DataFrame, _: int) -> None:
         prices.upsert(silver.highest_prices(arrived), ["price"])
         if not table.current().folders:
             table.replace(drawn(prices.read().withColumn("period_start", start)))
@@ -86,7 +88,7 @@ def maintain_candles(
         affected = nearby.withColumn("period_start", start).join(touched, key, "left_semi")
         table.upsert(drawn(affected))
 
-    return runner.start(live, apply, lake.checkpoint(name), every)
+    return runner.start(live_prices(live), apply, lake.checkpoint(name), every)
 
 
 def _candle_name(period: timedelta) -> str:

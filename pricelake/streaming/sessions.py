@@ -73,4 +73,5 @@ def maintain_sessions(
         if batch_id > table.current().notes.get("batch_id", -1):
             table.replace(extend(table.read(), batch, pause), batch_id=batch_id)
 
-    return runner.start(live, apply, f"{table.path}/_checkpoint", every)
+    deliveries = live.select("coin_id", "fetched_at")
+    return runner.start(deliveries, apply, f"{table.path}/_checkpoint", every)
