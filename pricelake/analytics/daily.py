@@ -13,6 +13,9 @@ from pricelake.operators.winners import keep_greatest
 
 KEY = ("coin_id", "quote_date")
 
+# For models: a return limited so that one price that is off by a factor cannot dominate a mean.
+CLIPPED_RETURN = "greatest(-0.25D, least(0.25D, log_return))"
+
 
 def with_date(quotes: DataFrame) -> DataFrame:
     """Add ``quote_date``, the UTC day."""

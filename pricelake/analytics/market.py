@@ -129,3 +129,21 @@ def capped_weights(caps: DataFrame, ceiling_multiple: float = 5.0) -> DataFrame:
         F.expr("market_cap / day_total AS raw_weight"),
         F.least(ceiling, F.expr("factor * market_cap")).alias("capped_weight"),
     )
+
+
+def concentration(caps: DataFrame) -> DataFrame:
+    """How much of each day's market a few assets make up.
+
+    ``herfindahl`` is the sum of the squared shares. Its inverse, ``effective_assets``, is the
+    number of equally large assets that would be as concentrated.
+    """
+    return (
+        caps.groupBy("quote_date")
+        .agg(
+            F.expr("count(*) AS assets"),
+            F.expr("sum(market_cap) AS total_market_cap"),
+            F.expr("100 * max(market_cap) / sum(market_cap) AS largest_share_pct"),
+            F.expr("sum(pow(market_cap, 2)) / pow(sum(market_cap), 2) AS herfindahl"),
+        )
+        .withColumn("effective_assets", F.expr("1 / herfindahl"))
+    )

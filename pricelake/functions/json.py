@@ -2,104 +2,87 @@
 
 On its own it accepts single quotes, ignores text after the first value, returns partial results,
 keeps every copy of a repeated key and cannot tell ``1`` from ``"1"`` in a map of strings.
-"""
 
-import math
-from collections.abc import Callable
+The helpers take and return SQL expressions, since nested lambdas read best that way.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TEXT_MAP = "MAP<STRING, STRING>"
 
-_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER_PATTERN = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def computed_once(value: Column | str) -> Column:
+    """``value`` as a column that Catalyst will not copy into later filters and projections."""
+    return F.explode(F.array(F.expr(value) if isinstance(value, str) else value))
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a column that Catalyst will not copy into later filters and projections."""
-    return F.explode(F.array(value))
+def let(name: str, value: str, use: str) -> str:
+    """``use``, in which ``name`` stands for ``value``, computed once however often it appears."""
+    return f"get(transform(array({value}), {name} -> {use}), 0)"
 
 
-def parse_strictly(text: Column, data_type: str) -> Column:
+def parse_strictly(text: str, data_type: str) -> str:
     """``text`` as ``data_type``; null unless all of it is one well-formed value of that type.
 
     The text is parsed inside an envelope whose keys are its own hash. Anything that follows the
     first value breaks the envelope.
     """
-    seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(
-        F.lit('{"sealed":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('":null}}')
-    )
+    envelope = """concat('{"sealed":{"', seal, '":', content, ',"', seal, '":null}}')"""
     layout = f"sealed MAP<STRING, {data_type}>, _corrupt_record STRING"
+    opened = let(
+        "parcel",
+        f"from_json({envelope}, '{layout}', {_STANDARD_ONLY})",
+        """IF(parcel._corrupt_record IS NULL AND map_keys(parcel.sealed) = array(seal, seal),
+              map_values(parcel.sealed)[0], NULL)""",
+    )
+    return let("content", text, let("seal", "string(xxhash64(content))", opened))
 
-    def unseal(parsed: Column) -> Column:
-        intact = F.map_keys(parsed["sealed"]) == F.array_repeat(seal, 2)
-        content = F.get(F.map_values(parsed["sealed"]), 0)
-        return F.when(F.isnull(parsed["_corrupt_record"]) & intact, content)
 
-    return bind(F.from_json(envelope, layout, _STANDARD_ONLY), unseal)
+def last_entries(members: str) -> str:
+    """The entries of a parsed object; of a repeated key only the last."""
+    last_only = let(
+        "from_end",
+        "reverse(map_keys(members))",
+        """filter(map_entries(members), (entry, index) ->
+                  array_position(from_end, entry.key) = size(members) - index)""",
+    )
+    all_differ = "size(array_distinct(map_keys(members))) = size(members)"
+    return let("members", members, f"IF({all_differ}, map_entries(members), {last_only})")
 
 
-def mark_strings(text: Column) -> Column:
-    """JSON text with ``'`` put at the start of every key and string value.
+def marked_members(text: str) -> str:
+    """The entries of a JSON object with their values as text; null for any other text.
 
-    When such text is read as a map of strings, a value's first character tells its JSON type.
+    Every key and string value, at any depth, gets the mark ``s`` in front. The first character of
+    a value then tells its JSON type.
     """
-    return F.regexp_replace(text, _STRING_PATTERN, "\"'$1\"")
+    marked = f"""regexp_replace({text}, r'{_STRING_PATTERN}', '"s$1"')"""
+    return last_entries(parse_strictly(marked, TEXT_MAP))
 
 
-def unmark_strings(text: Column) -> Column:
-    """The inverse of :func:`mark_strings`."""
-    return F.regexp_replace(text, "\"'" + _STRING_PATTERN[1:], '"$1"')
-
-
-def unmarked(key: Column) -> Column:
-    """A key parsed from marked text, without its mark."""
-    return F.substr(key, F.lit(2))
-
-
-def marked_type(value: Column) -> Column:
-    """The JSON type of a map value parsed from marked text."""
-    first = F.substring(value, 1, 1)
-    return (
-        F.when(F.isnull(value), "null")
-        .when(first == "'", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-
-
-def last_entries(members: Column) -> Column:
-    """The entries of a parsed object; of a repeated key only the last."""
+def nested_members(value: str) -> str:
+    """The marked entries of a marked value that is an object; null for any other."""
+    return last_entries(f"from_json(IF(startswith({value}, '{{'), {value}, NULL), '{TEXT_MAP}')")
 
-    def without_repeats(parsed: Column) -> Column:
-        entries, keys, count = F.map_entries(parsed), F.map_keys(parsed), F.size(parsed)
-        last_only = bind(
-            F.reverse(keys),
-            lambda from_end: F.filter(
-                entries, lambda entry, index: F.array_position(from_end, entry.key) == count - index
-            ),
-        )
-        return F.when(F.size(F.array_distinct(keys)) == count, entries).otherwise(last_only)
 
-    return bind(members, without_repeats)
+def unmarked(key: str) -> str:
+    """A marked key or string without its mark."""
+    return f"substr({key}, 2)"
 
 
-def marked_members(text: Column) -> Column:
-    """The entries of a JSON object, marked and with their values as text; null for other text."""
-    return last_entries(parse_strictly(mark_strings(text), TEXT_MAP))
+def marked_type(value: str) -> str:
+    """The JSON type of a marked value."""
+    return f"""CASE left(coalesce({value}, 'null'), 1)
+        WHEN 's' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
 
 
-def finite_number(text: Column) -> Column:
-    """``text`` as a double if it is written as a JSON number and is finite, else null."""
-    number = F.when(text.rlike(_NUMBER_PATTERN), text.cast("double"))
-    return bind(number, lambda value: F.when(F.abs(value) < math.inf, value))
+def marked_number(value: str) -> str:
+    """A marked value as a double if it is a JSON number, bare or quoted; else null."""
+    bare = f"IF(startswith({value}, 's'), {unmarked(value)}, {value})"
+    return let("digits", bare, f"IF(digits RLIKE r'{_NUMBER_PATTERN}', double(digits), NULL)")

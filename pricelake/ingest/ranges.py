@@ -33,7 +33,7 @@ def judge(ranges: DataFrame) -> DataFrame:
             NOT array_contains(json_object_keys(body), '{name}'),
             forall(parsed.{name}, pair -> ({pair}) IS TRUE))"""
 
-    parsed = json.parse_strictly(responses.body_if_answered(), _BODY)
+    parsed = json.parse_strictly(responses.BODY_IF_ANSWERED, _BODY)
     outcome = responses.outcome(
         bad_json=F.isnull("parsed"), bad_series=~F.expr(" AND ".join(map(is_sound, _LISTS)))
     )
@@ -70,7 +70,7 @@ def points(judged: DataFrame, strict: bool = False) -> DataFrame:
     origin = ("payload_id", "coin_id", "chunk_idx")
     return (
         responses.accepted(judged, strict)
-        .withColumn("merged", json.computed_once(F.expr(merged)))
+        .withColumn("merged", json.computed_once(merged))
         .select(*origin, F.inline(F.expr(aligned)))
         .where("point.is_price")
         .select(

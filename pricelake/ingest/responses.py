@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 ACCEPTED = "outcome = 'accepted'"
 
-
-def body_if_answered() -> Column:
-    """The body, or null if the status already rules it out, so that it is not parsed in vain."""
-    return F.expr("IF(status < 400, body, NULL)")
+# The body, or null if the status already rules it out, so that it is not parsed in vain.
+BODY_IF_ANSWERED = "IF(status < 400, body, NULL)"
 
 
 def outcome(**faults: Column) -> Column:

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from pricelake.functions.quantiles import ACCURACY
 from pricelake.functions.times import HOUR, elapsed
 from pricelake.layers import silver
-from pricelake.layers.bronze import HAS_PRICE, HAS_TIME, Bronze, distinct_live, live_quotes
+from pricelake.layers.bronze import (
+    HAS_PRICE,
+    HAS_TIME,
+    LIVE,
+    Bronze,
+    distinct_live,
+    live_quotes,
+    sound,
+)
+from pricelake.operators.series import Series
 from pricelake.sources.scratch import materialize
 
 # What is measured of each quote. A signal that cannot be measured counts as normal, since the
@@ -69,9 +78,10 @@ def _signals(bronze: Bronze) -> DataFrame:
         )
 
     baselines = (
-        silver.sound_series(bronze, with_caps=True)
+        Series.of(sound(bronze.quotes()), silver.PREFERENCE)
         .trailing(_BASELINE_QUOTES, with_baselines)
         .rows()
+        .where(f"data_source = '{LIVE}'")
         .selectExpr(
             *silver.KEY,
             "get(sort_array(prices), size(prices) div 2) AS usual_price",

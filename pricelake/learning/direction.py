@@ -35,7 +35,7 @@ def predict_direction(prices: Series, split: datetime) -> DataFrame:
 
     ups, total = training.selectExpr("count_if(went_up)", "count(*)").first()
     if 0 < ups < total:
-        later = LogisticRegression(regParam=1e-3, tol=1e-5).fit(training).transform(later)
+        later = LogisticRegression(regParam=1e-3, maxIter=12).fit(training).transform(later)
         p_up = vector_to_array(F.col("probability"))[1]
     else:
         p_up = F.lit((ups + 1) / (total + 2))

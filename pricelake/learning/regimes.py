@@ -1,8 +1,9 @@
 """Calm and turbulent phases of the whole market.
 
-Spark reduces all returns to a few figures per day. A two-state hidden Markov model is fitted to
-that series, which is as long as the calendar. Unlike a threshold it learns how long phases last,
-so a single odd day does not start a new one.
+Spark reduces all returns to two figures per day: how far the market moved as a whole, and how far
+the assets scattered around that. A hidden Markov model with a low-variance and a high-variance
+state is fitted to that series, which is as long as the calendar. Unlike a threshold it knows that
+phases last, so a single odd day does not start a new one.
 """
 
 import numpy as np
@@ -10,9 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.quantiles import quantiles
+from pricelake.analytics.daily import CLIPPED_RETURN
 
-_FLOOR = 1e-6
+# A day's market return is one observation. Its dispersion rests on many, though related, ones.
+_EVIDENCE = np.array([1.0, 4.0])
+
+# Imagined days of staying and of switching, which favour phases of several weeks.
+_PRIOR_MOVES = np.array([[50.0, 1.0], [1.0, 50.0]])
+
+# States whose variances differ by less than this factor are one and the same market.
+_MIN_CONTRAST = 1.5
+
+_TINY = 1e-18
 _MAX_STEPS = 200
 
 
@@ -22,13 +32,13 @@ def label_days(returns: DataFrame) -> DataFrame:
         returns.groupBy("quote_date")
         .agg(
             F.expr("count(*) AS assets"),
-            *quantiles("log_return", market_return=0.5),
-            *quantiles("abs(log_return)", typical_move=0.5),
+            F.expr(f"avg({CLIPPED_RETURN}) AS market_return"),
+            F.expr(f"stddev_pop({CLIPPED_RETURN}) AS dispersion"),
         )
         .toArrow()
         .sort_by("quote_date")
     )
-    p_turbulent = turbulence(np.log(days["typical_move"].to_numpy() + _FLOOR))
+    p_turbulent = turbulence(np.column_stack([days["market_return"], days["dispersion"]]))
     is_turbulent = p_turbulent > 0.5
     labels = {
         "p_turbulent": pa.array(p_turbulent),
@@ -40,29 +50,28 @@ def label_days(returns: DataFrame) -> DataFrame:
     return returns.sparkSession.createDataFrame(days)
 
 
-def turbulence(levels: np.ndarray) -> np.ndarray:
-    """For each step, the probability of the state with the higher level (Baum-Welch).
-
-    The states share one variance, so that the higher one is never picked for a very low level.
-    """
-    if len(levels) < 2 or levels.min() == levels.max():
-        return np.zeros(len(levels))
-    low, high = np.quantile(levels, [0.02, 0.98])
-    levels = np.clip(levels, low, high) if low < high else levels
-    means, variance = levels.mean() + levels.std() * np.array([-1.0, 1.0]), levels.var()
-    switching = np.array([[0.95, 0.05], [0.05, 0.95]])
-    states = np.zeros((len(levels), 2))
+def turbulence(figures: np.ndarray) -> np.ndarray:
+    """Each day's probability of the high-variance state, given its two figures (Baum-Welch)."""
+    all_calm = np.zeros(len(figures))
+    if len(figures) < 2:
+        return all_calm
+    squares = np.minimum(figures**2, np.quantile(figures**2, 0.99, axis=0)) + _TINY
+    variances = np.outer([0.5, 2.0], squares.mean(axis=0))
+    states, moves = np.zeros((len(figures), 2)), np.zeros((2, 2))
 
     for _ in range(_MAX_STEPS):
-        misfit = (levels[:, None] - means) ** 2 / (2 * variance)
+        misfit = (squares[:, None] / variances + np.log(variances)) @ _EVIDENCE / 2
+        switching = (moves + _PRIOR_MOVES) / (moves + _PRIOR_MOVES).sum(axis=1, keepdims=True)
         previous = states
-        states, switches = _posterior(np.exp(misfit.min(axis=1, keepdims=True) - misfit), switching)
+        states, moves = _posterior(np.exp(misfit.min(axis=1, keepdims=True) - misfit), switching)
+        # One average day is added to each state, so that neither can shrink to nothing.
+        variances = (states.T @ squares + squares.mean(axis=0)) / (states.sum(axis=0)[:, None] + 1)
         if np.allclose(states, previous, atol=1e-4):
             break
-        means = levels @ states / (states.sum(axis=0) + _FLOOR)
-        variance = (states * (levels[:, None] - means) ** 2).sum() / len(levels) + _FLOOR
-        switching = (switches + 1) / (switches + 1).sum(axis=1, keepdims=True)
-    return states[:, means.argmax()]
+
+    calm, turbulent = np.argsort(np.log(variances) @ _EVIDENCE)
+    differ = (variances[turbulent] / variances[calm]).max() >= _MIN_CONTRAST
+    return states[:, turbulent] if differ else all_calm
 
 
 def _posterior(fit: np.ndarray, switching: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

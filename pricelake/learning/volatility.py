@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.analytics.daily import CLIPPED_RETURN
 from pricelake.sources.scratch import materialize
 
 PAST_DAYS, MIN_PAST_RETURNS = 30, 20
@@ -24,7 +25,7 @@ def forecast_moves(returns: DataFrame, first_day: date) -> DataFrame:
     ``first_day`` and are the training set. With too few of them, the past month is the forecast.
     """
     cases = materialize(_cases(returns, first_day))
-    signals = ", ".join(f"ln({name} + {_FLOOR})" for name in ("month", "typical", "week"))
+    signals = ", ".join(f"ln({name} + {_FLOOR})" for name in ("week", "month", "ever"))
     cases = cases.withColumns(
         {
             "features": array_to_vector(F.expr(f"array({signals})")),
@@ -46,9 +47,18 @@ def _cases(returns: DataFrame, first_day: date) -> DataFrame:
     """One row per asset and forecast date, with the moves before it and from it on."""
     earliest = f"greatest(0, ceil((-{PAST_DAYS} - day) / {NEXT_DAYS}))"
     latest = f"floor(({NEXT_DAYS - 1} - day) / {NEXT_DAYS})"
+    earlier_fortnights = (
+        Window.partitionBy("coin_id")
+        .orderBy(F.desc("fortnights_back"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ever = F.try_divide(*(F.sum(n).over(earlier_fortnights) for n in ("next_sum", "next_returns")))
     return (
-        returns.selectExpr(
-            "coin_id", "abs(log_return) AS move", f"datediff(quote_date, DATE'{first_day}') AS day"
+        returns.withColumns(
+            {
+                "move": F.expr(f"abs({CLIPPED_RETURN})"),
+                "day": F.expr(f"datediff(quote_date, DATE'{first_day}')"),
+            }
         )
         .where(f"day < {NEXT_DAYS}")
         .withColumn("fortnights_back", F.expr(f"explode(sequence({earliest}, {latest}))"))
@@ -56,12 +66,12 @@ def _cases(returns: DataFrame, first_day: date) -> DataFrame:
         .groupBy("coin_id", "fortnights_back")
         .agg(
             F.expr("count_if(day < 0) AS past_returns"),
+            F.expr("avg(move) FILTER (WHERE day < 0) AS month"),
+            F.expr("avg(move) FILTER (WHERE day BETWEEN -7 AND -1) AS week"),
             F.expr("count_if(day >= 0) AS next_returns"),
-            F.expr("avg(IF(day < 0, move, NULL)) AS month"),
-            F.expr(f"exp(avg(IF(day < 0, ln(move + {_FLOOR}), NULL))) AS typical"),
-            F.expr("avg(IF(day BETWEEN -7 AND -1, move, NULL)) AS week"),
-            F.expr("avg(IF(day >= 0, move, NULL)) AS actual_move"),
+            F.expr("sum(move) FILTER (WHERE day >= 0) AS next_sum"),
+            F.expr("avg(abs(log_return)) FILTER (WHERE day >= 0) AS actual_move"),
         )
+        .withColumns({"week": F.coalesce("week", "month"), "ever": ever})
         .where(f"past_returns >= {MIN_PAST_RETURNS} AND next_returns >= {MIN_NEXT_RETURNS}")
-        .withColumn("week", F.coalesce("week", "month"))
     )

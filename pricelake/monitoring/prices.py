@@ -1,14 +1,15 @@
 """Whether the stored prices can be believed: conflicts, disagreements and outliers."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.functions.quantiles import quantiles
-from pricelake.functions.times import interval
+from pricelake.functions.times import HOUR, elapsed, interval, moment
 from pricelake.layers import silver
 from pricelake.layers.bronze import HISTORICAL, LIVE, sound
+from pricelake.layers.gold import STANDARD, GoldRules
 from pricelake.operators.series import Running, Series
 
 
@@ -98,3 +99,27 @@ def deviation_quantiles(trends: DataFrame) -> DataFrame:
             *quantiles("pct_change_24h", p01=0.01, p50=0.5, p99=0.99),
         )
     )
+
+
+def average_spans(working_set: Series, clock: datetime, rules: GoldRules = STANDARD) -> DataFrame:
+    """Per served asset, how many hours gold's "24h" averages really cover.
+
+    They span a number of rows, so gaps stretch them and overlapping sources shrink them.
+    ``misleading_rows`` counts those that cover under half a day or over two days.
+    """
+
+    def with_span(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        oldest = F.first("observed_at").over(in_order.rowsBetween(-rules.preceding_rows, 0))
+        served = F.col("observed_at") >= moment(rules.served_from(clock))
+        return rows.withColumn("hours", elapsed(oldest, "observed_at", HOUR)).where(served)
+
+    def per_asset(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("coin_id").agg(
+            F.expr("count(*) AS gold_rows"),
+            F.expr("count_if(hours NOT BETWEEN 12 AND 48) AS misleading_rows"),
+            F.expr("min(hours) AS shortest_hours"),
+            F.expr("max(hours) AS longest_hours"),
+            F.expr("max_by(hours, observed_at) AS current_hours"),
+        )
+
+    return working_set.trailing(rules.preceding_rows, with_span).summarize(per_asset)

@@ -33,23 +33,15 @@ def run_log(judged: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def field_drift(landed: DataFrame) -> DataFrame:
     """How often each field came with each JSON type per day, in accepted and rejected snapshots."""
-
-    def fields_of(asset: Column) -> Column:
-        members = F.from_json(asset.value, json.TEXT_MAP)
-        return F.transform(
-            json.last_entries(members),
-            lambda field: F.struct(
-                json.unmarked(field.key).alias("field_name"),
-                json.marked_type(field.value).alias("json_type"),
-            ),
-        )
-
-    assets = json.marked_members(responses.body_if_answered())
-    fields = F.transform(F.filter(assets, lambda asset: asset.value.startswith("{")), fields_of)
+    name, json_type = json.unmarked("field.key"), json.marked_type("field.value")
+    of_asset = f"""transform(coalesce({json.nested_members("asset.value")}, array()),
+                             field -> struct({name} AS field_name, {json_type} AS json_type))"""
+    assets = json.marked_members(responses.BODY_IF_ANSWERED)
+    fields = f"inline(flatten(transform({assets}, asset -> {of_asset})))"
     kind = ("fetch_date", "field_name", "json_type")
     return (
         landed.dropDuplicates(["payload_id"])
-        .select("payload_id", F.expr("date(fetched_at) AS fetch_date"), F.inline(F.flatten(fields)))
+        .selectExpr("payload_id", "date(fetched_at) AS fetch_date", fields)
         .groupBy("payload_id", *kind)
         .count()
         .groupBy(*kind)
@@ -70,8 +62,8 @@ def granularity(landed: DataFrame) -> DataFrame:
                      ELSE 'daily' END"""
     return (
         responses.accepted(ranges.judge(landed))
-        .withColumn("times", json.computed_once(F.expr(times)))
-        .withColumn("steps", json.computed_once(F.expr(steps)))
+        .withColumn("times", json.computed_once(times))
+        .withColumn("steps", json.computed_once(steps))
         .select(
             "payload_id",
             "coin_id",

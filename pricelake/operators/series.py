@@ -6,7 +6,7 @@ are shuffled once, by asset, and every later window reuses that shuffle. Heavy a
 slices of time, and each slice is handed the little it needs to know about its neighbours.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -52,12 +52,15 @@ class WarmUp:
     wanted: Column
     instants: int
 
-    def prune(self, rows: DataFrame, time: str, prefer: Sequence[str], is_heavy: bool) -> DataFrame:
+    def prune(
+        self, rows: DataFrame, time: str, prefer: Sequence[str], heavy: Collection[str]
+    ) -> DataFrame:
         older = rows.where(~self.wanted)
-        if is_heavy:
-            # One instant may have any number of copies, so they are collapsed where they were read.
-            salted = older.withColumn("_salt", F.spark_partition_id())
-            latest = latest_instants(salted, time, self.instants, "_salt")
+        if heavy:
+            # A heavy asset may have any number of copies of one instant. They are collapsed
+            # separately for each task that read some, so that they never meet in one.
+            salt = F.when(F.col(ASSET).isin(*heavy), F.spark_partition_id())
+            latest = latest_instants(older.withColumn("_salt", salt), time, self.instants, "_salt")
             kept = keep_greatest(latest, [ASSET, "_salt", time], prefer).drop("_salt")
         else:
             kept = latest_instants(older, time, self.instants)
@@ -84,31 +87,29 @@ class Series:
     ) -> "Series":
         """One row per asset, ``time`` and the columns in ``apart``: the greatest by ``prefer``."""
         instant = [time, *apart]
+        wanted = warm_up.wanted if warm_up else F.lit(True)
+        heavy = heavy_assets(rows, wanted)
+        slicing = plan_slicing(rows.where(wanted), time, heavy)
 
-        def needed(some: DataFrame, is_heavy: bool) -> DataFrame:
-            return warm_up.prune(some, time, prefer, is_heavy) if warm_up else some
+        def needed(some: DataFrame, heavy_ones: Collection[str]) -> DataFrame:
+            return warm_up.prune(some, time, prefer, heavy_ones) if warm_up else some
 
-        def whole(some: DataFrame) -> DataFrame:
-            return keep_greatest(needed(some, False).repartition(ASSET), [ASSET, *instant], prefer)
+        def by_asset(some: DataFrame) -> DataFrame:
+            return keep_greatest(some.repartition(ASSET), [ASSET, *instant], prefer)
 
-        sizes = heavy_assets(rows)
-        if not sizes:
-            return cls(time, whole(rows))
+        if slicing is None:
+            return cls(time, by_asset(needed(rows, heavy)))
 
-        is_heavy = F.col(ASSET).isin(*sizes)
-        slicing = plan_slicing(rows.where(is_heavy), time, sizes)
-        heavy = needed(rows.where(is_heavy), True)
+        is_sliced = F.col(ASSET).isin(*slicing.assets)
+        rest = needed(rows.where(~is_sliced | F.isnull(ASSET)), heavy.keys() - slicing.assets)
+        long = needed(rows.where(is_sliced), slicing.assets)
         if slicing.crowded:
             is_crowded = slicing.is_crowded(time)
-            collapsed = keep_greatest(heavy.where(is_crowded), [ASSET, *instant], prefer)
-            heavy = heavy.where(~is_crowded).unionByName(collapsed)
-        sliced = slicing.spread(slicing.label(heavy, time))
-        return cls(
-            time,
-            ordinary=whole(rows.where(~is_heavy | F.isnull(ASSET))),
-            heavy=keep_greatest(sliced, [ASSET, SLICE, *instant], prefer),
-            slicing=slicing,
-        )
+            collapsed = keep_greatest(long.where(is_crowded), [ASSET, *instant], prefer)
+            long = long.where(~is_crowded).unionByName(collapsed)
+        sliced = slicing.spread(slicing.label(long, time))
+        merged = keep_greatest(sliced, [ASSET, SLICE, *instant], prefer)
+        return cls(time, by_asset(rest), merged, slicing)
 
     def rows(self) -> DataFrame:
         """All assets as one DataFrame."""

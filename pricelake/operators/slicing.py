@@ -31,11 +31,12 @@ _SLICES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Slicing:
-    """Epoch microseconds that cut rows into even slices, and the number of tasks for those.
+    """Epoch microseconds that cut the rows of ``assets`` into even slices for ``tasks`` tasks.
 
     ``crowded`` are the instants with so many copies that they alone would overfill a slice.
     """
 
+    assets: tuple[str, ...]
     cuts: tuple[int, ...]
     crowded: tuple[int, ...]
     tasks: int
@@ -65,29 +66,38 @@ class Slicing:
         return replace(self, cuts=tuple(sorted(later.union(self.cuts))))
 
 
-def heavy_assets(rows: DataFrame) -> dict[str, int]:
-    """The assets with more rows than ``spark.pricelake.heavyAssetRows``, and their sampled rows."""
+def heavy_assets(rows: DataFrame, wanted: Column) -> dict[str, int]:
+    """The assets with more than about ``spark.pricelake.heavyAssetRows`` rows.
+
+    Each comes with the number of slices that its ``wanted`` rows would fill.
+    """
     heaviest = (
-        _sample(rows.select(ASSET))
+        _sample(rows.select(ASSET, wanted.alias("is_wanted")))
         .groupBy(ASSET)
-        .count()
-        .where(f"count >= {_SAMPLED_ROWS_OF_A_HEAVY_ASSET} AND {ASSET} IS NOT NULL")
-        .orderBy(F.desc("count"))
+        .agg(F.expr("count(*) AS sampled"), F.expr("count_if(is_wanted) AS wanted"))
+        .where(f"sampled >= {_SAMPLED_ROWS_OF_A_HEAVY_ASSET} AND {ASSET} IS NOT NULL")
+        .orderBy(F.desc("sampled"))
+        .take(MAX_HEAVY_ASSETS)
     )
-    return dict(heaviest.take(MAX_HEAVY_ASSETS))
-
-
-def plan_slicing(rows: DataFrame, time: str, heavy: dict[str, int]) -> Slicing:
-    """How to slice ``rows``, which are those of the assets that :func:`heavy_assets` found."""
-    slices = min(MAX_SLICES, max(heavy.values()) // _SAMPLED_ROWS_PER_SLICE)
-    pieces = min(MAX_SLICES, sum(heavy.values()) // _SAMPLED_ROWS_PER_SLICE)
-    times = _sample(rows.select(time)).select(epoch_micros(time).alias("micros"))
-    fractions = [step / slices for step in range(slices + 1)]
-    hits = Counter(map(int, times.approxQuantile("micros", fractions, 0.1 / slices) or [0]))
+    return {row[ASSET]: row["wanted"] // _SAMPLED_ROWS_PER_SLICE for row in heaviest}
+
+
+def plan_slicing(rows: DataFrame, time: str, heavy: dict[str, int]) -> Slicing | None:
+    """How to slice the wanted ``rows`` of the ``heavy`` assets; None if each fits into one task."""
+    long = {asset: slices for asset, slices in heavy.items() if slices > _SLICES_PER_TASK}
+    if not long:
+        return None
+    slices = min(MAX_SLICES, max(long.values()))
+    times = _sample(rows.where(F.col(ASSET).isin(*long)).select(time))
+    quantiles = times.select(epoch_micros(time).alias("micros")).approxQuantile(
+        "micros", [step / slices for step in range(slices + 1)], 0.1 / slices
+    )
+    hits = Counter(map(int, quantiles or [0]))
     return Slicing(
+        assets=tuple(long),
         cuts=tuple(sorted(hits)),
         crowded=tuple(cut for cut, count in hits.items() if count > 1),
-        tasks=math.ceil(pieces / _SLICES_PER_TASK),
+        tasks=math.ceil(min(MAX_SLICES, sum(long.values())) / _SLICES_PER_TASK),
     )
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.analytics import candles, daily, filling, market, risk, similarity, trends
+from pricelake.analytics import assets, candles, daily, filling, market, risk, similarity, trends
 from pricelake.functions.times import DAY
 from pricelake.layers import gold, silver
 from pricelake.operators.series import Series
@@ -195,6 +195,61 @@ GROUP BY own.coin_id HAVING count(*) >= 30
 """
 
 
+def period_returns(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
+    """Give each asset's change over a day, week, month, quarter and year, and from its high."""
+    closes = daily.closes(open_tables(spark, folder).quotes().drop("market_cap"))
+    return assets.performance(closes, (clock - DAY).date())
+
+
+_CHANGES_SQL = ", ".join(
+    f"100 * (arg_min(price, age) / arg_min(price, age) FILTER (age >= {n}) - 1) AS change_{n}d_pct"
+    for n in (1, 7, 30, 90, 365)
+)
+
+PERIOD_RETURNS_SQL = f"""
+SELECT coin_id, max(quote_date) AS last_close_date, arg_min(price, age) AS price, {_CHANGES_SQL},
+       max(price) AS high_price, 100 * (1 - arg_min(price, age) / high_price) AS below_high_pct
+FROM (SELECT *, DATE '2024-01-30' - quote_date AS age FROM ({sql.CLOSES}))
+WHERE age >= 0 GROUP BY coin_id
+"""
+
+
+def peg_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the assets that behave as if pegged, and tell how well each has held its peg."""
+    return assets.peg_health(daily.closes(open_tables(spark, folder).quotes().drop("market_cap")))
+
+
+PEG_HEALTH_SQL = f"""
+WITH closes AS ({sql.CLOSES}), compared AS (
+    SELECT *, abs(100 * (price - peg_price) / peg_price) AS deviation,
+           round(deviation, 6) > 1 AS is_off
+    FROM closes
+    JOIN (SELECT coin_id, median(price) AS peg_price FROM closes GROUP BY coin_id) USING (coin_id)
+)
+SELECT coin_id, peg_price, count(*) AS days, count(*) FILTER (is_off) AS days_off_peg,
+       avg(deviation) AS mean_deviation_pct, max(deviation) AS worst_deviation_pct,
+       max(quote_date) FILTER (is_off) AS last_off_peg_date
+FROM compared GROUP BY coin_id, peg_price HAVING count(*) >= 30 AND 5 * days_off_peg <= count(*)
+"""
+
+
+def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure day by day how much of the market's value lies in a few assets."""
+    return market.concentration(_daily_caps(spark, folder))
+
+
+MARKET_CONCENTRATION_SQL = f"""
+WITH shares AS (
+    SELECT *, market_cap / sum(market_cap) OVER (PARTITION BY quote_date) AS part
+    FROM ({sql.DAILY_CAPS})
+)
+SELECT quote_date, count(*) AS assets, sum(market_cap) AS total_market_cap,
+       100 * max(part) AS largest_share_pct, sum(part * part) AS herfindahl,
+       1 / herfindahl AS effective_assets
+FROM shares GROUP BY quote_date
+"""
+
+
 def dominance_history(spark: SparkSession, folder: str) -> DataFrame:
     """Track every asset's share of the total market cap and its rank, day by day."""
     return market.dominance_history(_daily_caps(spark, folder))

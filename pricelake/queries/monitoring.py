@@ -222,3 +222,21 @@ QUALIFY count(*) OVER earlier >= 5 AND (price > 4 * median_price OR price < medi
 def deviation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate for each day how widely prices stray from their averages, to set alert bands."""
     return prices.deviation_quantiles(gold.full_history(open_tables(spark, folder).bronze()))
+
+
+def average_span_audit(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
+    """Tell per asset how many hours the 25-row averages in gold really cover."""
+    return prices.average_spans(gold.working_set(open_tables(spark, folder).bronze(), clock), clock)
+
+
+AVERAGE_SPAN_AUDIT_SQL = f"""
+WITH spans AS (
+    SELECT *, (epoch_us(observed_at) - epoch_us(min(observed_at) OVER frame)) / 3.6e9 AS span
+    FROM ({sql.SILVER})
+    WINDOW frame AS (PARTITION BY coin_id ORDER BY observed_at ROWS 24 PRECEDING)
+)
+SELECT coin_id, count(*) AS gold_rows, count(*) FILTER (span < 12 OR span > 48) AS misleading_rows,
+       min(span) AS shortest_hours, max(span) AS longest_hours,
+       arg_max(span, observed_at) AS current_hours
+FROM spans WHERE observed_at >= TIMESTAMP '2024-01-23 23:00' GROUP BY coin_id
+"""

@@ -153,6 +153,15 @@ def test_planted_turbulence_is_found_as_unbroken_phases(spark, tmp_path):
     assert days.phase_no.max() == 4
 
 
-@pytest.mark.parametrize("levels", [[], [1.0], [2.0] * 9])
-def test_a_market_that_never_changes_is_calm(levels):
-    assert not regimes.turbulence(np.array(levels)).any()
+def test_swings_of_the_whole_market_are_turbulent_even_without_more_scatter():
+    is_turbulent = np.repeat([False, True, False], [150, 40, 150])
+    swings = np.random.default_rng(0).normal(size=340) * np.where(is_turbulent, 0.04, 0.01)
+    found = regimes.turbulence(np.column_stack([swings, np.full(340, 0.05)])) > 0.5
+    assert (found == is_turbulent).mean() >= 0.97
+
+
+@pytest.mark.parametrize("days", [0, 1, 9, 365])
+@pytest.mark.parametrize("noise", [0.0, 0.01])
+def test_a_market_that_never_changes_is_calm(days, noise):
+    swings = np.random.default_rng(0).normal(0, noise, days)
+    assert not regimes.turbulence(np.column_stack([swings, np.full(days, noise)])).any()

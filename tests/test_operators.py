@@ -65,7 +65,11 @@ def test_a_warm_up_keeps_exactly_what_the_windows_need(prices):
     expected = with_total(*plain(prices)).where(wanted)
     found = series.trailing(24, with_total).rows().where(wanted)
     assert_same_rows(found.toArrow(), expected.toArrow())
-    assert series.ordinary.where(~wanted).count() == 24 + 1
+
+    older = dict(series.rows().where(~wanted).groupBy("coin_id").count().collect())
+    assert (older["light"], older["lone"]) == (24, 1)
+    assert max(older["early"], older["late"]) <= 24 * prices.rdd.getNumPartitions()
+    assert series.slicing.assets == ("late",)
 
 
 def test_running_aggregates_carry_over_in_both_directions(prices):
