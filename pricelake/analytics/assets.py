@@ -6,8 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.analytics import daily
-
 
 def performance(
     closes: DataFrame, last_day: date, periods: Sequence[int] = (1, 7, 30, 90, 365)

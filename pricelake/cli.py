@@ -1,4 +1,4 @@
-"""Run the lake's jobs and queries. The exit status is 1 if a data check failed."""
+"""Run the lake's jobs and queries. The exit status is 3 if a data check failed."""
 
 import argparse
 import inspect
@@ -26,6 +26,9 @@ from pricelake.streaming import ingestion as streaming_ingestion
 
 Options = argparse.Namespace
 
+# Apart from 1 and 2, so that a scheduler can tell bad data from a crash or a wrong call.
+CHECK_FAILED = 3
+
 STREAMS = ("snapshots", "ranges", "silver", "gold", "latest", "candles", "alerts", "sessions")
 
 _OPTIONS = {
@@ -41,6 +44,7 @@ _OPTIONS = {
     "--asset-buckets": {"type": int, "default": Lake.asset_buckets, "help": "folders of history"},
     "--partition-days": {"type": int, "default": Lake.partition_days, "help": "days per folder"},
     "table": {"help": "the table's name, which gets the prefix raw_"},
+    "statement": {"help": "a Spark SQL query"},
     "stream": {"choices": STREAMS},
     "query": {"choices": queries.catalog(), "metavar": "NAME", "help": "see the command 'queries'"},
 }
@@ -166,6 +170,13 @@ def _dashboard(options: Options) -> None:
         _deliver(figure(), options.output and f"{options.output}/{figure.__name__}")
 
 
+def _sql(options: Options) -> None:
+    """Run SQL on bronze_live, bronze_history, silver_prices, gold_price_trends, tracked_assets."""
+    lake = _lake(options)
+    lake.register_views()
+    _deliver(lake.spark.sql(options.statement), options.output)
+
+
 def _query(options: Options) -> None:
     """Run a named query on a lake or on a folder of tables."""
     query = queries.catalog()[options.query]
@@ -199,6 +210,7 @@ _COMMANDS = {
     "superseded": (_superseded, *_LAKE),
     "stream": (_stream, "stream", *_LAKE, "--responses", "--clock", "--no-gate", "--every"),
     "dashboard": (_dashboard, *_LAKE, "--asset", "--output"),
+    "sql": (_sql, "statement", *_LAKE, "--output"),
     "query": (_query, "query", "--source", "--clock", "--asset", "--strict", "--output"),
     "queries": (_queries,),
 }
@@ -221,7 +233,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for check in report.checks:
         print(f"{check.layer}.{check.column_name}: {check.outcome}")
     print(f"gold has {report.gold_rows} rows")
-    return 0 if report.passed else 1
+    return 0 if report.passed else CHECK_FAILED
 
 
 def _lake(options: Options) -> Lake:

@@ -65,7 +65,10 @@ class Lake:
 
     @property
     def silver(self) -> VersionedTable:
-        """Silver as a table, for those who prefer it to the view. Gold does not need it."""
+        """Silver as a table, for those who prefer it to the view. Gold does not need it.
+
+        Merging never removes a row, so replace this table after a backfill has replaced assets.
+        """
         return self.table_by_time("silver", schemas.SILVER, silver.KEY)
 
     @property
@@ -82,6 +85,19 @@ class Lake:
         """Both bronze tables as they are now."""
         return Bronze(self.live.read(), self.history.read())
 
+    def register_views(self) -> None:
+        """Name the lake's layers, as they are now, for SQL in this session."""
+        bronze = self.bronze()
+        views = {
+            "tracked_assets": self.tracked_assets.read(),
+            "bronze_live": bronze.live,
+            "bronze_history": bronze.history,
+            silver.VIEW: silver.merge(bronze.quotes()),
+            "gold_price_trends": self.gold.read(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"

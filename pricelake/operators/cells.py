@@ -1,12 +1,12 @@
-"""Group unit vectors into cells, and compare them cell by cell in tiles of bounded size.
+"""Group unit vectors into cells, and compare them cell by cell in tasks of bounded size.
 
-Every function takes a table of ``id`` and ``vector``. A vector is at home in a cell and may also
-visit others; it meets only the vectors that are at home where it goes.
+``vectors`` is always a table of ``id`` and ``vector``. A vector is at home in a cell and may visit
+several; it meets only the vectors that are at home where it goes.
 """
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,13 @@ from pricelake.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_CELLS = 4096
-TILE_ROWS = 2048
+TILE_ROWS = 32_768
 
+# Some of a tile's visitors and residents by position, and the matrix of their dot products.
+Meeting = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_MATRIX_ROWS = 2048
+_MIN_DISTRICTS = 8
 _TRAINING_ROWS_PER_CELL = 256
 
 
@@ -47,60 +52,81 @@ def learn_centres(vectors: DataFrame, count: int) -> np.ndarray:
     return np.unique(centres / np.where(lengths > 0, lengths, 1), axis=0)
 
 
-def place(vectors: DataFrame, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
-    """Add ``cells``, the list that ``choose`` gives for each row of a matrix of vectors."""
+def place(vectors: DataFrame, choose: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
+    """Each ``id`` with every ``cell`` that ``choose`` lists for it, numbered by ``stop``."""
 
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), TILE_ROWS):
-                some = batch.slice(start, TILE_ROWS)
+            for some in _in_pieces(batch):
                 cells = pa.array(list(choose(as_matrix(some))), pa.list_(pa.int64()))
-                yield some.append_column("cells", cells)
+                yield pa.record_batch({"id": some["id"], "cells": cells})
 
-    layout = "id STRING, vector ARRAY<DOUBLE>, cells ARRAY<BIGINT>"
-    return materialize(vectors.select("id", "vector").mapInArrow(with_cells, layout))
+    lists = materialize(vectors.mapInArrow(with_cells, "id STRING, cells ARRAY<BIGINT>"))
+    return lists.selectExpr("id", "posexplode(cells) AS (stop, cell)")
 
 
 def compare_in_tiles(
-    visitors: DataFrame,
-    residents: DataFrame,
-    summarize: Callable[[pa.ChunkedArray, pa.ChunkedArray, np.ndarray], pa.Table],
+    vectors: DataFrame,
+    visits: DataFrame,
+    homes: DataFrame,
+    summarize: Callable[[pa.ChunkedArray, pa.ChunkedArray, Iterator[Meeting]], pa.Table],
     layout: str,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Multiply the visitors of each ``cell`` with its residents, and keep only a summary.
+    """Multiply the visitors of each cell with its residents, and keep only a summary.
 
-    ``summarize`` gets the ids of both sides and their matrix of dot products. A crowded cell is
-    split on both sides, so no task holds more than about ``tile_rows`` of either.
+    Cells are bundled into districts, and a vector travels to a district once for all its cells
+    there. A district is split on both sides into tiles of at most about ``tile_rows`` each.
+    ``summarize`` gets a tile's visitor ids, its sorted resident ids and their meetings.
     """
-    present = visitors.selectExpr("cell", "id", "vector", "true AS is_visitor").unionByName(
-        residents.selectExpr("cell", "id", "vector", "false AS is_visitor")
+    districts = max(_MIN_DISTRICTS, math.ceil(1.25 * homes.count() / tile_rows))
+    stays = materialize(
+        visits.selectExpr("id", "cell", "true AS is_visitor")
+        .unionByName(homes.selectExpr("id", "cell", "false AS is_visitor"))
+        .groupBy("id", "is_visitor", F.pmod("cell", F.lit(districts)).alias("district"))
+        .agg(F.collect_list("cell").alias("cells"))
     )
-    grids = materialize(
-        present.groupBy("cell")
-        .agg(
-            F.expr(f"ceil(greatest(1, count_if(is_visitor)) / {tile_rows}) AS height"),
-            F.expr(f"ceil(greatest(1, count_if(NOT is_visitor)) / {tile_rows}) AS width"),
-        )
-        .where("height * width > 1")
+    grids = stays.groupBy("district").agg(
+        F.expr(f"ceil(greatest(1, count_if(is_visitor)) / {tile_rows}) AS height"),
+        F.expr(f"ceil(greatest(1, count_if(NOT is_visitor)) / {tile_rows}) AS width"),
     )
-    # In a cell's grid of tiles, a visitor fills one row and a resident one column.
-    tiles = """CASE
-        WHEN height IS NULL THEN array(0L)
-        WHEN is_visitor THEN transform(sequence(0, width - 1), x -> pmod(lot, height) * width + x)
-        ELSE transform(sequence(0, height - 1), y -> y * width + pmod(lot, width)) END"""
+    # In a district's grid of tiles, a visitor fills one row and a resident one column.
+    tiles = """IF(is_visitor,
+        transform(sequence(0, width - 1), x -> pmod(xxhash64(id), height) * width + x),
+        transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64(id), width)))"""
     tiled = (
-        present.join(grids, "cell", "left")
-        .withColumn("lot", F.xxhash64("id"))
-        .selectExpr("cell", f"explode({tiles}) AS tile", "id", "vector", "is_visitor")
+        stays.join(grids, "district")
+        .join(vectors, "id")
+        .selectExpr("district", f"explode({tiles}) AS tile", "id", "vector", "cells", "is_visitor")
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        visiting = tile.filter(tile["is_visitor"])
-        residing = tile.filter(pc.invert(tile["is_visitor"])).sort_by("id")
-        if not len(visiting) or not len(residing):
-            return pa.table({})
-        dots = as_matrix(visiting) @ as_matrix(residing).T
-        return summarize(visiting["id"], residing["id"], dots)
-
-    return tiled.groupBy("cell", "tile").applyInArrow(compare, layout)
+        visitors = tile.filter(tile["is_visitor"])
+        residents = tile.filter(pc.invert(tile["is_visitor"])).sort_by("id")
+        return summarize(visitors["id"], residents["id"], _meetings(visitors, residents))
+
+    return tiled.groupBy("district", "tile").applyInArrow(compare, layout)
+
+
+def _meetings(visitors: pa.Table, residents: pa.Table) -> Iterator[Meeting]:
+    visiting, residing = _positions_by_cell(visitors), _positions_by_cell(residents)
+    shared = visiting.keys() & residing.keys()
+    if not shared:
+        return
+    left, right = as_matrix(visitors), as_matrix(residents)
+    for cell in shared:
+        for rows in _in_pieces(visiting[cell]):
+            for columns in _in_pieces(residing[cell]):
+                yield rows, columns, left[rows] @ right[columns].T
+
+
+def _positions_by_cell(rows: pa.Table) -> dict[int, np.ndarray]:
+    cells = pc.list_flatten(rows["cells"]).to_numpy()
+    order = np.argsort(cells, kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    positions = pc.list_parent_indices(rows["cells"]).to_numpy()[order]
+    return dict(zip(distinct, np.split(positions, starts[1:])))
+
+
+def _in_pieces(rows: np.ndarray | pa.RecordBatch) -> Iterator:
+    return (rows[start : start + _MATRIX_ROWS] for start in range(0, len(rows), _MATRIX_ROWS))

@@ -5,18 +5,19 @@ vector and not one per pair.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.cells import TILE_ROWS, compare_in_tiles, learn_centres, place
+from pricelake.operators.cells import TILE_ROWS, Meeting, compare_in_tiles, learn_centres, place
 from pricelake.sources.scratch import materialize
 
 # Exact pruning weakens as vectors get more numerous and more evenly spread. Beyond this many,
 # hashing takes over, which overlooks a pair at the threshold with at most MISS_PROBABILITY.
-HASH_ABOVE = 250_000
+HASH_ABOVE = 2_000_000
 MISS_PROBABILITY = 1e-12
 
 _LINKS = "id STRING, other_id STRING"
@@ -33,25 +34,28 @@ def spanning_links(
         return vectors.sparkSession.createDataFrame([], _LINKS)
     placing = _by_hashing if total > hash_above else _by_nearest_centre
     placed = placing(vectors, total, threshold)
-
-    def forest(ids: pa.ChunkedArray, others: pa.ChunkedArray, dots: np.ndarray) -> pa.Table:
-        nodes = pa.chunked_array(ids.chunks + others.chunks)
-        left, right = np.nonzero(dots >= threshold)
-        right, roots = right + len(ids), np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            apart = roots[left] != roots[right]
-            left, right = roots[left[apart]], roots[right[apart]]
+    homes = placed.where("is_home")
+
+    def forest(
+        ids: pa.ChunkedArray, others: pa.ChunkedArray, meetings: Iterator[Meeting]
+    ) -> pa.Table:
+        nodes = pa.chunked_array(ids.chunks + others.chunks, ids.type)
+        roots = np.arange(len(nodes))
+        for rows, columns, dots in meetings:
+            similar = np.nonzero(dots >= threshold)
+            left, right = rows[similar[0]], len(ids) + columns[similar[1]]
+            while (apart := roots[left] != roots[right]).any():
+                left, right = roots[left[apart]], roots[right[apart]]
+                np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
         attached = np.flatnonzero(roots != np.arange(len(nodes)))
         return pa.table({"id": nodes.take(attached), "other_id": nodes.take(roots[attached])})
 
-    marked = _with_anchors(placed, threshold, tile_rows)
-    found = compare_in_tiles(
-        marked.where("other_id IS NULL"), placed.where("is_home"), forest, _LINKS, tile_rows
-    )
-    return found.unionByName(marked.where("other_id IS NOT NULL").select("id", "other_id"))
+    anchored = _anchored(vectors, homes, threshold, crowd=tile_rows // 4)
+    visits = placed.join(anchored, ["id", "cell"], "left_anti")
+    found = compare_in_tiles(vectors, visits, homes, forest, _LINKS, tile_rows)
+    return found.unionByName(anchored.drop("cell")).where("id != other_id")
 
 
 def _by_nearest_centre(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
@@ -61,6 +65,8 @@ def _by_nearest_centre(vectors: DataFrame, total: int, threshold: float) -> Data
     within half their distance of it and goes across. No pair is missed.
     """
     centres = learn_centres(vectors, total)
+    # Of several centres that fell into one crowd only the first stays, so the crowd shares a cell.
+    centres = centres[~np.tril(centres @ centres.T >= threshold, -1).any(axis=1)]
     half_distance = math.sqrt(2 - 2 * threshold) / 2
 
     def home_and_bordering(matrix: np.ndarray) -> list[np.ndarray]:
@@ -71,8 +77,7 @@ def _by_nearest_centre(vectors: DataFrame, total: int, threshold: float) -> Data
         near[np.arange(len(matrix)), homes] = False
         return [np.append(home, np.flatnonzero(row)) for home, row in zip(homes, near)]
 
-    placed = place(vectors, home_and_bordering).selectExpr("id", "vector", "posexplode(cells)")
-    return placed.selectExpr("col AS cell", "id", "vector", "pos = 0 AS is_home")
+    return place(vectors, home_and_bordering).selectExpr("id", "cell", "stop = 0 AS is_home")
 
 
 def _by_hashing(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
@@ -86,24 +91,22 @@ def _by_hashing(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
         sides = (matrix @ planes > 0).reshape(len(matrix), tables, bits)
         return sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
 
-    placed = place(vectors, buckets)
-    return placed.selectExpr("explode(cells) AS cell", "id", "vector", "true AS is_home")
+    return place(vectors, buckets).selectExpr("id", "cell", "true AS is_home")
 
 
-def _with_anchors(placed: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """Add ``other_id``, the first resident of a crowded cell, to the residents very close to it.
+def _anchored(vectors: DataFrame, homes: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The residents of crowded cells that are very close to ``other_id``, their cell's first.
 
     Within half the threshold's angle they are all similar to each other. They are linked to that
     anchor and need not visit their own cell, where everyone else still meets them.
     """
-    anchors = materialize(
-        placed.where("is_home")
-        .groupBy("cell")
-        .agg(F.expr("count(*) AS residents"), F.expr("min(struct(id, vector)) AS anchor"))
+    anchors = (
+        homes.groupBy("cell")
+        .agg(F.expr("count(*) AS residents"), F.expr("min(id) AS other_id"))
         .where(f"residents > {crowd}")
+        .join(vectors.selectExpr("id AS other_id", "vector AS anchor"), "other_id")
     )
-    dot = "aggregate(zip_with(vector, anchor.vector, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
-    very_close = math.cos(math.acos(threshold) / 2)
-    return placed.join(anchors, "cell", "left").withColumn(
-        "other_id", F.expr(f"IF(is_home AND {dot} > {very_close + _SLACK}D, anchor.id, NULL)")
-    )
+    dot = "aggregate(zip_with(vector, anchor, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
+    very_close = math.cos(math.acos(threshold) / 2) + _SLACK
+    beside = homes.join(anchors, "cell").join(vectors, "id").where(f"{dot} > {very_close}D")
+    return materialize(beside.select("id", "cell", "other_id"))

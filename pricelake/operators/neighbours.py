@@ -4,11 +4,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.cells import TILE_ROWS, as_matrix, compare_in_tiles, learn_centres, place
+from pricelake.operators.cells import (
+    TILE_ROWS,
+    Meeting,
+    as_matrix,
+    compare_in_tiles,
+    learn_centres,
+    place,
+)
 
 _PAIRS = "id STRING, other_id STRING, similarity DOUBLE"
 _TRIAL_VECTORS = 256
@@ -28,42 +34,52 @@ def nearest_neighbours(
 
     centres = learn_centres(vectors, total)
     homes = place(vectors, lambda matrix: (matrix @ centres.T).argmax(axis=1)[:, None])
-    residents = homes.selectExpr("cells[0] AS cell", "id", "vector")
-    inhabited = np.array(sorted(cell for (cell,) in residents.select("cell").distinct().collect()))
+    inhabited = np.array(sorted(cell for (cell,) in homes.select("cell").distinct().collect()))
 
     def by_distance(matrix: np.ndarray) -> np.ndarray:
         return inhabited[np.argsort(-matrix @ centres[inhabited].T, axis=1, kind="stable")]
 
-    needed = len(inhabited) if recall >= 1 else _visits_for(recall, residents, by_distance, count)
+    needed = len(inhabited) if recall >= 1 else _visits_for(recall, vectors, by_distance, count)
     # No inhabited cell is empty, so this many always hold enough other vectors.
-    visits = max(needed, count + 1)
-    visitors = place(vectors, lambda matrix: by_distance(matrix)[:, :visits]).selectExpr(
-        "explode(cells) AS cell", "id", "vector"
-    )
-
-    def best_of_tile(ids: pa.ChunkedArray, others: pa.ChunkedArray, dots: np.ndarray) -> pa.Table:
-        rows, found = np.arange(len(ids)), []
-        for _ in range(min(count + 1, len(others))):
-            best = dots.argmax(axis=1)
-            found.append({"id": ids, "other_id": others.take(best), "similarity": dots[rows, best]})
-            dots[rows, best] = -np.inf
-        return pa.concat_tables(map(pa.table, found)).filter(pc.field("id") != pc.field("other_id"))
-
-    candidates = compare_in_tiles(visitors, residents, best_of_tile, _PAIRS, tile_rows)
-    within_bounds = F.expr("greatest(-1D, least(1D, similarity))")
-    return _best(candidates.withColumn("similarity", within_bounds), count)
+    stops = max(needed, count + 1)
+    visits = place(vectors, lambda matrix: by_distance(matrix)[:, :stops])
+
+    def best_of_tile(
+        ids: pa.ChunkedArray, others: pa.ChunkedArray, meetings: Iterator[Meeting]
+    ) -> pa.Table:
+        # One more than asked for, since a vector also meets itself.
+        scores = np.full((len(ids), count + 1), -np.inf)
+        partners = np.zeros(scores.shape, dtype=int)
+        for rows, columns, dots in meetings:
+            improves = dots.max(axis=1) > scores[rows].min(axis=1)
+            rows, dots = rows[improves], dots[improves]
+            rivals = np.hstack([scores[rows], dots])
+            names = np.hstack([partners[rows], np.broadcast_to(columns, dots.shape)])
+            best = np.argpartition(-rivals, count, axis=1)[:, : count + 1]
+            scores[rows] = np.take_along_axis(rivals, best, axis=1)
+            partners[rows] = np.take_along_axis(names, best, axis=1)
+        met = np.nonzero(scores > -np.inf)
+        pairs = {
+            "id": ids.take(met[0]),
+            "other_id": others.take(partners[met]),
+            "similarity": scores[met].clip(-1, 1),
+        }
+        return pa.table(pairs)
+
+    return _best(compare_in_tiles(vectors, visits, homes, best_of_tile, _PAIRS, tile_rows), count)
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     closest_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id")
-    return pairs.withColumn("place", F.row_number().over(closest_first)).where(f"place <= {count}")
+    placed = pairs.where("id != other_id").withColumn("place", F.row_number().over(closest_first))
+    return placed.where(f"place <= {count}")
 
 
 def _visits_for(
-    recall: float, residents: DataFrame, by_distance: Callable[[np.ndarray], np.ndarray], count: int
+    recall: float, vectors: DataFrame, by_distance: Callable[[np.ndarray], np.ndarray], count: int
 ) -> int:
     """Search exactly for a fixed number of trial vectors, and see how far their neighbours lie."""
-    trial = residents.orderBy(F.xxhash64("id")).limit(_TRIAL_VECTORS).toArrow()
+    trial = vectors.orderBy(F.xxhash64("id")).limit(_TRIAL_VECTORS).toArrow()
     ids, matrix = trial["id"].combine_chunks(), as_matrix(trial)
 
     def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,11 +92,14 @@ def _visits_for(
                     "id": ids.take(rows),
                     "other_id": batch["id"].take(best),
                     "similarity": dots[rows, best],
-                    "cell": batch["cell"].take(best),
+                    "trial": rows,
+                    "vector": batch["vector"].take(best),
                 }
             )
 
-    pairs = residents.mapInArrow(best_of_batch, f"{_PAIRS}, cell BIGINT").where("id != other_id")
-    routes = dict(zip(ids.to_pylist(), by_distance(matrix).tolist()))
-    reached_at = [routes[pair.id].index(pair.cell) + 1 for pair in _best(pairs, count).collect()]
+    pairs = vectors.mapInArrow(best_of_batch, f"{_PAIRS}, trial BIGINT, vector ARRAY<DOUBLE>")
+    true_ones = _best(pairs, count).toArrow()
+    routes = by_distance(matrix)[true_ones["trial"].to_numpy()]
+    their_homes = by_distance(as_matrix(true_ones))[:, :1]
+    reached_at = 1 + (routes == their_homes).argmax(axis=1)
     return int(np.quantile(reached_at, recall, method="higher"))

@@ -44,9 +44,9 @@ class Slicing:
     def label(self, rows: DataFrame, time: str) -> DataFrame:
         """Add each row's slice: how many cuts lie at or before its time, by binary search."""
         steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        search = f"""aggregate(array({steps}), 0, (passed, step) -> IF(
-            try_element_at({_time_array(self.cuts)}, passed + step) <= {time},
-            passed + step, passed))"""
+        cuts = f"CAST(split('{','.join(_as_text(self.cuts))}', ',') AS ARRAY<TIMESTAMP_NTZ>)"
+        search = f"""aggregate(array({steps}), 0, (passed, step) ->
+            IF(try_element_at({cuts}, passed + step) <= {time}, passed + step, passed))"""
         return rows.withColumn(SLICE, F.expr(search))
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ class Slicing:
         return rows.repartition(self.tasks, ASSET, SLICE)
 
     def is_crowded(self, time: str) -> Column:
-        return F.expr(f"array_contains({_time_array(self.crowded)}, {time}) IS TRUE")
+        instants = ", ".join(f"TIMESTAMP_NTZ'{instant}'" for instant in _as_text(self.crowded))
+        return F.expr(f"({time} IN ({instants})) IS TRUE")
 
     def repeated_after(self, delay: timedelta) -> "Slicing":
         """Cuts that stay even when every row appears a second time ``delay`` later."""
@@ -106,7 +107,6 @@ def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, _SAMPLED_ROWS_OF_A_HEAVY_ASSET / heavy_rows), seed=0)
 
 
-def _time_array(instants: tuple[int, ...]) -> str:
+def _as_text(instants: tuple[int, ...]) -> list[str]:
     first, last = ((limit - EPOCH) // MICROSECOND for limit in (datetime.min, datetime.max))
-    times = (str(EPOCH + min(max(micros, first), last) * MICROSECOND) for micros in instants)
-    return f"CAST(split('{','.join(times)}', ',') AS ARRAY<TIMESTAMP_NTZ>)"
+    return [str(EPOCH + min(max(micros, first), last) * MICROSECOND) for micros in instants]

@@ -2,17 +2,24 @@
 
 from pyspark.sql import SparkSession
 
+# The jobs are chains of many short stages. These keep small stages parallel, reuse compiled code
+# between them and build plans faster; none changes a result.
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one.
 
-    The library works in any session and changes none of its SQL settings, so master, memory and
-    shuffle width are left to ``spark-submit`` unless they are given here.
+    The library works in any session, so master, memory and shuffle width are left to
+    ``spark-submit`` unless they are given here.
     """
-    builder = (
-        SparkSession.builder.appName("pricelake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config(map=settings or {})
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("pricelake").config(map=DEFAULTS | (settings or {}))
+    if master:
+        builder = builder.master(master)
+    return SparkSession.getActiveSession() or builder.getOrCreate()

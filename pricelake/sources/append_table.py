@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.sources import files
-from pricelake.sources.parquet import conform, no_rows, read_parquet, stream_parquet
+from pricelake.sources.parquet import conform, read_folders, stream_parquet
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Rows under ``path``, in ``column=value`` folders. Equal keys must share their folder."""
+    """Rows under ``path``, in ``column=value`` folders.
+
+    Equal keys must share their folder, and folder values must be plain words or numbers.
+    """
 
     spark: SparkSession
     path: str
@@ -22,9 +25,8 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows stored now."""
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        return read_parquet(self.spark, self.path, self.schema)
+        folders = [self.path] if files.exists(self.spark, self.path) else []
+        return read_folders(self.spark, folders, self.schema)
 
     def stream(self) -> DataFrame:
         """The stored rows and those appended later, without the folder columns."""
@@ -40,11 +42,14 @@ class AppendTable:
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, which also completes an interrupted append.
 
-        Only the folders that ``rows`` would go to are searched.
+        Only the folders that ``rows`` would go to are listed and searched.
         """
-        stored = self.read()
-        if self.partition_by and files.exists(self.spark, self.path):
-            folder = F.concat_ws("/", *self.partition_by)
-            touched = [name for (name,) in rows.select(folder).distinct().collect()]
-            stored = stored.where(folder.isin(touched))
-        self.append(rows.join(stored, list(self.key), "left_anti"))
+        self.append(rows.join(self._stored_near(rows), list(self.key), "left_anti"))
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        if not self.partition_by or not files.exists(self.spark, self.path):
+            return self.read()
+        levels = (F.concat(F.lit(f"{name}="), name) for name in self.partition_by)
+        touched = rows.select(F.concat_ws("/", F.lit(self.path), *levels)).distinct().collect()
+        folders = [folder for (folder,) in touched if files.exists(self.spark, folder)]
+        return read_folders(self.spark, folders, StructType([self.schema[k] for k in self.key]))

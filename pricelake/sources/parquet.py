@@ -1,5 +1,7 @@
 """Parquet scans under declared schemas: as a batch, as a stream and as an always current view."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -13,6 +15,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of any number of folders, even of none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
     """A reader that works off a large backlog in pieces, so that a stop loses only one of them."""
     limit = spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)

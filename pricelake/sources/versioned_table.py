@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from pricelake.operators.winners import merit
 from pricelake.sources import files
-from pricelake.sources.parquet import conform, no_rows
+from pricelake.sources.parquet import conform, read_folders
 from pricelake.sources.scratch import materialize, unique_name
 
 VERSIONS = "_versions"
@@ -30,8 +30,9 @@ def by_asset(buckets: int) -> str:
 
 
 def by_days(time: str, days: int) -> str:
-    """Partitioning into periods of ``days`` by the column ``time``."""
-    return f"coalesce(floor(unix_date(CAST({time} AS DATE)) / {days}), 0)"
+    """Partitioning by the column ``time`` into periods of ``days``, named by their first."""
+    day = f"coalesce(unix_date(CAST({time} AS DATE)), 0)"
+    return f"date_from_unix_date(int(floor({day} / {days}) * {days}))"
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Rows under ``path``, optionally split by the integer SQL expression ``partitioning``.
+    """Rows under ``path``, optionally split by the SQL expression ``partitioning``.
 
     A partitioned table is sorted by ``key`` across files, and a change rewrites only the
     partitions it touches. It keeps the partitioning it was written with until it is replaced.
@@ -76,9 +77,7 @@ class VersionedTable:
             for part, folder in self.current().folders.items()
             if parts is None or part in parts
         ]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_folders(self.spark, paths, self.schema)
 
     def location(self) -> str:
         """A glob of the current version's folders, for readers that take a path."""
@@ -86,8 +85,8 @@ class VersionedTable:
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
-        parts = rows.selectExpr(self.current().partitioning or "0").distinct().collect()
-        return {str(part) for (part,) in parts}
+        parts = rows.selectExpr(self.current().partitioning or "0").distinct().toDF(_PART)
+        return {part for (part,) in parts.selectExpr(f"string({_PART})").collect()}
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table. ``notes`` are committed together with them."""
@@ -147,8 +146,10 @@ class VersionedTable:
         folder = unique_name(f"{number:010d}")
         if base.partitioning:
             # Ranges, unlike hashes, spread a large partition or asset over several even files.
+            # The last column does the same for the copies of one key.
             order = [_PART, *self.key]
-            ranged = rows.withColumn(_PART, F.expr(base.partitioning)).repartitionByRange(*order)
+            placed = {_PART: F.expr(base.partitioning), "_origin": F.spark_partition_id()}
+            ranged = rows.withColumns(placed).repartitionByRange(*order, "_origin").drop("_origin")
             writer = ranged.sortWithinPartitions(*order).write.partitionBy(_PART)
             writer.parquet(f"{self.path}/{folder}")
         else:

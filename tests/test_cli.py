@@ -40,6 +40,8 @@ def test_build_serve_break_and_repair(spark, lake, run, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/page/summary").first()[:2] == ("b", 2)
     assert run("plan-backfill", *AT, "--output", tmp_path / "plan") == 0
     assert spark.read.parquet(f"{tmp_path}/plan").count() == 7
+    assert run("sql", "SELECT sum(price) * 111 FROM gold_price_trends") == 0
+    assert "777.0" in capsys.readouterr().out
 
     for name in ("daily_candles", "silver_prices", "stream_late_and_replayed"):
         cli.main(["query", name, "--source", lake.root, "--output", f"{tmp_path}/{name}", *AT])
@@ -48,7 +50,7 @@ def test_build_serve_break_and_repair(spark, lake, run, tmp_path, capsys):
     body = range_body((CLOCK - DAY, None))
     land(tmp_path / "second", schemas.RANGE_RESPONSES, 2, "b", 0, 200, body)
     assert run("backfill", "--responses", tmp_path / "second") == 0
-    assert run("cycle", *AT) == 1
+    assert run("cycle", *AT) == cli.CHECK_FAILED
     assert "silver.price: fail" in capsys.readouterr().out
     assert run("quarantine", *AT) == 0
     assert run("superseded") == 0
