@@ -19,7 +19,8 @@ def return_profiles(
 ) -> DataFrame:
     """Each asset's recent returns, centred and scaled so that a dot product is a correlation.
 
-    A missing return counts as 0. Assets with too few real ones, or with no variation, are left out.
+    A missing return counts as 0. Assets with too few real ones are left out, and so are those
+    that have no correlation with anything: with no variation, or with an infinite return.
     """
     end = datetime.combine(last_day, time()) + DAY
     recent = daily.returns(bronze.quotes(end - (days + 1) * DAY, end))
@@ -34,6 +35,7 @@ def return_profiles(
         .where("array_min(raw) < array_max(raw)")
         .withColumn("mean", F.expr(f"aggregate(raw, 0D, (sum, x) -> sum + x) / {days}"))
         .withColumn("length", F.expr(length))
+        .where("NOT isnan(length)")
     )
     return materialize(profiles.selectExpr("id", "transform(raw, x -> (x - mean) / length) vector"))
 

@@ -21,6 +21,7 @@ _BODY = "STRUCT<prices: ARRAY<ARRAY<DOUBLE>>, market_caps: ARRAY<ARRAY<DOUBLE>>>
 
 # Whole milliseconds below this are exact in a double and fit a timestamp.
 _MAX_MILLIS = 2**53
+_DECIMAL_TIME = r"\[\s*+-?\d++[.eE]"
 
 
 def judge(ranges: DataFrame) -> DataFrame:
@@ -28,10 +29,13 @@ def judge(ranges: DataFrame) -> DataFrame:
 
     def is_sound(name: str) -> str:
         pair = f"size(pair) = 2 AND pair[0] = rint(pair[0]) AND abs(pair[0]) < {_MAX_MILLIS}"
+        # A double cannot tell 1 from 1.0, but the text can. The quick look at the body goes first.
+        texts = ("body", f"get_json_object(body, '$.{name}')")
+        has_decimal_time = " AND ".join(f"{text} RLIKE r'{_DECIMAL_TIME}'" for text in texts)
         return f"""IF(
             parsed.{name} IS NULL,
             NOT array_contains(json_object_keys(body), '{name}'),
-            forall(parsed.{name}, pair -> ({pair}) IS TRUE))"""
+            forall(parsed.{name}, pair -> ({pair}) IS TRUE) AND NOT ({has_decimal_time}))"""
 
     parsed = json.parse_strictly(responses.BODY_IF_ANSWERED, _BODY)
     outcome = responses.outcome(

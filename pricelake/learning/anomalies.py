@@ -44,6 +44,9 @@ _BASELINE_QUOTES = 5
 _NORMAL_DECILE_RANGE = 2.563
 _RIDGE = 0.05
 
+# Signals are logarithms, so only an infinite amount gets this far. It must not spoil the means.
+_FAR = 1000
+
 
 def score_quotes(bronze: Bronze, review_share: float = 0.005) -> DataFrame:
     """Every distinct live quote with its ``anomaly_score`` and the signal that stands out most.
@@ -88,6 +91,7 @@ def _signals(bronze: Bronze) -> DataFrame:
             "get(sort_array(supplies), size(supplies) div 2) AS usual_supply",
         )
     )
+    finite = {name: F.expr(f"IF(abs({name}) > {_FAR}, {_FAR}, {name})") for name in SIGNALS}
     timing = ("copies", "first_fetched_at", "last_fetched_at")
     return (
         live_quotes(distinct_live(bronze.live), "total_volume", *timing)
@@ -95,6 +99,7 @@ def _signals(bronze: Bronze) -> DataFrame:
         .withColumn("repeated_hours", elapsed("first_fetched_at", "last_fetched_at", HOUR))
         .join(baselines, list(silver.KEY), "left")
         .selectExpr(*_QUOTE, *(f"{signal} AS {name}" for name, signal in SIGNALS.items()))
+        .withColumns(finite)
     )
 
 

@@ -32,7 +32,8 @@ def forecast_moves(returns: DataFrame, first_day: date) -> DataFrame:
             "label": F.expr(f"ln(actual_move + {_FLOOR})"),
         }
     )
-    training, current = cases.where("fortnights_back > 0"), cases.where("fortnights_back = 0")
+    training = cases.where("fortnights_back > 0 AND label < double('infinity')")
+    current = cases.where("fortnights_back = 0")
 
     examples, varies = training.selectExpr("count(*)", "min(label) < max(label)").first()
     if examples < _MIN_EXAMPLES or not varies:

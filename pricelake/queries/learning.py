@@ -1,4 +1,4 @@
-"""Models trained on the lake."""
+"""Models trained on the lake. The SQL here states only the columns that are not learned."""
 
 from datetime import datetime
 
@@ -9,6 +9,7 @@ from pricelake.functions.times import DAY
 from pricelake.layers.bronze import live_prices
 from pricelake.learning import anomalies, behaviour, direction, regimes, volatility
 from pricelake.operators.series import Series
+from pricelake.queries import shared_sql as sql
 from pricelake.queries.inputs import CLOCK, open_tables
 
 
@@ -18,17 +19,39 @@ def next_move_direction(spark: SparkSession, folder: str, clock: datetime = CLOC
     return direction.predict_direction(prices, split=clock - 2 * DAY)
 
 
+NEXT_MOVES_SQL = f"""
+SELECT coin_id, observed_at,
+       lead(price) OVER (PARTITION BY coin_id ORDER BY observed_at) > price AS went_up
+FROM ({sql.LIVE_PRICES}) QUALIFY went_up IS NOT NULL AND observed_at >= TIMESTAMP '2024-01-29'
+"""
+
+
 def volatility_forecast(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Predict each asset's daily move over the last two weeks from before them, and compare."""
     first_day = (clock - volatility.NEXT_DAYS * DAY).date()
     return volatility.forecast_moves(daily.returns(open_tables(spark, folder).quotes()), first_day)
 
 
+ACTUAL_MOVES_SQL = f"""
+SELECT coin_id, avg(abs(log_return)) FILTER (day BETWEEN 0 AND 13) AS actual_move
+FROM (SELECT *, quote_date - DATE '2024-01-17' AS day FROM ({sql.RETURNS})) GROUP BY coin_id
+HAVING count(*) FILTER (day BETWEEN -30 AND -1) >= 20
+   AND count(*) FILTER (day BETWEEN 0 AND 13) >= 10
+"""
+
+
 def asset_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster assets by how their prices behave, separating pegged, calm and wild ones."""
     return behaviour.cluster_assets(daily.returns(open_tables(spark, folder).quotes()))
 
 
+ASSET_TRAITS_SQL = f"""
+SELECT coin_id, median(abs(log_return)) AS typical_move, avg((log_return > 0)::INT) AS up_share,
+       avg((abs(log_return) > 0.1)::INT) AS jump_share
+FROM ({sql.RETURNS}) GROUP BY coin_id HAVING count(*) >= 30
+"""
+
+
 def quote_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every distinct live quote by how unusual its price, cap, volume and timing are."""
     return anomalies.score_quotes(open_tables(spark, folder).bronze())

@@ -97,6 +97,13 @@ def ingestion_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return feed.lag_quantiles(open_tables(spark, folder).live())
 
 
+LAGS_BY_HOUR_SQL = """
+SELECT date_trunc('hour', fetched_at) AS hour_start,
+       list(floor(epoch(fetched_at))::BIGINT - timestamp_s) AS lags
+FROM bronze_live WHERE timestamp_s > 0 GROUP BY ALL ORDER BY hour_start
+"""
+
+
 def frozen_quote_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Find the stretches of six hours or more in which an asset's quote did not move on."""
     return feed.frozen_runs(open_tables(spark, folder).live())
@@ -160,6 +167,17 @@ def active_asset_counts(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.active_assets(open_tables(spark, folder).quotes())
 
 
+EXACT_ACTIVE_ASSETS_SQL = f"""
+WITH active AS (SELECT DISTINCT coin_id, observed_at::DATE AS day FROM ({sql.SOUND_QUOTES}))
+SELECT quote_date, count(DISTINCT coin_id) FILTER (day = quote_date) AS assets_1d,
+       count(DISTINCT coin_id) FILTER (day > quote_date - 7) AS assets_7d,
+       count(DISTINCT coin_id) AS assets_30d
+FROM (SELECT DISTINCT day AS quote_date FROM active)
+JOIN active ON day BETWEEN quote_date - 29 AND quote_date
+GROUP BY ALL ORDER BY quote_date
+"""
+
+
 def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Account per asset for every bronze row that silver drops."""
     return prices.dedup_audit(open_tables(spark, folder).quotes())
@@ -224,6 +242,12 @@ def deviation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return prices.deviation_quantiles(gold.full_history(open_tables(spark, folder).bronze()))
 
 
+DEVIATIONS_BY_DAY_SQL = f"""
+SELECT observed_at::DATE AS local_date, list(pct_change_24h) AS deviations
+FROM ({sql.trends_of(sql.SILVER)}) WHERE pct_change_24h IS NOT NULL GROUP BY ALL ORDER BY local_date
+"""
+
+
 def average_span_audit(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Tell per asset how many hours the 25-row averages in gold really cover."""
     return prices.average_spans(gold.working_set(open_tables(spark, folder).bronze(), clock), clock)

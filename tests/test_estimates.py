@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from pricelake.queries import monitoring
-from pricelake.queries import shared_sql as sql
 from tests.compare import duck
 from tests.made_up import tuples
 
@@ -20,9 +19,7 @@ def assert_near_rank(estimate, values, fraction):
 
 
 def test_deviation_quantiles(spark, folder):
-    exact = duck(folder).sql(f"""
-        SELECT observed_at::DATE, list(pct_change_24h) FROM ({sql.trends_of(sql.SILVER)})
-        WHERE pct_change_24h IS NOT NULL GROUP BY 1 ORDER BY 1""")
+    exact = duck(folder).sql(monitoring.DEVIATIONS_BY_DAY_SQL)
     found = tuples(monitoring.deviation_quantiles(spark, folder))
     for (day, values), (found_day, count, *estimates) in zip(exact.fetchall(), found, strict=True):
         assert (found_day, count) == (day, len(values)) and estimates == sorted(estimates)
@@ -31,9 +28,7 @@ def test_deviation_quantiles(spark, folder):
 
 
 def test_lag_quantiles(spark, folder):
-    exact = duck(folder).sql("""
-        SELECT date_trunc('hour', fetched_at), list(floor(epoch(fetched_at))::BIGINT - timestamp_s)
-        FROM bronze_live WHERE timestamp_s > 0 GROUP BY 1 ORDER BY 1""")
+    exact = duck(folder).sql(monitoring.LAGS_BY_HOUR_SQL)
     found = tuples(monitoring.ingestion_lag_quantiles(spark, folder))
     for (hour, lags), row in zip(exact.fetchall(), found, strict=True):
         assert row[:3] == (hour, len(lags), max(lags))
@@ -42,13 +37,7 @@ def test_lag_quantiles(spark, folder):
 
 
 def test_active_asset_counts(spark, folder):
-    exact = duck(folder).sql(f"""
-        WITH active AS (SELECT DISTINCT coin_id, observed_at::DATE AS day FROM ({sql.SOUND_QUOTES}))
-        SELECT ends.day, count(DISTINCT coin_id) FILTER (active.day = ends.day),
-               count(DISTINCT coin_id) FILTER (active.day > ends.day - 7), count(DISTINCT coin_id)
-        FROM (SELECT DISTINCT day FROM active) ends
-        JOIN active ON active.day BETWEEN ends.day - 29 AND ends.day
-        GROUP BY 1 ORDER BY 1""")
+    exact = duck(folder).sql(monitoring.EXACT_ACTIVE_ASSETS_SQL)
     found = tuples(monitoring.active_asset_counts(spark, folder))
     for (day, *counts), (found_day, *estimates) in zip(exact.fetchall(), found, strict=True):
         assert found_day == day and estimates == pytest.approx(counts, rel=0.05, abs=2)

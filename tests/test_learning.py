@@ -5,57 +5,39 @@ import pytest
 
 from pricelake.functions.times import DAY, EPOCH, HOUR
 from pricelake.learning import behaviour, regimes
-from pricelake.queries import learning
-from pricelake.queries import shared_sql as sql
+from pricelake.queries import analytics, learning
 from pricelake.queries.inputs import CLOCK
 from tests.compare import assert_matches_sql
 from tests.made_up import live_row, write_tables
 
-OUTCOMES_SQL = f"""
-SELECT coin_id, observed_at,
-       lead(price) OVER (PARTITION BY coin_id ORDER BY observed_at) > price AS went_up
-FROM ({sql.LIVE_PRICES}) QUALIFY went_up IS NOT NULL AND observed_at >= TIMESTAMP '2024-01-29'
-"""
-MOVES_SQL = f"""
-SELECT coin_id, avg(abs(log_return)) FILTER (day BETWEEN 0 AND 13) AS actual_move
-FROM (SELECT *, quote_date - DATE '2024-01-17' AS day FROM ({sql.RETURNS})) GROUP BY coin_id
-HAVING count(*) FILTER (day BETWEEN -30 AND -1) >= 20
-   AND count(*) FILTER (day BETWEEN 0 AND 13) >= 10
-"""
-TRAITS_SQL = f"""
-SELECT coin_id, median(abs(log_return)) AS typical_move, avg((log_return > 0)::INT) AS up_share,
-       avg((abs(log_return) > 0.1)::INT) AS jump_share
-FROM ({sql.RETURNS}) GROUP BY coin_id HAVING count(*) >= 30
-"""
-
 
 def as_pandas(rows, *order):
     return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
-def daily_tables(folder, moves):
+def daily_tables(folder, moves, live=()):
     """One asset per row of ``moves``, with its last close on the day before the clock."""
     history = [
         (f"asset-{asset}", CLOCK - (len(path) - day) * DAY, float(np.exp(level)), 1.0)
         for asset, path in enumerate(moves.cumsum(axis=1))
         for day, level in enumerate(path)
     ]
-    return write_tables(folder, bronze_history=history)
+    return write_tables(folder, bronze_history=history, bronze_live=live)
 
 
 def test_exact_columns_on_odd_rows(spark, odd_tables, as_if_large):
     directions = learning.next_move_direction(spark, odd_tables).where("p_up BETWEEN 0 AND 1")
-    assert_matches_sql(directions.drop("p_up"), OUTCOMES_SQL, odd_tables)
+    assert_matches_sql(directions.drop("p_up"), learning.NEXT_MOVES_SQL, odd_tables)
     moves = learning.volatility_forecast(spark, odd_tables).where("predicted_move BETWEEN 0 AND 9")
-    assert_matches_sql(moves.drop("predicted_move"), MOVES_SQL, odd_tables)
+    assert_matches_sql(moves.drop("predicted_move"), learning.ACTUAL_MOVES_SQL, odd_tables)
     clusters = learning.asset_behaviour_clusters(spark, odd_tables)
     clusters = clusters.where("cluster_id BETWEEN 0 AND 4")
-    assert_matches_sql(clusters.drop("cluster_id"), TRAITS_SQL, odd_tables)
+    assert_matches_sql(clusters.drop("cluster_id"), learning.ASSET_TRAITS_SQL, odd_tables)
 
 
 def test_direction_beats_chance_on_later_days(spark, larger_tables):
     found = learning.next_move_direction(spark, larger_tables)
-    assert_matches_sql(found.drop("p_up"), OUTCOMES_SQL, larger_tables)
+    assert_matches_sql(found.drop("p_up"), learning.NEXT_MOVES_SQL, larger_tables)
     rows = as_pandas(found, "p_up")
     ups, downs = rows.went_up.sum(), (~rows.went_up).sum()
     assert (rows.p_up.rank()[rows.went_up].sum() - ups * (ups + 1) / 2) / (ups * downs) >= 0.55
@@ -80,7 +62,7 @@ def test_direction_does_not_see_later_quotes(spark, tmp_path):
 
 def test_volatility_forecasts_rank_and_size_the_later_moves(spark, larger_tables):
     found = learning.volatility_forecast(spark, larger_tables)
-    assert_matches_sql(found.drop("predicted_move"), MOVES_SQL, larger_tables)
+    assert_matches_sql(found.drop("predicted_move"), learning.ACTUAL_MOVES_SQL, larger_tables)
     rows = as_pandas(found, "coin_id")
     assert rows.predicted_move.rank().corr(rows.actual_move.rank()) >= 0.7
     assert 0.5 <= rows.predicted_move.median() / rows.actual_move.median() <= 2
@@ -98,7 +80,7 @@ def test_volatility_forecasts_do_not_see_the_weeks_they_predict(spark, tmp_path)
 
 def test_clusters_are_tight_and_numbered_from_the_calmest(spark, larger_tables):
     found = learning.asset_behaviour_clusters(spark, larger_tables)
-    assert_matches_sql(found.drop("cluster_id"), TRAITS_SQL, larger_tables)
+    assert_matches_sql(found.drop("cluster_id"), learning.ASSET_TRAITS_SQL, larger_tables)
     rows = as_pandas(found, "coin_id")
     traits = rows[list(behaviour.TRAITS)]
     points = (traits - traits.mean()) / traits.std(ddof=0)
@@ -145,6 +127,15 @@ def test_every_odd_live_row_is_scored(spark, odd_tables):
     assert_matches_sql(scored.selectExpr("sum(copies) AS copies"), everything, odd_tables)
 
 
+def test_an_infinite_price_stops_no_model(spark, tmp_path):
+    moves = np.random.default_rng(0).normal(0, 0.03, (12, 120))
+    moves[0, 70] = np.inf
+    folder = daily_tables(tmp_path, moves, live=[live_row("asset-1", CLOCK, np.inf)])
+    assert learning.volatility_forecast(spark, folder).where("predicted_move < 1").count() == 12
+    assert learning.quote_anomaly_scores(spark, folder).where("anomaly_score < 1000").count() == 1
+    assert analytics.comovement_groups(spark, folder).count() == 11
+
+
 def test_planted_turbulence_is_found_as_unbroken_phases(spark, tmp_path):
     is_turbulent = np.repeat([False, True, False, True], [50, 25, 60, 15])
     moves = np.random.default_rng(0).normal(size=(30, 150)) * np.where(is_turbulent, 0.05, 0.02)

@@ -13,10 +13,11 @@ from tests.made_up import frame, millis, tuples
 USABLE = [
     *("{}", '{"prices": []}', '{"market_caps": [[1, 2]]}', '{"prices": [[-1, null]]}'),
     *('{"prices": [ [ 1 ,\n 2e-9 ] ], "total_volumes": "?"}', '{"Prices": 5}'),
+    '{"prices": [[1, 2.5]], "total_volumes": [[1.5, 2]]}',
 ]
 BAD_LISTS = [
     *("null", "{}", '""', '"[]"', "[1, 2]", "[null]"),
-    *("[[]]", "[[1]]", "[[1, 2, 3]]", "[[null, 2]]"),
+    *("[[]]", "[[1]]", "[[1, 2, 3]]", "[[null, 2]]", "[[1.0, 2]]", "[[ 1e3, 2]]"),
     *("[[1.5, 2]]", '[["1", 2]]', '[[1, "2"]]', "[[1, true]]", '[[1, "NaN"]]', "[[1e30, 2]]"),
 ]
 UNUSABLE = [
