@@ -89,7 +89,9 @@ def plan_slicing(rows: DataFrame, time: str, heavy: dict[str, int]) -> Slicing |
     if not long:
         return None
     slices = min(MAX_SLICES, max(long.values()))
-    times = _sample(rows.where(F.col(ASSET).isin(*long)).select(time))
+    # Once the number of slices has reached its limit, the sample stops growing too.
+    thinning = min(1.0, _SLICES_PER_TASK * MAX_SLICES / sum(long.values()))
+    times = _sample(rows.where(F.col(ASSET).isin(*long)).select(time), thinning)
     quantiles = times.select(epoch_micros(time).alias("micros")).approxQuantile(
         "micros", [step / slices for step in range(slices + 1)], 0.1 / slices
     )
@@ -98,13 +100,13 @@ def plan_slicing(rows: DataFrame, time: str, heavy: dict[str, int]) -> Slicing |
         assets=tuple(long),
         cuts=tuple(sorted(hits)),
         crowded=tuple(cut for cut, count in hits.items() if count > 1),
-        tasks=math.ceil(min(MAX_SLICES, sum(long.values())) / _SLICES_PER_TASK),
+        tasks=min(MAX_SLICES, math.ceil(sum(long.values()) / _SLICES_PER_TASK)),
     )
 
 
-def _sample(rows: DataFrame) -> DataFrame:
+def _sample(rows: DataFrame, thinning: float = 1.0) -> DataFrame:
     heavy_rows = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    return rows.sample(min(1.0, _SAMPLED_ROWS_OF_A_HEAVY_ASSET / heavy_rows), seed=0)
+    return rows.sample(thinning * min(1.0, _SAMPLED_ROWS_OF_A_HEAVY_ASSET / heavy_rows), seed=0)
 
 
 def _as_text(instants: tuple[int, ...]) -> list[str]:

@@ -92,12 +92,12 @@ class VersionedTable:
         """Make ``rows`` the whole table. ``notes`` are committed together with them."""
         self._write(rows, Version(self.current().number, self.partitioning, notes=notes))
 
-    def replace_parts(self, parts: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``parts`` and keep all other partitions."""
+    def replace_parts(self, parts: Collection[str], rows: DataFrame, **notes) -> None:
+        """Replace ``parts`` by ``rows``, which may also start new partitions. Keep all others."""
         if parts:
             now = self.current()
             kept = {part: folder for part, folder in now.folders.items() if part not in parts}
-            self._write(rows, Version(now.number, now.partitioning, kept, now.notes))
+            self._write(rows, Version(now.number, now.partitioning, kept, now.notes | notes))
 
     def upsert(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
         """Store the ``rows``, one per key, that are new or beat the stored row by ``prefer``.

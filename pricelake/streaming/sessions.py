@@ -22,8 +22,8 @@ LONGEST_PAUSE = timedelta(minutes=90)
 
 
 def sessions(lake: Lake) -> VersionedTable:
-    """All sessions so far, the open ones too."""
-    return lake.table("monitoring/feed_sessions", SESSIONS)
+    """All sessions so far, the open ones too, filed by their end."""
+    return lake.table_by_time("monitoring/feed_sessions", SESSIONS, ("coin_id", "last_fetched_at"))
 
 
 def extend(known: DataFrame, live: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
@@ -62,7 +62,7 @@ def extend(known: DataFrame, live: DataFrame, pause: timedelta = LONGEST_PAUSE)
 def maintain_sessions(
     lake: Lake, live: DataFrame, pause: timedelta = LONGEST_PAUSE, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`sessions` current.
+    """Keep :func:`sessions` current. Those that ended well before a batch are not even read.
 
     Counts would grow if a batch were applied twice, so each batch's number is committed with the
     table. The checkpoint lies inside the table's folder, since the two only make sense together.
@@ -70,8 +70,13 @@ def maintain_sessions(
     table = sessions(lake)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.current().notes.get("batch_id", -1):
-            table.replace(extend(table.read(), batch, pause), batch_id=batch_id)
+        stored = table.current()
+        if batch_id <= stored.notes.get("batch_id", -1):
+            return
+        reach = (F.min("fetched_at") - interval(pause)).alias("last_fetched_at")
+        (first,) = table.parts_of(batch.select(reach))
+        parts = {first, *(part for part in stored.folders if part > first)}
+        table.replace_parts(parts, extend(table.read(parts), batch, pause), batch_id=batch_id)
 
     deliveries = live.select("coin_id", "fetched_at")
     return runner.start(deliveries, apply, f"{table.path}/_checkpoint", every)

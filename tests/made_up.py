@@ -103,6 +103,14 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
     history += [("flat", CLOCK - day * DAY, 0.1, 5.0) for day in range(45)]
     history += [("bare", CLOCK - day * DAY, None, None) for day in range(30)]
     history += [("old", at, 2.0, 1.0) for at in (EPOCH - HOUR, EPOCH, datetime(2023, 3, 12, 2, 30))]
+    for name, beyond in (("on-the-limit", 0), ("past-the-limit", 1)):
+        last = CLOCK - DAY - beyond * SECOND
+        history += [(name, last - 60 * HOUR - beyond * MILLISECOND, 2.0, 1.0)]
+        history += [(name, last - hour * HOUR, 2.0, 1.0) for hour in range(32, 36)]
+        history += [(name, last - 31 * HOUR, 8.0 + beyond, 1.0)]
+        live += [live_row(name, last - HOUR, 19.0, fetched_at=CLOCK - DAY)]
+        frozen_since = CLOCK - 6 * HOUR + beyond * SECOND
+        live += [live_row(name, last, 21.0 + beyond, fetched_at=at) for at in (frozen_since, CLOCK)]
 
     snapshots, ranges = [], []
     for payload_id in range(90):

@@ -169,3 +169,18 @@ def test_sessions_count_a_replayed_batch_once(lake, arriving, odd_tables):
     run_in_batches(deliver, lambda: sessions.maintain_sessions(lake, live))
     stored = sessions.sessions(lake).read()
     assert_matches_sql(stored, expected.STREAM_FEED_SESSIONS_SQL, odd_tables)
+
+
+def test_a_late_row_unites_old_sessions_that_newer_batches_left_alone(lake, arriving):
+    table, old = sessions.sessions(lake), CLOCK - 60 * DAY
+
+    def folders_after(file, *fetches):
+        rows = [live_row("a", CLOCK, 1.0, fetched_at=at) for at in fetches]
+        put(arriving, "bronze_live", file, rows)
+        sessions.maintain_sessions(lake, arriving.stream("bronze_live")).awaitTermination()
+        return set(table.current().folders.values())
+
+    assert folders_after("first", old, old + 3 * HOUR) < folders_after("newer", CLOCK)
+    assert table.read().count() == 3
+    folders_after("late", old + 1.5 * HOUR)
+    assert tuples(table.read()) == [("a", old, old + 3 * HOUR, 3), ("a", CLOCK, CLOCK, 1)]
