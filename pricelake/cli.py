@@ -102,8 +102,9 @@ def _backfill(options: Options) -> None:
 
 
 def _refresh(options: Options) -> refresh.Report:
-    """Check silver, rebuild gold and check it."""
-    return refresh.refresh_gold(_lake(options), _clock(options), not options.no_gate)
+    """Check silver, rebuild gold from all of bronze, and check it."""
+    lake, gate = _lake(options), not options.no_gate
+    return refresh.refresh_gold(lake, _clock(options), gate, maintenance.compacted_bronze(lake))
 
 
 def _quarantine(options: Options) -> refresh.Report:
@@ -123,8 +124,7 @@ def _build(options: Options) -> refresh.Report:
 
 def _compact(options: Options) -> None:
     """Write a copy of the live table by quote date, without repeats."""
-    lake = _lake(options)
-    print(maintenance.compact_live(lake, lake.live.read()).path)
+    maintenance.compact_live(_lake(options))
 
 
 def _superseded(options: Options) -> None:
@@ -171,7 +171,7 @@ def _dashboard(options: Options) -> None:
 
 
 def _sql(options: Options) -> None:
-    """Run SQL on bronze_live, bronze_history, silver_prices, gold_price_trends, tracked_assets."""
+    """Run SQL on views of the lake, such as bronze_live, silver_prices and gold_price_trends."""
     lake = _lake(options)
     lake.register_views()
     _deliver(lake.spark.sql(options.statement), options.output)

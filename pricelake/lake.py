@@ -47,6 +47,12 @@ class Lake:
         key, folders = ("payload_id", "coin_id"), tuple(schemas.HOUR_FOLDERS.names)
         return self._log("bronze/live", schemas.STORED_LIVE, key, folders)
 
+    @property
+    def compacted_live(self) -> VersionedTable:
+        path, key = f"{self.root}/bronze/live_compacted", ("coin_id", "timestamp_s")
+        daily = by_days("quote_date", 1)
+        return VersionedTable(self.spark, path, schemas.COMPACTED_LIVE, key, daily)
+
     @property
     def history(self) -> VersionedTable:
         return self.table_by_asset("bronze/history", schemas.STORED_HISTORY, ranges.KEY)
@@ -75,6 +81,16 @@ class Lake:
     def gold(self) -> VersionedTable:
         return self.table("gold", schemas.GOLD)
 
+    @property
+    def gold_inputs(self) -> VersionedTable:
+        """The silver rows that gold depends on, kept between incremental refreshes."""
+        return self.table("state/gold_inputs", schemas.SILVER)
+
+    @property
+    def silver_failures(self) -> VersionedTable:
+        """The silver rows that failed a check in the last incremental refresh."""
+        return self.table("state/silver_failures", schemas.SILVER)
+
     def tracked(self) -> DataFrame:
         """The assets to collect. Fails without a list, which would discard every quote."""
         if not self.tracked_assets.exists():
@@ -93,6 +109,7 @@ class Lake:
             "bronze_live": bronze.live,
             "bronze_history": bronze.history,
             silver.VIEW: silver.merge(bronze.quotes()),
+            "silver_failures": self.silver_failures.read(),
             "gold_price_trends": self.gold.read(),
         }
         for name, rows in views.items():

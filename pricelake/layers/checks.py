@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelake.layers import silver
-from pricelake.layers.bronze import Bronze
 from pricelake.sources.scratch import materialize
 
 REQUIRED = {
@@ -13,6 +13,8 @@ REQUIRED = {
     "gold": ("coin_id", "moving_avg_24h"),
 }
 
+_FAILS_SILVER = " OR ".join(f"{name} IS NULL" for name in REQUIRED["silver"])
+
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with ``checked_rows`` and ``failures``, from one pass over ``rows``."""
@@ -37,18 +39,26 @@ def report(silver_rows: DataFrame, gold_rows: DataFrame) -> DataFrame:
     return checked("silver", silver_rows).unionByName(checked("gold", gold_rows))
 
 
-def silver_suspects(bronze: Bronze) -> DataFrame:
-    """A part of silver that holds all its failures, found without merging the rest.
+def silver_failures(quotes: DataFrame) -> DataFrame:
+    """The silver rows that fail a check, found without merging the rest of the bronze ``quotes``.
 
     A silver row can only fail if a bronze row with its key has a null. Parquet statistics rule
     out most files, and in a healthy lake nothing is left to merge.
     """
-    quotes = bronze.quotes()
-    any_null = " OR ".join(f"{name} IS NULL" for name in REQUIRED["silver"])
-    suspects = materialize(
-        quotes.where(any_null).selectExpr("coin_id AS asset", "observed_at AS time").distinct()
-    )
-    same_key = quotes.coin_id.eqNullSafe(suspects.asset) & quotes.observed_at.eqNullSafe(
-        suspects.time
-    )
-    return silver.merge(quotes.join(suspects, same_key, "left_semi"))
+    return silver.merge(_rivals_of_nulls(quotes, among=quotes)).where(_FAILS_SILVER)
+
+
+def silver_failures_after(known: DataFrame, new: DataFrame, everything: DataFrame) -> DataFrame:
+    """The failures once ``new`` quotes have joined a silver whose failures were ``known``.
+
+    ``everything`` is searched only if a new quote has a null, which an older row may outrank.
+    """
+    contenders = known.unionByName(new)
+    if not new.where(_FAILS_SILVER).isEmpty():
+        contenders = contenders.unionByName(materialize(_rivals_of_nulls(new, among=everything)))
+    return silver_failures(contenders)
+
+
+def _rivals_of_nulls(quotes: DataFrame, among: DataFrame) -> DataFrame:
+    keys = materialize(quotes.where(_FAILS_SILVER).select(*silver.KEY).distinct().toDF("id", "at"))
+    return among.join(keys, F.expr("coin_id <=> id AND observed_at <=> at"), "left_semi")

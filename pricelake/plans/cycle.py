@@ -10,7 +10,8 @@ from pricelake.lake import Lake
 from pricelake.layers import silver
 from pricelake.layers.bronze import HISTORICAL, LIVE
 from pricelake.plans import ingestion
-from pricelake.plans.refresh import Report, refresh_gold
+from pricelake.plans.incremental import advance_gold
+from pricelake.plans.refresh import Report
 from pricelake.streaming import ingestion as streaming_ingestion
 
 
@@ -18,7 +19,16 @@ def run_cycle(lake: Lake, clock: datetime, gate: bool = True) -> Report:
     """Ingest the snapshots that landed since the last cycle, then refresh and check gold."""
     landed, tracked = lake.landed_snapshots.stream(), lake.tracked()
     streaming_ingestion.ingest_snapshots(lake, landed, lambda: tracked).awaitTermination()
-    return refresh_gold(lake, clock, gate)
+    return catch_up(lake, clock, gate)
+
+
+def catch_up(lake: Lake, clock: datetime, gate: bool = True) -> Report:
+    """Refresh and check gold, reading only the hour folders that have grown since the last time."""
+    bronze = lake.bronze()
+    stored = lake.live.extent(bronze.live)
+    seen = lake.gold_inputs.current().notes.get("live_extent")
+    arrived = None if seen is None else lake.live.read_grown(seen, stored)
+    return advance_gold(lake, bronze, arrived, clock, gate, live_extent=stored)
 
 
 def build(lake: Lake, clock: datetime, gate: bool = True) -> Report:

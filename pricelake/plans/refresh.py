@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,19 +69,20 @@ def refresh_gold(
     With ``gate``, a failed silver check leaves gold as it was.
     """
     bronze = bronze or lake.bronze()
-    return replace_checked(lake, bronze, lambda: gold.price_trends(bronze, clock, lake.rules), gate)
+    publish_silver(bronze)
+    build_gold = partial(gold.price_trends, bronze, clock, lake.rules)
+    with scratch.scope():
+        return replace_checked(lake, checks.silver_failures(bronze.quotes()), build_gold, gate)
 
 
 def replace_checked(
-    lake: Lake, bronze: Bronze, build_gold: Callable[[], DataFrame], gate: bool
+    lake: Lake, silver_failures: DataFrame, build_gold: Callable[[], DataFrame], gate: bool
 ) -> Report:
     """Check silver, replace gold unless the gate forbids it, check gold as stored, and log it all.
 
     A new gold table stays even if it fails its own checks.
     """
-    publish_silver(bronze)
-    with scratch.scope():
-        silver_checks, _ = _run_checks("silver", checks.silver_suspects(bronze))
+    silver_checks, _ = _run_checks("silver", silver_failures)
     if gate and any(check.failures for check in silver_checks):
         gold_checks = [Check("gold", name, None) for name in checks.REQUIRED["gold"]]
         gold_rows = lake.gold.read().count()

@@ -47,6 +47,17 @@ HOUR_FOLDERS = schema(year=TEXT, month=TEXT, day=TEXT, hour=TEXT)
 # Stored bronze rows remember their origin: a response, or the kind of file they were imported from.
 STORED_LIVE = schema(LIVE, schema(payload_id=LONG), HOUR_FOLDERS)
 STORED_HISTORY = schema(HISTORY, chunk_idx=INT, payload_id=LONG, file_cap_type=TEXT)
+COMPACTED_LIVE = schema(
+    coin_id=TEXT,
+    timestamp_s=LONG,
+    price=DOUBLE,
+    market_cap=DOUBLE,
+    total_volume=DOUBLE,
+    quote_date=DATE,
+    copies=LONG,
+    first_fetched_at=TIME,
+    last_fetched_at=TIME,
+)
 
 PRICES = schema(coin_id=TEXT, observed_at=TIME, price=DOUBLE)
 SILVER = schema(coin_id=TEXT, price=DOUBLE, market_cap=DOUBLE, observed_at=TIME, data_source=TEXT)

@@ -1,5 +1,6 @@
 """A Parquet folder that only grows, and to which the same rows can be offered twice."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,18 @@ class AppendTable:
 
     def stream(self) -> DataFrame:
         """The stored rows and those appended later, without the folder columns."""
-        in_files = [field for field in self.schema if field.name not in self.partition_by]
         folder = files.make_folder(self.spark, self.path)
-        return stream_parquet(self.spark, folder, StructType(in_files))
+        return stream_parquet(self.spark, folder, self._file_schema())
+
+    def extent(self, rows: DataFrame) -> dict[str, int]:
+        """The number of files per folder in ``rows``, a result of :meth:`read`."""
+        levels = slice(-1 - len(self.partition_by), -1)
+        return dict(Counter("/".join(path.split("/")[levels]) for path in rows.inputFiles()))
+
+    def read_grown(self, before: dict[str, int], after: dict[str, int]) -> DataFrame:
+        """The folders that gained files between two extents, without the folder columns."""
+        grown = [folder for folder, count in after.items() if count != before.get(folder)]
+        return read_folders(self.spark, [f"{self.path}/{f}" for f in grown], self._file_schema())
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` as new files, few per folder and none oversized."""
@@ -52,4 +62,7 @@ class AppendTable:
         levels = (F.concat(F.lit(f"{name}="), name) for name in self.partition_by)
         touched = rows.select(F.concat_ws("/", F.lit(self.path), *levels)).distinct().collect()
         folders = [folder for (folder,) in touched if files.exists(self.spark, folder)]
-        return read_folders(self.spark, folders, StructType([self.schema[k] for k in self.key]))
+        return read_folders(self.spark, folders, self._file_schema())
+
+    def _file_schema(self) -> StructType:
+        return StructType([field for field in self.schema if field.name not in self.partition_by])

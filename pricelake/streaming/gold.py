@@ -1,25 +1,14 @@
-"""Keep gold current from the live stream without going back to the whole history.
+"""Keep gold current from the live stream."""
 
-Gold depends only on the served week and a few rows per asset before it. Those rows are stored, and
-each batch is merged into them. They are taken from bronze again only when they may be incomplete:
-after the history table has changed, or if the clock has moved back.
-"""
-
-import hashlib
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake import schemas
-from pricelake.functions.times import as_utc, moment
 from pricelake.lake import Lake
-from pricelake.layers import gold, silver
-from pricelake.layers.bronze import Bronze, live_quotes
-from pricelake.operators.series import Series, WarmUp
-from pricelake.plans.refresh import replace_checked
+from pricelake.layers.bronze import Bronze
+from pricelake.plans.incremental import advance_gold
 from pricelake.streaming import runner
 
 
@@ -31,39 +20,17 @@ def maintain_gold(
     gate: bool = True,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Refresh and check gold after each batch; the checks go to the lake's check log.
+    """Merge each batch into gold and check it; the checks go to the lake's check log.
 
-    ``live_stream`` must follow the live table that ``read_bronze`` reads. While the gate holds
-    gold back, batches are still merged, so the first passing one catches up.
+    ``live_stream`` must follow the live table that ``read_bronze`` reads.
     """
-    rules = lake.rules
-    inputs = lake.table("state/gold_inputs", schemas.SILVER)
-
-    def merged_with(batch: DataFrame, now: datetime) -> Series:
-        quotes = inputs.read().unionByName(live_quotes(batch))
-        is_served = F.col("observed_at") >= moment(rules.served_from(now))
-        return Series.of(quotes, silver.PREFERENCE, warm_up=WarmUp(is_served, rules.preceding_rows))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bronze, now = read_bronze(), as_utc(clock())
-        history, notes = _fingerprint(bronze.history), inputs.current().notes
+        bronze = read_bronze()
         if batch_id == 0:
-            needed = gold.working_set(Bronze(batch, bronze.history), now, rules)
-        elif notes.get("history") == history and datetime.fromisoformat(notes["clock"]) <= now:
-            needed = merged_with(batch, now)
+            advance_gold(lake, Bronze(batch, bronze.history), None, clock(), gate)
         else:
-            needed = gold.working_set(bronze, now, rules)
-        inputs.replace(needed.rows(), history=history, clock=now.isoformat())
-
-        def build_gold() -> DataFrame:
-            series = Series.of(inputs.read(), silver.PREFERENCE)
-            return gold.as_table(gold.served_trends(series, now, rules), rules)
-
-        replace_checked(lake, bronze, build_gold, gate)
+            advance_gold(lake, bronze, batch, clock(), gate)
 
     arriving = live_stream.drop("total_volume", "fetched_at")
     return runner.start(arriving, apply, lake.checkpoint("gold"), every)
-
-
-def _fingerprint(table: DataFrame) -> str:
-    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricelake import schemas
-from pricelake.functions.times import DAY, EPOCH, HOUR, SECOND
+from pricelake.functions.times import DAY, EPOCH, HOUR, SECOND, moment
 from pricelake.ingest import snapshots
 from pricelake.layers import gold, silver
 from pricelake.layers.bronze import Bronze
@@ -139,12 +139,51 @@ def test_upserts_equal_a_rebuild_and_a_repeat_changes_nothing(spark, lake, odd_t
 
 def test_compaction_changes_no_silver_row(spark, lake, odd_tables):
     tables = open_tables(spark, odd_tables).bronze()
-    compacted = Bronze(maintenance.compact_live(lake, tables.live).read(), tables.history)
+    maintenance.compact_live(lake, tables.live)
+    compacted = Bronze(lake.compacted_live.read(), tables.history)
     assert compacted.live.count() < tables.live.count()
     assert tuples(silver.merge(compacted.quotes())) == tuples(silver.merge(tables.quotes()))
 
 
-@pytest.mark.parametrize("writes", [2, 3, 4, 5])
+def test_compaction_changes_no_silver_row_even_with_later_arrivals(spark, lake, odd_tables):
+    live = open_tables(spark, odd_tables).live().where("fetched_at > TIMESTAMP_NTZ'2024-01-30'")
+    ingestion.import_live(lake, live.where("price < 9"))
+    maintenance.compact_live(lake)
+    assert lake.compacted_live.read().count() < lake.live.read().count()
+    ingestion.import_live(lake, live.where("hour(fetched_at) < 5"))
+
+    compacted = maintenance.compacted_bronze(lake)
+    assert not any("hour=12" in path for path in compacted.live.inputFiles())
+    assert tuples(silver.merge(compacted.quotes())) == tuples(silver.merge(lake.bronze().quotes()))
+
+
+def test_catching_up_equals_a_full_refresh_after_every_arrival(spark, lake, odd_tables):
+    tables = open_tables(spark, odd_tables)
+    ingestion.import_history(lake, tables.history())
+    for step in range(3):
+        arriving = tables.live().where(f"pmod(hash(price, fetched_at), 3) = {step}")
+        clock, fetched_at = CLOCK + step * DAY, moment(CLOCK + step // 2 * HOUR)
+        ingestion.import_live(lake, arriving.withColumn("fetched_at", fetched_at))
+        report, rows = cycle.catch_up(lake, clock, gate=False), tuples(lake.gold.read())
+        assert report == refresh.refresh_gold(lake, clock, gate=False)
+        assert rows == tuples(lake.gold.read()) and not report.passed
+
+
+def test_catching_up_reads_neither_history_nor_old_hours(spark, lake):
+    first = bronze(spark, [live_row("a", CLOCK, 4.0)], [("a", CLOCK - 90 * DAY, None, None)])
+    ingestion.import_live(lake, first.live)
+    ingestion.import_history(lake, first.history)
+    assert not cycle.catch_up(lake, CLOCK).passed
+
+    for path in [*stored_files(lake.history), *stored_files(lake.live)]:
+        path.write_text("made unreadable for this test")
+    healing = live_row("a", CLOCK - 90 * DAY, 2.0, fetched_at=CLOCK + HOUR)
+    ingestion.import_live(lake, frame(spark, schemas.LIVE, [healing]))
+    assert cycle.catch_up(lake, CLOCK + HOUR).passed
+    assert tuples(lake.gold.read().select("moving_avg_24h")) == [(3.0,)]
+
+
+@pytest.mark.parametrize("writes", [2, 3, 4, 5, 6, 7])
 def test_a_build_that_was_stopped_can_simply_be_run_again(spark, lake, tracked, writes):
     lake.tracked_assets.replace(tracked)
     lake.landed_ranges.add(frame(spark, schemas.RANGE_RESPONSES, RANGES))

@@ -81,14 +81,14 @@ def test_time_bounds_reach_the_scans_and_the_volume_is_not_read(spark, sample_ta
     assert "Partial" in plan and "total_volume" not in plan
 
 
-def test_the_suspects_hold_every_silver_failure(spark):
+def test_failures_are_found_without_merging_all_of_silver(spark):
     live = [live_row("healed", CLOCK, 1.0), live_row("hidden", CLOCK, None)]
     live.append(live_row(None, CLOCK, 1.0))
     live.append(("beyond-any-calendar", 1.0, 1.0, 1.0, 2**62, CLOCK))
     history = [("healed", CLOCK, None, None), ("hidden", CLOCK, 1.0, 1.0)]
     history.append(("bare", CLOCK, None, 1.0))
     tables, columns = bronze(spark, live, history * 2), checks.REQUIRED["silver"]
-    for rows in (checks.silver_suspects(tables), silver.merge(tables.quotes())):
+    for rows in (checks.silver_failures(tables.quotes()), silver.merge(tables.quotes())):
         failures = tuples(checks.null_counts(rows, columns).drop("checked_rows"))
         assert failures == [("coin_id", 1), ("observed_at", 1), ("price", 2)]
 
