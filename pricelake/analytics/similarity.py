@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.analytics import daily
+from pricelake.functions.sharing import computed_once
 from pricelake.functions.times import DAY
 from pricelake.layers.bronze import Bronze
 from pricelake.operators.components import connected_components
@@ -31,11 +32,10 @@ def return_profiles(
         recent.groupBy(F.col("coin_id").alias("id"))
         .agg(F.expr(f"map_from_entries(collect_list({by_age})) AS known"))
         .where(f"size(known) >= {min_returns}")
-        .withColumn("raw", F.expr(filled))
-        .where("array_min(raw) < array_max(raw)")
-        .withColumn("mean", F.expr(f"aggregate(raw, 0D, (sum, x) -> sum + x) / {days}"))
-        .withColumn("length", F.expr(length))
-        .where("NOT isnan(length)")
+        .withColumn("raw", computed_once(filled))
+        .withColumn("mean", computed_once(f"aggregate(raw, 0D, (sum, x) -> sum + x) / {days}"))
+        .withColumn("length", computed_once(length))
+        .where("array_min(raw) < array_max(raw) AND NOT isnan(length)")
     )
     return materialize(profiles.selectExpr("id", "transform(raw, x -> (x - mean) / length) vector"))
 

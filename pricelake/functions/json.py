@@ -6,8 +6,7 @@ keeps every copy of a repeated key and cannot tell ``1`` from ``"1"`` in a map o
 The helpers take and return SQL expressions, since nested lambdas read best that way.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pricelake.functions.sharing import let
 
 TEXT_MAP = "MAP<STRING, STRING>"
 
@@ -16,16 +15,6 @@ _NUMBER_PATTERN = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def computed_once(value: Column | str) -> Column:
-    """``value`` as a column that Catalyst will not copy into later filters and projections."""
-    return F.explode(F.array(F.expr(value) if isinstance(value, str) else value))
-
-
-def let(name: str, value: str, use: str) -> str:
-    """``use``, in which ``name`` stands for ``value``, computed once however often it appears."""
-    return f"get(transform(array({value}), {name} -> {use}), 0)"
-
-
 def parse_strictly(text: str, data_type: str) -> str:
     """``text`` as ``data_type``; null unless all of it is one well-formed value of that type.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import json, labels
+from pricelake.functions.sharing import computed_once
 from pricelake.functions.times import MILLISECOND, from_epoch, moment
 from pricelake.ingest import responses
 from pricelake.operators.winners import keep_greatest
@@ -47,8 +48,8 @@ def judge(ranges: DataFrame) -> DataFrame:
     }
     return (
         ranges.dropDuplicates(["payload_id"])
-        .withColumn("parsed", json.computed_once(parsed))
-        .withColumn("outcome", json.computed_once(outcome))
+        .withColumn("parsed", computed_once(parsed))
+        .withColumn("outcome", computed_once(outcome))
         .withColumns(lists)
         .drop("parsed")
     )
@@ -74,7 +75,7 @@ def points(judged: DataFrame, strict: bool = False) -> DataFrame:
     origin = ("payload_id", "coin_id", "chunk_idx")
     return (
         responses.accepted(judged, strict)
-        .withColumn("merged", json.computed_once(merged))
+        .withColumn("merged", computed_once(merged))
         .select(*origin, F.inline(F.expr(aligned)))
         .where("point.is_price")
         .select(

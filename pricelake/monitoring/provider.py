@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import json
+from pricelake.functions.sharing import computed_once
 from pricelake.functions.times import MILLISECOND, from_epoch
 from pricelake.ingest import ranges, responses, snapshots
 
@@ -62,8 +63,8 @@ def granularity(landed: DataFrame) -> DataFrame:
                      ELSE 'daily' END"""
     return (
         responses.accepted(ranges.judge(landed))
-        .withColumn("times", json.computed_once(times))
-        .withColumn("steps", json.computed_once(steps))
+        .withColumn("times", computed_once(times))
+        .withColumn("steps", computed_once(steps))
         .select(
             "payload_id",
             "coin_id",

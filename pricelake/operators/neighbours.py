@@ -17,7 +17,7 @@ from pricelake.operators.cells import (
 )
 
 _PAIRS = "id STRING, other_id STRING, similarity DOUBLE"
-_TRIAL_VECTORS = 256
+_TRIAL_VECTORS = 512
 
 
 def nearest_neighbours(
