@@ -42,8 +42,8 @@ def report(silver_rows: DataFrame, gold_rows: DataFrame) -> DataFrame:
 def silver_failures(quotes: DataFrame) -> DataFrame:
     """The silver rows that fail a check, found without merging the rest of the bronze ``quotes``.
 
-    A silver row can only fail if a bronze row with its key has a null. Parquet statistics rule
-    out most files, and in a healthy lake nothing is left to merge.
+    A silver row can only fail if a bronze row with its key has a null. One scan finds those
+    keys, and in a healthy lake nothing is left to shuffle or merge.
     """
     return silver.merge(_rivals_of_nulls(quotes, among=quotes)).where(_FAILS_SILVER)
 

@@ -27,7 +27,8 @@ def maintain_gold(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bronze = read_bronze()
-        if batch_id == 0:
+        if batch_id == 0 and not lake.gold_inputs.exists():
+            # The stream will deliver all other live rows too, so they need not be read now.
             advance_gold(lake, Bronze(batch, bronze.history), None, clock(), gate)
         else:
             advance_gold(lake, bronze, batch, clock(), gate)

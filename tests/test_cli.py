@@ -9,7 +9,7 @@ from pricelake import cli, schemas
 from pricelake.functions.times import DAY
 from pricelake.queries.inputs import CLOCK
 from pricelake.streaming import alerts, market, sessions
-from tests.made_up import range_body, snapshot_body, tuples
+from tests.made_up import live_row, range_body, snapshot_body, tuples, write_tables
 
 AT = ("--clock", CLOCK.isoformat())
 
@@ -67,6 +67,19 @@ def test_every_stream_runs_on_the_lake(lake, run):
     assert alerts.alerts(lake).exists()
 
 
+def test_existing_tables_can_be_imported_compacted_and_served(spark, lake, run, tmp_path):
+    old = write_tables(
+        tmp_path / "old",
+        bronze_live=[live_row("c", CLOCK, 3.0)] * 2,
+        bronze_history=[("c", CLOCK - DAY, 1.0, None)],
+    )
+    assert run("import-live", "--source", f"{old}/bronze_live.parquet") == 0
+    assert run("import-history", "--source", f"{old}/bronze_history.parquet") == 0
+    assert (run("compact"), run("ingest", "--strict"), run("refresh", *AT)) == (0, 0, 0)
+    served = lake.gold.read().select("coin_id", "moving_avg_24h")
+    assert tuples(served) == [("a", 4.0), ("b", 1.0), ("c", 1.0), ("c", 2.0)]
+
+
 def test_a_misspelled_landing_folder_is_an_error(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("ingest", "--responses", tmp_path / "nowhere")

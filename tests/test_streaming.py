@@ -12,11 +12,13 @@ import pytest
 from pricelake import schemas
 from pricelake.functions.times import DAY, HOUR
 from pricelake.layers.bronze import Bronze
+from pricelake.plans import cycle
 from pricelake.plans import ingestion as batch_ingestion
 from pricelake.plans.refresh import check_log
 from pricelake.queries import streaming as expected
 from pricelake.queries.ingestion import INGESTED_COLUMNS
 from pricelake.queries.inputs import CLOCK, SCHEMAS, open_tables
+from pricelake.sources.parquet import BATCH_BYTES_SETTING
 from pricelake.streaming import alerts, gold, ingestion, market, sessions
 from tests import made_up
 from tests.compare import assert_matches_sql
@@ -121,6 +123,18 @@ def test_streamed_gold_follows_the_gate_a_backfill_and_the_clock(spark, lake):
     assert averages_after(CLOCK + 10 * DAY, 10.0, CLOCK) == [3.0, 4.0, 5.0, 6.0]
 
 
+def test_a_new_gold_stream_never_serves_less_than_the_last_cycle(spark, lake):
+    for asset in "ab":
+        batch_ingestion.import_live(lake, frame(spark, schemas.LIVE, [live_row(asset, CLOCK, 1.0)]))
+    cycle.catch_up(lake, CLOCK)
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    file_by_file = lake.live.stream()
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    gold.maintain_gold(lake, file_by_file, lake.bronze, lambda: CLOCK).awaitTermination()
+    runs = check_log(lake).select("run_no", "gold_rows").distinct()
+    assert tuples(runs) == [(1, 2), (2, 2), (3, 2)]
+
+
 def test_latest_quotes(lake, arriving, odd_tables):
     live = arriving.stream("bronze_live")
     deliver = delivering(arriving, "bronze_live")
