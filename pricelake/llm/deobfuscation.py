@@ -108,6 +108,12 @@ TRANSDUCERS = (
     _transducer(rf"(?<=[a-z0-9]){_DOT}(?=[a-z0-9])", lambda _: "."),
 )
 
+# No transducer changes a text that lacks all of these. The pattern is for Arrow's fast matcher.
+CUE = (
+    r"[^\x00-\x7f\x{c0}-\x{24f}]| @ |(?i:[\[({<_] ?(?:at|dot|@|\.) ?[\])}>_]"
+    rf"|\b(?:dot|point|plus|{'|'.join(DIGIT_WORDS)})\b)"
+)
+
 
 def normalize(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
     """``text`` without disguises, and a function from its spans to those of the source."""

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import arrays
@@ -56,10 +56,17 @@ def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFr
 
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in shared scratch space; the shuffles that made it are freed at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return scratch.materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    return stored_result(rows.sparkSession, lambda: rows)
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` returns, :func:`stored`. The tables that it stored on the way are removed."""
+    path = f"{scratch.new_folder(spark, 'stage')}/rows"
+    with scratch.scope():
+        rows, before = build(), spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)

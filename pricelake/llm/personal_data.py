@@ -43,11 +43,8 @@ _DETECTORS = {
     "phone": (None, r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(_digits(match)) <= 15),
 }
 KINDS = tuple(_DETECTORS)
-# Every identifier, plain or disguised, has one of these. Most texts have none.
-_CUE = (
-    r"[0-9@]|[^\x00-\x7f\x{c0}-\x{24f}]|(?i:[\[({<_] ?at ?[\])}>_]|_dot_"
-    rf"|\b(?:dot|{'|'.join(deobfuscation.DIGIT_WORDS)})\b)"
-)
+# Every plain identifier has one of these. Most texts have none.
+_CUE = "[0-9@]"
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -75,7 +72,10 @@ def _matches(text: str, lead: str | None, rest: str) -> Iterator[re.Match]:
     if lead is None:
         yield from re.finditer(rest, text)
         return
-    here, further = re.compile(f"{lead}+{rest}"), re.compile(f"(?<!{lead}){lead}+{rest}")
+    if not re.search(rest, text):
+        return
+    here = re.compile(f"{lead}+{rest}")
+    further = re.compile(f"{lead}(?<!{lead}{lead}){lead}*{rest}")
     position = 0
     while match := here.match(text, position) or further.search(text, position):
         yield match
@@ -87,8 +87,8 @@ def _detect(text: str, kind: str) -> list[tuple[int, int]]:
     return [match.span() for match in _matches(text, lead, rest) if is_valid(match[0])]
 
 
-def _find(text: str) -> list[Span]:
-    normalized, source_span = deobfuscation.normalize(text)
+def _find(text: str, may_be_disguised: bool) -> list[Span]:
+    normalized, source_span = deobfuscation.normalize(text) if may_be_disguised else (text, None)
     spans = []
     for kind in KINDS:
         plain = _detect(text, kind)
@@ -103,8 +103,11 @@ def _find(text: str) -> list[Span]:
 
 
 def _find_in_all(texts: pa.Array) -> pa.Array:
-    cued = pc.match_substring_regex(texts, _CUE).to_pylist()
-    spans = [_find(text.as_py()) if has_cue else [] for text, has_cue in zip(texts, cued)]
+    cues = (pc.match_substring_regex(texts, cue).to_pylist() for cue in (_CUE, deobfuscation.CUE))
+    spans = [
+        _find(text.as_py(), disguised) if plain or disguised else []
+        for text, plain, disguised in zip(texts, *cues)
+    ]
     return pa.array(spans, pa.list_(_SPAN_TYPE))
 
 

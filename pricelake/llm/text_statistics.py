@@ -37,10 +37,16 @@ def _measure(texts: pa.Array) -> pa.Array:
     words, lines = arrays.split_words(texts), arrays.split_lines(texts)
     n_words, n_lines = words.per_text(), np.maximum(lines.per_text(), 1)
     divisor = np.maximum(n_words, 1)
+    # Words of letters alone, which are most, match none of the patterns.
+    is_mixed = pc.invert(pc.utf8_is_alpha(words.vocabulary))
+    mixed = words.vocabulary.filter(is_mixed)
 
     def mean(by_word: pa.Array) -> np.ndarray:
         return words.per_text(by_word.to_numpy(zero_copy_only=False)[words.ids]) / divisor
 
+    def matching(pattern: str) -> pa.Array:
+        return pc.replace_with_mask(is_mixed, is_mixed, pc.match_substring_regex(mixed, pattern))
+
     def share_equal_to_previous(values: np.ndarray) -> np.ndarray:
         return 1 - np.bincount(words.owner[arrays.run_starts(values)], None, len(texts)) / divisor
 
@@ -57,6 +63,6 @@ def _measure(texts: pa.Array) -> pa.Array:
         share_equal_to_previous(pairs) * (n_words > 0),
         lines.distinct_per_text() / n_lines,
         mean(pc.utf8_is_upper(words.vocabulary)),
-        *(mean(pc.match_substring_regex(words.vocabulary, each)) for each in _WORD_SHARES.values()),
+        *(mean(matching(pattern)) for pattern in _WORD_SHARES.values()),
     ]
     return pa.StructArray.from_arrays(values, NAMES)

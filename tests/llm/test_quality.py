@@ -32,7 +32,8 @@ def test_statistics_and_a_hand_written_ensemble(spark):
         }
     )
     assert not any(empty.statistics)
-    assert (round(full.score, 4), full.predicted, empty.score, empty.predicted) == (0.7311, 1, 0.5, 0)
+    assert (round(full.score, 4), full.predicted) == (0.7311, 1)
+    assert (empty.score, empty.predicted) == (0.5, 0)
 
 
 def test_it_learns_a_conjunction_from_a_bounded_sample(spark):
