@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 START = "start"
 REFUSED = "refused"
+_STRETCH_TURNS = 1024
 
 
 class RoleFormat(NamedTuple):
@@ -61,6 +62,12 @@ class ChatTemplate:
         """The formats of all roles, that for unknown roles last."""
         return [*self.roles.values(), self.other]
 
+    @property
+    def states(self) -> list[str]:
+        """All states that the machine can reach."""
+        targets = {state for moves in self.transitions.values() for state in moves.values()}
+        return sorted({START, REFUSED, *targets})
+
     @property
     def controls(self) -> list[str]:
         """The strings that never occur in an escaped text."""
@@ -99,37 +106,45 @@ INSTRUCT = ChatTemplate(
 )
 
 
+def segment_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Add each turn's ``segments`` (``text``, ``loss``). A null ``text`` or ``role`` is empty.
+
+    Nothing is shuffled or gathered, so this suits conversations of any length.
+    """
+    return turns.withColumn("segments", _segments(_in_order("role", "text"), template))
+
+
+def validate_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """For each ``conv_id``: the machine's ``final_state``, ``valid`` and ``first_bad_turn``.
+
+    The last is the place, from 0, of the turn that the machine refused. Null turn numbers come
+    last, ties go by role, and a repeated row is another turn. Stretches of a conversation are run
+    side by side, from every state, and then chained, so it may be of any length.
+    """
+    runs = _stretches(turns, template).groupBy("conv_id").agg(_chained(template).alias("run"))
+    return runs.select("conv_id", *_verdict(template))
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """One training example for each ``conv_id`` of the rows with ``turn``, ``role`` and ``text``.
 
-    It has ``segments`` (``text``, ``loss``), their concatenation ``formatted``, the machine's
-    ``final_state``, ``valid``, and ``first_bad_turn``, the place from 0 of the turn that the
-    machine refused. Invalid conversations are formatted whole too, for the caller to filter.
+    It has the ``segments`` of all turns, their concatenation ``formatted``, and the verdict of
+    :func:`validate_conversations`. Invalid conversations are formatted whole too.
 
     A null text or role is empty. Null turn numbers come last, ties go by role and then text, and a
-    repeated row is another turn. Rows without ``conv_id`` form one conversation. Other columns are
-    ignored. An example is one row, so a conversation must fit into one.
+    repeated row is another turn. Rows without ``conv_id`` form one conversation, an empty table has
+    none, and other columns are ignored. An example is one row; for a conversation too long for
+    that, use :func:`segment_turns`.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
+    spoken = turns.select("conv_id", _in_order("role", "text").alias("turn"))
     emitted = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
-    state = F.col("run.state")
+    formatted = F.array_join("segments.text", "").alias("formatted")
     return (
-        turns.groupBy("conv_id")
-        .agg(in_order.alias("turns"))
-        .select(
-            "conv_id",
-            F.array_prepend(emitted, _segment(template.begin)).alias("segments"),
-            _run_machine(F.col("turns.role"), template).alias("run"),
-        )
-        .select(
-            "conv_id",
-            "segments",
-            F.array_join("segments.text", "").alias("formatted"),
-            state.alias("final_state"),
-            state.isin(*template.accepting).alias("valid"),
-            F.when(state == REFUSED, F.col("run.accepted")).alias("first_bad_turn"),
-        )
+        spoken.unionByName(_stretches(turns, template), allowMissingColumns=True)
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), _chained(template).alias("run"))
+        .withColumn("segments", F.array_prepend(emitted, _segment(template.begin)))
+        .select("conv_id", "segments", formatted, *_verdict(template))
     )
 
 
@@ -183,11 +198,19 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
     return F.coalesce(*known, written(naming, template.other))
 
 
-def _run_machine(roles: Column, template: ChatTemplate) -> Column:
-    """The last ``state``, which stays ``REFUSED`` once it is, and the turns ``accepted`` before."""
+def _in_order(*texts: str) -> Column:
+    """A struct of these columns that sorts as the turns of a conversation do."""
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in texts)
+    return F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", *filled)
+
 
-    def progress(state: Column, accepted: Column) -> Column:
-        return F.struct(state.alias("state"), accepted.alias("accepted"))
+def _run(state: Column, accepted: Column) -> Column:
+    """A ``state``, which stays ``REFUSED`` once it is, and the turns ``accepted`` on the way."""
+    return F.struct(state.alias("state"), accepted.alias("accepted"))
+
+
+def _stretches(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each ``stretch`` of turn numbers, the machine's ``runs`` through it from every state."""
 
     def step(run: Column, role: Column) -> Column:
         moves = [
@@ -196,6 +219,34 @@ def _run_machine(roles: Column, template: ChatTemplate) -> Column:
             for speaker, target in targets.items()
         ]
         state = F.coalesce(*moves, F.lit(REFUSED))
-        return progress(state, run["accepted"] + (state != REFUSED).cast("int"))
+        return _run(state, run["accepted"] + (state != REFUSED).cast("int"))
+
+    def run_from(state: Column) -> Column:
+        return F.aggregate("turns.role", _run(state, F.lit(0)), step)
+
+    runs = F.transform(F.lit(template.states), run_from).alias("runs")
+    return (
+        turns.groupBy("conv_id", F.floor(F.col("turn") / _STRETCH_TURNS).alias("number"))
+        .agg(F.sort_array(F.collect_list(_in_order("role"))).alias("turns"))
+        .select("conv_id", F.struct(F.isnull("number"), "number", runs).alias("stretch"))
+    )
+
 
-    return F.aggregate(roles, progress(F.lit(START), F.lit(0)), step)
+def _chained(template: ChatTemplate) -> Column:
+    """The aggregate that follows a conversation's stretches from ``START``."""
+
+    def go_on(run: Column, stretch: Column) -> Column:
+        entered = F.array_position(F.lit(template.states), run["state"]).cast("int")
+        through = F.element_at(stretch["runs"], entered)
+        return _run(through["state"], run["accepted"] + through["accepted"])
+
+    return F.aggregate(F.sort_array(F.collect_list("stretch")), _run(F.lit(START), F.lit(0)), go_on)
+
+
+def _verdict(template: ChatTemplate) -> list[Column]:
+    state = F.col("run.state")
+    return [
+        state.alias("final_state"),
+        state.isin(*template.accepting).alias("valid"),
+        F.when(state == REFUSED, F.col("run.accepted")).alias("first_bad_turn"),
+    ]

@@ -34,6 +34,14 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark):
     assert examples.select("valid", "first_bad_turn").collect() == expected
 
 
+def test_a_long_conversation_is_validated_and_segmented_without_gathering_it(spark):
+    role = "IF(id % 2 = 0 OR id = 4999, 'user', 'assistant') AS role"
+    turns = spark.range(9000).selectExpr("1L AS conv_id", "id AS turn", role, "'x' AS text")
+    assert chat.validate_conversations(turns).collect() == [(1, chat.REFUSED, False, 4999)]
+    trained = chat.segment_turns(turns).where(chat.loss_text(F.col("segments")) == "x")
+    assert trained.count() == 4499
+
+
 def test_any_turns_survive_the_round_trip(spark, capsys):
     draw = random.Random(0)
     tokens = [*chat.INSTRUCT.controls, "&", "amp;", "&#60;", "&#91;INST]", "<", "/s>", "[", "\n😀"]
