@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 given. Every stage reads a null text as an empty one and turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from pricelake.llm.decontamination import find_benchmark_items
 from pricelake.llm.mixing import take_mix
 from pricelake.llm.near_duplicates import drop_near_duplicates
 from pricelake.llm.quality import score_quality
-from pricelake.llm.sharding import shard_documents
+from pricelake.llm.sharding import shard_documents, write_shards
+from pricelake.session import get_session
 from pricelake.sources import scratch
 
 
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = frames.stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(get_session(), options.source), options.output)
+
+
+if __name__ == "__main__":
+    main()
