@@ -40,7 +40,7 @@ def return_profiles(
     return materialize(profiles.selectExpr("id", "transform(raw, x -> (x - mean) / length) vector"))
 
 
-def most_similar(profiles: DataFrame, count: int = 5, recall: float = 0.97) -> DataFrame:
+def most_similar(profiles: DataFrame, count: int = 5, recall: float = 0.98) -> DataFrame:
     """For each asset, ``count`` others that correlate most with it; see ``nearest_neighbours``."""
     return nearest_neighbours(profiles, count, recall).selectExpr(
         "id AS coin_id", "place", "other_id AS similar_id", "similarity AS correlation"

@@ -22,7 +22,6 @@ from pricelake.sources.scratch import materialize
 # Tasks receive these functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_CELLS = 4096
 TILE_ROWS = 32_768
 
 # Some of a tile's visitors and residents by position, and the matrix of their dot products.
@@ -30,7 +29,6 @@ Meeting = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _MATRIX_ROWS = 2048
 _MIN_DISTRICTS = 8
-_TRAINING_ROWS_PER_CELL = 256
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -39,13 +37,12 @@ def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def learn_centres(vectors: DataFrame, count: int) -> np.ndarray:
-    """Unit centres for about the square root of ``count`` cells, at most ``MAX_CELLS``.
+    """Unit centres for about the square root of ``count`` cells, fitted on all vectors.
 
-    Centres only steer the search, so a few k-means steps on a sample are enough.
+    Centres only steer the search, so a few k-means steps are enough.
     """
-    cells = min(MAX_CELLS, max(2, math.isqrt(count)))
-    training = vectors.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / count), seed=0)
-    features = training.select(array_to_vector(F.col("vector")).alias("features"))
+    cells = max(2, math.isqrt(count))
+    features = vectors.select(array_to_vector(F.col("vector")).alias("features"))
     model = KMeans(k=cells, initMode="random", maxIter=4, seed=0).fit(features)
     centres = np.array(model.clusterCenters())
     lengths = np.linalg.norm(centres, axis=1, keepdims=True)

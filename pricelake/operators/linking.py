@@ -15,25 +15,16 @@ from pyspark.sql import functions as F
 from pricelake.operators.cells import TILE_ROWS, Meeting, compare_in_tiles, learn_centres, place
 from pricelake.sources.scratch import materialize
 
-# Exact pruning weakens as vectors get more numerous and more evenly spread. Beyond this many,
-# hashing takes over, which overlooks a pair at the threshold with at most MISS_PROBABILITY.
-HASH_ABOVE = 2_000_000
-MISS_PROBABILITY = 1e-12
-
 _LINKS = "id STRING, other_id STRING"
-_VECTORS_PER_BUCKET = 256
 _SLACK = 1e-6
 
 
-def spanning_links(
-    vectors: DataFrame, threshold: float, hash_above: int = HASH_ABOVE, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def spanning_links(vectors: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links of ``id`` and ``other_id`` that connect the same groups as all similar pairs would."""
     total = vectors.count()
     if total < 2:
         return vectors.sparkSession.createDataFrame([], _LINKS)
-    placing = _by_hashing if total > hash_above else _by_nearest_centre
-    placed = placing(vectors, total, threshold)
+    placed = plan_visits(vectors, total, threshold)
     homes = placed.where("is_home")
 
     def forest(
@@ -58,7 +49,7 @@ def spanning_links(
     return found.unionByName(anchored.drop("cell")).where("id != other_id")
 
 
-def _by_nearest_centre(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
+def plan_visits(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
     """Each vector is at home with its nearest centre and visits the cells it borders on.
 
     Two similar vectors in different cells have the border between them, so one of them lies
@@ -80,20 +71,6 @@ def _by_nearest_centre(vectors: DataFrame, total: int, threshold: float) -> Data
     return place(vectors, home_and_bordering).selectExpr("id", "cell", "stop = 0 AS is_home")
 
 
-def _by_hashing(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
-    """Each vector is at home in one bucket per table of random hyperplanes (Charikar, 2002)."""
-    bits = max(1, math.ceil(math.log2(total / _VECTORS_PER_BUCKET)))
-    collision = (1 - math.acos(threshold - _SLACK) / math.pi) ** bits
-    tables = math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-collision))
-
-    def buckets(matrix: np.ndarray) -> np.ndarray:
-        planes = np.random.default_rng(0).standard_normal((matrix.shape[1], tables * bits))
-        sides = (matrix @ planes > 0).reshape(len(matrix), tables, bits)
-        return sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
-
-    return place(vectors, buckets).selectExpr("id", "cell", "true AS is_home")
-
-
 def _anchored(vectors: DataFrame, homes: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """The residents of crowded cells that are very close to ``other_id``, their cell's first.
 

@@ -1,48 +1,33 @@
 """The nearest neighbours of every unit vector, from an inverted-file index."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.cells import (
-    TILE_ROWS,
-    Meeting,
-    as_matrix,
-    compare_in_tiles,
-    learn_centres,
-    place,
-)
+from pricelake.operators.cells import TILE_ROWS, Meeting, compare_in_tiles, learn_centres, place
 
 _PAIRS = "id STRING, other_id STRING, similarity DOUBLE"
-_TRIAL_VECTORS = 512
+_BISECTIONS = 14
+_LEAST_SPREAD = 1e-3
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, recall: float = 0.97, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, count: int, recall: float = 0.98, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """``count`` other vectors for each, with their true dot product and their ``place``.
 
-    A vector visits only its nearest cells. How many it takes to find the share ``recall`` of the
-    true neighbours is measured on the data at hand. A recall of 1 visits all and is exact.
+    Each vector visits cells until it expects to have met the share ``recall`` of its true
+    neighbours. A recall of 1 visits all and is exact.
     """
     total = vectors.count()
     if total < 2:
         return vectors.sparkSession.createDataFrame([], f"{_PAIRS}, place INT")
-
-    centres = learn_centres(vectors, total)
-    homes = place(vectors, lambda matrix: (matrix @ centres.T).argmax(axis=1)[:, None])
-    inhabited = np.array(sorted(cell for (cell,) in homes.select("cell").distinct().collect()))
-
-    def by_distance(matrix: np.ndarray) -> np.ndarray:
-        return inhabited[np.argsort(-matrix @ centres[inhabited].T, axis=1, kind="stable")]
-
-    needed = len(inhabited) if recall >= 1 else _visits_for(recall, vectors, by_distance, count)
-    # No inhabited cell is empty, so this many always hold enough other vectors.
-    stops = max(needed, count + 1)
-    visits = place(vectors, lambda matrix: by_distance(matrix)[:, :stops])
+    visits, homes = plan_visits(vectors, total, count, recall)
 
     def best_of_tile(
         ids: pa.ChunkedArray, others: pa.ChunkedArray, meetings: Iterator[Meeting]
@@ -75,31 +60,38 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return placed.where(f"place <= {count}")
 
 
-def _visits_for(
-    recall: float, vectors: DataFrame, by_distance: Callable[[np.ndarray], np.ndarray], count: int
-) -> int:
-    """Search exactly for a fixed number of trial vectors, and see how far their neighbours lie."""
-    trial = vectors.orderBy(F.xxhash64("id")).limit(_TRIAL_VECTORS).toArrow()
-    ids, matrix = trial["id"].combine_chunks(), as_matrix(trial)
-
-    def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            dots, kept = matrix @ as_matrix(batch).T, min(count + 1, len(batch))
-            rows = np.repeat(np.arange(len(ids)), kept)
-            best = np.argpartition(-dots, kept - 1, axis=1)[:, :kept].ravel()
-            yield pa.record_batch(
-                {
-                    "id": ids.take(rows),
-                    "other_id": batch["id"].take(best),
-                    "similarity": dots[rows, best],
-                    "trial": rows,
-                    "vector": batch["vector"].take(best),
-                }
-            )
-
-    pairs = vectors.mapInArrow(best_of_batch, f"{_PAIRS}, trial BIGINT, vector ARRAY<DOUBLE>")
-    true_ones = _best(pairs, count).toArrow()
-    routes = by_distance(matrix)[true_ones["trial"].to_numpy()]
-    their_homes = by_distance(as_matrix(true_ones))[:, :1]
-    reached_at = 1 + (routes == their_homes).argmax(axis=1)
-    return int(np.quantile(reached_at, recall, method="higher"))
+def plan_visits(
+    vectors: DataFrame, total: int, count: int, recall: float
+) -> tuple[DataFrame, DataFrame]:
+    """The cells that each vector visits, and the one in which it is at home.
+
+    A vector's dot products with a cell's residents scatter about that with their mean, the more
+    the looser the cell is. From this each vector works out the score that its neighbours must beat
+    and how many of them each cell should hold, and stops where the remaining cells promise little.
+    """
+    centres = learn_centres(vectors, total)
+    homes = place(vectors, lambda matrix: (matrix @ centres.T).argmax(axis=1)[:, None])
+    mean = Summarizer.mean(array_to_vector(F.col("vector")))
+    inhabited = homes.join(vectors, "id").groupBy("cell").agg(F.count("*"), mean).collect()
+    cells, sizes, means = map(np.array, zip(*sorted(inhabited)))
+    looseness = np.maximum(0, 1 - (means**2).sum(axis=1))
+    spreads = np.sqrt(looseness / means.shape[1]) + _LEAST_SPREAD
+    # No inhabited cell is empty, so this many always hold enough other vectors.
+    least_stops = len(cells) if recall >= 1 else count + 1
+
+    def expected_beyond(distance: np.ndarray) -> np.ndarray:
+        """Residents that many spreads above their cell's mean, by a closed-form normal tail."""
+        return sizes * (0.5 - 0.5 * np.tanh(0.7979 * distance * (1 + 0.0447 * distance**2)))
+
+    def route(matrix: np.ndarray) -> list[np.ndarray]:
+        typical, bar = matrix @ means.T, np.full((len(matrix), 1), -2.0)
+        for step in 2.0 ** (1 - np.arange(_BISECTIONS)):
+            beating = expected_beyond((bar + step - typical) / spreads).sum(axis=1, keepdims=True)
+            bar += step * (beating > count + 1)
+        distance = (bar - typical) / spreads
+        order = np.argsort(distance, axis=1, kind="stable")
+        met = np.take_along_axis(expected_beyond(distance), order, axis=1).cumsum(axis=1)
+        stops = np.maximum(least_stops, 1 + (met < recall * met[:, -1:]).sum(axis=1))
+        return [cells[own[:stop]] for own, stop in zip(order, stops)]
+
+    return place(vectors, route), homes

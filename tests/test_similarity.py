@@ -96,10 +96,9 @@ def test_full_recall_is_exact_even_with_cells_split_into_tiles(crowd):
     assert recall(rows, ids, similarity) == 1
 
 
-@pytest.mark.parametrize("hash_above", [0, 10_000])
-def test_links_span_the_true_groups_when_cells_are_crowded(crowd, hash_above):
+def test_links_span_the_true_groups_when_cells_are_crowded(crowd):
     vectors, ids, similarity = crowd
-    links = spanning_links(vectors, 0.9, hash_above=hash_above, tile_rows=64)
+    links = spanning_links(vectors, 0.9, tile_rows=64)
     expected = [(own, root) for own, root, _ in brute_force_groups(ids, similarity) if own != root]
     assert tuples(connected_components(links)) == expected
 
