@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import interval
-from pricelake.operators.slicing import ASSET, SLICE, Slicing, heavy_assets, plan_slicing
+from pricelake.operators.slicing import ASSET, SLICE, Slicing, among, heavy_assets, plan_slicing
 from pricelake.operators.winners import keep_greatest
 
 _IS_CONTEXT = "_is_context"
@@ -53,13 +53,13 @@ class WarmUp:
     instants: int
 
     def prune(
-        self, rows: DataFrame, time: str, prefer: Sequence[str], heavy: Collection[str]
+        self, rows: DataFrame, time: str, prefer: Sequence[str], heavy: Collection[int]
     ) -> DataFrame:
         older = rows.where(~self.wanted)
         if heavy:
             # A heavy asset may have any number of copies of one instant. They are collapsed
             # separately for each task that read some, so that they never meet in one.
-            salt = F.when(F.col(ASSET).isin(*heavy), F.spark_partition_id())
+            salt = F.when(among(heavy), F.spark_partition_id())
             latest = latest_instants(older.withColumn("_salt", salt), time, self.instants, "_salt")
             kept = keep_greatest(latest, [ASSET, "_salt", time], prefer).drop("_salt")
         else:
@@ -91,7 +91,7 @@ class Series:
         heavy = heavy_assets(rows, wanted)
         slicing = plan_slicing(rows.where(wanted), time, heavy)
 
-        def needed(some: DataFrame, heavy_ones: Collection[str]) -> DataFrame:
+        def needed(some: DataFrame, heavy_ones: Collection[int]) -> DataFrame:
             return warm_up.prune(some, time, prefer, heavy_ones) if warm_up else some
 
         def by_asset(some: DataFrame) -> DataFrame:
@@ -100,9 +100,9 @@ class Series:
         if slicing is None:
             return cls(time, by_asset(needed(rows, heavy)))
 
-        is_sliced = F.col(ASSET).isin(*slicing.assets)
-        rest = needed(rows.where(~is_sliced | F.isnull(ASSET)), heavy.keys() - slicing.assets)
-        long = needed(rows.where(is_sliced), slicing.assets)
+        is_sliced = among(slicing.buckets)
+        rest = needed(rows.where(~is_sliced), heavy.keys() - slicing.buckets)
+        long = needed(rows.where(is_sliced), slicing.buckets)
         if slicing.crowded:
             is_crowded = slicing.is_crowded(time)
             collapsed = keep_greatest(long.where(is_crowded), [ASSET, *instant], prefer)

@@ -6,6 +6,7 @@ handles a row: every row is processed, and any plan gives the same result.
 
 import math
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -17,36 +18,50 @@ from pricelake.functions.times import EPOCH, MICROSECOND, epoch_micros
 HEAVY_ROWS_SETTING = "spark.pricelake.heavyAssetRows"
 DEFAULT_HEAVY_ROWS = 100_000
 
-# An asset that is not among this many heaviest holds under 1/4096 of the rows, a task's share.
-MAX_HEAVY_ASSETS = 4096
-MAX_SLICES = 16_384
+# The plan has a fixed size but covers any number of assets and rows. Assets are named by hash
+# bucket, and the span between two cuts is divided into as many slices as its rows call for.
+ASSET_BUCKETS = 1 << 16
+QUANTILES = 16_384
 
 ASSET = "coin_id"
 SLICE = "_slice"
 
+_BUCKET = f"pmod(xxhash64({ASSET}), {ASSET_BUCKETS})"
 _SAMPLED_ROWS_OF_A_HEAVY_ASSET = 100
 _SAMPLED_ROWS_PER_SLICE = 20
 _SLICES_PER_TASK = 4
 
 
+def among(buckets: Collection[int]) -> Column:
+    """Whether a row's asset falls into one of these hash buckets."""
+    return F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
+
+
 @dataclass(frozen=True)
 class Slicing:
-    """Epoch microseconds that cut the rows of ``assets`` into even slices for ``tasks`` tasks.
+    """Epoch microseconds that cut the assets of some ``buckets`` evenly, for ``tasks`` tasks.
 
-    ``crowded`` are the instants with so many copies that they alone would overfill a slice.
+    Each span between two cuts makes ``parts`` slices of equal duration. ``crowded`` are the
+    instants with so many copies that they alone would overfill a span.
     """
 
-    assets: tuple[str, ...]
+    buckets: tuple[int, ...]
     cuts: tuple[int, ...]
+    parts: int
     crowded: tuple[int, ...]
     tasks: int
 
     def label(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add each row's slice: how many cuts lie at or before its time, by binary search."""
+        """Add each row's slice, which rises with time. Its span is found by binary search."""
         steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
         cuts = f"CAST(split('{','.join(_as_text(self.cuts))}', ',') AS ARRAY<TIMESTAMP_NTZ>)"
-        search = f"""aggregate(array({steps}), 0, (passed, step) ->
-            IF(try_element_at({cuts}, passed + step) <= {time}, passed + step, passed))"""
+        start, end = f"get({cuts}, passed - 1)", f"get({cuts}, passed)"
+        gone, span = (f"timestampdiff(MICROSECOND, {start}, {until})" for until in (time, end))
+        part = f"IF({self.parts} = 1, 0, coalesce(floor({gone} / {span} * {self.parts}), 0))"
+        search = f"""aggregate(array({steps}), 0,
+            (passed, step) ->
+                IF(try_element_at({cuts}, passed + step) <= {time}, passed + step, passed),
+            passed -> passed * {self.parts}L + {part})"""
         return rows.withColumn(SLICE, F.expr(search))
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -67,40 +82,42 @@ class Slicing:
         return replace(self, cuts=tuple(sorted(later.union(self.cuts))))
 
 
-def heavy_assets(rows: DataFrame, wanted: Column) -> dict[str, int]:
-    """The assets with more than about ``spark.pricelake.heavyAssetRows`` rows.
+def heavy_assets(rows: DataFrame, wanted: Column) -> dict[int, int]:
+    """The hash buckets of all assets with more than about ``spark.pricelake.heavyAssetRows`` rows.
 
-    Each comes with the number of slices that its ``wanted`` rows would fill.
+    Each comes with the number of slices that their ``wanted`` rows would fill. A light asset that
+    shares such a bucket is sliced along with them, which does no harm.
     """
-    heaviest = (
+    buckets = (
         _sample(rows.select(ASSET, wanted.alias("is_wanted")))
         .groupBy(ASSET)
         .agg(F.expr("count(*) AS sampled"), F.expr("count_if(is_wanted) AS wanted"))
-        .where(f"sampled >= {_SAMPLED_ROWS_OF_A_HEAVY_ASSET} AND {ASSET} IS NOT NULL")
-        .orderBy(F.desc("sampled"))
-        .take(MAX_HEAVY_ASSETS)
+        .where(f"sampled >= {_SAMPLED_ROWS_OF_A_HEAVY_ASSET}")
+        .groupBy(F.expr(_BUCKET))
+        .sum("wanted")
     )
-    return {row[ASSET]: row["wanted"] // _SAMPLED_ROWS_PER_SLICE for row in heaviest}
+    return {bucket: sampled // _SAMPLED_ROWS_PER_SLICE for bucket, sampled in buckets.collect()}
 
 
-def plan_slicing(rows: DataFrame, time: str, heavy: dict[str, int]) -> Slicing | None:
+def plan_slicing(rows: DataFrame, time: str, heavy: dict[int, int]) -> Slicing | None:
     """How to slice the wanted ``rows`` of the ``heavy`` assets; None if each fits into one task."""
-    long = {asset: slices for asset, slices in heavy.items() if slices > _SLICES_PER_TASK}
+    long = {bucket: slices for bucket, slices in heavy.items() if slices > _SLICES_PER_TASK}
     if not long:
         return None
-    slices = min(MAX_SLICES, max(long.values()))
-    # Once the number of slices has reached its limit, the sample stops growing too.
-    thinning = min(1.0, _SLICES_PER_TASK * MAX_SLICES / sum(long.values()))
-    times = _sample(rows.where(F.col(ASSET).isin(*long)).select(time), thinning)
+    spans = min(QUANTILES, max(long.values()))
+    # A fixed number of quantiles needs no more than a sample of a fixed size.
+    thinning = min(1.0, _SLICES_PER_TASK * QUANTILES / sum(long.values()))
+    times = _sample(rows.where(among(long)).select(time), thinning)
     quantiles = times.select(epoch_micros(time).alias("micros")).approxQuantile(
-        "micros", [step / slices for step in range(slices + 1)], 0.1 / slices
+        "micros", [step / spans for step in range(spans + 1)], 0.1 / spans
     )
     hits = Counter(map(int, quantiles or [0]))
     return Slicing(
-        assets=tuple(long),
+        buckets=tuple(long),
         cuts=tuple(sorted(hits)),
+        parts=math.ceil(max(long.values()) / spans),
         crowded=tuple(cut for cut, count in hits.items() if count > 1),
-        tasks=min(MAX_SLICES, math.ceil(sum(long.values()) / _SLICES_PER_TASK)),
+        tasks=math.ceil(sum(long.values()) / _SLICES_PER_TASK),
     )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.analytics import market
 from pricelake.functions.times import EPOCH, MILLISECOND, SECOND, from_epoch, moment
+from pricelake.layers.bronze import of_assets
+from pricelake.operators import slicing
 from pricelake.operators.components import connected_components
 from pricelake.operators.ranking import BLOCK, number_rows, sorted_blocks
 from pricelake.operators.series import Running, Series, WarmUp
@@ -69,7 +71,28 @@ def test_a_warm_up_keeps_exactly_what_the_windows_need(prices):
     older = dict(series.rows().where(~wanted).groupBy("coin_id").count().collect())
     assert (older["light"], older["lone"]) == (24, 1)
     assert max(older["early"], older["late"]) <= 24 * prices.rdd.getNumPartitions()
-    assert series.slicing.assets == ("late",)
+    assert tuples(series.heavy.select("coin_id").distinct()) == [("late",)]
+
+
+def test_slices_keep_their_size_when_there_are_more_than_the_plan_has_cuts(prices, monkeypatch):
+    monkeypatch.setattr(slicing, "QUANTILES", 4)
+    early = prices.where("coin_id = 'early'")
+    series = Series.of(early, ["price"])
+    assert len(series.slicing.cuts) <= 5 < series.heavy.select(slicing.SLICE).distinct().count() / 4
+    expected = with_total(*plain(early))
+    assert_same_rows(series.trailing(24, with_total).rows().toArrow(), expected.toArrow())
+
+
+def test_the_filter_on_tracked_assets_splits_a_hot_asset_without_a_broadcast(spark):
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "16k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(0, 90_000, 1, 12).selectExpr("string(IF(id % 3 = 0, 0, id)) coin_id", "id")
+    tracked = session.range(90_000).selectExpr("string(id) AS coin_id")
+    per_task = Counter(of_assets(rows, tracked).select(F.spark_partition_id(), "id").toArrow()[0])
+    assert per_task.total() == 90_000 and max(per_task.values()) < 10_000
 
 
 def test_running_aggregates_carry_over_in_both_directions(prices):
