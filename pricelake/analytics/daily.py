@@ -13,8 +13,10 @@ from pricelake.operators.winners import keep_greatest
 
 KEY = ("coin_id", "quote_date")
 
-# For models: a return limited so that one price that is off by a factor cannot dominate a mean.
-CLIPPED_RETURN = "greatest(-0.25D, least(0.25D, log_return))"
+
+def clipped_return(limit: float) -> str:
+    """A model input: the return, limited so that one wrong price cannot dominate a mean."""
+    return f"greatest(-{limit}D, least({limit}D, log_return))"
 
 
 def with_date(quotes: DataFrame) -> DataFrame:
@@ -29,6 +31,20 @@ def closes(quotes: DataFrame) -> DataFrame:
     return last.drop("observed_at", "data_source")
 
 
+def with_spikes_marked(closes: DataFrame, factor: float = 4.0) -> DataFrame:
+    """Add ``is_spike``: the close is off by ``factor`` from the median of the five around it.
+
+    A provider's error is gone a day later. A move that lasts becomes the median and is no spike.
+    """
+    around = Window.partitionBy("coin_id").orderBy("quote_date").rowsBetween(-2, 2)
+    low, high = "around[(size(around) - 1) div 2]", "around[size(around) div 2]"
+    return (
+        closes.withColumn("around", F.sort_array(F.collect_list("price").over(around)))
+        .withColumn("is_spike", F.expr(f"price > {factor}D * {high} OR {factor}D * price < {low}"))
+        .drop("around")
+    )
+
+
 def with_day_before(daily: DataFrame) -> DataFrame:
     """The rows whose asset also has the previous calendar day, which comes as ``before``."""
     before = F.lag(F.struct("*")).over(Window.partitionBy("coin_id").orderBy("quote_date"))

@@ -48,10 +48,11 @@ _RIDGE = 0.05
 _FAR = 1000
 
 
-def score_quotes(bronze: Bronze, review_share: float = 0.005) -> DataFrame:
+def score_quotes(bronze: Bronze, review_above: float = 5.0) -> DataFrame:
     """Every distinct live quote with its ``anomaly_score`` and the signal that stands out most.
 
-    ``needs_review`` marks about the ``review_share`` with the highest scores.
+    ``needs_review`` marks every score above ``review_above``, however many there are, and every
+    quote without a price or a time, even where those are so common that they score low.
     """
     standard = _standardized(materialize(_signals(bronze)))
     whitened = (
@@ -63,8 +64,8 @@ def score_quotes(bronze: Bronze, review_share: float = 0.005) -> DataFrame:
     scored = standard.selectExpr(
         *_QUOTE, f"sqrt({distance}) AS anomaly_score", f"greatest({strengths}).name AS main_signal"
     )
-    limit = scored.select(F.percentile_approx("anomaly_score", 1 - review_share)).scalar()
-    return scored.withColumn("needs_review", F.col("anomaly_score") > limit)
+    is_unsound = F.expr(f"({HAS_PRICE} AND {HAS_TIME}) IS NOT TRUE")
+    return scored.withColumn("needs_review", (F.col("anomaly_score") > review_above) | is_unsound)
 
 
 def _signals(bronze: Bronze) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.analytics.daily import CLIPPED_RETURN
+from pricelake.analytics.daily import clipped_return
 
 # A day's market return is one observation. Its dispersion rests on many, though related, ones.
 _EVIDENCE = np.array([1.0, 4.0])
@@ -26,19 +26,27 @@ _TINY = 1e-18
 _MAX_STEPS = 200
 
 
-def label_days(returns: DataFrame) -> DataFrame:
-    """Each day with its market figures, ``p_turbulent``, its ``regime`` and the phase it is in."""
+def label_days(returns: DataFrame, max_return: float = 0.25, trim: float = 0.01) -> DataFrame:
+    """Each day with its market figures, ``p_turbulent``, its ``regime`` and the phase it is in.
+
+    The figures are the true ones. The model sees sturdier versions of them, in which a return
+    counts as ``max_return`` at most; for ``trim`` see :func:`turbulence`.
+    """
+    clipped = clipped_return(max_return)
     days = (
         returns.groupBy("quote_date")
         .agg(
             F.expr("count(*) AS assets"),
-            F.expr(f"avg({CLIPPED_RETURN}) AS market_return"),
-            F.expr(f"stddev_pop({CLIPPED_RETURN}) AS dispersion"),
+            F.expr("avg(log_return) AS market_return"),
+            F.expr("stddev_pop(log_return) AS dispersion"),
+            F.expr(f"avg({clipped}) AS move"),
+            F.expr(f"stddev_pop({clipped}) AS scatter"),
         )
         .toArrow()
         .sort_by("quote_date")
     )
-    p_turbulent = turbulence(np.column_stack([days["market_return"], days["dispersion"]]))
+    p_turbulent = turbulence(np.column_stack([days["move"], days["scatter"]]), trim)
+    days = days.drop_columns(["move", "scatter"])
     is_turbulent = p_turbulent > 0.5
     labels = {
         "p_turbulent": pa.array(p_turbulent),
@@ -50,12 +58,15 @@ def label_days(returns: DataFrame) -> DataFrame:
     return returns.sparkSession.createDataFrame(days)
 
 
-def turbulence(figures: np.ndarray) -> np.ndarray:
-    """Each day's probability of the high-variance state, given its two figures (Baum-Welch)."""
+def turbulence(figures: np.ndarray, trim: float = 0.01) -> np.ndarray:
+    """Each day's probability of the high-variance state, given its two figures (Baum-Welch).
+
+    The share ``trim`` of the most extreme days counts no more than the next most extreme one.
+    """
     all_calm = np.zeros(len(figures))
     if len(figures) < 2:
         return all_calm
-    squares = np.minimum(figures**2, np.quantile(figures**2, 0.99, axis=0)) + _TINY
+    squares = np.minimum(figures**2, np.quantile(figures**2, 1 - trim, axis=0)) + _TINY
     variances = np.outer([0.5, 2.0], squares.mean(axis=0))
     states, moves = np.zeros((len(figures), 2)), np.zeros((2, 2))
 

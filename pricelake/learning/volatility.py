@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.analytics.daily import CLIPPED_RETURN
+from pricelake.analytics.daily import clipped_return
 from pricelake.sources.scratch import materialize
 
 PAST_DAYS, MIN_PAST_RETURNS = 30, 20
@@ -15,16 +15,17 @@ NEXT_DAYS, MIN_NEXT_RETURNS = 14, 10
 
 # Moves span orders of magnitude, so the model works on logs; this keeps a pegged asset's finite.
 _FLOOR = 1e-6
-_MIN_EXAMPLES = 30
 
 
-def forecast_moves(returns: DataFrame, first_day: date) -> DataFrame:
+def forecast_moves(returns: DataFrame, first_day: date, max_return: float = 0.25) -> DataFrame:
     """The predicted and the actual mean absolute return of the two weeks from ``first_day``.
 
     The same question is put at every earlier fortnight. Those answers all lie before
-    ``first_day`` and are the training set. With too few of them, the past month is the forecast.
+    ``first_day`` and are the training set. A regression is defined as soon as two of them differ;
+    until then the past month is the forecast. In the model's inputs, but not in the actual moves, a
+    return counts as ``max_return`` at most. No forecast exceeds the largest move learned from.
     """
-    cases = materialize(_cases(returns, first_day))
+    cases = materialize(_cases(returns, first_day, max_return))
     signals = ", ".join(f"ln({name} + {_FLOOR})" for name in ("week", "month", "ever"))
     cases = cases.withColumns(
         {
@@ -35,16 +36,15 @@ def forecast_moves(returns: DataFrame, first_day: date) -> DataFrame:
     training = cases.where("fortnights_back > 0 AND label < double('infinity')")
     current = cases.where("fortnights_back = 0")
 
-    examples, varies = training.selectExpr("count(*)", "min(label) < max(label)").first()
-    if examples < _MIN_EXAMPLES or not varies:
+    least, largest = training.selectExpr("min(label)", "max(label)").first()
+    if least == largest:
         return current.selectExpr("coin_id", "actual_move", "month AS predicted_move")
     model = LinearRegression(regParam=1e-3, solver="normal").fit(training)
-    return model.transform(current).selectExpr(
-        "coin_id", "actual_move", f"greatest(0D, exp(prediction) - {_FLOOR}) AS predicted_move"
-    )
+    predicted = f"greatest(0D, exp(least(prediction, {largest}D)) - {_FLOOR}) AS predicted_move"
+    return model.transform(current).selectExpr("coin_id", "actual_move", predicted)
 
 
-def _cases(returns: DataFrame, first_day: date) -> DataFrame:
+def _cases(returns: DataFrame, first_day: date, max_return: float) -> DataFrame:
     """One row per asset and forecast date, with the moves before it and from it on."""
     earliest = f"greatest(0, ceil((-{PAST_DAYS} - day) / {NEXT_DAYS}))"
     latest = f"floor(({NEXT_DAYS - 1} - day) / {NEXT_DAYS})"
@@ -57,7 +57,7 @@ def _cases(returns: DataFrame, first_day: date) -> DataFrame:
     return (
         returns.withColumns(
             {
-                "move": F.expr(f"abs({CLIPPED_RETURN})"),
+                "move": F.expr(f"abs({clipped_return(max_return)})"),
                 "day": F.expr(f"datediff(quote_date, DATE'{first_day}')"),
             }
         )

@@ -121,6 +121,13 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, tmp_path):
     assert worst.needs_review.all() and rows.needs_review.mean() < 0.01
 
 
+def test_review_has_no_quota(spark, sample_tables):
+    rows = as_pandas(learning.quote_anomaly_scores(spark, sample_tables), "anomaly_score")
+    unsound = (rows.price == 0) | (rows.observed_at == EPOCH)
+    assert unsound.any() and rows.needs_review[unsound].all()
+    assert rows.needs_review[~unsound].mean() < 0.02
+
+
 def test_every_odd_live_row_is_scored(spark, odd_tables):
     scored = learning.quote_anomaly_scores(spark, odd_tables).where("anomaly_score < 1000")
     everything = "SELECT count(*) AS copies FROM bronze_live"
@@ -144,6 +151,11 @@ def test_planted_turbulence_is_found_as_unbroken_phases(spark, tmp_path):
     assert days.phase_no.max() == 4
 
 
+def test_the_reported_market_figures_are_not_clipped(spark, tmp_path):
+    day = learning.market_regimes(spark, daily_tables(tmp_path, np.array([[0, 1], [0, 3]]))).first()
+    assert (day.market_return, day.dispersion) == pytest.approx((2, 1))
+
+
 def test_swings_of_the_whole_market_are_turbulent_even_without_more_scatter():
     is_turbulent = np.repeat([False, True, False], [150, 40, 150])
     swings = np.random.default_rng(0).normal(size=340) * np.where(is_turbulent, 0.04, 0.01)
