@@ -16,11 +16,11 @@ from pricelake.ingest import requests
 from pricelake.lake import Lake
 from pricelake.layers.bronze import history_quotes, live_quotes
 from pricelake.layers.serving import DashboardPage
-from pricelake.plans import cycle, ingestion, maintenance, refresh
+from pricelake.plans import cycle, ingestion, maintenance, refresh, repair
 from pricelake.session import get_session
 from pricelake.sources import files, hour_folders
 from pricelake.sources.landing import Landing
-from pricelake.sources.parquet import read_parquet
+from pricelake.sources.parquet import read_parquet, require_columns
 from pricelake.streaming import alerts, gold, market, sessions
 from pricelake.streaming import ingestion as streaming_ingestion
 
@@ -38,6 +38,7 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the result as Parquet (default: print its first rows)"},
     "--clock": {"type": datetime.fromisoformat, "help": "the time of the run (default: now, UTC)"},
     "--asset": {"help": "the selected asset"},
+    "--figure": {"choices": DashboardPage.FIGURES, "action": "append", "help": "default: all"},
     "--strict": {"action": "store_true", "help": "stop at a rejected response"},
     "--no-gate": {"action": "store_true", "help": "replace gold even if silver fails a check"},
     "--every": {"help": "keep running at an interval such as '1 hour' (default: until caught up)"},
@@ -60,12 +61,20 @@ def _track(options: Options) -> None:
 def _import_live(options: Options) -> None:
     """Take over an existing Parquet table of live rows."""
     lake = _lake(options)
+    required = [name for name in schemas.LIVE.names if name != "total_volume"]
+    require_columns(lake.spark, options.source, required)
     ingestion.import_live(lake, read_parquet(lake.spark, options.source, schemas.LIVE))
 
 
+def _import_live_files(options: Options) -> None:
+    """Take over live files from bare YYYY/MM/DD/HH folders, timed by their paths."""
+    ingestion.import_live_files(_lake(options), options.source)
+
+
 def _import_history(options: Options) -> None:
     """Take over an existing Parquet table of history rows."""
     lake = _lake(options)
+    require_columns(lake.spark, options.source, schemas.HISTORY.names)
     ingestion.import_history(lake, read_parquet(lake.spark, options.source, schemas.HISTORY))
 
 
@@ -75,7 +84,7 @@ def _import_history_files(options: Options) -> None:
 
 
 def _catalog(options: Options) -> None:
-    """Register new YYYY/MM/DD/HH folders in the session's catalog."""
+    """Register new YYYY/MM/DD/HH folders, and their new columns, in the session's catalog."""
     print(hour_folders.update_catalog(get_session(), options.source, options.table))
 
 
@@ -101,6 +110,13 @@ def _backfill(options: Options) -> None:
     print(ingestion.backfill(lake, landed, lake.tracked(), options.strict))
 
 
+def _repair_gaps(options: Options) -> None:
+    """Fill the holes in stored series from landed backfill responses, and report on each hole."""
+    lake = _lake(options)
+    landed = _landing(lake.landed_ranges, options).read()
+    _deliver(repair.repair_gaps(lake, landed, lake.tracked()), options.output)
+
+
 def _refresh(options: Options) -> refresh.Report:
     """Check silver, rebuild gold from all of bronze, and check it."""
     lake, gate = _lake(options), not options.no_gate
@@ -114,7 +130,7 @@ def _quarantine(options: Options) -> refresh.Report:
 
 def _cycle(options: Options) -> refresh.Report:
     """Ingest newly landed snapshots, then refresh gold. Schedule this one."""
-    return cycle.run_cycle(_lake(options), _clock(options), not options.no_gate)
+    return cycle.run_cycle(_lake(options), _clock(options), not options.no_gate, publish=False)
 
 
 def _build(options: Options) -> refresh.Report:
@@ -123,8 +139,12 @@ def _build(options: Options) -> refresh.Report:
 
 
 def _compact(options: Options) -> None:
-    """Write a copy of the live table by quote date, without repeats."""
-    maintenance.compact_live(_lake(options))
+    """Copy new live rows by quote date without repeats, and fold in what streams have appended."""
+    lake = _lake(options)
+    maintenance.compact_live(lake)
+    of_streams = (market.candles(lake), market.candle_quotes(lake), alerts.alerts(lake))
+    for table in (lake.history, lake.silver, *of_streams, *alerts.state(lake)):
+        table.compact()
 
 
 def _superseded(options: Options) -> None:
@@ -162,12 +182,11 @@ def _stream(options: Options) -> None:
 
 
 def _dashboard(options: Options) -> None:
-    """Deliver every figure of the dashboard from the stored gold table."""
+    """Deliver the figures of the dashboard from the stored gold table."""
     lake = _lake(options)
     page = DashboardPage.open(lake.gold.read(), options.asset, lake.rules)
-    figures = (page.summary, page.assets, page.cards, page.trend, page.dominance, page.composition)
-    for figure in figures:
-        _deliver(figure(), options.output and f"{options.output}/{figure.__name__}")
+    for name in options.figure or page.FIGURES:
+        _deliver(getattr(page, name)(), options.output and f"{options.output}/{name}")
 
 
 def _sql(options: Options) -> None:
@@ -196,12 +215,14 @@ _LAKE = ("--lake", "--asset-buckets", "--partition-days")
 _COMMANDS = {
     "track": (_track, *_LAKE, "--source"),
     "import-live": (_import_live, *_LAKE, "--source"),
+    "import-live-files": (_import_live_files, *_LAKE, "--source"),
     "import-history": (_import_history, *_LAKE, "--source"),
     "import-history-files": (_import_history_files, *_LAKE, "--source"),
     "catalog": (_catalog, "table", "--source"),
     "plan-backfill": (_plan_backfill, *_LAKE, "--responses", "--clock", "--output"),
     "ingest": (_ingest, *_LAKE, "--responses", "--strict"),
     "backfill": (_backfill, *_LAKE, "--responses", "--strict"),
+    "repair-gaps": (_repair_gaps, *_LAKE, "--responses", "--output"),
     "refresh": (_refresh, *_LAKE, "--clock", "--no-gate"),
     "quarantine": (_quarantine, *_LAKE, "--clock"),
     "cycle": (_cycle, *_LAKE, "--clock", "--no-gate"),
@@ -209,7 +230,7 @@ _COMMANDS = {
     "compact": (_compact, *_LAKE),
     "superseded": (_superseded, *_LAKE),
     "stream": (_stream, "stream", *_LAKE, "--responses", "--clock", "--no-gate", "--every"),
-    "dashboard": (_dashboard, *_LAKE, "--asset", "--output"),
+    "dashboard": (_dashboard, *_LAKE, "--asset", "--figure", "--output"),
     "sql": (_sql, "statement", *_LAKE, "--output"),
     "query": (_query, "query", "--source", "--clock", "--asset", "--strict", "--output"),
     "queries": (_queries,),

@@ -30,6 +30,6 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(f"NOT {ACCEPTED}").withColumnRenamed("outcome", "reason")
 
 
-def without_accepted_bodies(judged: DataFrame) -> DataFrame:
-    """Keep a body only where it is still needed, for the quarantine."""
-    return judged.withColumn("body", F.expr(f"IF({ACCEPTED}, NULL, body)"))
+def without_accepted_bodies(judged: DataFrame, unless: str = "false") -> DataFrame:
+    """Keep a body only where the quarantine needs it, or may need it because of ``unless``."""
+    return judged.withColumn("body", F.expr(f"IF({ACCEPTED} AND NOT {unless}, NULL, body)"))

@@ -10,6 +10,7 @@ from pricelake.ingest import ranges
 from pricelake.layers import silver
 from pricelake.layers.bronze import Bronze
 from pricelake.layers.gold import STANDARD, GoldRules
+from pricelake.sources import files
 from pricelake.sources.append_table import AppendTable
 from pricelake.sources.landing import Landing
 from pricelake.sources.versioned_table import VersionedTable, by_asset, by_days
@@ -55,7 +56,9 @@ class Lake:
 
     @property
     def history(self) -> VersionedTable:
-        return self.table_by_asset("bronze/history", schemas.STORED_HISTORY, ranges.KEY)
+        return self.table_by_asset(
+            "bronze/history", schemas.STORED_HISTORY, ranges.KEY, prefer=ranges.PREFERENCE
+        )
 
     @property
     def rejected_snapshots(self) -> AppendTable:
@@ -75,7 +78,7 @@ class Lake:
 
         Merging never removes a row, so replace this table after a backfill has replaced assets.
         """
-        return self.table_by_time("silver", schemas.SILVER, silver.KEY)
+        return self.table_by_time("silver", schemas.SILVER, silver.KEY, prefer=silver.PREFERENCE)
 
     @property
     def gold(self) -> VersionedTable:
@@ -91,6 +94,11 @@ class Lake:
         """The silver rows that failed a check in the last incremental refresh."""
         return self.table("state/silver_failures", schemas.SILVER)
 
+    def exists(self) -> bool:
+        """Whether anything has been tracked, stored in bronze or served here."""
+        tables = ("tracked_assets/_versions", "bronze/live", "bronze/history", "gold/_versions")
+        return any(files.exists(self.spark, f"{self.root}/{table}") for table in tables)
+
     def tracked(self) -> DataFrame:
         """The assets to collect. Fails without a list, which would discard every quote."""
         if not self.tracked_assets.exists():
@@ -101,14 +109,18 @@ class Lake:
         """Both bronze tables as they are now."""
         return Bronze(self.live.read(), self.history.read())
 
+    def publish_silver(self) -> None:
+        """Name the view ``silver_prices``, which follows both bronze tables from now on."""
+        silver.publish_view(self.spark, files.make_folder(self.spark, self.live.path), self.history)
+
     def register_views(self) -> None:
-        """Name the lake's layers, as they are now, for SQL in this session."""
+        """Name silver, and the stored tables as they are now, for SQL in this session."""
+        self.publish_silver()
         bronze = self.bronze()
         views = {
             "tracked_assets": self.tracked_assets.read(),
             "bronze_live": bronze.live,
             "bronze_history": bronze.history,
-            silver.VIEW: silver.merge(bronze.quotes()),
             "silver_failures": self.silver_failures.read(),
             "gold_price_trends": self.gold.read(),
         }
@@ -123,15 +135,19 @@ class Lake:
         """A table that is always replaced in full."""
         return VersionedTable(self.spark, f"{self.root}/{name}", schema)
 
-    def table_by_asset(self, name: str, schema: StructType, key: tuple[str, ...]) -> VersionedTable:
-        """A table that keeps each asset's rows together."""
+    def table_by_asset(
+        self, name: str, schema: StructType, key: tuple[str, ...], **rules
+    ) -> VersionedTable:
+        """A table that keeps each asset's rows together; ``rules`` settle repeated keys."""
         partitioning = by_asset(self.asset_buckets)
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key, partitioning)
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key, partitioning, **rules)
 
-    def table_by_time(self, name: str, schema: StructType, key: tuple[str, ...]) -> VersionedTable:
+    def table_by_time(
+        self, name: str, schema: StructType, key: tuple[str, ...], **rules
+    ) -> VersionedTable:
         """A table split into periods by the last column of its key."""
         partitioning = by_days(key[-1], self.partition_days)
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key, partitioning)
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key, partitioning, **rules)
 
     def _log(
         self, name: str, schema: StructType, key: tuple[str, ...], folders: tuple[str, ...] = ()

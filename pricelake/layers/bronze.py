@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import EPOCH, SECOND, as_utc, from_epoch, moment
@@ -16,20 +16,35 @@ HISTORICAL = "historical"
 HAS_TIME = "observed_at > TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 HAS_PRICE = "price > 0"
 
+# Silver's columns from those of each table. A time that no timestamp can hold becomes null.
+LIVE_AS_QUOTE = (
+    "coin_id",
+    "price",
+    "market_cap",
+    "timestampadd(MICROSECOND, try_multiply(timestamp_s, 1000000L), TIMESTAMP_NTZ'1970-01-01')"
+    " AS observed_at",
+    f"'{LIVE}' AS data_source",
+)
+HISTORY_AS_QUOTE = (
+    "coin_id",
+    "price_usd AS price",
+    "market_cap",
+    "CAST(timestamp_utc AS TIMESTAMP_NTZ) AS observed_at",
+    f"'{HISTORICAL}' AS data_source",
+)
 
-def live_quotes(live: DataFrame, *extra: Column | str) -> DataFrame:
-    """Live rows in silver's columns, followed by any ``extra`` ones."""
-    observed_at = from_epoch("timestamp_s").alias("observed_at")
-    source = F.lit(LIVE).alias("data_source")
-    return live.select("coin_id", "price", "market_cap", observed_at, source, *extra)
+# This many hashes of asset ids make a broadcast of 16 MB.
+_BROADCAST_ASSETS = 2_000_000
 
 
-def history_quotes(history: DataFrame, *extra: Column | str) -> DataFrame:
-    """History rows in silver's columns, followed by any ``extra`` ones."""
-    price = F.expr("price_usd AS price")
-    observed_at = F.expr("CAST(timestamp_utc AS TIMESTAMP_NTZ) AS observed_at")
-    source = F.expr(f"'{HISTORICAL}' AS data_source")
-    return history.select("coin_id", price, "market_cap", observed_at, source, *extra)
+def live_quotes(live: DataFrame, *extra: str) -> DataFrame:
+    """Live rows in silver's columns, followed by any ``extra`` SQL expressions."""
+    return live.selectExpr(*LIVE_AS_QUOTE, *extra)
+
+
+def history_quotes(history: DataFrame, *extra: str) -> DataFrame:
+    """History rows in silver's columns, followed by any ``extra`` SQL expressions."""
+    return history.selectExpr(*HISTORY_AS_QUOTE, *extra)
 
 
 def sound(quotes: DataFrame) -> DataFrame:
@@ -59,6 +74,19 @@ def of_assets(rows: DataFrame, assets: DataFrame) -> DataFrame:
     return rows.join(assets, "coin_id", "left_semi").select(rows.columns)
 
 
+def narrowed_to(rows: DataFrame, assets: DataFrame) -> DataFrame:
+    """At least the rows of ``assets``, without any shuffle of ``rows``.
+
+    The others are dropped if the assets are few enough to broadcast, and stay if they are not.
+    """
+    hashes = assets.select(F.xxhash64("coin_id").alias("_asset"))
+    listed = hashes.limit(_BROADCAST_ASSETS + 1).toArrow()
+    if len(listed) > _BROADCAST_ASSETS:
+        return rows
+    few = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    return rows.join(few, F.xxhash64("coin_id") == F.col("_asset"), "left_semi")
+
+
 @dataclass(frozen=True)
 class Bronze:
     """Both bronze tables, as batches or as streams."""
@@ -66,8 +94,8 @@ class Bronze:
     live: DataFrame
     history: DataFrame
 
-    def quotes(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """All rows from ``start`` up to but without ``end``, in silver's columns, with repeats.
+    def between(self, start: datetime | None = None, end: datetime | None = None) -> "Bronze":
+        """Only the rows from ``start`` up to but without ``end``.
 
         The bounds are put on the stored time columns, where they reach the Parquet scans.
         """
@@ -78,13 +106,16 @@ class Bronze:
         if end is not None:
             live = live.where(f"timestamp_s < {_first_second_from(end)}")
             history = history.where(F.col("timestamp_utc") < moment(end))
-        return live_quotes(live).unionByName(history_quotes(history))
+        return Bronze(live, history)
+
+    def quotes(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The rows :meth:`between` two times in silver's columns, with repeats."""
+        bounded = self.between(start, end)
+        return live_quotes(bounded.live).unionByName(history_quotes(bounded.history))
 
-    def quotes_marked(self, recent_from: datetime) -> DataFrame:
-        """All rows with ``is_recent``. A filter on that column reaches the Parquet scans too."""
-        live = F.expr(f"timestamp_s >= {_first_second_from(recent_from)} AS is_recent")
-        history = (F.col("timestamp_utc") >= moment(recent_from)).alias("is_recent")
-        return live_quotes(self.live, live).unionByName(history_quotes(self.history, history))
+    def known_at(self, at: datetime) -> "Bronze":
+        """Only the live rows fetched by ``at``, and all history, which has no fetch time."""
+        return Bronze(self.live.where(F.col("fetched_at") <= moment(at)), self.history)
 
     def only_sound(self) -> "Bronze":
         """Only the rows that have a real price and a real time."""

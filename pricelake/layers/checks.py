@@ -1,6 +1,6 @@
 """Not-null checks on silver and gold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +48,16 @@ def silver_failures(quotes: DataFrame) -> DataFrame:
     return silver.merge(_rivals_of_nulls(quotes, among=quotes)).where(_FAILS_SILVER)
 
 
-def silver_failures_after(known: DataFrame, new: DataFrame, everything: DataFrame) -> DataFrame:
+def silver_failures_after(
+    known: DataFrame, new: DataFrame, read_all: Callable[[], DataFrame]
+) -> DataFrame:
     """The failures once ``new`` quotes have joined a silver whose failures were ``known``.
 
-    ``everything`` is searched only if a new quote has a null, which an older row may outrank.
+    All quotes are listed and searched only if a new one has a null, which an older row may outrank.
     """
     contenders = known.unionByName(new)
     if not new.where(_FAILS_SILVER).isEmpty():
-        contenders = contenders.unionByName(materialize(_rivals_of_nulls(new, among=everything)))
+        contenders = contenders.unionByName(materialize(_rivals_of_nulls(new, among=read_all())))
     return silver_failures(contenders)
 
 

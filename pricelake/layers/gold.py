@@ -1,5 +1,6 @@
 """Gold: recent silver rows in local time, with a moving average and the deviation from it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -7,9 +8,16 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake import schemas
-from pricelake.functions.times import DAY, HOUR, as_utc, interval, moment
+from pricelake.functions.times import DAY, HOUR, as_utc, interval, moment, period_number
 from pricelake.layers import silver
-from pricelake.layers.bronze import Bronze
+from pricelake.layers.bronze import (
+    HISTORICAL,
+    LIVE,
+    Bronze,
+    history_quotes,
+    live_quotes,
+    narrowed_to,
+)
 from pricelake.operators.series import Series, WarmUp
 from pricelake.operators.winners import keep_greatest
 
@@ -61,15 +69,55 @@ def with_trend(series: Series, rules: GoldRules = STANDARD) -> Series:
     return prices.trailing(rules.preceding_rows, trend)
 
 
-def working_set(bronze: Bronze, clock: datetime, rules: GoldRules = STANDARD) -> Series:
-    """The silver rows that gold depends on: the served ones and the few before them.
+def working_set(
+    bronze: Bronze,
+    clock: datetime,
+    rules: GoldRules = STANDARD,
+    as_quotes: Callable[[Bronze], DataFrame] = Bronze.quotes,
+) -> Series:
+    """The silver rows that gold depends on: the served ones and the few before them."""
+    start = rules.served_from(clock)
+    older = _lead_in(bronze, start, start, rules.preceding_rows, as_quotes)
+    return _warmed_up(as_quotes(bronze.between(start)), older, rules)
 
-    The older history is scanned for those few rows, however old they are, but never merged.
-    """
-    quotes = bronze.quotes_marked(recent_from=rules.served_from(clock))
-    warm_up = WarmUp(F.col("is_recent"), rules.preceding_rows)
+
+def lasting_set(bronze: Bronze, clock: datetime, rules: GoldRules = STANDARD) -> Series:
+    """The working set, plus the last rows of the assets that are not served but may return."""
+    start = rules.served_from(clock)
+    return _warmed_up(bronze.quotes(start), bronze.quotes(end=start), rules)
+
+
+def _warmed_up(served: DataFrame, older: DataFrame, rules: GoldRules) -> Series:
+    quotes = served.selectExpr("*", "true AS is_served").union(older.selectExpr("*", "false"))
+    warm_up = WarmUp(F.col("is_served"), rules.preceding_rows)
     series = Series.of(quotes, silver.PREFERENCE, warm_up=warm_up)
-    return series.map(lambda rows: rows.drop("is_recent"))
+    return series.map(lambda rows: rows.drop("is_served"))
+
+
+def _lead_in(
+    bronze: Bronze,
+    served_from: datetime,
+    end: datetime,
+    instants: int,
+    as_quotes: Callable[[Bronze], DataFrame] = Bronze.quotes,
+) -> DataFrame:
+    """Rows before ``end`` that hold each served asset's last ``instants`` times, however old.
+
+    For an hourly feed a short margin has them, and its bounds reach the scans. Older history is
+    searched only for the served assets that were quoted in too few of the margin's hours.
+    """
+    start, time = end - 2 * instants * HOUR, F.col("observed_at")
+    hour_bit = F.expr("shiftleft(1L, int(pmod(hour, 64)))")
+    in_margin = F.when((time >= moment(start)) & (time < moment(end)), hour_bit).otherwise(0)
+    short = (
+        bronze.quotes(min(start, served_from))
+        .withColumn("hour", period_number(time, HOUR))
+        .groupBy("coin_id")
+        .agg(F.max(time).alias("newest"), F.bit_count(F.bit_or(in_margin)).alias("hours"))
+        .where((F.col("newest") >= moment(served_from)) & (F.col("hours") < instants))
+    )
+    older = narrowed_to(as_quotes(bronze.between(end=start)), short)
+    return as_quotes(bronze.between(start, end)).unionByName(older)
 
 
 def served_trends(series: Series, clock: datetime, rules: GoldRules = STANDARD) -> Series:
@@ -88,6 +136,23 @@ def price_trends(bronze: Bronze, clock: datetime, rules: GoldRules = STANDARD) -
     return as_table(served_trends(working_set(bronze, clock, rules), clock, rules), rules)
 
 
+def as_known_at(bronze: Bronze, at: datetime, rules: GoldRules = STANDARD) -> DataFrame:
+    """Gold from the rows fetched by ``at``, with each row's source and its first fetch."""
+    then = f"TIMESTAMP_NTZ'{as_utc(at)}'"
+
+    def with_age(known: Bronze) -> DataFrame:
+        # Ties go to the greatest row, so of equal quotes the one known longest wins.
+        live = live_quotes(known.live, f"{then} - fetched_at AS known_for")
+        return live.unionByName(history_quotes(known.history), allowMissingColumns=True)
+
+    trends = served_trends(working_set(bronze.known_at(at), at, rules, with_age), at, rules)
+    return rules.in_local_time(trends.rows()).selectExpr(
+        *schemas.GOLD.names,
+        f"IF(known_for IS NULL, '{HISTORICAL}', '{LIVE}') AS data_source",
+        f"{then} - known_for AS first_fetched_at",
+    )
+
+
 def full_history(bronze: Bronze, rules: GoldRules = STANDARD) -> DataFrame:
     """Gold's columns for every silver row."""
     return as_table(with_trend(Series.of(bronze.quotes(), silver.PREFERENCE), rules), rules)
@@ -109,6 +174,7 @@ def latest_quotes(bronze: Bronze, clock: datetime, rules: GoldRules = STANDARD)
 def latest_trends(bronze: Bronze, clock: datetime, rules: GoldRules = STANDARD) -> DataFrame:
     """Each asset's newest row of :func:`price_trends`, from just the rows of its own average."""
     only_tails = WarmUp(F.lit(False), rules.preceding_rows + 1)
-    tails = Series.of(bronze.quotes(), silver.PREFERENCE, warm_up=only_tails)
+    before = _lead_in(bronze, rules.served_from(clock), as_utc(clock), only_tails.instants)
+    tails = Series.of(before.union(bronze.quotes(clock)), silver.PREFERENCE, warm_up=only_tails)
     trends = as_table(served_trends(tails, clock, rules), rules)
     return keep_greatest(trends, ["coin_id"], ["observed_at"])

@@ -141,6 +141,24 @@ def composition(latest: DataFrame, preferred: str | None) -> DataFrame:
     )
 
 
+def market_table(gold: DataFrame) -> DataFrame:
+    """Every asset's current figures, its share of the market and its rank, in one table."""
+    figures = ("observed_at", "price", "pct_change_24h", "market_cap")
+    assets = gold.groupBy("coin_id").agg(
+        F.max(F.struct(*figures)).alias("newest"), F.count("*").alias("trend_rows")
+    )
+    ranked = ranked_by_cap(assets.select("coin_id", "newest.*", "trend_rows"))
+    total = ranked.selectExpr("sum(market_cap)").scalar()
+    return ranked.select(
+        "coin_id",
+        *figures,
+        "trend_rows",
+        F.try_divide(100 * F.col("market_cap"), total).alias("share_pct"),
+        "cap_rank",
+        ranked.selectExpr("max(observed_at)").scalar().alias("latest_observed_at"),
+    )
+
+
 def top_movers(latest: DataFrame, places: int = 10) -> DataFrame:
     """The assets furthest above their moving average, and those furthest below it."""
     furthest_first = Window.partitionBy("side").orderBy(
@@ -159,6 +177,12 @@ def top_movers(latest: DataFrame, places: int = 10) -> DataFrame:
 class DashboardPage:
     """All figures of the opening page, for one selection and from one version of gold."""
 
+    # The methods that each deliver one figure.
+    FIGURES = (
+        *("summary", "freshness", "assets", "cards", "history"),
+        *("trend", "dominance", "composition", "market"),
+    )
+
     gold: DataFrame
     latest: DataFrame
     selected: str | None
@@ -172,12 +196,18 @@ class DashboardPage:
         latest = materialize(latest_per_asset(gold))
         return cls(gold, latest, default_asset(latest, selected).first()["coin_id"], rules)
 
+    def freshness(self) -> DataFrame:
+        return freshness(self.gold, self.rules)
+
     def assets(self) -> DataFrame:
         return asset_list(self.latest, self.selected)
 
     def cards(self) -> DataFrame:
         return metric_cards(rows_of_asset(self.latest, self.selected))
 
+    def history(self) -> DataFrame:
+        return asset_history(self.gold, self.selected)
+
     def trend(self) -> DataFrame:
         return trend_series(rows_of_asset(self.gold, self.selected))
 
@@ -187,6 +217,9 @@ class DashboardPage:
     def composition(self) -> DataFrame:
         return composition(self.latest, self.selected)
 
+    def market(self) -> DataFrame:
+        return market_table(self.gold)
+
     def summary(self) -> DataFrame:
         """The headline figures in one row, or in none if gold is empty."""
         own = rows_of_asset(self.latest, self.selected)

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
-from pricelake.layers.bronze import HISTORICAL, LIVE, Bronze, sound
+from pricelake.layers.bronze import (
+    HISTORY_AS_QUOTE,
+    LIVE,
+    LIVE_AS_QUOTE,
+    Bronze,
+    history_quotes,
+    live_quotes,
+    sound,
+)
 from pricelake.operators.series import Series
-from pricelake.operators.winners import keep_greatest
-from pricelake.sources.parquet import register_folder_view
+from pricelake.operators.winners import greatest_sql, keep_greatest, merit
+from pricelake.sources import views
+from pricelake.sources.versioned_table import VersionedTable
 
 VIEW = "silver_prices"
 KEY = ("coin_id", "observed_at")
@@ -46,26 +55,34 @@ def sound_series(
     return series.map(lambda rows: rows.drop("data_source"))
 
 
-def publish_view(spark: SparkSession, live_path: str, history_path: str, name: str = VIEW) -> None:
-    """Name a view of silver over two Parquet locations that also shows the files added later."""
-    register_folder_view(spark, f"{name}_live", live_path, schemas.LIVE)
-    register_folder_view(spark, f"{name}_history", history_path, schemas.HISTORY)
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {name} AS
-        WITH quotes AS (
-            SELECT coin_id, price_usd AS price, market_cap, timestamp_utc AS observed_at,
-                   '{HISTORICAL}' AS data_source
-            FROM {name}_history
-            UNION ALL
-            SELECT coin_id, price, market_cap,
-                   timestampadd(MICROSECOND, try_multiply(timestamp_s, 1000000),
-                                TIMESTAMP_NTZ'1970-01-01 00:00:00'),
-                   '{LIVE}'
-            FROM {name}_live
-        ), winners AS (
-            SELECT coin_id, observed_at, max(struct({", ".join(PREFERENCE)})) AS winner
-            FROM quotes GROUP BY coin_id, observed_at
-        )
-        SELECT coin_id, winner.price, winner.market_cap, observed_at, winner.data_source
-        FROM winners
-    """)
+def with_deliveries(bronze: Bronze) -> DataFrame:
+    """Silver, with how many live rows each asset and time has and when the first was fetched."""
+    quotes = live_quotes(bronze.live, "fetched_at").unionByName(
+        history_quotes(bronze.history), allowMissingColumns=True
+    )
+    instants = quotes.groupBy(*KEY).agg(
+        F.max(merit(PREFERENCE)).alias("winner"),
+        F.expr(f"count_if(data_source = '{LIVE}') AS live_rows"),
+        F.expr("min(fetched_at) AS first_fetched_at"),
+    )
+    deliveries = ("live_rows", "first_fetched_at")
+    return instants.select("*", "winner.*").select(*schemas.SILVER.names, *deliveries)
+
+
+def publish_view(
+    spark: SparkSession, live: str, history: str | VersionedTable, name: str = VIEW
+) -> None:
+    """Name a view of silver that shows both tables as they are whenever it is queried.
+
+    Each is the path of a Parquet file or folder; history may also be a lake's table.
+    """
+    if isinstance(history, VersionedTable):
+        history_rows = views.versioned_sql(history)
+    else:
+        history_rows = views.folder_sql(spark, history, schemas.HISTORY)
+    quotes = f"""
+        SELECT {", ".join(LIVE_AS_QUOTE)} FROM {views.folder_sql(spark, live, schemas.LIVE)}
+        UNION ALL
+        SELECT {", ".join(HISTORY_AS_QUOTE)} FROM {history_rows}"""
+    merged = greatest_sql(quotes, schemas.SILVER.names, KEY, PREFERENCE)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {merged}")

@@ -17,7 +17,22 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], prefer: Sequence[str]) ->
     The other columns break remaining ties, so the winner never depends on the order of the
     input. Each task reduces its own rows before the shuffle, so a key can be of any size.
     """
-    columns = rows.columns
+    winner, unpacked = _choice(rows.columns, key, prefer)
+    return rows.groupBy(*key).agg(F.expr(winner)).selectExpr(*unpacked)
+
+
+def greatest_sql(
+    rows: str, columns: Sequence[str], key: Sequence[str], prefer: Sequence[str]
+) -> str:
+    """:func:`keep_greatest` over the query ``rows``, as text for a view."""
+    winner, unpacked = _choice(columns, key, prefer)
+    winners = f"SELECT {', '.join(key)}, {winner} FROM ({rows}) GROUP BY {', '.join(key)}"
+    return f"SELECT {', '.join(unpacked)} FROM ({winners})"
+
+
+def _choice(
+    columns: Sequence[str], key: Sequence[str], prefer: Sequence[str]
+) -> tuple[str, list[str]]:
     others = [name for name in columns if name not in key and name not in prefer]
-    winners = rows.groupBy(*key).agg(F.max(merit([*prefer, *others])).alias("_winner"))
-    return winners.selectExpr(*(name if name in key else f"_winner.{name}" for name in columns))
+    winner = f"max(struct({', '.join([*prefer, *others])})) AS _winner"
+    return winner, [name if name in key else f"_winner.{name}" for name in columns]

@@ -15,20 +15,22 @@ from pricelake.plans.refresh import Report
 from pricelake.streaming import ingestion as streaming_ingestion
 
 
-def run_cycle(lake: Lake, clock: datetime, gate: bool = True) -> Report:
-    """Ingest the snapshots that landed since the last cycle, then refresh and check gold."""
+def run_cycle(lake: Lake, clock: datetime, gate: bool = True, publish: bool = True) -> Report:
+    """Ingest the snapshots that landed since the last cycle, then refresh and check gold.
+
+    Naming the silver view makes Spark list bronze. The view follows the lake by itself, so turn
+    ``publish`` off in a session that has it already or ends with the cycle.
+    """
     landed, tracked = lake.landed_snapshots.stream(), lake.tracked()
     streaming_ingestion.ingest_snapshots(lake, landed, lambda: tracked).awaitTermination()
+    if publish:
+        lake.publish_silver()
     return catch_up(lake, clock, gate)
 
 
 def catch_up(lake: Lake, clock: datetime, gate: bool = True) -> Report:
-    """Refresh and check gold, reading only the hour folders that have grown since the last time."""
-    bronze = lake.bronze()
-    stored = lake.live.extent(bronze.live)
-    seen = lake.gold_inputs.current().notes.get("live_extent")
-    arrived = None if seen is None else lake.live.read_grown(seen, stored)
-    return advance_gold(lake, bronze, arrived, clock, gate, live_extent=stored)
+    """Refresh and check gold, listing and reading only the hour folders that have grown."""
+    return advance_gold(lake, lake.bronze, clock, gate)
 
 
 def build(lake: Lake, clock: datetime, gate: bool = True) -> Report:

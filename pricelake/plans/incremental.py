@@ -6,7 +6,7 @@ from bronze again only when they may be incomplete: at first, after the history
 and if the clock has moved back.
 """
 
-import hashlib
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,39 +22,51 @@ from pricelake.sources import scratch
 
 
 def advance_gold(
-    lake: Lake, bronze: Bronze, arrived: DataFrame | None, clock: datetime, gate: bool, **notes
+    lake: Lake,
+    read_bronze: Callable[[], Bronze],
+    clock: datetime,
+    gate: bool,
+    delivered: DataFrame | None = None,
+    afresh: bool = False,
 ) -> refresh.Report:
-    """Do what :func:`refresh.refresh_gold` does, given the live rows that are new to ``bronze``.
+    """Do what :func:`refresh.refresh_gold` does, from the live rows that are new since last time.
 
-    ``arrived`` may repeat rows seen before; None starts over. While the gate holds gold back,
-    arrivals are still merged, so the first passing run catches up. ``notes`` are committed with
-    ``lake.gold_inputs``, for the caller to remember what it has delivered.
+    Those are the hour folders that the lake's appends have recorded since, and any ``delivered``
+    rows, which may repeat earlier ones. Nothing else is listed or read unless the run has to start
+    ``afresh``. While the gate holds gold back, arrivals are still merged, so the first passing run
+    catches up.
     """
     rules, inputs, failures = lake.rules, lake.gold_inputs, lake.silver_failures
-    history = hashlib.sha256("\n".join(sorted(bronze.history.inputFiles())).encode()).hexdigest()
     last, now = inputs.current().notes, as_utc(clock)
-    basis = {"history": history, "rules": repr(rules), "clock": now.isoformat()}
-    can_continue = (
-        arrived is not None
-        and all(last.get(name) == basis[name] for name in ("history", "rules"))
-        and datetime.fromisoformat(last["clock"]) <= now
-    )
+    basis = {"history": lake.history.current().number, "rules": repr(rules)}
+    progress = {"appends": lake.live.appends(), "gold": lake.gold.current().number}
+    can_continue = basis.items() <= last.items() and datetime.fromisoformat(last["clock"]) <= now
 
     with scratch.scope():
-        if can_continue:
-            new = live_quotes(arrived)
-            failures.replace(checks.silver_failures_after(failures.read(), new, bronze.quotes()))
+        if can_continue and not afresh:
+            new = live_quotes(lake.live.read_since(last["appends"]))
+            if delivered is not None:
+                new = new.unionByName(live_quotes(delivered))
+            failures.replace(
+                checks.silver_failures_after(failures.read(), new, lambda: read_bronze().quotes())
+            )
             is_served = F.col("observed_at") >= moment(rules.served_from(now))
             warm_up = WarmUp(is_served, rules.preceding_rows)
             needed = Series.of(inputs.read().unionByName(new), silver.PREFERENCE, warm_up=warm_up)
         else:
+            bronze = read_bronze()
             failures.replace(checks.silver_failures(bronze.quotes()))
-            needed = gold.working_set(bronze, now, rules)
-        inputs.replace(needed.rows(), **basis, **notes)
+            needed = gold.lasting_set(bronze, now, rules)
+        inputs.replace(needed.rows(), clock=now.isoformat(), **basis, **progress)
 
     def build_gold() -> DataFrame:
         series = Series.of(inputs.read(), silver.PREFERENCE)
         return gold.as_table(gold.served_trends(series, now, rules), rules)
 
-    refresh.publish_silver(bronze)
-    return refresh.replace_checked(lake, failures.read(), build_gold, gate)
+    return refresh.replace_checked(lake, failures.read(), build_gold, gate, incremental=True)
+
+
+def was_overtaken(lake: Lake) -> bool:
+    """Whether another kind of job has replaced gold since the last :func:`advance_gold`."""
+    served, seen = lake.gold.current(), lake.gold_inputs.current().notes.get("gold")
+    return served.number != seen and not served.notes.get("incremental")

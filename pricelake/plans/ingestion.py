@@ -12,6 +12,7 @@ from pricelake.layers.bronze import of_assets
 from pricelake.sources import scratch
 from pricelake.sources.append_table import AppendTable
 from pricelake.sources.history_files import read_history_files
+from pricelake.sources.live_files import read_live_files
 from pricelake.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,9 @@ def ingest_snapshots(
     anything. Returns the number of responses by outcome.
     """
     with scratch.scope():
-        judged, outcomes = screen(snapshots.judge(landed), lake.rejected_snapshots, strict)
+        parsed = responses.without_accepted_bodies(snapshots.judge(landed), snapshots.MAY_OVERFLOW)
+        judged = snapshots.reject_overflows(scratch.materialize(parsed), tracked)
+        outcomes = _set_aside(judged, lake.rejected_snapshots, strict)
         lake.live.append_new(snapshots.live_rows(judged, tracked))
     return outcomes
 
@@ -59,6 +62,15 @@ def import_live(lake: Lake, live: DataFrame) -> None:
     lake.live.append(live.withColumns(hour_folders("fetched_at")))
 
 
+def import_live_files(lake: Lake, root: str) -> None:
+    """Take over the files in the bare hour folders under ``root``, each of them once.
+
+    A file stands in for a response, so a rerun adds only the files that are new.
+    """
+    live = read_live_files(lake.spark, root)
+    lake.live.append_new(live.withColumns(hour_folders("fetched_at")))
+
+
 def import_history(lake: Lake, history: DataFrame) -> None:
     """Take over history rows, replacing the assets they cover."""
     replace_assets(lake.history, history.select("coin_id").distinct(), history)
@@ -66,7 +78,8 @@ def import_history(lake: Lake, history: DataFrame) -> None:
 
 def import_history_files(lake: Lake, folder: str) -> None:
     """Take over a folder of pandas-written history files, whose column types differ."""
-    import_history(lake, read_history_files(lake.spark, folder))
+    with scratch.scope():
+        import_history(lake, scratch.materialize(read_history_files(lake.spark, folder)))
 
 
 def replace_assets(table: VersionedTable, assets: DataFrame, rows: DataFrame) -> None:
@@ -87,6 +100,10 @@ def screen(
     Returns the parsed responses and their number by outcome.
     """
     judged = scratch.materialize(responses.without_accepted_bodies(judged))
+    return judged, _set_aside(judged, quarantine, strict)
+
+
+def _set_aside(judged: DataFrame, quarantine: AppendTable, strict: bool) -> dict[str, int]:
     outcomes = dict(judged.groupBy("outcome").agg(F.count("*")).collect())
     faults = {outcome: count for outcome, count in outcomes.items() if outcome != "accepted"}
     if faults:
@@ -94,4 +111,4 @@ def screen(
         quarantine.append_new(responses.rejected(judged))
         if strict:
             raise RejectedResponses(faults)
-    return judged, outcomes
+    return outcomes

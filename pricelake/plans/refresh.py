@@ -56,27 +56,22 @@ class Report:
         return all(check.outcome == "pass" for check in self.checks)
 
 
-def publish_silver(bronze: Bronze, name: str = silver.VIEW) -> None:
-    """Point the silver view at ``bronze``."""
-    silver.merge(bronze.quotes()).createOrReplaceTempView(name)
-
-
 def refresh_gold(
     lake: Lake, clock: datetime, gate: bool = True, bronze: Bronze | None = None
 ) -> Report:
-    """Rebuild gold for ``clock`` from the lake's bronze tables, or from ``bronze`` if given.
+    """Rebuild gold for ``clock`` from the lake's bronze tables, and publish their silver view.
 
-    With ``gate``, a failed silver check leaves gold as it was.
+    With ``gate``, a failed silver check leaves gold as it was. Other ``bronze`` rows can be given
+    instead; no view can follow those, so none is published for them.
     """
-    bronze = bronze or lake.bronze()
-    publish_silver(bronze)
+    bronze = bronze or _published_bronze(lake)
     build_gold = partial(gold.price_trends, bronze, clock, lake.rules)
     with scratch.scope():
         return replace_checked(lake, checks.silver_failures(bronze.quotes()), build_gold, gate)
 
 
 def replace_checked(
-    lake: Lake, silver_failures: DataFrame, build_gold: Callable[[], DataFrame], gate: bool
+    lake: Lake, silver_failures: DataFrame, build_gold: Callable[[], DataFrame], gate: bool, **notes
 ) -> Report:
     """Check silver, replace gold unless the gate forbids it, check gold as stored, and log it all.
 
@@ -87,7 +82,7 @@ def replace_checked(
         gold_checks = [Check("gold", name, None) for name in checks.REQUIRED["gold"]]
         gold_rows = lake.gold.read().count()
     else:
-        lake.gold.replace(build_gold())
+        lake.gold.replace(build_gold(), **notes)
         gold_checks, gold_rows = _run_checks("gold", lake.gold.read())
 
     report = Report((*silver_checks, *gold_checks), gold_rows)
@@ -97,7 +92,7 @@ def replace_checked(
 
 def refresh_from_sound_rows(lake: Lake, clock: datetime, bronze: Bronze | None = None) -> Report:
     """Rebuild gold without the rows that lack a time or a price, and quarantine those."""
-    bronze = bronze or lake.bronze()
+    bronze = bronze or _published_bronze(lake)
     lake.rejected_quotes.replace(bronze.unsound_rows())
     return refresh_gold(lake, clock, bronze=bronze.only_sound())
 
@@ -134,6 +129,11 @@ def check_log(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(CHECK_LOG).json(_log_folder(lake))
 
 
+def _published_bronze(lake: Lake) -> Bronze:
+    lake.publish_silver()
+    return lake.bronze()
+
+
 def _run_checks(layer: str, rows: DataFrame) -> tuple[list[Check], int]:
     counts = checks.null_counts(rows, checks.REQUIRED[layer]).collect()
     return [Check(layer, row.column_name, row.failures) for row in counts], counts[0].checked_rows
@@ -144,13 +144,11 @@ def _log_folder(lake: Lake) -> str:
 
 
 def _record(lake: Lake, report: Report) -> None:
-    folder = _log_folder(lake)
-    last = files.last_matching(lake.spark, f"{folder}/[0-9]*.json")
-    run_no = int(last.rpartition("/")[2].removesuffix(".json")) + 1 if last else 1
+    journal = files.Journal(lake.spark, _log_folder(lake))
+    run_no = journal.length() + 1
     run = {"run_no": run_no, "gold_rows": report.gold_rows}
     entries = (run | asdict(check) | {"outcome": check.outcome} for check in report.checks)
-    lines = map(json.dumps, entries)
-    files.create_text(lake.spark, f"{folder}/{run_no:010d}.json", "\n".join(lines))
+    journal.create(run_no, "\n".join(map(json.dumps, entries)))
     for check in report.checks:
         if check.failures:
             log.warning("%s.%s has %d nulls", check.layer, check.column_name, check.failures)

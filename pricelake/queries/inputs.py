@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake import schemas
 from pricelake.lake import Lake
+from pricelake.layers import gold, serving, silver
 from pricelake.layers.bronze import Bronze
-from pricelake.sources import scratch
+from pricelake.sources import files, scratch
 from pricelake.sources.append_table import AppendTable
 from pricelake.sources.landing import Landing
-from pricelake.sources.parquet import read_parquet, stream_parquet
+from pricelake.sources.parquet import read_folders, read_parquet, stream_parquet
 from pricelake.sources.versioned_table import VersionedTable
 
 # The time up to which bronze is filled, and the time by which all responses have landed.
@@ -27,9 +28,59 @@ SCHEMAS = {
     "range_payloads": schemas.RANGE_RESPONSES,
     "bronze_live": schemas.LIVE,
     "bronze_history": schemas.HISTORY,
+    "bridged_history": schemas.HISTORY,
 }
 
 
+@dataclass(frozen=True)
+class StoredGold:
+    """One version of a lake's gold table, which is all that serving reads there."""
+
+    table: DataFrame
+
+    def rows(self) -> DataFrame:
+        return self.table
+
+    def latest(self) -> DataFrame:
+        return serving.latest_per_asset(self.table)
+
+    def of_asset(self, coin_id: str | None) -> "StoredGold":
+        return StoredGold(serving.rows_of_asset(self.table, coin_id))
+
+    stored = quotes = rows
+    latest_quotes = latest
+
+
+@dataclass(frozen=True)
+class DerivedGold:
+    """Gold for a folder that stores none. Each part is derived from the bronze rows it needs."""
+
+    bronze: Bronze
+    clock: datetime
+
+    def rows(self) -> DataFrame:
+        return gold.price_trends(self.bronze, self.clock)
+
+    def latest(self) -> DataFrame:
+        return gold.latest_trends(self.bronze, self.clock)
+
+    def of_asset(self, coin_id: str | None) -> "DerivedGold":
+        return DerivedGold(self.bronze.of_asset(coin_id), self.clock)
+
+    def stored(self) -> DataFrame:
+        """The rows as read back from a scratch lake."""
+        table = scratch_lake(self.bronze.live.sparkSession).gold
+        table.replace(self.rows())
+        return table.read()
+
+    def quotes(self) -> DataFrame:
+        """The rows, for a caller that needs no trend columns."""
+        return gold.served_quotes(self.bronze, self.clock)
+
+    def latest_quotes(self) -> DataFrame:
+        return gold.latest_quotes(self.bronze, self.clock)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per table."""
@@ -67,6 +118,18 @@ class Tables:
     def quotes(self) -> DataFrame:
         return self.bronze().quotes()
 
+    def bridged_history(self) -> DataFrame:
+        """The separate archive of bridged assets, which a folder need not have."""
+        path = self.path("bridged_history")
+        present = [path] if files.exists(self.spark, path) else []
+        return read_folders(self.spark, present, schemas.HISTORY)
+
+    def publish_silver(self) -> None:
+        silver.publish_view(self.spark, self.path("bronze_live"), self.path("bronze_history"))
+
+    def gold(self, clock: datetime) -> DerivedGold | StoredGold:
+        return DerivedGold(self.bronze(), clock)
+
     def land_snapshots(self, lake: Lake) -> Landing:
         """Replay the archived snapshot responses into the lake's landing zone."""
         lake.landed_snapshots.add(self.snapshots())
@@ -91,19 +154,30 @@ class LakeTables(Tables):
             "bronze_history": lake.history,
         }[name]
 
-    def path(self, name: str) -> str:
-        table = self._table(name)
-        return table.location() if isinstance(table, VersionedTable) else table.path
-
     def read(self, name: str) -> DataFrame:
         return self._table(name).read().select(SCHEMAS[name].names)
 
+    def stream(self, name: str) -> DataFrame:
+        table = self._table(name)
+        if not isinstance(table, VersionedTable):
+            return table.stream().select(SCHEMAS[name].names)
+        # Its files also hold displaced rows, so the stream is fed a copy of the current ones.
+        copy = f"{scratch.new_folder(self.spark, name)}/rows"
+        self.read(name).write.parquet(copy)
+        return stream_parquet(self.spark, copy, SCHEMAS[name])
+
+    def publish_silver(self) -> None:
+        Lake(self.spark, self.folder).publish_silver()
+
+    def gold(self, clock: datetime) -> StoredGold:
+        """What the last completed refresh stored, whatever the time is now."""
+        return StoredGold(Lake(self.spark, self.folder).gold.read())
+
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in ``folder``, which is either a lake or a folder of Parquet tables."""
     folder = str(folder).rstrip("/")
-    is_lake = Lake(spark, folder).tracked_assets.exists()
-    return LakeTables(spark, folder) if is_lake else Tables(spark, folder)
+    return LakeTables(spark, folder) if Lake(spark, folder).exists() else Tables(spark, folder)
 
 
 def scratch_lake(spark: SparkSession) -> Lake:

@@ -1,31 +1,23 @@
-"""The dashboard's figures."""
+"""The dashboard's figures. On a lake they read its stored gold and nothing else."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.layers import gold, serving
-from pricelake.queries import layers
+from pricelake.layers import serving
+from pricelake.plans import ingestion, refresh
 from pricelake.queries import shared_sql as sql
-from pricelake.queries.inputs import CLOCK, LEADER, open_tables
+from pricelake.queries.inputs import CLOCK, LEADER, open_tables, scratch_lake
 
 _SYNC_LABEL_SQL = "strftime(max(observed_at), '%Y-%m-%d %I:%M %p WAT')"
 _CAP_RANK_SQL = "row_number() OVER (ORDER BY market_cap DESC NULLS LAST, coin_id)"
 
 
-def _gold(spark: SparkSession, folder: str, clock: datetime) -> DataFrame:
-    return gold.price_trends(open_tables(spark, folder).bronze(), clock)
-
-
-def _served(spark: SparkSession, folder: str, clock: datetime) -> DataFrame:
-    return gold.served_quotes(open_tables(spark, folder).bronze(), clock)
-
-
 def dashboard_page(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Give the headline figures of the opening page from one stored version of gold."""
-    stored = layers.gold_price_trends(spark, folder, clock)
+    stored = open_tables(spark, folder).gold(clock).stored()
     return serving.DashboardPage.open(stored, asset).summary()
 
 
@@ -45,7 +37,7 @@ FROM latest own WHERE coin_id = ({sql.SELECTED})
 
 def gold_newest_first(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Number all of gold from the newest observation back."""
-    return serving.newest_first(_gold(spark, folder, clock))
+    return serving.newest_first(open_tables(spark, folder).gold(clock).rows())
 
 
 GOLD_NEWEST_FIRST_SQL = f"""
@@ -55,7 +47,7 @@ SELECT row_number() OVER (ORDER BY observed_at DESC, coin_id) AS row_no, * FROM
 
 def data_freshness(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Tell how fresh the served data is, as a time and as a label."""
-    return serving.freshness(_served(spark, folder, clock))
+    return serving.freshness(open_tables(spark, folder).gold(clock).quotes())
 
 
 DATA_FRESHNESS_SQL = f"""
@@ -68,7 +60,7 @@ def asset_selector(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """List the served assets alphabetically and mark the default selection."""
-    return serving.asset_list(_served(spark, folder, clock), asset)
+    return serving.asset_list(open_tables(spark, folder).gold(clock).quotes(), asset)
 
 
 ASSET_SELECTOR_SQL = f"""
@@ -82,9 +74,9 @@ def selected_asset_history(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Give the selected asset's served week in time order, with its current quote marked."""
-    bronze = open_tables(spark, folder).bronze()
-    selected = serving.default_asset(gold.served_quotes(bronze, clock), asset).first()["coin_id"]
-    return serving.asset_history(gold.price_trends(bronze.of_asset(selected), clock), selected)
+    gold = open_tables(spark, folder).gold(clock)
+    selected = serving.default_asset(gold.quotes(), asset).first()["coin_id"]
+    return serving.asset_history(gold.of_asset(selected).rows(), selected)
 
 
 SELECTED_ASSET_HISTORY_SQL = f"""
@@ -96,7 +88,7 @@ FROM ({sql.GOLD}) WHERE coin_id = ({sql.SELECTED})
 
 def asset_kpis(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Give every asset's current price, deviation and market cap with their labels."""
-    return serving.metric_cards(gold.latest_trends(open_tables(spark, folder).bronze(), clock))
+    return serving.metric_cards(open_tables(spark, folder).gold(clock).latest())
 
 
 ASSET_KPIS_SQL = f"""
@@ -111,7 +103,7 @@ FROM ({sql.LATEST})
 
 def asset_trend_series(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Give every asset's price and moving average in long form, for the two-line chart."""
-    return serving.trend_series(_gold(spark, folder, clock))
+    return serving.trend_series(open_tables(spark, folder).gold(clock).rows())
 
 
 ASSET_TREND_SERIES_SQL = f"""
@@ -123,7 +115,7 @@ FROM ({sql.GOLD})
 
 def trend_chart_points(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Thin each asset's served week to the points that keep its peaks and troughs."""
-    return serving.chart_points(_served(spark, folder, clock))
+    return serving.chart_points(open_tables(spark, folder).gold(clock).quotes())
 
 
 TREND_CHART_POINTS_SQL = f"""
@@ -139,7 +131,7 @@ QUALIFY 1 IN (row_number() OVER (period ORDER BY observed_at),
 
 def dominance_split(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Split the total market cap into each asset and all the others combined."""
-    return serving.dominance(gold.latest_quotes(open_tables(spark, folder).bronze(), clock))
+    return serving.dominance(open_tables(spark, folder).gold(clock).latest_quotes())
 
 
 DOMINANCE_SPLIT_SQL = f"""
@@ -160,7 +152,7 @@ def market_composition(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Rank all assets by their latest market cap, with the selected one highlighted."""
-    latest = gold.latest_quotes(open_tables(spark, folder).bronze(), clock)
+    latest = open_tables(spark, folder).gold(clock).latest_quotes()
     return serving.composition(latest, asset)
 
 
@@ -175,7 +167,7 @@ FROM ({sql.LATEST})
 
 def top_movers(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """List the ten assets furthest above their moving average and the ten furthest below."""
-    return serving.top_movers(gold.latest_trends(open_tables(spark, folder).bronze(), clock))
+    return serving.top_movers(open_tables(spark, folder).gold(clock).latest())
 
 
 TOP_MOVERS_SQL = f"""
@@ -186,3 +178,40 @@ SELECT IF(pct_change_24h > 0, 'gainer', 'loser') AS side,
 FROM ({sql.LATEST}) WHERE price > 0 AND pct_change_24h != 0
 QUALIFY place <= 10
 """
+
+
+def serve_last_good_gold(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
+    """Serve all assets from stored gold after a gated refresh, and again after an ungated one."""
+    tables, lake = open_tables(spark, folder), scratch_lake(spark)
+    ingestion.import_live(lake, tables.live())
+    refresh.refresh_gold(lake, clock, gate=False, bronze=lake.bronze())
+    ingestion.import_history(lake, tables.history())
+    bronze = lake.bronze()
+
+    def visit(number: int, gate: bool) -> DataFrame:
+        refresh.refresh_gold(lake, clock, gate, bronze)
+        return serving.market_table(lake.gold.read()).selectExpr(f"{number} AS visit_no", "*")
+
+    return visit(1, gate=True).unionByName(visit(2, gate=False))
+
+
+SERVE_LAST_GOOD_GOLD_SQL = f"""
+WITH gate AS (
+    SELECT count(*) = 0 AS is_open FROM ({sql.SILVER})
+    WHERE coin_id IS NULL OR price IS NULL OR observed_at IS NULL
+), whole AS ({sql.GOLD}), served AS (
+    SELECT 1 AS visit_no, * FROM ({sql.trends_of(sql.LIVE_SILVER, since="2024-01-24")})
+    WHERE NOT (FROM gate)
+    UNION ALL SELECT 1, * FROM whole WHERE (FROM gate)
+    UNION ALL SELECT 2, * FROM whole
+), latest AS (
+    SELECT *, count(*) OVER asset AS trend_rows FROM served
+    WINDOW asset AS (PARTITION BY visit_no, coin_id)
+    QUALIFY observed_at = max(observed_at) OVER asset
+)
+SELECT visit_no, coin_id, observed_at, price, pct_change_24h, market_cap, trend_rows,
+       100 * market_cap / nullif(sum(market_cap) OVER visit, 0) AS share_pct,
+       row_number() OVER (visit ORDER BY market_cap DESC NULLS LAST, coin_id) AS cap_rank,
+       max(observed_at) OVER visit AS latest_observed_at
+FROM latest WINDOW visit AS (PARTITION BY visit_no)
+"""

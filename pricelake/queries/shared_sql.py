@@ -45,6 +45,7 @@ def newest_of(rows: str) -> str:
 QUOTES = quotes_of()
 SOUND_QUOTES = f"SELECT * FROM ({QUOTES}) WHERE price > 0 AND observed_at > TIMESTAMP '1970-01-01'"
 SILVER = merged(QUOTES)
+LIVE_SILVER = merged(quotes_of(history="(FROM bronze_history WHERE false)"))
 SOUND_SERIES = merged(SOUND_QUOTES)
 GOLD = trends_of(SILVER, since="2024-01-24")
 LATEST = newest_of(GOLD)
@@ -121,7 +122,8 @@ SELECT payload_id, fetched_at, coin_id,
        coalesce(max(number) FILTER (name = 'usd'), 0) AS price,
        coalesce(max(number) FILTER (name = 'usd_market_cap'), 0) AS market_cap,
        coalesce(max(number) FILTER (name = 'usd_24h_vol'), 0) AS total_volume,
-       trunc(coalesce(max(number) FILTER (name = 'last_updated_at'), 0))::BIGINT AS timestamp_s
+       TRY_CAST(trunc(coalesce(max(number) FILTER (name = 'last_updated_at'), 0)) AS BIGINT)
+           AS timestamp_s
 FROM assets LEFT JOIN numbers USING (payload_id, coin_id)
 WHERE payload_id IN (SELECT payload_id FROM judged WHERE outcome = 'accepted')
 GROUP BY ALL
@@ -132,7 +134,10 @@ strftime(fetched_at, '%Y') AS year, strftime(fetched_at, '%m') AS month,
 strftime(fetched_at, '%d') AS day, strftime(fetched_at, '%H') AS hour
 """
 
-INGESTED = f"SELECT * EXCLUDE (fetched_at), {HOUR_FOLDERS} FROM ({SNAPSHOT_QUOTES}) WHERE {TRACKED}"
+INGESTED = f"""
+SELECT * EXCLUDE (fetched_at), {HOUR_FOLDERS} FROM ({SNAPSHOT_QUOTES}) WHERE {TRACKED}
+QUALIFY bool_and(timestamp_s IS NOT NULL) OVER (PARTITION BY payload_id)
+"""
 
 # Common table expressions: `pulls`, the `pairs` in their two lists, and the `usable` pulls.
 JUDGED_RANGES = """

@@ -142,7 +142,7 @@ FILTER_RECENT_SQL = f"SELECT coin_id, price, market_cap, observed_at FROM ({sql.
 
 def latest_per_asset(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Give each asset's newest gold row."""
-    return gold.latest_trends(open_tables(spark, folder).bronze(), clock)
+    return open_tables(spark, folder).gold(clock).latest()
 
 
 LATEST_PER_ASSET_SQL = sql.LATEST
@@ -152,7 +152,7 @@ def default_asset(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Name the asset that the dashboard opens on."""
-    return serving.default_asset(filter_recent(spark, folder, clock), asset)
+    return serving.default_asset(open_tables(spark, folder).gold(clock).quotes(), asset)
 
 
 DEFAULT_ASSET_SQL = f"SELECT ({sql.SELECTED}) AS coin_id"
@@ -162,8 +162,8 @@ def current_quote(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Give the selected asset's newest gold row."""
-    page = serving.DashboardPage.open(latest_per_asset(spark, folder, clock), asset)
-    return serving.rows_of_asset(page.latest, page.selected)
+    selected = default_asset(spark, folder, clock, asset).first()["coin_id"]
+    return open_tables(spark, folder).gold(clock).of_asset(selected).latest()
 
 
 CURRENT_QUOTE_SQL = f"SELECT * FROM ({sql.LATEST}) WHERE coin_id = ({sql.SELECTED})"
@@ -173,7 +173,7 @@ def selected_vs_others(
     spark: SparkSession, folder: str, clock: datetime = CLOCK, asset: str | None = LEADER
 ) -> DataFrame:
     """Give the two slices of the dominance chart for the selected asset."""
-    latest = gold.latest_quotes(open_tables(spark, folder).bronze(), clock)
+    latest = open_tables(spark, folder).gold(clock).latest_quotes()
     return serving.DashboardPage.open(latest, asset).dominance()
 
 

@@ -1,21 +1,24 @@
 """A Parquet folder that only grows, and to which the same rows can be offered twice."""
 
-from collections import Counter
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.sources import files
 from pricelake.sources.parquet import conform, read_folders, stream_parquet
 
+# What Spark names the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class AppendTable:
     """Rows under ``path``, in ``column=value`` folders.
 
-    Equal keys must share their folder, and folder values must be plain words or numbers.
+    Equal keys must share their folder, and folder values must be plain words or numbers. Each
+    append ends by recording its folders, so that readers can catch up without listing the table.
     """
 
     spark: SparkSession
@@ -34,35 +37,48 @@ class AppendTable:
         folder = files.make_folder(self.spark, self.path)
         return stream_parquet(self.spark, folder, self._file_schema())
 
-    def extent(self, rows: DataFrame) -> dict[str, int]:
-        """The number of files per folder in ``rows``, a result of :meth:`read`."""
-        levels = slice(-1 - len(self.partition_by), -1)
-        return dict(Counter("/".join(path.split("/")[levels]) for path in rows.inputFiles()))
+    def appends(self) -> int:
+        """How many appends have been completed."""
+        return self._journal().length()
+
+    def read_since(self, appends: int) -> DataFrame:
+        """The whole folders that have grown after that many appends, without the folder columns."""
+        entries = map(self._journal().read, range(appends + 1, self.appends() + 1))
+        return self._read_folders({folder for entry in entries for folder in json.loads(entry)})
 
-    def read_grown(self, before: dict[str, int], after: dict[str, int]) -> DataFrame:
-        """The folders that gained files between two extents, without the folder columns."""
-        grown = [folder for folder, count in after.items() if count != before.get(folder)]
-        return read_folders(self.spark, [f"{self.path}/{f}" for f in grown], self._file_schema())
+    def append(self, rows: DataFrame, folders: set[str] | None = None) -> None:
+        """Add all of ``rows`` as new files, few per folder and none oversized.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows`` as new files, few per folder and none oversized."""
+        A caller that knows their ``folders`` spares the pass that finds them.
+        """
+        folders = self._folders_of(rows) if folders is None else folders
         arranged = conform(rows, self.schema).hint("rebalance", *self.partition_by)
         arranged.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        self._journal().create(self.appends() + 1, json.dumps(sorted(folders)))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, which also completes an interrupted append.
 
         Only the folders that ``rows`` would go to are listed and searched.
         """
-        self.append(rows.join(self._stored_near(rows), list(self.key), "left_anti"))
-
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        if not self.partition_by or not files.exists(self.spark, self.path):
-            return self.read()
-        levels = (F.concat(F.lit(f"{name}="), name) for name in self.partition_by)
-        touched = rows.select(F.concat_ws("/", F.lit(self.path), *levels)).distinct().collect()
-        folders = [folder for (folder,) in touched if files.exists(self.spark, folder)]
-        return read_folders(self.spark, folders, self._file_schema())
+        folders = self._folders_of(rows)
+        self.append(rows.join(self._read_folders(folders), list(self.key), "left_anti"), folders)
+
+    def _journal(self) -> files.Journal:
+        return files.Journal(self.spark, f"{self.path}/_appends")
+
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        if not self.partition_by:
+            return {""}
+        return {
+            "/".join(f"{name}={row[name] or _NULL_FOLDER}" for name in self.partition_by)
+            for row in rows.select(*self.partition_by).distinct().collect()
+        }
+
+    def _read_folders(self, folders: set[str]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        present = [path for path in paths if files.exists(self.spark, path)]
+        return read_folders(self.spark, present, self._file_schema())
 
     def _file_schema(self) -> StructType:
         return StructType([field for field in self.schema if field.name not in self.partition_by])

@@ -5,6 +5,8 @@ object store.
 """
 
 import re
+from bisect import bisect_left
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that it means the same place on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def literally(path: str) -> str:
     """``path`` escaped so that Spark and Hadoop do not read any of it as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -58,13 +66,46 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, as :func:`create` does."""
+    create(spark, path, text.encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all; never replace one."""
     system, location = locate(spark, path)
     _, draft = locate(spark, f"{location.getParent().toString()}/_draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Small files in ``folder``, numbered from 1 without gaps. The folder is never listed."""
+
+    spark: SparkSession
+    folder: str
+
+    def length(self) -> int:
+        """The number of the last entry, found by doubling and bisecting; 0 if there is none."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def read(self, number: int) -> str:
+        return read_text(self.spark, self._path(number))
+
+    def create(self, number: int, text: str) -> None:
+        create_text(self.spark, self._path(number), text)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"

@@ -1,83 +1,48 @@
 """History files written by pandas, which Spark cannot read as one table.
 
 Their times are in nanoseconds, and each file has the types that its own values suggested: a column
-of whole numbers became integers, and one without values has no type at all. Tasks read the
-footers, and the files of each layout are then scanned natively under a schema that fits them.
+of whole numbers became integers, and one without values has no type at all. Spark therefore hands
+the files to tasks as bytes, from any store that it can read, and Arrow converts each to one schema.
+Such a file came from one process's memory; it may be up to 2 GB.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pricelake import schemas
-from pricelake.functions.times import MICROSECOND, from_epoch
-from pricelake.sources import files
-from pricelake.sources.parquet import no_rows
 
 IMPORTED = schemas.schema(schemas.HISTORY, file_cap_type=schemas.TEXT)
 
-# How a file's amounts are stored, and the type under which Spark can read them.
-_READ_AS = {"null": "DOUBLE", "integer": "BIGINT", "double": "DOUBLE"}
-
-# The unit of a file's times, and the expression that gives whole microseconds.
-_IN_MICROS = {
-    "ns": "(timestamp - pmod(timestamp, 1000)) div 1000",
-    "us": "timestamp",
-    "ms": "timestamp * 1000",
-}
-
 
 def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the ``*.parquet`` files in ``folder``, each with its file's type of cap."""
-    scans = [_scan(spark, layout) for layout in _layouts(spark, folder)]
-    return reduce(DataFrame.unionByName, scans, no_rows(spark, IMPORTED))
-
-
-def _layouts(spark: SparkSession, folder: str) -> list[Row]:
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def kind(stored: pa.DataType) -> str:
-            if pa.types.is_null(stored):
-                return "null"
-            return "integer" if pa.types.is_integer(stored) else "double"
-
-        def describe(path: str) -> dict[str, str]:
-            footer = pq.read_schema(quote(path, safe=":/@"))
-            return {
-                "path": path,
-                "time_unit": footer.field("timestamp").type.unit,
-                "price_type": kind(footer.field("price_usd").type),
-                "cap_type": kind(footer.field("market_cap").type),
-            }
-
-        for batch in filter(len, batches):
-            yield pa.RecordBatch.from_pylist([describe(path) for path in batch["path"].to_pylist()])
-
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
-    footers = listing.select("path").mapInArrow(
-        read_footers, "path STRING, time_unit STRING, price_type STRING, cap_type STRING"
-    )
-    by_layout = footers.groupBy("time_unit", "price_type", "cap_type")
-    return by_layout.agg(F.collect_list("path").alias("paths")).collect()
-
-
-def _scan(spark: SparkSession, layout: Row) -> DataFrame:
-    stored = (
-        "coin_id STRING, timestamp BIGINT,"
-        f" price_usd {_READ_AS[layout.price_type]}, market_cap {_READ_AS[layout.cap_type]}"
-    )
-    return (
-        spark.read.schema(stored)
-        .parquet(*map(files.literally, layout.paths))
-        .select(
-            "coin_id",
-            from_epoch(F.expr(_IN_MICROS[layout.time_unit]), MICROSECOND).alias("timestamp_utc"),
-            F.expr("double(price_usd) AS price_usd"),
-            F.expr("double(market_cap) AS market_cap"),
-            F.lit(layout.cap_type).alias("file_cap_type"),
-        )
-    )
+    names = IMPORTED.names
+
+    def kind(stored: pa.DataType) -> str:
+        if pa.types.is_null(stored):
+            return "null"
+        return "integer" if pa.types.is_integer(stored) else "double"
+
+    def convert(rows: pa.RecordBatch) -> pa.RecordBatch:
+        time = rows["timestamp"].cast(pa.timestamp(rows["timestamp"].type.unit))
+        columns = [
+            rows["coin_id"].cast(pa.string()),
+            pc.floor_temporal(time, unit="microsecond").cast(pa.timestamp("us")),
+            rows["price_usd"].cast(pa.float64(), safe=False),
+            rows["market_cap"].cast(pa.float64(), safe=False),
+            pa.repeat(kind(rows["market_cap"].type), len(rows)),
+        ]
+        return pa.record_batch(columns, names)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+                yield from map(convert, file.iter_batches(use_threads=False))
+
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+    return stored.select("content").mapInArrow(decode, IMPORTED)

@@ -4,41 +4,61 @@ Spark discovers only ``column=value`` folders by itself. Registering each hour a
 its own location leaves the files where they are and still lets filters skip whole hours.
 """
 
+import json
+import re
+from bisect import bisect_left
+from collections.abc import Collection
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelake import schemas
 from pricelake.sources import files
+from pricelake.sources.views import quoted
 
 TABLE_PREFIX = "raw_"
 LEVELS = tuple(schemas.HOUR_FOLDERS.names)
 
 _FOLDER_PATTERN = "/".join("[0-9]" * width for width in (4, 2, 2, 2))
 _PARTITIONS_PER_STATEMENT = 500
+# The table property that holds the first and last hour of each column.
+_SPANS = "column_hours"
 
 
 def update_catalog(spark: SparkSession, root: str, name: str) -> str:
     """Register the hour folders under ``root`` that are new to the table ``raw_<name>``.
 
-    The table is created on the first call that finds a folder, with that folder's schema.
-    Returns the table's name.
+    The table is created on the first call that finds a folder. It gains every column of any new
+    file, and a column reads as null where a file lacks it. Returns the table's name.
     """
     table = f"{TABLE_PREFIX}{name}"
-    found = {tuple(path.split("/")[-4:]): path for path in _hour_folders(spark, root)}
-    if not spark.catalog.tableExists(table):
-        if not found:
-            return table
-        columns = schemas.schema(spark.read.parquet(found[min(found)]).schema, schemas.HOUR_FOLDERS)
+    found = {"/".join(path.split("/")[-4:]): path for path in _hour_folders(spark, root)}
+    known = _registered_hours(spark, table)
+    new = found.keys() - known
+    # The latest known hour may have gained files since, so their columns are looked at too.
+    latest = max(known, default=None)
+    inspected = {hour: path for hour, path in found.items() if hour in new or hour == latest}
+    if not inspected:
+        return table
+
+    fields, spans = _columns_by_hour(spark, inspected)
+    if spark.catalog.tableExists(table):
+        present = spark.table(table).columns
+        if added := StructType([field for field in fields if field.name not in present]):
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
+    else:
         spark.sql(
-            f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet"
-            f" PARTITIONED BY ({', '.join(LEVELS)}) LOCATION {_quoted(root)}"
+            f"CREATE TABLE {table} ({schemas.schema(fields, schemas.HOUR_FOLDERS).toDDL()})"
+            f" USING parquet PARTITIONED BY ({', '.join(LEVELS)}) LOCATION {quoted(root)}"
         )
+    for column, span in _column_spans(spark, table).items():
+        hours = [*span, *spans.get(column, ())]
+        spans[column] = min(hours), max(hours)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_SPANS} = {quoted(json.dumps(spans))})")
 
-    known = {
-        tuple(level.partition("=")[2] for level in partition.split("/"))
-        for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect()
-    }
-    clauses = [_partition_clause(hour, path) for hour, path in found.items() if hour not in known]
+    clauses = [_partition_clause(hour, found[hour]) for hour in sorted(new)]
     for first in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
         some = " ".join(clauses[first : first + _PARTITIONS_PER_STATEMENT])
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {some}")
@@ -46,6 +66,28 @@ def update_catalog(spark: SparkSession, root: str, name: str) -> str:
     return table
 
 
+def column_report(spark: SparkSession, table: str, known: Collection[str] = ()) -> DataFrame:
+    """Each column of the files: its type, the hours that carry it, and how well it is filled.
+
+    ``is_new`` marks the columns that are not among those ``known`` to the caller.
+    """
+    rows = spark.table(table)
+    types = dict(rows.dtypes)
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(types[name]).alias("data_type"),
+            F.lit(name not in known).alias("is_new"),
+            F.lit(first).alias("first_folder"),
+            F.lit(last).alias("last_folder"),
+            F.count("*").alias("row_count"),
+            F.count(rows[f"`{name}`"]).alias("filled_rows"),
+        )
+        for name, (first, last) in _column_spans(spark, table).items()
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def folder_report(table: DataFrame) -> DataFrame:
     """What each hour folder of a live table holds."""
     return table.groupBy(*LEVELS).agg(
@@ -60,10 +102,41 @@ def _hour_folders(spark: SparkSession, root: str) -> list[str]:
     return files.matching(spark, f"{root}/{_FOLDER_PATTERN}")
 
 
-def _partition_clause(hour: tuple[str, ...], path: str) -> str:
-    values = ", ".join(f"{level} = '{value}'" for level, value in zip(LEVELS, hour))
-    return f"PARTITION ({values}) LOCATION {_quoted(path)}"
+def _registered_hours(spark: SparkSession, table: str) -> set[str]:
+    if not spark.catalog.tableExists(table):
+        return set()
+    partitions = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return {re.sub("[a-z]+=", "", partition) for (partition,) in partitions}
+
+
+def _column_spans(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+    return json.loads(properties.get(_SPANS, "{}"))
+
+
+def _columns_by_hour(spark: SparkSession, folders: dict[str, str]) -> tuple[StructType, dict]:
+    """All columns in ``folders``, and for each the first and the last hour that has it.
+
+    Tasks read the footers. Most columns are in the first and last folder; others are bisected for.
+    """
+    hours = list(folders)
+
+    @cache
+    def merged(*some: str) -> StructType:
+        return spark.read.option("mergeSchema", "true").parquet(*map(folders.get, some)).schema
+
+    def first_with(column: str, in_order: list[str]) -> str:
+        def is_reached(index: int) -> bool:
+            return column in merged(*in_order[: index + 1]).names
+
+        index = 0 if is_reached(0) else bisect_left(range(len(hours)), True, key=is_reached)
+        return in_order[index]
+
+    fields = merged(*hours)
+    ends = hours, hours[::-1]
+    return fields, {name: [first_with(name, order) for order in ends] for name in fields.names}
 
 
-def _quoted(text: str) -> str:
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+def _partition_clause(hour: str, path: str) -> str:
+    values = ", ".join(f"{level} = '{value}'" for level, value in zip(LEVELS, hour.split("/")))
+    return f"PARTITION ({values}) LOCATION {quoted(path)}"

@@ -1,4 +1,4 @@
-"""Parquet scans under declared schemas: as a batch, as a stream and as an always current view."""
+"""Parquet scans under declared schemas, as a batch or as a stream."""
 
 from collections.abc import Sequence
 
@@ -36,17 +36,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return reader.parquet(path)
 
 
-def register_folder_view(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Name a view of ``path`` with the columns and types of ``schema``.
-
-    A view made from a DataFrame keeps the file list it was made with. This one is SQL text, which
-    Spark resolves for every query, so it also shows the files that arrive later.
-    """
-    columns = ", ".join(
-        f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema
-    )
-    source = "parquet.`{}`".format(path.replace("`", "``"))
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM {source}")
+def require_columns(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    """Fail unless the Parquet at ``path`` has these columns; a declared schema would read nulls."""
+    present = spark.read.parquet(path).columns
+    if missing := [name for name in names if name not in present]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Parquet table that is replaced by writing a new folder and then pointing at it.
+"""A Parquet table that is changed by writing a new folder and then pointing at it.
 
 Overwriting a folder in place shows readers half a table, and a stop in the middle loses the old
 rows too. Here a write ends by creating one small numbered file that names the current folders.
@@ -7,22 +7,19 @@ One job at a time may write to a table.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.operators.winners import merit
 from pricelake.sources import files
 from pricelake.sources.parquet import conform, read_folders
-from pricelake.sources.scratch import materialize, unique_name
+from pricelake.sources.scratch import unique_name
 
 VERSIONS = "_versions"
 
-_PART = "part"
-
 
 def by_asset(buckets: int) -> str:
     """Partitioning that keeps each asset's rows in one of a fixed number of folders."""
@@ -37,11 +34,11 @@ def by_days(time: str, days: int) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """What a pointer file holds: each partition's folder, and the writer's notes."""
+    """What a pointer file holds: each partition's folders, oldest first, and the writer's notes."""
 
     number: int = 0
     partitioning: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -49,8 +46,9 @@ class Version:
 class VersionedTable:
     """Rows under ``path``, optionally split by the SQL expression ``partitioning``.
 
-    A partitioned table is sorted by ``key`` across files, and a change rewrites only the
-    partitions it touches. It keeps the partitioning it was written with until it is replaced.
+    Each write to a partitioned table is sorted by ``key`` across its files. Where appends bring a
+    key again, readers get the row that is greatest by ``prefer``, or else the later one, provided
+    that it meets ``stands_if``. The table keeps its partitioning until it is replaced.
     """
 
     spark: SparkSession
@@ -58,6 +56,8 @@ class VersionedTable:
     schema: StructType
     key: tuple[str, ...] = ()
     partitioning: str | None = None
+    prefer: tuple[str, ...] = ()
+    stands_if: str = "true"
 
     def exists(self) -> bool:
         """Whether a version has been written, if only an empty one."""
@@ -65,28 +65,32 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The newest complete version; number 0 if nothing was written yet."""
-        pointer = files.last_matching(self.spark, f"{self.path}/{VERSIONS}/*.json")
-        if pointer is None:
-            return Version(partitioning=self.partitioning)
-        return Version(**json.loads(files.read_text(self.spark, pointer)))
+        if number := self._pointers().length():
+            return Version(**json.loads(self._pointers().read(number)))
+        return Version(partitioning=self.partitioning)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current version, whole or only the given partitions."""
-        paths = [
-            f"{self.path}/{folder}"
-            for part, folder in self.current().folders.items()
-            if parts is None or part in parts
-        ]
-        return read_folders(self.spark, paths, self.schema)
-
-    def location(self) -> str:
-        """A glob of the current version's folders, for readers that take a path."""
-        return f"{self.path}/{{{','.join(self.current().folders.values())}}}"
+        """The current rows, all or of some partitions. Only those with appends need a shuffle."""
+        stacks = self._folders(parts)
+        rows = self._scan([stack for stack in stacks if len(stack) == 1])
+        if appended := [stack for stack in stacks if len(stack) > 1]:
+            ranked = self._scan(appended).selectExpr("*", f"{self.rank_sql()} AS _rank")
+            rows = rows.union(ranked.where("_rank = 1").drop("_rank"))
+        return rows.where(self.stands_if)
+
+    def read_offers(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The stored rows with those that later ones have displaced, which needs no shuffle."""
+        return self._scan(self._folders(parts))
+
+    def rank_sql(self) -> str:
+        """The expression over a scan of the files that is 1 for the rows that win their key."""
+        merits = ", ".join([*self.prefer, "split_part(_metadata.file_path, '/', -3)"])
+        return f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY struct({merits}) DESC)"
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
-        parts = rows.selectExpr(self.current().partitioning or "0").distinct().toDF(_PART)
-        return {part for (part,) in parts.selectExpr(f"string({_PART})").collect()}
+        parts = rows.selectExpr(self.current().partitioning or "0").distinct().toDF("part")
+        return {part for (part,) in parts.selectExpr("string(part)").collect()}
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table. ``notes`` are committed together with them."""
@@ -96,67 +100,46 @@ class VersionedTable:
         """Replace ``parts`` by ``rows``, which may also start new partitions. Keep all others."""
         if parts:
             now = self.current()
-            kept = {part: folder for part, folder in now.folders.items() if part not in parts}
+            kept = {part: stack for part, stack in now.folders.items() if part not in parts}
             self._write(rows, Version(now.number, now.partitioning, kept, now.notes | notes))
 
-    def upsert(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
-        """Store the ``rows``, one per key, that are new or beat the stored row by ``prefer``.
-
-        Without ``prefer``, any row that differs from the stored one wins. Returns the winners,
-        each with the row it displaced, if any, in the struct ``old``.
-        """
-        key, offered = list(self.key), conform(rows, self.schema)
-        if not self.current().folders:
-            self.replace(offered)
-            return offered.withColumn("old", F.lit(None).cast(self.schema))
-
-        offered, whole_row = materialize(offered), F.struct(*self.schema.names)
-        rank = merit(prefer) if prefer else whole_row
-        rivals = (
-            self.read(self.parts_of(offered))
-            .join(offered, key, "left_semi")
-            .select(*key, whole_row.alias("old"), rank.alias("_rival"))
-        )
-        wins = rank > F.col("_rival") if prefer else rank != F.col("_rival")
-        changes = materialize(
-            offered.join(rivals, key, "left").where(F.isnull("old") | wins).drop("_rival")
-        )
-        parts = self.parts_of(changes)
-        unchanged = self.read(parts).join(changes, key, "left_anti")
-        self.replace_parts(parts, unchanged.unionByName(changes.drop("old")))
-        return changes
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention job to expire.
-
-        The table never deletes them, since it cannot know who still reads an older version.
-        """
-        now = self.current()
-        used = set(now.folders.values())
-        stored = files.matching(self.spark, f"{self.path}/*-*/{_PART}=*")
-        names = {path: "/".join(path.split("/")[-2:]) for path in stored}
-        return [
-            path
-            for path, name in names.items()
-            if name not in used and int(name.partition("-")[0]) <= now.number
-        ]
+    def append(self, rows: DataFrame) -> None:
+        """Offer ``rows``, one per key, as new files. Nothing stored is read or rewritten."""
+        self._write(rows, self.current())
+
+    def compact(self) -> None:
+        """Rewrite the partitions that have had appends, with only their current rows."""
+        parts = {part for part, stack in self.current().folders.items() if len(stack) > 1}
+        self.replace_parts(parts, self.read(parts))
+
+    def _pointers(self) -> files.Journal:
+        return files.Journal(self.spark, f"{self.path}/{VERSIONS}")
+
+    def _folders(self, parts: Collection[str] | None) -> list[list[str]]:
+        stored = self.current().folders
+        return [stack for part, stack in stored.items() if parts is None or part in parts]
+
+    def _scan(self, stacks: list[list[str]]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for stack in stacks for folder in stack]
+        return read_folders(self.spark, paths, self.schema)
 
     def _write(self, rows: DataFrame, base: Version) -> None:
         number, rows = base.number + 1, conform(rows, self.schema)
-        folder = unique_name(f"{number:010d}")
+        folder = unique_name(f"version={number:010d}")
         if base.partitioning:
             # Ranges, unlike hashes, spread a large partition or asset over several even files.
             # The last column does the same for the copies of one key.
-            order = [_PART, *self.key]
-            placed = {_PART: F.expr(base.partitioning), "_origin": F.spark_partition_id()}
+            order = ["part", *self.key]
+            placed = {"part": F.expr(base.partitioning), "_origin": F.spark_partition_id()}
             ranged = rows.withColumns(placed).repartitionByRange(*order, "_origin").drop("_origin")
-            writer = ranged.sortWithinPartitions(*order).write.partitionBy(_PART)
+            writer = ranged.sortWithinPartitions(*order).write.partitionBy("part")
             writer.parquet(f"{self.path}/{folder}")
         else:
-            rows.write.parquet(f"{self.path}/{folder}/{_PART}=0")
-
-        written = files.matching(self.spark, f"{self.path}/{folder}/{_PART}=*")
-        parts = [path.rpartition("=")[2] for path in written]
-        folders = base.folders | {part: f"{folder}/{_PART}={part}" for part in parts}
-        pointer = json.dumps(asdict(Version(number, base.partitioning, folders, base.notes)))
-        files.create_text(self.spark, f"{self.path}/{VERSIONS}/{number:010d}.json", pointer)
+            rows.write.parquet(f"{self.path}/{folder}/part=0")
+
+        folders = dict(base.folders)
+        for path in files.matching(self.spark, f"{self.path}/{folder}/part=*"):
+            part = path.rpartition("=")[2]
+            folders[part] = [*folders.get(part, ()), f"{folder}/part={part}"]
+        version = Version(number, base.partitioning, folders, base.notes)
+        self._pointers().create(number, json.dumps(asdict(version)))

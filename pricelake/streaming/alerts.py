@@ -1,20 +1,20 @@
 """Alerts on prices that leave the band around their moving average.
 
 A quote is judged against those before it, so a late one can overturn alerts that were already
-raised. For each asset in a batch, all alerts from its earliest new quote on are judged again. Its
-newest quotes are kept apart for that; the full store is searched only for assets with later
-arrivals than those can answer.
+raised, but only its own and those of the next 25 quotes. A small table of how many quotes each
+asset has per period tells which periods hold those and their predecessors. A batch reads just these
+periods, and appends the alerts that it raises, corrects or withdraws.
 """
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake import schemas
 from pricelake.lake import Lake
 from pricelake.layers import silver
-from pricelake.layers.bronze import live_prices, of_assets
-from pricelake.operators.series import Series, WarmUp, latest_instants
+from pricelake.layers.bronze import live_prices
+from pricelake.operators.series import Series
 from pricelake.sources.scratch import materialize
 from pricelake.sources.versioned_table import VersionedTable
 from pricelake.streaming import runner
@@ -27,67 +27,90 @@ ALERTS = schemas.schema(
     moving_avg=schemas.DOUBLE,
     deviation_pct=schemas.DOUBLE,
 )
+_COUNTS = schemas.schema(coin_id=schemas.TEXT, period=schemas.DATE, quotes=schemas.LONG)
+_ALERT = "IF(side IS NULL, NULL, struct(side, price, moving_avg))"
+_PERIOD = ("coin_id", "period")
 
 
 def alerts(lake: Lake) -> VersionedTable:
-    """The alerts that stand now."""
-    return lake.table("market/alerts", ALERTS)
+    """The alerts that stand now. A row without a side withdraws an earlier one."""
+    return lake.table_by_time("market/alerts", ALERTS, silver.KEY, stands_if="side IS NOT NULL")
 
 
-def raise_alerts(prices: Series, preceding: int, band_pct: float) -> DataFrame:
-    """The quotes that lie outside the band on a side on which the quote before them did not."""
-    side = f"""CASE WHEN round(deviation_pct, 6) > {band_pct} THEN 'above'
-                    WHEN round(deviation_pct, 6) < {-band_pct} THEN 'below' END"""
-
-    def judge(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-        return (
-            rows.withColumn("moving_avg", F.avg("price").over(in_order.rowsBetween(-preceding, 0)))
-            .withColumn("deviation_pct", F.expr("100 * (price - moving_avg) / moving_avg"))
-            .withColumn("side", F.expr(side))
-            .withColumn("side_before", F.lag("side").over(in_order))
-        )
-
-    judged = prices.trailing(preceding + 1, judge).rows()
-    return judged.where("side IS NOT NULL AND NOT side <=> side_before").drop("side_before")
+def state(lake: Lake) -> tuple[VersionedTable, VersionedTable]:
+    """All quotes so far, and their number for each asset and period."""
+    return (
+        lake.table_by_time("state/alert_prices", schemas.PRICES, silver.KEY, prefer=("price",)),
+        lake.table_by_asset("state/alert_counts", _COUNTS, _PERIOD, prefer=("quotes",)),
+    )
 
 
 def maintain_alerts(
     lake: Lake, live: DataFrame, band_pct: float = 5.0, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`alerts` current, withdrawing and correcting those that late quotes overturn."""
-    table = alerts(lake)
-    all_prices = lake.table_by_time("state/alert_prices", schemas.PRICES, silver.KEY)
-    newest_prices = lake.table("state/alert_newest_prices", schemas.PRICES)
+    table, (prices, counts) = alerts(lake), state(lake)
     preceding = lake.rules.preceding_rows
-    needed = preceding + 1
-    kept = 2 * needed
-
-    def restated(arrived: DataFrame) -> DataFrame:
-        starts = materialize(arrived.groupBy("coin_id").agg(F.min("observed_at").alias("since")))
-        newest = newest_prices.read()
-        too_late = materialize(
-            newest.join(starts, "coin_id")
-            .groupBy("coin_id")
-            .agg(F.expr(f"count(*) = {kept} AND count_if(observed_at < since) < {needed} AS late"))
-            .where("late")
-        )
-        known = newest.unionByName(arrived)
-        if not too_late.isEmpty():
-            known = known.unionByName(of_assets(all_prices.read(), too_late))
-        known = materialize(known.join(starts, "coin_id"))
-        is_open = F.expr("observed_at >= since")
-        series = Series.of(known, ["price"], warm_up=WarmUp(is_open, needed))
-        raised = raise_alerts(series, preceding, band_pct).where(is_open)
-        standing = table.read().join(starts, "coin_id", "left")
-        return standing.where("since IS NULL OR observed_at < since").unionByName(raised)
+    period = F.expr(prices.current().partitioning)
 
     def apply(arrived: DataFrame, _: int) -> None:
-        if newest_prices.exists():
-            table.replace(restated(arrived))
-        else:
-            table.replace(raise_alerts(Series.of(arrived, ["price"]), preceding, band_pct))
-        all_prices.upsert(silver.highest_prices(arrived), ["price"])
-        merged = silver.highest_prices(newest_prices.read().unionByName(arrived))
-        newest_prices.replace(latest_instants(merged, "observed_at", kept))
+        fresh = materialize(silver.highest_prices(arrived).withColumn("period", period))
+        prices.append(fresh)
+        needed = materialize(_periods_around(fresh, counts.read_offers(), preceding + 1))
+        parts = prices.parts_of(needed.selectExpr("period AS observed_at"))
+        stored = prices.read_offers(parts).withColumn("period", period)
+        nearby = materialize(stored.join(needed, list(_PERIOD), "left_semi"))
+
+        marked = fresh.withColumn("is_new", F.lit(True))
+        known = marked.unionByName(nearby, allowMissingColumns=True)
+        judged = materialize(_judge_again(Series.of(known, ["price"]), preceding, band_pct))
+        standing = table.read(table.parts_of(judged)).selectExpr(*silver.KEY, f"{_ALERT} AS stood")
+        compared = judged.join(standing, list(silver.KEY), "left")
+        table.append(compared.where(f"{_ALERT} IS DISTINCT FROM stood"))
+        counts.append(nearby.groupBy(*_PERIOD).agg(F.expr("count(DISTINCT observed_at) AS quotes")))
 
     return runner.start(live_prices(live), apply, lake.checkpoint("alerts"), every)
+
+
+def _periods_around(fresh: DataFrame, counts: DataFrame, reach: int) -> DataFrame:
+    """Each asset's periods with ``fresh`` quotes, and those within ``reach`` quotes of them.
+
+    ``counts`` need not include the fresh quotes, since counting too few only widens the choice.
+    """
+    touched = fresh.selectExpr(*_PERIOD, "0L AS quotes", "true AS is_touched")
+    forward = Window.partitionBy("coin_id").orderBy("period")
+    backward = Window.partitionBy("coin_id").orderBy(F.desc("period"))
+    through, before = F.col("through"), F.col("through") - F.col("quotes")
+    since_touched = before - F.max(F.when(F.col("is_touched"), through)).over(forward)
+    until_touched = F.min(F.when(F.col("is_touched"), before)).over(backward) - through
+    return (
+        touched.unionByName(counts, allowMissingColumns=True)
+        .groupBy(*_PERIOD)
+        .agg(F.expr("max(quotes) AS quotes"), F.expr("bool_or(is_touched) AS is_touched"))
+        .withColumn("through", F.sum("quotes").over(forward))
+        .withColumn("distance", F.least(since_touched, until_touched))
+        .where(F.col("distance") < reach)
+        .select(*_PERIOD)
+    )
+
+
+def _judge_again(prices: Series, preceding: int, band_pct: float) -> DataFrame:
+    """The quotes that a new one can affect; those that raise an alert have a ``side``.
+
+    They lie outside the band on a side on which the quote before them did not.
+    """
+    outside = f"""CASE WHEN round(deviation_pct, 6) > {band_pct} THEN 'above'
+                       WHEN round(deviation_pct, 6) < {-band_pct} THEN 'below' END"""
+
+    def judge(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        after_new = F.max("is_new").over(in_order.rowsBetween(-preceding - 1, 0))
+        return (
+            rows.withColumn("moving_avg", F.avg("price").over(in_order.rowsBetween(-preceding, 0)))
+            .withColumn("is_affected", after_new)
+            .withColumn("deviation_pct", F.expr("100 * (price - moving_avg) / moving_avg"))
+            .withColumn("outside", F.expr(outside))
+            .withColumn("outside_before", F.lag("outside").over(in_order))
+        )
+
+    judged = prices.trailing(preceding + 1, judge).rows().where("is_affected")
+    return judged.withColumn("side", F.nullif("outside", "outside_before")).select(ALERTS.names)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.lake import Lake
 from pricelake.layers.bronze import Bronze
-from pricelake.plans.incremental import advance_gold
+from pricelake.plans.incremental import advance_gold, was_overtaken
 from pricelake.streaming import runner
 
 
@@ -22,16 +22,15 @@ def maintain_gold(
 ) -> StreamingQuery:
     """Merge each batch into gold and check it; the checks go to the lake's check log.
 
-    ``live_stream`` must follow the live table that ``read_bronze`` reads.
+    ``live_stream`` must follow the live table that ``read_bronze`` reads, whose history must be
+    the lake's own or stay as it is. Gold never shows just the start of a backlog: the first batch,
+    and the first after another job has written gold, go by all of bronze, and every batch takes in
+    all that was appended to the lake.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bronze = read_bronze()
-        if batch_id == 0 and not lake.gold_inputs.exists():
-            # The stream will deliver all other live rows too, so they need not be read now.
-            advance_gold(lake, Bronze(batch, bronze.history), None, clock(), gate)
-        else:
-            advance_gold(lake, bronze, batch, clock(), gate)
+        afresh = batch_id == 0 or was_overtaken(lake)
+        advance_gold(lake, read_bronze, clock(), gate, batch, afresh)
 
     arriving = live_stream.drop("total_volume", "fetched_at")
     return runner.start(arriving, apply, lake.checkpoint("gold"), every)

@@ -32,13 +32,14 @@ def backfill(
 ) -> StreamingQuery:
     """Merge backfill responses into the history table while they are still landing.
 
-    Each stored point remembers its response, so a better one can displace it at any time.
+    Each stored point remembers its response, so a better one can displace it at any time. A batch
+    only appends its points; readers choose between them until the table is compacted.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
         wanted = of_assets(batch, read_tracked())
         judged, _ = ingestion.screen(ranges.judge(wanted), lake.rejected_ranges)
-        lake.history.upsert(ranges.history_rows(judged), ranges.PREFERENCE)
+        lake.history.append(ranges.history_rows(judged))
 
     return runner.start(landed, apply, lake.checkpoint("ranges"), every)
 
@@ -47,6 +48,6 @@ def maintain_silver(lake: Lake, quotes: DataFrame, every: str | None = None) ->
     """Merge a stream of bronze quotes into stored silver; a better row wins whenever it arrives."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        lake.silver.upsert(silver.merge(batch), silver.PREFERENCE)
+        lake.silver.append(silver.merge(batch))
 
     return runner.start(quotes, apply, lake.checkpoint("silver"), every)

@@ -61,6 +61,12 @@ def candles(lake: Lake, period: timedelta = CANDLE_PERIOD) -> VersionedTable:
     return lake.table_by_time(name, CANDLES, ("coin_id", "period_start"))
 
 
+def candle_quotes(lake: Lake, period: timedelta = CANDLE_PERIOD) -> VersionedTable:
+    """The quotes that :func:`candles` are drawn from."""
+    name = f"state/{_candle_name(period)}_prices"
+    return lake.table_by_time(name, schemas.PRICES, silver.KEY, prefer=("price",))
+
+
 def maintain_candles(
     lake: Lake, live: DataFrame, period: timedelta = CANDLE_PERIOD, every: str | None = None
 ) -> StreamingQuery:
@@ -71,24 +77,19 @@ def maintain_candles(
     """
     if DAY % period:
         raise ValueError("A day must be a whole number of candle periods")
-    name, table = _candle_name(period), candles(lake, period)
-    prices = lake.table_by_time(f"state/{name}_prices", schemas.PRICES, silver.KEY)
+    table, prices = candles(lake, period), candle_quotes(lake, period)
     start, key = period_start("observed_at", period), list(table.key)
 
-    def drawn(quotes: DataFrame) -> DataFrame:
-        return quotes.groupBy(*key).agg(*candle_prices(), F.expr("count(*) AS quotes"))
-
     def apply(arrived: DataFrame, _: int) -> None:
-        prices.upsert(silver.highest_prices(arrived), ["price"])
-        if not table.current().folders:
-            table.replace(drawn(prices.read().withColumn("period_start", start)))
-            return
+        prices.append(silver.highest_prices(arrived))
         touched = materialize(arrived.withColumn("period_start", start).select(key).distinct())
-        nearby = prices.read(prices.parts_of(touched.selectExpr("period_start AS observed_at")))
-        affected = nearby.withColumn("period_start", start).join(touched, key, "left_semi")
-        table.upsert(drawn(affected))
+        parts = prices.parts_of(touched.selectExpr("period_start AS observed_at"))
+        nearby = prices.read_offers(parts).withColumn("period_start", start)
+        affected = silver.highest_prices(nearby.join(touched, key, "left_semi"))
+        by_candle = affected.withColumn("period_start", start).groupBy(key)
+        table.append(by_candle.agg(*candle_prices(), F.expr("count(*) AS quotes")))
 
-    return runner.start(live_prices(live), apply, lake.checkpoint(name), every)
+    return runner.start(live_prices(live), apply, lake.checkpoint(_candle_name(period)), every)
 
 
 def _candle_name(period: timedelta) -> str:

@@ -1,9 +1,9 @@
 """How every stream of the lake is run.
 
 A quote of any age may still change a result, so no watermark could ever expire Spark's own
-streaming state. The state lives in the lake's tables instead, where a batch touches only the
-partitions it needs. After a stop Spark offers the last batch again; every job gives the same
-tables when that happens.
+streaming state. The state lives in the lake's tables instead, where a batch reads only the
+partitions it needs and appends what it changes. After a stop Spark offers the last batch again;
+every job gives the same tables when that happens.
 """
 
 from collections.abc import Callable

@@ -50,14 +50,20 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"), asset_buckets=4)
 
 
+def given_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -45,7 +45,7 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
-    """A folder of the five tables; those not given are empty."""
+    """A folder of all the tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
@@ -142,11 +142,22 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         body = chance.choice([json.dumps(lists)] * 12 + ['{"prices": [[null, 1]]}', "{}", ""])
         ranges.append((payload_id, asset, chance.randrange(4), status, body))
 
+    for payload_id, asset in enumerate([LEADER, "untracked"], 90):
+        body = json.dumps({"new": {"usd": 1}, asset: {"last_updated_at": 1e30}})
+        snapshots.append((payload_id, CLOCK, 200, body))
+    in_gaps = [(CLOCK - step * 6 * HOUR, price()) for step in range(200)]
+    for payload_id, asset in enumerate(ASSETS[:4], 90):
+        ranges.append((payload_id, asset, 1, 200, range_body(*in_gaps[:: payload_id - 89])))
+    history += [(ASSETS[1], at, None, None) for at, _ in in_gaps[::6]]
+    supplies = [100.0] * 4 + [105.0] * 3 + [200.0, 105.0, None, 105.0, 105.0] + [99.75] * 2
+    bridged = [("bridged-abc", CLOCK + day * DAY, 1.0, cap) for day, cap in enumerate(supplies)]
+
     tables = {
         "bronze_live": live,
         "bronze_history": history,
         "snapshot_payloads": snapshots,
         "range_payloads": ranges,
+        "bridged_history": bridged,
     }
     for rows in tables.values():
         rows += chance.sample(rows, len(rows) // 10)

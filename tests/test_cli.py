@@ -54,13 +54,14 @@ def test_build_serve_break_and_repair(spark, lake, run, tmp_path, capsys):
     assert "silver.price: fail" in capsys.readouterr().out
     assert run("quarantine", *AT) == 0
     assert run("superseded") == 0
-    assert "/gold/0000000001-" in capsys.readouterr().out
+    assert "/gold/version=0000000001-" in capsys.readouterr().out
 
 
 def test_every_stream_runs_on_the_lake(lake, run):
     assert run("stream", "sessions") == 0
     for name in cli.STREAMS:
         assert run("stream", name, *AT) == 0
+    assert run("compact") == 0
     assert (lake.silver.read().count(), lake.gold.read().count()) == (3, 3)
     for table in (market.latest_quotes(lake), market.candles(lake), sessions.sessions(lake)):
         assert tuples(table.read().select("coin_id")) == [("a",), ("b",)]
@@ -73,6 +74,8 @@ def test_existing_tables_can_be_imported_compacted_and_served(spark, lake, run,
         bronze_live=[live_row("c", CLOCK, 3.0)] * 2,
         bronze_history=[("c", CLOCK - DAY, 1.0, None)],
     )
+    with pytest.raises(ValueError, match="lacks the columns price, timestamp_s, fetched_at"):
+        run("import-live", "--source", f"{old}/bronze_history.parquet")
     assert run("import-live", "--source", f"{old}/bronze_live.parquet") == 0
     assert run("import-history", "--source", f"{old}/bronze_history.parquet") == 0
     assert (run("compact"), run("ingest", "--strict"), run("refresh", *AT)) == (0, 0, 0)

@@ -13,7 +13,8 @@ from pricelake.functions.times import DAY, EPOCH, HOUR, SECOND, moment
 from pricelake.ingest import snapshots
 from pricelake.layers import gold, silver
 from pricelake.layers.bronze import Bronze
-from pricelake.plans import cycle, ingestion, maintenance, refresh
+from pricelake.plans import cycle, ingestion, maintenance, refresh, repair
+from pricelake.queries import catalog
 from pricelake.queries.inputs import CLOCK, open_tables
 from tests.crashes import stopped_after
 from tests.made_up import bronze, frame, live_row, range_body, snapshot_body, tuples
@@ -60,6 +61,58 @@ def test_ingestion_completes_a_half_written_response(spark, lake, tracked):
     assert tuples(lake.live.read().select("coin_id")) == [("a",), ("b",)]
 
 
+def test_a_huge_time_rejects_a_response_only_if_its_asset_is_tracked(spark, lake, tracked):
+    bodies = [f'{{"a": {{"usd": 1}}, "{asset}": {{"last_updated_at": 1e30}}}}' for asset in "bc"]
+    landed = [(number, CLOCK, 200, body) for number, body in enumerate(bodies)]
+    ingestion.ingest_snapshots(lake, frame(spark, schemas.SNAPSHOT_RESPONSES, landed), tracked)
+    assert tuples(lake.live.read().select("payload_id", "coin_id")) == [(1, "a")]
+    assert tuples(lake.rejected_snapshots.read()) == [(*landed[0], "bad_quote")]
+
+
+def test_the_silver_view_follows_both_tables_of_a_lake_from_when_they_are_absent(spark, lake):
+    def shown():
+        return tuples(spark.sql(f"SELECT coin_id, price FROM {silver.VIEW}"))
+
+    refresh.refresh_gold(lake, CLOCK)
+    assert shown() == [] and spark.table(silver.VIEW).schema == schemas.SILVER
+    for price in (2.0, 1.0):
+        added = bronze(spark, [live_row("a", CLOCK, 4 - price)], [("b", CLOCK, price, None)])
+        ingestion.import_live(lake, added.live)
+        ingestion.import_history(lake, added.history)
+        assert shown() == [("a", 4 - price), ("b", price)]
+    lake.history.append(frame(spark, schemas.STORED_HISTORY, [("b", CLOCK, 0.5, None, 0, 1, None)]))
+    assert shown() == [("a", 3.0), ("b", 0.5)]
+
+
+def test_the_dashboard_of_a_lake_reads_only_the_last_good_gold(spark, lake):
+    for hours, price in enumerate([1.0, None]):
+        quote = live_row("a", CLOCK + hours * HOUR, price)
+        ingestion.import_live(lake, frame(spark, schemas.LIVE, [quote]))
+        assert refresh.refresh_gold(lake, CLOCK).passed == (price is not None)
+    for path in stored_files(lake.live):
+        path.write_text("made unreadable for this test")
+
+    priced = """dashboard_page gold_newest_first selected_asset_history asset_kpis current_quote
+        trend_chart_points latest_per_asset"""
+    others = """data_freshness asset_selector asset_trend_series dominance_split default_asset
+        market_composition selected_vs_others"""
+    for name in priced.split():
+        assert [row.price for row in catalog()[name](spark, lake.root).collect()] == [1.0]
+    assert all(catalog()[name](spark, lake.root).collect() for name in others.split())
+    assert catalog()["top_movers"](spark, lake.root).collect() == []
+
+
+def test_repairing_gaps_only_adds_rows_and_only_once(spark, lake, tracked):
+    days = [CLOCK + step * DAY for step in range(6)]
+    old = [("a", days[0], 1.0, None)] * 2 + [("a", days[2], None, None), ("a", days[4], 1.0, None)]
+    ingestion.import_history(lake, frame(spark, schemas.HISTORY, old))
+    body = range_body(*((day, 2.0) for day in days))
+    landed = frame(spark, schemas.RANGE_RESPONSES, [(1, "a", 0, 200, body)])
+    for report in ((days[0], days[4], 2, 48.0, "narrowed"), (days[1], days[3], 0, 48.0, "open")):
+        assert tuples(repair.repair_gaps(lake, landed, tracked)) == [("a", *report)]
+        assert [row[2] for row in tuples(lake.history.read())] == [1.0, 1.0, 2.0, None, 2.0, 1.0]
+
+
 def test_strict_ingestion_appends_nothing(spark, lake, tracked):
     landed = frame(spark, schemas.SNAPSHOT_RESPONSES, SNAPSHOTS)
     with pytest.raises(ingestion.RejectedResponses):
@@ -96,7 +149,6 @@ def test_the_gate_protects_gold_unless_it_is_switched_off(spark, lake):
     outcomes = [check.outcome for check in held.checks]
     assert outcomes == ["pass", "fail", "pass", "skipped", "skipped"]
     assert not held.passed and tuples(lake.gold.read().select("price")) == [(1.0,)]
-    assert spark.table(silver.VIEW).count() == 2
 
     forced = refresh.refresh_gold(lake, CLOCK, gate=False, bronze=broken)
     assert [check.failures for check in forced.checks] == [0, 1, 0, 0, 1]
@@ -157,6 +209,19 @@ def test_compaction_changes_no_silver_row_even_with_later_arrivals(spark, lake,
     assert tuples(silver.merge(compacted.quotes())) == tuples(silver.merge(lake.bronze().quotes()))
 
 
+def test_compaction_adds_new_hours_and_counts_no_row_twice(spark, lake):
+    def copies_after(hours):
+        quote = live_row("a", CLOCK, 1.0, fetched_at=CLOCK + hours * HOUR)
+        ingestion.import_live(lake, frame(spark, schemas.LIVE, [quote]))
+        maintenance.compact_live(lake)
+        return tuples(lake.compacted_live.read().select("copies"))
+
+    assert (copies_after(0), copies_after(0)) == ([(1,)], [(2,)])
+    for path in stored_files(lake.live):
+        path.write_text("made unreadable for this test")
+    assert copies_after(1) == [(3,)]
+
+
 def test_catching_up_equals_a_full_refresh_after_every_arrival(spark, lake, odd_tables):
     tables = open_tables(spark, odd_tables)
     ingestion.import_history(lake, tables.history())
@@ -169,7 +234,7 @@ def test_catching_up_equals_a_full_refresh_after_every_arrival(spark, lake, odd_
         assert rows == tuples(lake.gold.read()) and not report.passed
 
 
-def test_catching_up_reads_neither_history_nor_old_hours(spark, lake):
+def test_catching_up_lists_and_reads_neither_history_nor_old_hours(spark, lake, monkeypatch):
     first = bronze(spark, [live_row("a", CLOCK, 4.0)], [("a", CLOCK - 90 * DAY, None, None)])
     ingestion.import_live(lake, first.live)
     ingestion.import_history(lake, first.history)
@@ -177,6 +242,7 @@ def test_catching_up_reads_neither_history_nor_old_hours(spark, lake):
 
     for path in [*stored_files(lake.history), *stored_files(lake.live)]:
         path.write_text("made unreadable for this test")
+    monkeypatch.delattr(type(lake.live), "read")
     healing = live_row("a", CLOCK - 90 * DAY, 2.0, fetched_at=CLOCK + HOUR)
     ingestion.import_live(lake, frame(spark, schemas.LIVE, [healing]))
     assert cycle.catch_up(lake, CLOCK + HOUR).passed

@@ -11,7 +11,7 @@ from pricelake.functions import labels
 from pricelake.functions.times import DAY, EPOCH, HOUR, MILLISECOND, SECOND
 from pricelake.layers import checks, gold, serving, silver
 from pricelake.queries.inputs import CLOCK, open_tables
-from tests.made_up import bronze, frame, live_row, tuples
+from tests.made_up import bronze, frame, live_row, seconds, tuples
 
 
 def trends(spark, *points, rules=gold.STANDARD):
@@ -73,14 +73,30 @@ def test_a_zero_average_has_no_deviation_and_null_prices_take_a_place(spark):
     assert [row[1:] for row in rows] == [(0.0, None), (0.0, None), (None, None), (4.0, 0.0)]
 
 
-def test_time_bounds_reach_the_scans_and_the_volume_is_not_read(spark, sample_tables, capsys):
-    gold.price_trends(open_tables(spark, sample_tables).bronze(), CLOCK).explain("formatted")
-    plan = capsys.readouterr().out
+@pytest.mark.parametrize("derive, margin", [(gold.price_trends, 217), (gold.latest_trends, 50)])
+def test_a_margin_reaches_the_scans_and_older_rows_are_read_only_for_some_assets(
+    spark, sample_tables, capsys, derive, margin
+):
+    derive(open_tables(spark, sample_tables).bronze(), CLOCK).explain("formatted")
+    plan, start = capsys.readouterr().out, seconds(CLOCK - margin * HOUR)
     for bound in ("GreaterThanOrEqual", "LessThan"):
-        assert f"{bound}(timestamp_s," in plan and f"{bound}(timestamp_utc," in plan
+        assert f"{bound}(timestamp_s,{start})" in plan and f"{bound}(timestamp_utc," in plan
+    assert "BroadcastHashJoin LeftSemi" in plan
     assert "Partial" in plan and "total_volume" not in plan
 
 
+def test_only_assets_short_of_rows_go_back_further_and_as_far_as_it_takes(spark, capsys):
+    hourly = [live_row("hourly", CLOCK - age * HOUR, 1.0) for age in range(300)]
+    gold.price_trends(bronze(spark, hourly), CLOCK).explain()
+    assert "Join" not in capsys.readouterr().out
+
+    rare = [live_row("rare", EPOCH, 9.0), live_row("rare", CLOCK - 6 * DAY, 1.0)]
+    tables = bronze(spark, hourly + rare, [("rare", CLOCK - 365 * DAY, 2.0, None)])
+    for derive in (gold.price_trends, gold.latest_trends):
+        averages = derive(tables, CLOCK).select("coin_id", "moving_avg_24h").distinct()
+        assert tuples(averages) == [("hourly", 1.0), ("rare", 4.0)]
+
+
 def test_failures_are_found_without_merging_all_of_silver(spark):
     live = [live_row("healed", CLOCK, 1.0), live_row("hidden", CLOCK, None)]
     live.append(live_row(None, CLOCK, 1.0))

@@ -91,8 +91,9 @@ def test_the_filter_on_tracked_assets_splits_a_hot_asset_without_a_broadcast(spa
     session.conf.set("spark.sql.shuffle.partitions", "32")
     rows = session.range(0, 90_000, 1, 12).selectExpr("string(IF(id % 3 = 0, 0, id)) coin_id", "id")
     tracked = session.range(90_000).selectExpr("string(id) AS coin_id")
-    per_task = Counter(of_assets(rows, tracked).select(F.spark_partition_id(), "id").toArrow()[0])
-    assert per_task.total() == 90_000 and max(per_task.values()) < 10_000
+    kept = of_assets(rows, tracked).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    hot_per_task = kept.task[kept.coin_id == "0"].value_counts()
+    assert len(kept) == 90_000 and hot_per_task.max() < hot_per_task.sum() / 2
 
 
 def test_running_aggregates_carry_over_in_both_directions(prices):

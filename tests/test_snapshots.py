@@ -18,6 +18,7 @@ ACCEPTED = {
     '{"a": {"usd": "2.5", "last_updated_at": 17.9}}': [("a", 2.5, 0, 0, 17)],
     '{"a": {"usd": -1E-3, "last_updated_at": "-17.9"}}': [("a", -0.001, 0, 0, -17)],
     '{"a": {"usd_market_cap": 100000000000000000000000, "usd_24h_vol": 7}}': [("a", 0, 1e23, 7, 0)],
+    '{"a": {"last_updated_at": 1e30}}': [("a", 0, 0, 0, None)],
     '{"a": {"usd": 1}, "a": {"usd": 2}}': [("a", 2, 0, 0, 0)],
     '{"a": {"usd": null, "usd": 3}}': [("a", 3, 0, 0, 0)],
     '{"a": {"usd": "n/a", "usd": 3}}': [("a", 3, 0, 0, 0)],
@@ -40,7 +41,6 @@ BAD_VALUES = [
 BAD_QUOTES = [
     *(f'{{"b": {{"usd": 1}}, "a": {{"usd": {value}}}}}' for value in BAD_VALUES),
     *('{"a": null}', '{"a": 5}', '{"a": []}', '{"a": ""}', '{"a": "{}"}', '{"a": {}, "a": 1}'),
-    '{"a": {"last_updated_at": 1e30}}',
 ]
 BODIES = [*ACCEPTED, *BAD_JSON, *BAD_QUOTES]
 

@@ -1,6 +1,7 @@
 """Stored tables, scratch space, the catalog and foreign files."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ import pytest
 
 from pricelake import schemas
 from pricelake.functions.times import DAY, EPOCH, MICROSECOND, MILLISECOND
+from pricelake.plans import ingestion, maintenance
 from pricelake.queries.inputs import CLOCK
 from pricelake.sources import files, hour_folders, scratch
 from pricelake.sources.history_files import read_history_files
@@ -22,14 +24,15 @@ OLD = CLOCK - 90 * DAY
 
 @pytest.fixture
 def table(lake):
-    return lake.table_by_time("prices", schemas.PRICES, ("coin_id", "observed_at"))
+    key = ("coin_id", "observed_at")
+    return lake.table_by_time("prices", schemas.PRICES, key, prefer=("price",))
 
 
 def prices(spark, *rows):
     return frame(spark, schemas.PRICES, list(rows))
 
 
-def test_a_reader_keeps_its_version_and_a_failed_write_changes_nothing(spark, table):
+def test_a_reader_keeps_its_version_and_a_failed_write_changes_nothing(spark, lake, table):
     table.replace(prices(spark, ("a", CLOCK, 1.0)))
     first = table.read()
     with pytest.raises(Exception, match="lost"):
@@ -38,26 +41,35 @@ def test_a_reader_keeps_its_version_and_a_failed_write_changes_nothing(spark, ta
 
     table.replace(prices(spark, ("b", OLD, 2.0)))
     assert tuples(first) == [("a", CLOCK, 1.0)] and tuples(table.read()) == [("b", OLD, 2.0)]
-    (superseded,) = table.superseded_folders()
+    (superseded,) = maintenance.superseded_folders(lake)
     assert tuples(spark.read.parquet(superseded)) == [("a", CLOCK, 1.0)]
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_change(spark, table):
+def test_appends_leave_stored_files_alone_and_compaction_changes_no_row(spark, table):
     table.replace(prices(spark, ("a", OLD, 5.0), ("a", CLOCK, 5.0), ("c", CLOCK, 5.0)))
-    before = set(table.current().folders.values())
-    offered = prices(spark, ("a", OLD, 4.0), ("a", CLOCK, 6.0), ("b", CLOCK, None))
+    before = set(table.read().inputFiles())
+    offered = prices(spark, ("a", CLOCK, 6.0), ("b", CLOCK, None), ("c", CLOCK, 4.0))
+    for _ in range(2):
+        table.append(offered)
+        assert [row[2] for row in tuples(table.read())] == [5.0, 6.0, None, 5.0]
+    assert before < set(table.read().inputFiles()) and table.read_offers().count() == 9
 
-    changes = table.upsert(offered, ["price"]).select("coin_id", "price", "old.price")
-    assert tuples(changes) == [("a", 6.0, 5.0), ("b", None, None)]
-    assert [row[2] for row in tuples(table.read())] == [5.0, 6.0, None, 5.0]
-    assert len(before & set(table.current().folders.values())) == 1
-    assert table.upsert(offered, ["price"]).isEmpty() and table.current().number == 2
+    table.compact()
+    assert [row[2] for row in tuples(table.read_offers())] == [5.0, 6.0, None, 5.0]
+    assert len(before & set(table.read().inputFiles())) == 1
+
+
+def test_a_journal_finds_its_end_without_a_listing(spark, tmp_path):
+    journal = files.Journal(spark, str(tmp_path))
+    for number in range(20):
+        assert journal.length() == number
+        journal.create(number + 1, "entry")
 
 
 def test_a_table_keeps_its_partitioning_when_the_setting_changes(spark, table):
     table.replace(prices(spark, ("a", CLOCK, 1.0)))
     reconfigured = replace(table, partitioning=by_days("observed_at", 1))
-    reconfigured.upsert(prices(spark, ("a", CLOCK, 2.0)), ["price"])
+    reconfigured.append(prices(spark, ("a", CLOCK, 2.0)))
     assert tuples(table.read()) == [("a", CLOCK, 2.0)]
 
 
@@ -108,6 +120,42 @@ def test_the_catalog_picks_up_later_folders_and_files(spark, tmp_path):
     assert spark.sql("SELECT * FROM raw_hours WHERE hour = '04'").count() == 1
 
 
+def write_file(path, **columns):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+
+
+def test_the_catalog_gains_a_column_that_only_some_later_hours_have(spark, tmp_path):
+    write_file(tmp_path / "2024/01/02/00/a.parquet", coin_id=["a"], price=[1.0])
+    known = spark.table(hour_folders.update_catalog(spark, str(tmp_path), "drift")).columns
+    for hour in range(1, 6):
+        extra = {"rank": [hour]} if hour in (2, 3) else {}
+        write_file(tmp_path / f"2024/01/02/0{hour}/a.parquet", coin_id=["a"], **extra)
+    for _ in range(2):
+        table = hour_folders.update_catalog(spark, str(tmp_path), "drift")
+        assert tuples(hour_folders.column_report(spark, table, known)) == [
+            ("coin_id", "string", False, "2024/01/02/00", "2024/01/02/05", 6, 6),
+            ("price", "double", False, "2024/01/02/00", "2024/01/02/00", 6, 1),
+            ("rank", "bigint", True, "2024/01/02/02", "2024/01/02/03", 6, 2),
+        ]
+
+
+def test_live_files_are_imported_once_each_and_only_if_complete(lake, tmp_path):
+    root, no_caps = tmp_path / "old feed", pa.nulls(2, pa.float64())
+    quotes = {"coin_id": ["a", "a"], "price": [1.0, 1.0], "timestamp": [7, 7]}
+    for name in ("run_3007", "run_4500"):
+        write_file(root / f"2024/03/10/02/{name}.parquet", market_cap=no_caps, **quotes)
+        ingestion.import_live_files(lake, str(root))
+    fetches = [datetime(2024, 3, 10, 2, 30, 7)] * 2 + [datetime(2024, 3, 10, 2, 45)] * 2
+    stored = lake.live.read().select("timestamp_s", "fetched_at", "hour")
+    assert tuples(stored) == [(7, fetched_at, "02") for fetched_at in fetches]
+
+    write_file(root / "2024/03/10/03/run_0000.parquet", **quotes)
+    with pytest.raises(ValueError, match="run_0000.parquet lacks the columns market_cap"):
+        ingestion.import_live_files(lake, str(root))
+    assert lake.live.read().count() == 4
+
+
 def test_history_files_of_every_layout_read_as_one_table(spark, tmp_path):
     def write(asset, at, price, cap, unit="ns"):
         time = pd.Series([at], dtype=f"datetime64[{unit}]").dt.tz_localize("UTC")

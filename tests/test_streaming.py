@@ -11,15 +11,16 @@ import pytest
 
 from pricelake import schemas
 from pricelake.functions.times import DAY, HOUR
-from pricelake.layers.bronze import Bronze
-from pricelake.plans import cycle
+from pricelake.layers.bronze import Bronze, live_quotes
+from pricelake.plans import cycle, maintenance, refresh
 from pricelake.plans import ingestion as batch_ingestion
 from pricelake.plans.refresh import check_log
 from pricelake.queries import streaming as expected
 from pricelake.queries.ingestion import INGESTED_COLUMNS
 from pricelake.queries.inputs import CLOCK, SCHEMAS, open_tables
 from pricelake.sources.parquet import BATCH_BYTES_SETTING
-from pricelake.streaming import alerts, gold, ingestion, market, sessions
+from pricelake.sources.versioned_table import VersionedTable
+from pricelake.streaming import alerts, gold, ingestion, market, runner, sessions
 from tests import made_up
 from tests.compare import assert_matches_sql
 from tests.crashes import stopped_after
@@ -135,6 +136,53 @@ def test_a_new_gold_stream_never_serves_less_than_the_last_cycle(spark, lake):
     assert tuples(runs) == [(1, 2), (2, 2), (3, 2)]
 
 
+@pytest.mark.parametrize("rebuild", [refresh.refresh_gold, refresh.refresh_from_sound_rows])
+def test_a_null_in_a_later_file_keeps_a_new_stream_off_rebuilt_gold(spark, lake, rebuild):
+    def land(asset, price):
+        quote = live_row(asset, CLOCK, price)
+        batch_ingestion.import_live(lake, frame(spark, schemas.LIVE, [quote]))
+
+    land("a", 1.0)
+    land("b", 1.0)
+    rebuild(lake, CLOCK)
+    land("c", None)
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    file_by_file = lake.live.stream()
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    gold.maintain_gold(lake, file_by_file, lake.bronze, lambda: CLOCK).awaitTermination()
+    runs = check_log(lake).select("run_no", "gold_rows").distinct()
+    assert tuples(runs) == [(run_no, 2) for run_no in (1, 2, 3, 4)]
+    assert lake.gold.current().number == 1
+
+
+def test_the_tenth_batch_reads_and_writes_no_more_than_the_sixth(spark, lake, monkeypatch):
+    def rows_under(*folders):
+        paths = (path for folder in folders for path in Path(folder).rglob("*.parquet"))
+        return sum(pq.read_metadata(path).num_rows for path in paths)
+
+    def counting_scan(table, stacks):
+        read[-1] += rows_under(*(f"{table.path}/{folder}" for stack in stacks for folder in stack))
+        return scan(table, stacks)
+
+    scan, read, stored = VersionedTable._scan, [], [0]
+    monkeypatch.setattr(VersionedTable, "_scan", counting_scan)
+    monkeypatch.setattr(runner, "start", lambda batch, apply, *_: apply(batch, len(read)))
+    tracked = frame(spark, schemas.TRACKED_ASSETS, [("a",)])
+    for week in range(10):
+        points = [(CLOCK + (week * 42 + step) * 4 * HOUR, 9.0 + step % 3) for step in range(42)]
+        late = live_row("a", CLOCK + (week - 4) * 7 * DAY, 20.0)
+        live = frame(spark, schemas.LIVE, [late, *(live_row("a", *point) for point in points)])
+        response = (week, "a", 0, 200, made_up.range_body(*points))
+        read.append(0)
+        ingestion.backfill(lake, frame(spark, schemas.RANGE_RESPONSES, [response]), lambda: tracked)
+        maintenance.upsert_silver(lake, live_quotes(live))
+        ingestion.maintain_silver(lake, live_quotes(live))
+        market.maintain_candles(lake, live)
+        alerts.maintain_alerts(lake, live)
+        stored.append(rows_under(lake.root))
+    assert stored[10] - stored[9] <= 1.1 * (stored[6] - stored[5]) and read[9] <= 1.1 * read[5]
+
+
 def test_latest_quotes(lake, arriving, odd_tables):
     live = arriving.stream("bronze_live")
     deliver = delivering(arriving, "bronze_live")
@@ -192,7 +240,7 @@ def test_a_late_row_unites_old_sessions_that_newer_batches_left_alone(lake, arri
         rows = [live_row("a", CLOCK, 1.0, fetched_at=at) for at in fetches]
         put(arriving, "bronze_live", file, rows)
         sessions.maintain_sessions(lake, arriving.stream("bronze_live")).awaitTermination()
-        return set(table.current().folders.values())
+        return set(table.read().inputFiles())
 
     assert folders_after("first", old, old + 3 * HOUR) < folders_after("newer", CLOCK)
     assert table.read().count() == 3
