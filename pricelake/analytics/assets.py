@@ -1,4 +1,4 @@
-"""What the daily closes say about single assets: their performance and their pegs."""
+"""What the daily closes say about single assets: their performance, pegs and supply."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,26 +12,32 @@ def performance(
 ) -> DataFrame:
     """Each asset's change over several ``periods`` of days, and its distance from its best close.
 
-    The price of a day is the last close up to it. A period that starts before an asset's first
-    close has no change.
+    Closes with ``is_spike`` are counted and otherwise left out. The price of a day is its close,
+    or the last one within a seventh of the period before it. Without a price at either end, as for
+    a new or a dead asset, the period has no change.
     """
 
-    def price_then(days: int) -> str:
-        return f"max_by(price, quote_date) FILTER (WHERE quote_date <= DATE'{last_day}' - {days})"
+    def price_then(age: int, period: int) -> str:
+        near = f"age BETWEEN {age} AND {age + period // 7}"
+        return f"min_by(price, age) FILTER (WHERE NOT is_spike AND {near})"
 
     changes = (
-        F.expr(f"100 * ({price_then(0)} / {price_then(days)} - 1) AS change_{days}d_pct")
-        for days in periods
+        F.expr(f"100 * ({price_then(0, n)} / {price_then(n, n)} - 1) AS change_{n}d_pct")
+        for n in periods
     )
+    last = "min_by(price, age) FILTER (WHERE NOT is_spike)"
+    high = "max(price) FILTER (WHERE NOT is_spike)"
     return (
-        closes.where(f"quote_date <= DATE'{last_day}'")
+        closes.withColumn("age", F.expr(f"datediff(DATE'{last_day}', quote_date)"))
+        .where("age >= 0")
         .groupBy("coin_id")
         .agg(
-            F.expr("max(quote_date) AS last_close_date"),
-            F.expr(f"{price_then(0)} AS price"),
+            F.expr("max(quote_date) FILTER (WHERE NOT is_spike) AS last_close_date"),
+            F.expr(f"{last} AS price"),
             *changes,
-            F.expr("max(price) AS high_price"),
-            F.expr(f"100 * (1 - {price_then(0)} / max(price)) AS below_high_pct"),
+            F.expr(f"{high} AS high_price"),
+            F.expr(f"100 * (1 - {last} / {high}) AS below_high_pct"),
+            F.expr("count_if(is_spike) AS spikes"),
         )
     )
 
@@ -42,20 +48,59 @@ def peg_health(
     """The assets that behave as if pegged, and how well each has held its peg.
 
     No list of pegged assets is needed. The peg is an asset's median close, and it counts as
-    pegged if at least ``min_share`` of its closes lie within ``band_pct`` of that.
+    pegged if at least ``min_share`` of its closes lie within ``band_pct`` of that. Closes with
+    ``is_spike`` are counted and otherwise left out.
     """
     deviation = F.expr("abs(100 * (price - peg_price) / peg_price)")
     return (
-        closes.withColumn("peg_price", F.median("price").over(Window.partitionBy("coin_id")))
+        closes.withColumn("price", F.expr("IF(is_spike, NULL, price)"))
+        .withColumn("peg_price", F.median("price").over(Window.partitionBy("coin_id")))
         .withColumn("deviation", deviation)
         .withColumn("is_off", F.expr(f"round(deviation, 6) > {band_pct}"))
         .groupBy("coin_id", "peg_price")
         .agg(
-            F.expr("count(*) AS days"),
+            F.expr("count(price) AS days"),
             F.expr("count_if(is_off) AS days_off_peg"),
             F.expr("avg(deviation) AS mean_deviation_pct"),
             F.expr("max(deviation) AS worst_deviation_pct"),
             F.expr("max(quote_date) FILTER (WHERE is_off) AS last_off_peg_date"),
+            F.expr("count_if(is_spike) AS spikes"),
         )
         .where(f"days >= {min_days} AND days - days_off_peg >= {min_share} * days")
     )
+
+
+def supply_steps(closes: DataFrame, least_pct: float = 5.0, days: int = 3) -> DataFrame:
+    """The days on which an asset's implied supply, its cap over its price, takes a lasting step.
+
+    All supplies of the ``days`` from that day on must differ by ``least_pct`` from all those of the
+    ``days`` before it, so a figure that is wrong for a day or two is no step. ``is_confirmed``
+    tells whether the series is long enough on both sides.
+    """
+    in_order = Window.partitionBy("coin_id").orderBy("quote_date")
+    direction = f"""CASE
+        WHEN round(try_divide(array_min(new), array_max(old)), 9) >= {(100 + least_pct) / 100}D
+            THEN 'issue'
+        WHEN round(try_divide(array_max(new), array_min(old)), 9) <= {(100 - least_pct) / 100}D
+            THEN 'burn' END"""
+    around = {
+        "previous_date": F.lag("quote_date").over(in_order),
+        "previous_supply": F.lag("supply").over(in_order),
+        "old": F.collect_list("supply").over(in_order.rowsBetween(-days, -1)),
+        "new": F.collect_list("supply").over(in_order.rowsBetween(0, days - 1)),
+    }
+    return (
+        closes.withColumn("supply", F.expr("market_cap / price"))
+        .withColumns(around)
+        .selectExpr(
+            "coin_id",
+            "quote_date",
+            "previous_date",
+            f"{direction} AS direction",
+            "previous_supply",
+            "supply",
+            "100 * (try_divide(supply, previous_supply) - 1) AS change_pct",
+            f"size(old) + size(new) = {2 * days} AS is_confirmed",
+        )
+        .where("direction IS NOT NULL")
+    )

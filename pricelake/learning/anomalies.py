@@ -48,11 +48,12 @@ _RIDGE = 0.05
 _FAR = 1000
 
 
-def score_quotes(bronze: Bronze, review_above: float = 5.0) -> DataFrame:
+def score_quotes(bronze: Bronze, review_above: float = 4.0) -> DataFrame:
     """Every distinct live quote with its ``anomaly_score`` and the signal that stands out most.
 
     ``needs_review`` marks every score above ``review_above``, however many there are, and every
-    quote without a price or a time, even where those are so common that they score low.
+    quote without a price or a time, even where those are so common that they score low. One signal
+    alone reaches the default at about 27 usual spreads from its median.
     """
     standard = _standardized(materialize(_signals(bronze)))
     whitened = (

@@ -4,9 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.analytics import assets, candles, daily, filling, market, risk, similarity, trends
+from pricelake.analytics import (
+    assets,
+    backtest,
+    candles,
+    daily,
+    filling,
+    market,
+    risk,
+    similarity,
+    trends,
+)
 from pricelake.functions.times import DAY
 from pricelake.layers import gold, silver
+from pricelake.layers.bronze import history_quotes
 from pricelake.operators.series import Series
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.inputs import CLOCK, LEADER, open_tables
@@ -20,6 +31,11 @@ def _daily_caps(spark: SparkSession, folder: str) -> DataFrame:
     return _series(spark, folder, with_caps=True).summarize(daily.market_caps)
 
 
+def _marked_closes(spark: SparkSession, folder: str) -> DataFrame:
+    quotes = open_tables(spark, folder).quotes()
+    return daily.with_spikes_marked(daily.closes(quotes.drop("market_cap")))
+
+
 def _profiles(spark: SparkSession, folder: str, clock: datetime) -> DataFrame:
     return similarity.return_profiles(open_tables(spark, folder).bronze(), (clock - DAY).date())
 
@@ -197,39 +213,117 @@ GROUP BY own.coin_id HAVING count(*) >= 30
 
 def period_returns(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Give each asset's change over a day, week, month, quarter and year, and from its high."""
-    closes = daily.closes(open_tables(spark, folder).quotes().drop("market_cap"))
-    return assets.performance(closes, (clock - DAY).date())
+    return assets.performance(_marked_closes(spark, folder), (clock - DAY).date())
 
 
+_MARKED_CLOSES_SQL = f"""
+SELECT coin_id, quote_date,
+       price > 4 * around[len(around) // 2 + 1] OR 4 * price < around[(len(around) + 1) // 2]
+           AS is_spike,
+       IF(is_spike, NULL, price) AS close
+FROM (
+    SELECT *, list_sort(list(price) OVER (
+        PARTITION BY coin_id ORDER BY quote_date ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)) around
+    FROM ({sql.CLOSES}))
+"""
+
 _CHANGES_SQL = ", ".join(
-    f"100 * (arg_min(price, age) / arg_min(price, age) FILTER (age >= {n}) - 1) AS change_{n}d_pct"
+    f"""100 * (arg_min(close, age) FILTER (age <= {n // 7})
+               / arg_min(close, age) FILTER (age BETWEEN {n} AND {n + n // 7}) - 1)
+        AS change_{n}d_pct"""
     for n in (1, 7, 30, 90, 365)
 )
 
 PERIOD_RETURNS_SQL = f"""
-SELECT coin_id, max(quote_date) AS last_close_date, arg_min(price, age) AS price, {_CHANGES_SQL},
-       max(price) AS high_price, 100 * (1 - arg_min(price, age) / high_price) AS below_high_pct
-FROM (SELECT *, DATE '2024-01-30' - quote_date AS age FROM ({sql.CLOSES}))
+SELECT coin_id, max(quote_date) FILTER (NOT is_spike) AS last_close_date,
+       arg_min(close, age) AS price, {_CHANGES_SQL}, max(close) AS high_price,
+       100 * (1 - price / high_price) AS below_high_pct, count(*) FILTER (is_spike) AS spikes
+FROM (SELECT *, DATE '2024-01-30' - quote_date AS age FROM ({_MARKED_CLOSES_SQL}))
 WHERE age >= 0 GROUP BY coin_id
 """
 
 
 def peg_health(spark: SparkSession, folder: str) -> DataFrame:
     """Find the assets that behave as if pegged, and tell how well each has held its peg."""
-    return assets.peg_health(daily.closes(open_tables(spark, folder).quotes().drop("market_cap")))
+    return assets.peg_health(_marked_closes(spark, folder))
 
 
 PEG_HEALTH_SQL = f"""
-WITH closes AS ({sql.CLOSES}), compared AS (
-    SELECT *, abs(100 * (price - peg_price) / peg_price) AS deviation,
+WITH closes AS ({_MARKED_CLOSES_SQL}), compared AS (
+    SELECT *, abs(100 * (close - peg_price) / peg_price) AS deviation,
            round(deviation, 6) > 1 AS is_off
     FROM closes
-    JOIN (SELECT coin_id, median(price) AS peg_price FROM closes GROUP BY coin_id) USING (coin_id)
+    JOIN (SELECT coin_id, median(close) AS peg_price FROM closes GROUP BY coin_id) USING (coin_id)
 )
-SELECT coin_id, peg_price, count(*) AS days, count(*) FILTER (is_off) AS days_off_peg,
+SELECT coin_id, peg_price, count(close) AS days, count(*) FILTER (is_off) AS days_off_peg,
        avg(deviation) AS mean_deviation_pct, max(deviation) AS worst_deviation_pct,
-       max(quote_date) FILTER (is_off) AS last_off_peg_date
-FROM compared GROUP BY coin_id, peg_price HAVING count(*) >= 30 AND 5 * days_off_peg <= count(*)
+       max(quote_date) FILTER (is_off) AS last_off_peg_date, count(*) FILTER (is_spike) AS spikes
+FROM compared GROUP BY coin_id, peg_price
+HAVING count(close) >= 30 AND 5 * days_off_peg <= count(close)
+"""
+
+
+def supply_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the days on which units of an asset were issued or burned, from its cap and price."""
+    tables = open_tables(spark, folder)
+    quotes = tables.quotes().unionByName(history_quotes(tables.bridged_history()))
+    return assets.supply_steps(daily.closes(quotes.where("market_cap > 0")))
+
+
+SUPPLY_CHANGES_SQL = f"""
+WITH supplies AS (
+    SELECT coin_id, observed_at::DATE AS quote_date, market_cap / price AS supply
+    FROM ({sql.quotes_of(history="(FROM bronze_history UNION ALL FROM bridged_history)")})
+    WHERE price > 0 AND market_cap > 0 AND observed_at > TIMESTAMP '1970-01-01'
+    QUALIFY row_number() OVER (
+        PARTITION BY coin_id, quote_date
+        ORDER BY observed_at DESC, data_source DESC, price DESC, market_cap DESC) = 1
+)
+SELECT coin_id, quote_date, lag(quote_date) OVER in_order AS previous_date,
+       CASE WHEN round(min(supply) OVER later / max(supply) OVER earlier, 9) >= 1.05 THEN 'issue'
+            WHEN round(max(supply) OVER later / min(supply) OVER earlier, 9) <= 0.95 THEN 'burn'
+       END AS direction,
+       lag(supply) OVER in_order AS previous_supply, supply,
+       100 * (supply / previous_supply - 1) AS change_pct,
+       count(*) OVER earlier + count(*) OVER later = 6 AS is_confirmed
+FROM supplies
+WINDOW in_order AS (PARTITION BY coin_id ORDER BY quote_date),
+       earlier AS (in_order ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+       later AS (in_order ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+QUALIFY direction IS NOT NULL
+"""
+
+
+def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Score trading on moving-average crossings against simply holding each asset."""
+    return backtest.crossover_returns(_series(spark, folder))
+
+
+CROSSOVER_BACKTEST_SQL = f"""
+WITH quotes AS (
+    SELECT *, price / avg(price) OVER (in_order ROWS 24 PRECEDING) - 1 AS deviation,
+           lead(price) OVER in_order AS fill
+    FROM ({sql.SOUND_SERIES}) WINDOW in_order AS (PARTITION BY coin_id ORDER BY observed_at)
+), crossings AS (
+    SELECT * FROM quotes WHERE abs(deviation) >= 1e-11
+    QUALIFY sign(deviation) != lag(sign(deviation)) OVER (PARTITION BY coin_id ORDER BY observed_at)
+), deals AS (
+    SELECT coin_id, fill AS bought, lead(fill) OVER (PARTITION BY coin_id ORDER BY observed_at) sold
+    FROM crossings QUALIFY deviation > 0 AND fill IS NOT NULL
+), ends AS (
+    SELECT coin_id, arg_max(price, observed_at) AS last_price,
+           ln(last_price / arg_min(price, observed_at)) AS held
+    FROM quotes GROUP BY coin_id
+), totals AS (
+    SELECT coin_id, held, count(bought) AS trades,
+           count(*) FILTER (coalesce(sold, last_price) > bought) AS winning_trades,
+           coalesce(sum(ln(coalesce(sold, last_price) / bought)), 0) AS traded
+    FROM ends LEFT JOIN deals USING (coin_id) GROUP BY coin_id, held
+)
+SELECT coin_id, trades, winning_trades, IF(abs(traded) < 1e-9, 0, traded) AS strategy_log_return,
+       IF(abs(held) < 1e-9, 0, held) AS hold_log_return,
+       IF(abs(traded - held) < 1e-9, 0, traded - held) AS excess_log_return
+FROM totals
 """
 
 
