@@ -59,7 +59,7 @@ def maintain_alerts(
         needed = materialize(_periods_around(fresh, counts.read_offers(), preceding + 1))
         parts = prices.parts_of(needed.selectExpr("period AS observed_at"))
         stored = prices.read_offers(parts).withColumn("period", period)
-        nearby = materialize(stored.join(needed, list(_PERIOD), "left_semi"))
+        nearby = materialize(stored.join(needed, list(_PERIOD)))
 
         marked = fresh.withColumn("is_new", F.lit(True))
         known = marked.unionByName(nearby, allowMissingColumns=True)
@@ -67,7 +67,8 @@ def maintain_alerts(
         standing = table.read(table.parts_of(judged)).selectExpr(*silver.KEY, f"{_ALERT} AS stood")
         compared = judged.join(standing, list(silver.KEY), "left")
         table.append(compared.where(f"{_ALERT} IS DISTINCT FROM stood"))
-        counts.append(nearby.groupBy(*_PERIOD).agg(F.expr("count(DISTINCT observed_at) AS quotes")))
+        grown = nearby.where("is_touched").groupBy(*_PERIOD)
+        counts.append(grown.agg(F.expr("count(DISTINCT observed_at) AS quotes")))
 
     return runner.start(live_prices(live), apply, lake.checkpoint("alerts"), every)
 
@@ -90,7 +91,7 @@ def _periods_around(fresh: DataFrame, counts: DataFrame, reach: int) -> DataFram
         .withColumn("through", F.sum("quotes").over(forward))
         .withColumn("distance", F.least(since_touched, until_touched))
         .where(F.col("distance") < reach)
-        .select(*_PERIOD)
+        .select(*_PERIOD, "is_touched")
     )
 
 
