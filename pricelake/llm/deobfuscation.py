@@ -98,7 +98,7 @@ def _transducer(pattern: str, rewrite: Callable[[re.Match], str]) -> Transducer:
 
 TRANSDUCERS = (
     # Wide, styled, foreign and invisible characters. Accented Latin letters are no disguise.
-    Transducer(re.compile(r"[^\x00-\x7f\xc0-ɏ]"), _plain_character),
+    Transducer(re.compile(r"[^\x00-\x7f\xc0-\u024f]"), _plain_character),
     _transducer(
         rf"(?:\+ ?|\bplus |\b){_DIGIT}(?:(?:{_DOT}| point |\.|[ ()-]{{1,3}}){_DIGIT})+",
         _plain_number,
