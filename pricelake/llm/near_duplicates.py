@@ -21,6 +21,10 @@ from pricelake.llm.frames import stored
 from pricelake.operators.components import connected_components
 from pricelake.sources.scratch import unique_name
 
+# A bitmap of 8 MB at most. Beyond some ten million ids it lets more and more others through.
+_BITMAP_PAGES = 2048
+_PAGE_BITS = 32_768
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,16 +62,39 @@ def near_duplicate_groups(
     of all its texts. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select("doc_id", frames.text_or_empty().alias("text"))
+    return frames.stored_result(docs.sparkSession, lambda: _groups(texts, similarity, forest))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
+    """The rows of ``docs`` that stay: of each group of near duplicates the least ``doc_id``.
+
+    Of rows that share an id, one with the least text stays. Rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, similarity, forest)
+    place = unique_name("place")
+    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
+    return (
+        docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+        .withColumn(place, F.row_number().over(by_text))
+        .where(F.col(place) == 1)
+        .drop(place)
+        .unionByName(docs.where("doc_id IS NULL"))
+    )
+
+
+def _groups(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     sketched = stored(_sketch(texts, similarity, forest))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets are collapsed first, and only the first of them enters the forest.
-    originals = stored(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    distinct = linkable.join(originals, ["fingerprint", "doc_id"], "left_semi")
-    copies = linkable.join(originals.withColumnRenamed("doc_id", "other_id"), "fingerprint")
+    by_set = linkable.groupBy("fingerprint", "n_shingles", "signature")
+    distinct = stored(by_set.agg(F.min("doc_id").alias("doc_id")))
+    copies = linkable.join(distinct.selectExpr("fingerprint", "doc_id AS other_id"), "fingerprint")
 
     members = stored(_in_regions(_entries(distinct, forest), forest.depths[0]))
     candidates = stored(_neighbours(members, similarity, forest))
-    texts = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    texts = stored(_texts_of(members, texts))
 
     closest = _closest(candidates)
     links = _confirmed(closest, texts, similarity)
@@ -89,25 +116,6 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
-) -> DataFrame:
-    """The rows of ``docs`` that stay: of each group of near duplicates the least ``doc_id``.
-
-    Of rows that share an id, one with the least text stays. Rows without an id all stay.
-    """
-    groups = near_duplicate_groups(docs, similarity, forest)
-    place = unique_name("place")
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    return (
-        docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
-        .withColumn(place, F.row_number().over(by_text))
-        .where(F.col(place) == 1)
-        .drop(place)
-        .unionByName(docs.where("doc_id IS NULL"))
-    )
-
-
 def _sketch(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     n_hashes = forest.trees * forest.depths[-1]
     sketch = frames.per_text(
@@ -183,6 +191,17 @@ def _common_prefix(key: str, other: str, forest: Forest) -> Column:
     return shared
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of ``members``. A bitmap of their ids keeps most others out of the shuffle."""
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(_BITMAP_PAGES * _PAGE_BITS))
+    page, bit = F.floor(spot / _PAGE_BITS), (spot % _PAGE_BITS).cast("int")
+    pages = members.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    bitmap = pages.agg(F.map_from_entries(F.collect_list(F.struct("page", "bits")))).scalar()
+    byte = F.substring(F.try_element_at(bitmap, page), F.shiftright(bit, 3) + 1, 1)
+    is_set = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
+    return texts.where(is_set).join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
 def _closest(candidates: DataFrame) -> DataFrame:
     """Each document's closest candidate, and its earliest one, which keeps chains short."""
     choices = F.array(F.max_by("other_id", F.struct("closeness", "other_id")), F.min("other_id"))
