@@ -21,8 +21,8 @@ from pricelake.llm.frames import stored
 from pricelake.operators.components import connected_components
 from pricelake.sources.scratch import unique_name
 
-# A bitmap of 8 MB at most. Beyond some ten million ids it lets more and more others through.
-_BITMAP_PAGES = 2048
+# A bitmap of 1 MB at most. Beyond a million or so ids it lets more and more others through.
+_BITMAP_PAGES = 256
 _PAGE_BITS = 32_768
 
 
