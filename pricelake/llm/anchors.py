@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm import arrays
+from pricelake.llm import arrays, frames
 
 # Text per bucket. The records of a bucket, or its texts, are what a task holds at a time.
 _BUCKET_BYTES = 6 << 20
@@ -47,7 +47,7 @@ def shared_pieces(texts: DataFrame, width: int) -> DataFrame:
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(tasks, size // _BUCKET_BYTES)
     # The order makes a repeated task form the same batches, and so deal its runs out alike.
-    runs = (
+    runs = frames.stored(
         texts.sortWithinPartitions("doc_id", "variant")
         .mapInArrow(partial(_deal_runs, width=width, buckets=buckets), _schema(_ANCHORED))
         .groupBy("bucket")

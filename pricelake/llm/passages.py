@@ -40,10 +40,7 @@ def remove_repeated_passages(
     texts = docs.where(doc_id.isNotNull()).select(
         doc_id.alias("doc_id"), variant.alias("variant"), frames.utf8_bytes().alias("data")
     )
-    digest = F.substring(F.unhex(F.sha2("data", 256)), 1, 16)
-    pieces = anchors.shared_pieces(texts, min_bytes)
-    pieces = frames.stored(pieces.withColumns({"digest": digest, "length": F.length("data")}))
-    cuts = frames.stored(_cuts(pieces, _judge_pieces(pieces, min_bytes, max_home_bytes)))
+    cuts = frames.stored_result(docs.sparkSession, lambda: _cuts(texts, min_bytes, max_home_bytes))
 
     names = cut_id, cut_variant, cut_spans = [unique_name(name) for name in cuts.columns]
     same_row = (doc_id == F.col(cut_id)) & (variant == F.col(cut_variant))
@@ -123,13 +120,20 @@ def _judge_block(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return pieces.select(["digest", "first_doc"]).append_column("spans", spans)
 
 
-def _cuts(pieces: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _cuts(texts: DataFrame, width: int, max_home_bytes: int) -> DataFrame:
     """Each text's byte ranges to remove, in order, with start and end in the halves of a long."""
+    summary = {
+        "digest": F.substring(F.unhex(F.sha2("data", 256)), 1, 16),
+        "length": F.length("data"),
+    }
+    pieces = frames.stored_result(
+        texts.sparkSession, lambda: anchors.shared_pieces(texts, width).withColumns(summary)
+    )
     whole = F.array(_span(F.lit(0), F.col("length")))
     lost = F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("spans"))
     cut = F.expr("shiftleft(bigint(start + span.start), 32) + start + span.end")
     return (
-        pieces.join(verdicts, "digest")
+        pieces.join(_judge_pieces(pieces, width, max_home_bytes), "digest")
         .withColumn("span", F.explode(lost))
         .groupBy("doc_id", "variant")
         .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
