@@ -16,7 +16,7 @@ from pricelake.ingest import requests
 from pricelake.lake import Lake
 from pricelake.layers.bronze import history_quotes, live_quotes
 from pricelake.layers.serving import DashboardPage
-from pricelake.plans import cycle, ingestion, maintenance, refresh, repair
+from pricelake.plans import archive, cycle, ingestion, maintenance, refresh, repair
 from pricelake.session import get_session
 from pricelake.sources import files, hour_folders
 from pricelake.sources.landing import Landing
@@ -147,6 +147,11 @@ def _compact(options: Options) -> None:
         table.compact()
 
 
+def _archive(options: Options) -> None:
+    """Move the bronze rows that gold no longer needs into the archive, and report by asset."""
+    _deliver(archive.archive_cold_rows(_lake(options), _clock(options)), options.output)
+
+
 def _superseded(options: Options) -> None:
     """List the folders of old table versions, which may be expired once nobody reads them."""
     for folder in maintenance.superseded_folders(_lake(options)):
@@ -228,6 +233,7 @@ _COMMANDS = {
     "cycle": (_cycle, *_LAKE, "--clock", "--no-gate"),
     "build": (_build, *_LAKE, "--clock", "--no-gate"),
     "compact": (_compact, *_LAKE),
+    "archive": (_archive, *_LAKE, "--clock", "--output"),
     "superseded": (_superseded, *_LAKE),
     "stream": (_stream, "stream", *_LAKE, "--responses", "--clock", "--no-gate", "--every"),
     "dashboard": (_dashboard, *_LAKE, "--asset", "--figure", "--output"),

@@ -111,7 +111,8 @@ class Lake:
 
     def publish_silver(self) -> None:
         """Name the view ``silver_prices``, which follows both bronze tables from now on."""
-        silver.publish_view(self.spark, files.make_folder(self.spark, self.live.path), self.history)
+        live = files.make_folder(self.spark, self.live.locations()[-1])
+        silver.publish_view(self.spark, live, self.history)
 
     def register_views(self) -> None:
         """Name silver, and the stored tables as they are now, for SQL in this session."""

@@ -84,8 +84,9 @@ def import_history_files(lake: Lake, folder: str) -> None:
 
 def replace_assets(table: VersionedTable, assets: DataFrame, rows: DataFrame) -> None:
     """Swap all stored rows of ``assets`` for ``rows``, in one step."""
-    if not table.current().folders:
-        table.replace(rows)
+    now = table.current()
+    if not now.folders:
+        table.replace(rows, **now.notes)
         return
     parts = table.parts_of(assets)
     kept = table.read(parts).join(assets, "coin_id", "left_anti")

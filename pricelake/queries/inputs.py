@@ -9,6 +9,7 @@ from pricelake import schemas
 from pricelake.lake import Lake
 from pricelake.layers import gold, serving, silver
 from pricelake.layers.bronze import Bronze
+from pricelake.plans.archive import whole_bronze
 from pricelake.sources import files, scratch
 from pricelake.sources.append_table import AppendTable
 from pricelake.sources.landing import Landing
@@ -142,7 +143,7 @@ class Tables:
 
 
 class LakeTables(Tables):
-    """The same five tables, as the lake in ``folder`` holds them."""
+    """The same five tables, as the lake in ``folder`` holds them. Batches include its archive."""
 
     def _table(self, name: str) -> Landing | AppendTable | VersionedTable:
         lake = Lake(self.spark, self.folder)
@@ -155,7 +156,12 @@ class LakeTables(Tables):
         }[name]
 
     def read(self, name: str) -> DataFrame:
-        return self._table(name).read().select(SCHEMAS[name].names)
+        if name.startswith("bronze_"):
+            bronze = whole_bronze(Lake(self.spark, self.folder))
+            rows = bronze.live if name == "bronze_live" else bronze.history
+        else:
+            rows = self._table(name).read()
+        return rows.select(SCHEMAS[name].names)
 
     def stream(self, name: str) -> DataFrame:
         table = self._table(name)

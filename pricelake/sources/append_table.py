@@ -2,12 +2,14 @@
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricelake.sources import files
-from pricelake.sources.parquet import conform, read_folders, stream_parquet
+from pricelake.sources.parquet import conform, no_rows, read_folders, read_parquet, stream_parquet
+from pricelake.sources.scratch import unique_name
 
 # What Spark names the folder of a null value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -27,14 +29,19 @@ class AppendTable:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
 
+    def locations(self) -> list[str]:
+        """Where the table has lain, with one more folder per archiving. The last is current."""
+        return [self.path, *(f"{self.path}_kept/{run}" for run in self._archive_runs())]
+
     def read(self) -> DataFrame:
         """The rows stored now."""
-        folders = [self.path] if files.exists(self.spark, self.path) else []
+        location = self.locations()[-1]
+        folders = [location] if files.exists(self.spark, location) else []
         return read_folders(self.spark, folders, self.schema)
 
     def stream(self) -> DataFrame:
         """The stored rows and those appended later, without the folder columns."""
-        folder = files.make_folder(self.spark, self.path)
+        folder = files.make_folder(self.spark, self.locations()[-1])
         return stream_parquet(self.spark, folder, self._file_schema())
 
     def appends(self) -> int:
@@ -52,20 +59,43 @@ class AppendTable:
         A caller that knows their ``folders`` spares the pass that finds them.
         """
         folders = self._folders_of(rows) if folders is None else folders
-        arranged = conform(rows, self.schema).hint("rebalance", *self.partition_by)
-        arranged.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        self._write(rows, self.locations()[-1])
         self._journal().create(self.appends() + 1, json.dumps(sorted(folders)))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, which also completes an interrupted append.
 
-        Only the folders that ``rows`` would go to are listed and searched.
+        Only the folders that ``rows`` would go to are listed and searched, in the archive too.
         """
         folders = self._folders_of(rows)
-        self.append(rows.join(self._read_folders(folders), list(self.key), "left_anti"), folders)
+        stored = self._read_folders(folders, *self._archive_folders())
+        self.append(rows.join(stored, list(self.key), "left_anti"), folders)
+
+    def archive(self, kept: DataFrame, cold: DataFrame) -> None:
+        """Go on with ``kept`` in a new folder and add ``cold`` to the archive, in one step."""
+        earlier, run = self._archive_runs(), unique_name("run")
+        self._write(kept, f"{self.path}_kept/{run}")
+        self._write(cold, f"{self.path}_archive/{run}")
+        self._journal("_archives").create(len(earlier) + 1, json.dumps([*earlier, run]))
+
+    def read_archive(self) -> DataFrame:
+        """The rows that archiving has taken out of the table."""
+        runs = (read_parquet(self.spark, path, self.schema) for path in self._archive_folders())
+        return reduce(DataFrame.union, runs, no_rows(self.spark, self.schema))
+
+    def _write(self, rows: DataFrame, location: str) -> None:
+        arranged = conform(rows, self.schema).hint("rebalance", *self.partition_by)
+        arranged.write.mode("append").partitionBy(*self.partition_by).parquet(location)
+
+    def _archive_runs(self) -> list[str]:
+        journal = self._journal("_archives")
+        return json.loads(journal.read(number)) if (number := journal.length()) else []
+
+    def _archive_folders(self) -> list[str]:
+        return [f"{self.path}_archive/{run}" for run in self._archive_runs()]
 
-    def _journal(self) -> files.Journal:
-        return files.Journal(self.spark, f"{self.path}/_appends")
+    def _journal(self, name: str = "_appends") -> files.Journal:
+        return files.Journal(self.spark, f"{self.path}/{name}")
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         if not self.partition_by:
@@ -75,8 +105,9 @@ class AppendTable:
             for row in rows.select(*self.partition_by).distinct().collect()
         }
 
-    def _read_folders(self, folders: set[str]) -> DataFrame:
-        paths = (f"{self.path}/{folder}" for folder in folders)
+    def _read_folders(self, folders: set[str], *also_under: str) -> DataFrame:
+        roots = (self.locations()[-1], *also_under)
+        paths = (f"{root}/{folder}" for root in roots for folder in folders)
         present = [path for path in paths if files.exists(self.spark, path)]
         return read_folders(self.spark, present, self._file_schema())
 
