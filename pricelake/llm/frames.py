@@ -1,6 +1,7 @@
 """DataFrame helpers that the operators share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pricelake.sources import scratch
 
 SPANS = "array<struct<start: int, end: int>>"
 _WORD = r"[^\x20\x09-\x0D]+"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -63,10 +64,20 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     """What ``build`` returns, :func:`stored`. The tables that it stored on the way are removed."""
     path = f"{scratch.new_folder(spark, 'stage')}/rows"
     with scratch.scope():
-        rows, before = build(), spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        rows = build()
+        with settings(spark, _FREE_SHUFFLES):
             rows.write.parquet(path)
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run the jobs of a block under these session settings, and then restore the earlier ones."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -24,6 +24,8 @@ from pricelake.sources.scratch import unique_name
 # A bitmap of 1 MB at most. Beyond a million or so ids it lets more and more others through.
 _BITMAP_PAGES = 256
 _PAGE_BITS = 32_768
+# A batch of texts is held several times outside the heap, by Spark and by its Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,8 @@ def near_duplicate_groups(
     of all its texts. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select("doc_id", frames.text_or_empty().alias("text"))
-    return frames.stored_result(docs.sparkSession, lambda: _groups(texts, similarity, forest))
+    with frames.settings(docs.sparkSession, _SMALL_BATCHES):
+        return frames.stored_result(docs.sparkSession, lambda: _groups(texts, similarity, forest))
 
 
 def drop_near_duplicates(

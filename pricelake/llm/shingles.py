@@ -4,6 +4,9 @@ Words are runs of characters other than ASCII white space, with A-Z lower-cased.
 words than a shingle has one shingle, its whole sequence; a text without words has none.
 """
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,19 +23,12 @@ def hashed_sets(texts: pa.Array, width: int) -> pa.ListArray:
     words = arrays.split_words(pc.ascii_lower(texts))
     vocabulary = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
-    # Zeros after each text fill up the one shingle of a short text.
-    padded = np.zeros(len(words.ids) + width * len(texts), np.uint64)
-    padded[np.arange(len(words.ids)) + width * words.owner] = word_hashes[words.ids]
-    hashes = arrays.over_windows(padded, width, arrays.combine_hashes).view(np.int64)
-
-    n_words = words.per_text()
-    starts = arrays.offsets_of(n_words + width)[:-1]
-    counts = np.maximum(n_words - width + 1, n_words > 0)
-    for start, end in zip(starts.tolist(), (starts + counts).tolist()):
+    hashes, counts = _shingles(words, word_hashes[words.ids], width, arrays.combine_hashes)
+    hashes, bounds = hashes.view(np.int64), arrays.offsets_of(counts)
+    for start, end in pairwise(bounds.tolist()):
         hashes[start:end].sort()
-    hashes = hashes[arrays.index_ranges(starts, counts)]
-    distinct = arrays.run_starts(np.repeat(starts, counts), hashes)
-    offsets = np.searchsorted(distinct, arrays.offsets_of(counts))
+    distinct = arrays.run_starts(np.repeat(bounds[:-1], counts), hashes)
+    offsets = np.searchsorted(distinct, bounds)
     return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes[distinct])
 
 
@@ -56,14 +52,45 @@ def sketches(texts: pa.Array, width: int, n_hashes: int, seed: int) -> pa.Array:
 
 def are_similar(texts: pa.Array, others: pa.Array, width: int, percent: int) -> pa.Array:
     """Whether each two texts share ``percent`` of all their shingles, compared word for word."""
-    verdicts = []
-    for text, other in zip(texts, others):
-        own, theirs = _shingle_set(text.as_py(), width), _shingle_set(other.as_py(), width)
-        shared = len(own & theirs)
-        verdicts.append(shared > 0 and 100 * shared >= percent * (len(own) + len(theirs) - shared))
-    return pa.array(verdicts, pa.bool_())
+    sizes = arrays.byte_lengths(texts) + arrays.byte_lengths(others)
+    verdicts = np.zeros(len(texts), bool)
+    for chunk in arrays.slices(sizes, arrays.CHUNK_BYTES):
+        in_both, in_either = overlaps(texts[chunk], others[chunk], width)
+        verdicts[chunk] = (in_both > 0) & (100 * in_both >= percent * in_either)
+    return pa.array(verdicts)
+
+
+def overlaps(texts: pa.Array, others: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the intersection and the union of each two texts' sets.
+
+    Shingles are numbered instead of hashed, so no collision can add to an overlap.
+    """
+    words = arrays.split_words(pc.ascii_lower(pa.concat_arrays([texts, others])))
+    numbers, counts = _shingles(words, words.ids.astype(np.int64) + 1, width, _number_pairs)
+    side, pair = (np.repeat(each, counts) for each in np.divmod(range(len(counts)), len(texts)))
+    held = np.sort(pair << 32 | numbers << 1 | side)
+
+    def distinct_per_pair(keys: np.ndarray) -> np.ndarray:
+        return np.bincount(held[arrays.run_starts(keys)] >> 32, minlength=len(texts))
+
+    in_either = distinct_per_pair(held >> 1)
+    return distinct_per_pair(held) - in_either, in_either
+
+
+def _shingles(
+    words: arrays.Tokens, values: np.ndarray, width: int, combine: Callable
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words' ``values`` combined for each shingle in turn, and how many each text has."""
+    # Zeros after each text fill up the one shingle of a short text.
+    padded = np.zeros(len(values) + width * words.n_texts, values.dtype)
+    padded[np.arange(len(values)) + width * words.owner] = values
+    n_words = words.per_text()
+    starts = arrays.offsets_of(n_words + width)[:-1]
+    counts = np.maximum(n_words - width + 1, n_words > 0)
+    return arrays.over_windows(padded, width, combine)[arrays.index_ranges(starts, counts)], counts
 
 
-def _shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
-    words = text.encode().lower().split()
-    return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))
+def _number_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A number below 2**31 for each ordered pair of such numbers, which only equal pairs share."""
+    numbers = left * (right.max() + 1) + right
+    return numbers if numbers.max() < 1 << 31 else np.unique(numbers, return_inverse=True)[1]
