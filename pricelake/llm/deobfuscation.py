@@ -16,6 +16,8 @@ _LOOKALIKES = {
     **dict(zip("αινορΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aivopABEZHIKMNOPTYX")),
     **dict(zip("‐‑‒−。", "----.")),
 }
+# Letters that pass for 0 and 1 inside a number.
+_LETTER_DIGITS = str.maketrans("OoIl", "0011")
 # Digits as English, German, French and Spanish words, from 0 to 9.
 _SPELLINGS = (
     "zero one two three four five six seven eight nine",
@@ -84,6 +86,11 @@ def _plain_character(match: re.Match) -> str:
     return compatible if compatible.isascii() else _LOOKALIKES.get(character, character)
 
 
+def _plain_digits(match: re.Match) -> str:
+    digits, letters = (sum(map(test, match[0])) for test in (str.isdigit, str.isalpha))
+    return match[0].translate(_LETTER_DIGITS) if digits >= letters else match[0]
+
+
 def _plain_number(match: re.Match) -> str:
     tokens = re.findall(r"[^\W_]+|[.+]", match[0].lower())
     signs = {"plus": "+", "dot": ".", "point": "."}
@@ -99,6 +106,8 @@ def _transducer(pattern: str, rewrite: Callable[[re.Match], str]) -> Transducer:
 TRANSDUCERS = (
     # Wide, styled, foreign and invisible characters. Accented Latin letters are no disguise.
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\u024f]"), _plain_character),
+    # Letters among at least as many digits. A word such as "I" beside a number stays a word.
+    Transducer(re.compile(r"\b[0-9OoIl]+(?:[.-][0-9OoIl]+)*\b"), _plain_digits),
     _transducer(
         rf"(?:\+ ?|\bplus |\b){_DIGIT}(?:(?:{_DOT}| point |\.|[ ()-]{{1,3}}){_DIGIT})+",
         _plain_number,
@@ -110,6 +119,7 @@ TRANSDUCERS = (
 
 # No transducer changes a text that lacks all of these. The pattern is for Arrow's fast matcher.
 CUE = (
+    r"[0-9][.-]?[OoIl]|[OoIl][.-]?[0-9]|"
     r"[^\x00-\x7f\x{c0}-\x{24f}]| @ |(?i:[\[({<_] ?(?:at|dot|@|\.) ?[\])}>_]"
     rf"|\b(?:dot|point|plus|{'|'.join(DIGIT_WORDS)})\b)"
 )

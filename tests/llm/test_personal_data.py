@@ -20,8 +20,11 @@ DISGUISED = [
     ("ip", "one nine two dot zero dot two dot four one"),
     ("ip", "192[.]0[.]2[.]41"),
     ("ip", "١٩٢.٠.٢.٤١"),
+    ("ip", "192.O.2.4l"),
+    ("card", "4l11 11I1 1111 1111"),
     ("card", "four one one one 1111 1111 one-one-one-one"),
     ("card", "𝟒𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏"),
+    ("phone", "+1 202-555-O1\u041eO"),
     ("phone", "plus one two zero two five five five zero one four three"),
     ("phone", "+vier neun drei null fünf fünf fünf null eins"),
 ]
@@ -29,6 +32,7 @@ CLEAN = [
     "Look at example.org, or meet at the dot on the map at nine.",
     "One or two of the three were four, five or six years old (at most).",
     "Version 3.4 came out in 2019 — ½ of it in ﬁve days.",
+    "See parts I.I.I.1 and II.o.l.2 of the manual.",
     prose(1, 500),
 ]
 
