@@ -29,7 +29,9 @@ DIGIT_WORDS = {word: str(digit) for row in _SPELLINGS for digit, word in enumera
 # A spelled digit is ordinary prose unless its number has this many digits.
 _LEAST_DIGITS = 4
 
-_DIGIT = rf"(?:[0-9]+|{'|'.join(DIGIT_WORDS)})\b"
+_WORD = "|".join(DIGIT_WORDS)
+_DIGIT = rf"(?:[0-9]+|{_WORD})\b"
+_EDGE_WORDS = re.compile(rf"(?is)(?:(?:{_WORD})[ ().-]{{1,3}})?(.*?)(?:[ ().-]{{1,3}}(?:{_WORD}))?")
 _OPEN, _CLOSE = r" {0,3}[\[({<] ?", r" ?[\])}>] {0,3}"
 _DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| {{1,3}}dot {{1,3}}|_dot_)"
 _LABEL = r"[a-z0-9-]{1,63}"
@@ -121,7 +123,7 @@ TRANSDUCERS = (
 CUE = (
     r"[0-9][.-]?[OoIl]|[OoIl][.-]?[0-9]|"
     r"[^\x00-\x7f\x{c0}-\x{24f}]| @ |(?i:[\[({<_] ?(?:at|dot|@|\.) ?[\])}>_]"
-    rf"|\b(?:dot|point|plus|{'|'.join(DIGIT_WORDS)})\b)"
+    rf"|\b(?:dot|point|plus|{_WORD})\b)"
 )
 
 
@@ -138,3 +140,8 @@ def normalize(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
         return start, end
 
     return text, source_span
+
+
+def without_edge_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span less one spelled digit at either end, which may be a word of the prose around it."""
+    return _EDGE_WORDS.fullmatch(text, start, end).span(1)

@@ -52,8 +52,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Offsets count code points of ``text`` and the end is exclusive. Plain spans are the leftmost
     non-overlapping matches of their kind that pass its test. A disguised span is added unless a
-    plain one of its kind contains it. Null and empty texts have no spans; time is linear in the
-    length of a text.
+    plain one of its kind contains it, apart from a word such as "one" or "un" at either end. Null
+    and empty texts have no spans; time is linear in the length of a text.
     """
     returns = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
     return docs.withColumn("pii_spans", frames.per_text(_find_in_all, returns))
@@ -95,8 +95,9 @@ def _find(text: str, may_be_disguised: bool) -> list[Span]:
         found = {(kind, start, end, False) for start, end in plain}
         for span in _detect(normalized, kind) if normalized != text else ():
             start, end = source_span(*span)
-            before = bisect_right(plain, (start, len(text)))
-            if not before or plain[before - 1][1] < end:
+            core_start, core_end = deobfuscation.without_edge_words(text, start, end)
+            before = bisect_right(plain, (core_start, len(text)))
+            if not before or plain[before - 1][1] < core_end:
                 found.add((kind, start, end, True))
         spans += sorted(found)
     return spans

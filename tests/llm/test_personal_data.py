@@ -84,6 +84,13 @@ def test_redaction_replaces_identifiers_and_nothing_else(spark):
     assert [row.text for row in redacted.collect()] == expected
 
 
+def test_a_word_beside_a_complete_number_is_not_a_digit(spark):
+    texts = ["Au +1 202 555-0143 Un agent répond", "the one 92.0.2.1 I saw", "+1 202 555 0143 I"]
+    redacted = redact_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id")
+    expected = ["Au <PHONE> Un agent répond", "the one <IP> I saw", "<PHONE> I"]
+    assert [row.text for row in redacted.collect()] == expected
+
+
 def test_very_long_runs_and_no_texts(spark):
     runs = ["a" * 500_000, "7" * 500_000 + ".1.1.1x", "1 " * 200_000, "one " * 100_000, " " * 10**5]
     docs = documents(spark, enumerate(f"{run}, ann@example.org" for run in runs))
