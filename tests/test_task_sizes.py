@@ -61,6 +61,7 @@ def bytes_per_task(node):
     "module, name",
     [
         (analytics, "moving_average_true_24h"),
+        (analytics, "price_change_true_24h"),
     ],
 )
 def test_tasks_keep_their_size_with_eight_times_the_assets(
