@@ -6,7 +6,7 @@ import pytest
 
 from pricelake.functions.times import HOUR
 from pricelake.operators.slicing import HEAVY_ROWS_SETTING
-from pricelake.queries import analytics
+from pricelake.queries import analytics, monitoring
 from pricelake.queries.inputs import CLOCK, LEADER
 from tests import made_up
 from tests.compare import assert_matches_sql
@@ -62,6 +62,7 @@ def bytes_per_task(node):
     [
         (analytics, "moving_average_true_24h"),
         (analytics, "price_change_true_24h"),
+        (monitoring, "source_reconciliation"),
     ],
 )
 def test_tasks_keep_their_size_with_eight_times_the_assets(
