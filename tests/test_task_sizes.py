@@ -63,6 +63,7 @@ def bytes_per_task(node):
         (analytics, "moving_average_true_24h"),
         (analytics, "price_change_true_24h"),
         (monitoring, "source_reconciliation"),
+        (analytics, "crossover_backtest"),
     ],
 )
 def test_tasks_keep_their_size_with_eight_times_the_assets(
