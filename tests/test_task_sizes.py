@@ -64,6 +64,7 @@ def bytes_per_task(node):
         (analytics, "price_change_true_24h"),
         (monitoring, "source_reconciliation"),
         (analytics, "crossover_backtest"),
+        (analytics, "max_drawdown"),
     ],
 )
 def test_tasks_keep_their_size_with_eight_times_the_assets(
