@@ -7,6 +7,10 @@ each such run of windows. A run whose anchor is in no other document cannot repe
 The other runs are sent to the place where their anchor first occurs. Successive runs of a copied
 passage thus get the same home and travel as one piece. A frequent anchor is a home of its own. Hash
 collisions only add pieces; they never part equal windows.
+
+A passage with very many copies has only frequent anchors and falls into a piece for each. Only its
+earliest copy in each bucket of texts travels that way. The others are known to repeat it, and each
+is reported as one range.
 """
 
 from collections.abc import Iterator
@@ -40,7 +44,8 @@ def shared_pieces(texts: DataFrame, width: int) -> DataFrame:
     """The pieces of ``texts`` that may share a window of ``width`` bytes with another document.
 
     ``texts`` has ``doc_id``, ``variant`` (a well spread int) and ``data``, none of them null. The
-    pieces have the same columns, their byte offset ``start`` and their ``home``.
+    pieces have the same columns, their byte offset ``start``, their ``length`` and their ``home``.
+    A row without ``data`` and ``home`` is a range covered by pieces that a smaller ``doc_id`` has.
     """
     texts = texts.where(F.length("data") >= width)
     size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
@@ -59,7 +64,7 @@ def shared_pieces(texts: DataFrame, width: int) -> DataFrame:
         .cogroup(runs.groupBy("bucket"))
         .applyInArrow(
             lambda own, packed: _cut_pieces(own, packed, width),
-            "doc_id long, variant int, start int, home long, data binary",
+            "doc_id long, variant int, start int, length int, home long, data binary",
         )
     )
 
@@ -180,6 +185,32 @@ def _cut_pieces(texts: pa.Table, packed: pa.Table, width: int) -> pa.Table:
     content = dict(zip(keys, texts["data"].to_pylist()))
     places = zip(doc_id.tolist(), variant.tolist(), start.tolist(), (start + lengths).tolist())
     data = pa.array((content[doc, kind][lo:hi] for doc, kind, lo, hi in places), pa.binary())
-    return pa.table(
-        {"doc_id": doc_id, "variant": variant, "start": start, "home": home, "data": data}
+    place = {"doc_id": doc_id, "variant": variant, "start": start}
+    return _collapse_copies(
+        pa.record_batch(place | {"length": lengths.astype(np.int32), "home": home, "data": data})
     )
+
+
+def _collapse_copies(pieces: pa.RecordBatch) -> pa.Table:
+    """Replace the pieces that an earlier document also has by the maximal ranges they cover.
+
+    ``pieces`` are in order of text and start. Equal pieces have the same home, so the earliest one
+    stands there for all of them.
+    """
+    doc_id, variant, start, length = (column.to_numpy() for column in pieces.columns[:4])
+    content = pieces["data"].dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(pieces), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, content, doc_id)
+    is_copy = doc_id > earliest[content]
+
+    firsts = arrays.run_starts(doc_id, variant)
+    position = np.repeat(firsts, np.diff(firsts, append=len(pieces))) << 32 | start
+    starts, ends = arrays.merge_spans(position[is_copy], (position + length)[is_copy])
+    ranges = {
+        "doc_id": doc_id[starts >> 32],
+        "variant": variant[starts >> 32],
+        "start": starts.astype(np.int32),
+        "length": (ends - starts).astype(np.int32),
+    }
+    originals = pa.table(pieces.filter(~is_copy))
+    return pa.concat_tables([originals, pa.table(ranges)], promote_options="default")

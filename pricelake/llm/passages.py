@@ -80,14 +80,28 @@ def _judge_windows(pieces: DataFrame, width: int) -> DataFrame:
         "digest", "first_doc", start, F.substring("data", start + 1, width).alias("window")
     )
     earliest = windows.groupBy("window").agg(F.min("first_doc").alias("earliest"))
-    repeated = F.when(F.col("first_doc") > F.col("earliest"), _span(start, start + width))
+    repeated = F.when(F.col("first_doc") > F.col("earliest"), start)
     return (
         windows.join(earliest.hint("rebalance"), "window")
         .groupBy("digest", "first_doc")
-        .agg(F.collect_list(repeated).alias("spans"))
+        .agg(F.sort_array(F.collect_list(repeated)).alias("starts"))
+        .select("digest", "first_doc", _covered(F.col("starts"), width).alias("spans"))
     )
 
 
+def _covered(starts: Column, width: int) -> Column:
+    """The maximal spans that the windows at the sorted ``starts`` cover."""
+
+    def without_neighbour(side: int) -> Column:
+        def is_apart(start: Column, index: Column) -> Column:
+            return F.coalesce(F.abs(F.get(starts, index + side) - start) > width, F.lit(True))
+
+        return F.filter(starts, is_apart)
+
+    firsts, lasts = without_neighbour(-1), without_neighbour(1)
+    return F.zip_with(firsts, lasts, lambda first, last: _span(first, last + width))
+
+
 def _judge_homes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Regroup pieces that are sorted by home into blocks of whole homes, and judge each block."""
     unfinished = []
@@ -122,19 +136,18 @@ def _judge_block(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 def _cuts(texts: DataFrame, width: int, max_home_bytes: int) -> DataFrame:
     """Each text's byte ranges to remove, in order, with start and end in the halves of a long."""
-    summary = {
-        "digest": F.substring(F.unhex(F.sha2("data", 256)), 1, 16),
-        "length": F.length("data"),
-    }
-    pieces = frames.stored_result(
-        texts.sparkSession, lambda: anchors.shared_pieces(texts, width).withColumns(summary)
+    digest = F.substring(F.unhex(F.sha2("data", 256)), 1, 16)
+    shared = frames.stored_result(
+        texts.sparkSession, lambda: anchors.shared_pieces(texts, width).withColumn("digest", digest)
     )
-    whole = F.array(_span(F.lit(0), F.col("length")))
-    lost = F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("spans"))
+    pieces, copies = shared.where("digest IS NOT NULL"), shared.where("digest IS NULL")
+    place, whole = ["doc_id", "variant", "start"], _span(F.lit(0), F.col("length"))
+    lost = F.when(F.col("doc_id") > F.col("first_doc"), F.array(whole)).otherwise(F.col("spans"))
     cut = F.expr("shiftleft(bigint(start + span.start), 32) + start + span.end")
     return (
         pieces.join(_judge_pieces(pieces, width, max_home_bytes), "digest")
-        .withColumn("span", F.explode(lost))
+        .select(*place, F.explode(lost).alias("span"))
+        .unionByName(copies.select(*place, whole.alias("span")))
         .groupBy("doc_id", "variant")
         .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
     )

@@ -7,8 +7,8 @@ from itertools import groupby
 
 import pytest
 
-from pricelake.llm import queries
-from pricelake.llm.passages import remove_repeated_passages
+from pricelake.llm import anchors, queries
+from pricelake.llm.passages import _judge_windows, remove_repeated_passages
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose
 
 
@@ -57,6 +57,25 @@ def test_equals_brute_force(spark, as_if_large, width, max_home_bytes):
     assert cleaned.columns == [*docs.columns, "removed_spans"]
 
 
+def test_a_text_with_many_copies_makes_few_rows_for_each(spark):
+    # Made up for the test: one text with 300 exact and 300 slightly edited copies.
+    base = prose(1, 200)
+    texts = [base] * 300 + [edited(base, 1, seed) for seed in range(300)]
+    random.Random(0).shuffle(texts)
+    rows = list(enumerate(texts))
+    docs = documents(spark, rows)
+    as_bytes = docs.selectExpr("doc_id", "hash(doc_id) AS variant", "binary(text) AS data")
+    assert anchors.shared_pieces(as_bytes, 50).count() < 10 * len(rows)
+    assert outcome(remove_repeated_passages(docs)) == Counter(brute_force(rows, 50))
+
+
+def test_the_repeated_windows_of_a_piece_are_joined_into_spans(spark):
+    rows = [(b"a", 1, b"abcdef"), (b"b", 2, b"abcdeabc-cdef")]
+    pieces = spark.createDataFrame(rows, "digest binary, first_doc long, data binary")
+    spans = {row.first_doc: row.spans for row in _judge_windows(pieces, 3).collect()}
+    assert spans == {1: [], 2: [(0, 8), (9, 13)]}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(1, 50)), (2, prose(2, 50))]])
 def test_nothing_to_remove(spark, rows):
     assert outcome(remove_repeated_passages(documents(spark, rows))) == Counter(
