@@ -26,6 +26,9 @@ def max_drawdown(prices: Series) -> DataFrame:
 
     The series splits into episodes, each running from a quote at the peak to the next one. The
     quote that ends an episode is its recovery, so one pass finds both trough and recovery.
+
+    A pegged or rising asset has nearly as many episodes as quotes, so each slice of a heavy asset
+    hands on only its worst episode and its first recovery.
     """
     earliness = (-epoch_micros("observed_at")).alias("earliness")
     peaks = prices.running(
@@ -41,12 +44,30 @@ def max_drawdown(prices: Series) -> DataFrame:
         coalesce(peak.price, price) AS peak_price)) AS trough"""
     recovery = "min(IF(price >= peak.price, observed_at, NULL)) AS recovered_at"
 
-    def worst_episode(rows: DataFrame) -> DataFrame:
-        by_episode = rows.groupBy("coin_id", "episode.observed_at")
+    def worst_episode(rows: DataFrame, partition: list[str]) -> DataFrame:
+        by_episode = rows.groupBy(*partition, "episode.observed_at")
         episodes = by_episode.agg(F.expr(trough), F.expr(recovery))
-        return episodes.groupBy("coin_id").agg(F.expr("min(struct(trough, recovered_at)) AS worst"))
+        return episodes.groupBy(*partition).agg(
+            F.expr("min(struct(trough, recovered_at)) AS worst"),
+            F.expr("min(recovered_at) AS first_recovery"),
+        )
+
+    def worst_slice(slices: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy("coin_id").orderBy(F.desc("trough.trough_at"))
+        later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+        # A fall that outlasts its slice ends with the first recovery in any later one.
+        ended = "coalesce(recovered_at, IF(trough.share_of_peak < 1, next_recovery, NULL))"
+        return (
+            slices.select("coin_id", "worst.*", "first_recovery")
+            .withColumn("next_recovery", F.min("first_recovery").over(later))
+            .groupBy("coin_id")
+            .agg(
+                F.expr(f"min(struct(trough, {ended} AS recovered_at)) AS worst"),
+                F.expr("min(first_recovery) AS first_recovery"),
+            )
+        )
 
-    return peaks.summarize(worst_episode).selectExpr(
+    return peaks.summarize_parts(worst_episode, worst_slice).selectExpr(
         "coin_id",
         "worst.trough.peak_at",
         "worst.trough.peak_price",

@@ -77,3 +77,42 @@ def test_tasks_keep_their_size_with_eight_times_the_assets(
 
     small, large = map(largest_task, small_and_large)
     assert large < 3 * small
+
+
+def hourly_history(folder, **prices: list[float]) -> str:
+    """Tables in which each asset has these made-up prices, an hour apart."""
+    history = [
+        (asset, CLOCK - (len(series) - number) * HOUR, price, 1.0)
+        for asset, series in prices.items()
+        for number, price in enumerate(series)
+    ]
+    return made_up.write_tables(folder, bronze_history=history)
+
+
+def test_drawdown_tasks_keep_their_size_when_a_pegged_asset_grows(narrow_session, tmp_path):
+    def largest_task(dips: int) -> int:
+        chance = random.Random(5)
+        pegged = [price for _ in range(dips) for price in (1.0, chance.uniform(0.9, 1.0))]
+        folder = hourly_history(tmp_path / str(dips), pegged=pegged)
+        rows = analytics.max_drawdown(narrow_session, folder)
+        assert_matches_sql(rows, analytics.MAX_DRAWDOWN_SQL, folder)
+        return max(bytes_per_task(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+    assert largest_task(8000) < 3 * largest_task(1000)
+
+
+def test_drawdown_finds_the_recovery_in_whichever_slice_it_lies(narrow_session, tmp_path):
+    calm, low = [10.0, 9.0] * 250, [8.0] * 1000
+    folder = hourly_history(
+        tmp_path,
+        at_once=[*calm, 2.0, 10.0, *low, *calm],
+        much_later=[*calm, 2.0, *low, 11.0, 12.0, *calm],
+        never=[*calm, *calm, 2.0, *low],
+        flat=[1.0] * 2000,
+        rising=[1.0 + step for step in range(2000)],
+    )
+    rows = analytics.max_drawdown(narrow_session, folder)
+    assert_matches_sql(rows, analytics.MAX_DRAWDOWN_SQL, folder)
+    recovered = [row for row in rows.collect() if row.recovered_at]
+    waits = {row.coin_id: row.recovered_at - row.trough_at for row in recovered}
+    assert waits == {"at_once": HOUR, "much_later": 1001 * HOUR}
